@@ -10,6 +10,7 @@ from staycast.columns import PREDICTION, STAY
 from staycast.functions.codes import DIAGNOSIS_DOMAIN, under_domain
 from staycast.functions.labels import TEST, TRAIN, in_split
 from staycast.functions.text import has_text
+from staycast.operators.counts import total_count
 from staycast.operators.joins import join_skewed, union_all
 from staycast.operators.ordering import running_totals
 from staycast.sources.schemas import HOSPITALIZATION, PATIENT, Table
@@ -68,7 +69,7 @@ def audit_leakage(counts: DataFrame, events: DataFrame, cohort: DataFrame, vocab
     A row has ``passed`` if they add up and the vocabulary would let no diagnosis into a model.
     """
     admits_diagnoses = not vocabulary.where(under_domain("feature", DIAGNOSIS_DOMAIN)).isEmpty()
-    counted = counts.groupBy(*PREDICTION).agg(F.sum("n").alias("counted"))
+    counted = counts.select(*PREDICTION, total_count().alias("counted"))
     return (
         join_skewed(cohort, _recount(events, cohort), [STAY, "prediction_dttm"])
         .join(counted, PREDICTION, "left")

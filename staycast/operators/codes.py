@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from staycast.columns import STAY
 from staycast.functions.codes import domain_of, feature_of, parent_of
 from staycast.functions.disclosure import raised_count
-from staycast.operators.joins import join_skewed, union_all
+from staycast.operators.joins import fits_broadcast, join_skewed, union_all
+from staycast.sources.scratch import checkpointed
 
 # Sketch sizes: about 1.6% standard error on distinct counts, and 0.1% rank error on quantiles.
 _DISTINCT_SKETCH_BITS = 12
@@ -45,16 +46,20 @@ def type_codes(events: DataFrame) -> DataFrame:
 
 
 def type_codes_by(events: DataFrame, cohort: DataFrame, by: str = "task") -> DataFrame:
-    """As :func:`type_codes`, for each task or site over the events of its own stays, whatever their time."""
-    return _with_feature(
-        _stay_codes(events, cohort, by, _tallies(events))
-        .groupBy(by, "code")
-        .agg(
-            F.sum("n_events").alias("n_events"),
-            F.bool_or("is_numeric").alias("is_numeric"),
-            F.bool_or("is_text").alias("is_text"),
-        )
-    )
+    """As :func:`type_codes`, for each task or site over the events of its own stays, whatever their time.
+
+    An event is tallied once, under the set of groups that its stay is in. If those sets can be broadcast, no event is
+    shuffled; if not, events shrink to one row per stay and code first.
+    """
+    groups = F.sort_array(F.collect_set(by)).alias(by)
+    stays = checkpointed(cohort.groupBy(F.xxhash64(STAY), STAY).agg(groups).select(STAY, by))
+    merged = [F.expr(tally) for tally in ("sum(n_events) AS n_events", "any(is_numeric) AS is_numeric", "any(is_text) AS is_text")]
+    if fits_broadcast(stays):
+        tallied = _coded(events).join(F.broadcast(stays), STAY).groupBy(by, "code").agg(*_tallies(events))
+    else:
+        per_stay = _coded(events).groupBy(STAY, "code").agg(*_tallies(events))
+        tallied = join_skewed(per_stay, stays, STAY).groupBy(by, "code").agg(*merged)
+    return _with_feature(tallied.withColumn(by, F.explode(by)).groupBy(by, "code").agg(*merged))
 
 
 def domain_versions(catalog: DataFrame) -> DataFrame:

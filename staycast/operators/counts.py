@@ -1,111 +1,104 @@
 """Point-in-time counts: how often had a stay seen each kind of event strictly before each prediction?
 
-Joining every event to every prediction of its stay is quadratic in the length of the stay. Instead, a stay's
-predictions of all tasks are numbered by time, from 0, and the work is linear in events, predictions and result:
+Joining every event to every prediction of its stay is quadratic in the length of the stay. Instead, a stay's events
+and its predictions of all tasks are laid on one *timeline*, with a single shuffle, and swept once in time order. The
+result has one row per prediction, with its counts as a map.
 
-1. Each event learns its *position*: the number of the first prediction that may see it.
-2. A running sum per stay and feature gives *spans*: ranges of positions over which a count does not change.
-3. The predictions are cut into *pages* of bounded size, and a span is written out by slicing the pages it covers.
-
-A long stay is spread over days in step 1, over features in step 2 and over pages in step 3. The result, which is many
-times larger than the events, is produced by the last stage and never shuffled.
+A stay too long for one task is cut into segments of time. Each segment is a timeline of its own that opens with the
+totals of the segments before it, and those come from a second, much shorter sweep over the segments.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, MapType, StringType, StructField, StructType
 
 from staycast.columns import PREDICTION, STAY
+from staycast.functions.clock import MICROS_PER_HOUR
+from staycast.operators import kernels
 from staycast.operators.codes import type_codes_by
-from staycast.operators.joins import broadcast_if_small, join_skewed, union_all
-
-PAGE_SIZE = 256
+from staycast.operators.joins import broadcast_if_small, join_skewed, spread, union_all
+from staycast.session import run_together
+from staycast.sources.scratch import checkpointed
+
+# A stay with more events and predictions than this is cut into segments.
+MAX_TIMELINE_ROWS = 65_536
+
+# Segments are at most a day long, and shorter where a stay's rows call for up to this many.
+_TARGET_SEGMENTS = 4096
+
+
+def _swept(events: DataFrame, questions: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Columns of each question, ``task`` among them, with the ``counts`` of the earlier events on its ``timeline``."""
+    weight = ["n"] if "n" in events.columns else []
+    asked = questions.select("timeline", "time", *keep)
+    marks = union_all([asked, events.select("timeline", "time", "task", "feature", *weight)])
+    # Questions sort ahead of the events of the same instant, and so do not see them. The hash leads because Spark
+    # sorts by a prefix of the first key, and ids tend to share theirs.
+    in_order = (
+        spread(marks, "timeline")
+        .withColumn("hash", F.xxhash64("timeline"))
+        .sortWithinPartitions("hash", "timeline", "time", F.isnotnull("feature"))
+        .drop("hash", "time")
+    )
+    counts = StructField("counts", MapType(StringType(), LongType()))
+    return in_order.mapInArrow(kernels.sweep, StructType([*marks.select(*keep).schema, counts]))
 
-# The hash comes first because Spark sorts by a prefix of the first key, and ids tend to share theirs.
-_DAY = ["day_hash", STAY, "day"]
 
+def _long_stays(events: DataFrame, cohort: DataFrame, max_rows: int) -> DataFrame:
+    """The stays to cut up, with their ``first`` and ``last`` prediction time and a segment ``width`` in microseconds."""
+    segments = f"least(4 * ceil(n / {max_rows}), {_TARGET_SEGMENTS})"
+    return (
+        union_all([events.select(STAY), cohort.select(STAY, "prediction_dttm")])
+        .groupBy(STAY)
+        .agg(F.count("*").alias("n"), F.min("prediction_dttm").alias("first"), F.max("prediction_dttm").alias("last"))
+        .where(F.col("n") > max_rows)
+        .selectExpr(STAY, "first", "last", f"least({_micros_after('last')} / {segments} + 1, {24 * MICROS_PER_HOUR}) AS width")
+    )
 
-def _by_day(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("day", F.to_date("time")).withColumn("day_hash", F.xxhash64(STAY, "day"))
 
+def _micros_after(time: str) -> str:
+    return f"({time} - first) DIV INTERVAL 1 MICROSECOND"
 
-def _shared_between_tasks(code_map: DataFrame) -> DataFrame:
-    """Replace ``task`` by ``only_task``, which is null for a feature that means the same in all tasks.
 
-    Nearly all features do, and are counted once for all tasks. A feature is counted per task only if one of its codes
-    is typed differently in different tasks.
-    """
-    if "task" not in code_map.columns:
-        return code_map.withColumn("only_task", F.lit(None).cast("string"))
-    same_code = Window.partitionBy("code")
-    disputed = (
-        code_map.withColumn("disputed", F.min("feature").over(same_code) != F.max("feature").over(same_code))
-        .groupBy("feature")
-        .agg(F.max("disputed").alias("disputed"))
+def _count_in_segments(events: DataFrame, cohort: DataFrame, long_stays: DataFrame) -> DataFrame:
+    """The counts of the long stays. Equal events and simultaneous predictions collapse before anything is shuffled."""
+    # Whatever precedes the first prediction is seen by all of them, so it needs no time, and is put in segment -1.
+    segment = F.expr(f"IF(time < first, -1, floor({_micros_after('time')} / width)) AS segment")
+    timed = (
+        join_skewed(events, long_stays, STAY)
+        .where("time < last")
+        .groupBy(STAY, segment, F.expr("greatest(time, first) AS time"), "task", "feature")
+        .agg(F.count("*").alias("n"))
     )
-    return (
-        join_skewed(code_map, disputed, "feature")
-        .select("code", "feature", F.when(F.col("disputed"), F.col("task")).alias("only_task"))
-        .distinct()
+    asked = cohort.select(STAY, "task", F.col("prediction_dttm").alias("time"))
+    moments = join_skewed(asked, long_stays, STAY).select(STAY, segment, "task", "time").distinct()
+
+    by_segment = {"timeline": F.col(STAY), "time": F.col("segment")}
+    openings = _swept(
+        timed.groupBy(STAY, "segment", "task", "feature").agg(F.sum("n").alias("n")).withColumns(by_segment),
+        moments.drop("time").distinct().withColumns(by_segment),
+        keep=[STAY, "segment", "task"],
     )
 
-
-def _day_offsets(events: DataFrame, predictions: DataFrame) -> DataFrame:
-    """For each day of a stay up to its last prediction: the predictions ``before`` that day, and their ``total``."""
-    days = Window.partitionBy(STAY).orderBy("day")
-    marks = union_all([events.selectExpr(STAY, "time", "0 AS n"), predictions.selectExpr(STAY, "time", "1 AS n")])
-    return (
-        _by_day(marks)
-        .groupBy(*_DAY)
-        .agg(F.sum("n").alias("n"))
-        .select(
-            *_DAY,
-            (F.sum("n").over(days.rowsBetween(Window.unboundedPreceding, 0)) - F.col("n")).alias("before"),
-            F.sum("n").over(days.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("total"),
-        )
-        .where("before < total")
+    # The openings have a null time, which sorts first.
+    timeline = F.concat_ws(" ", "segment", STAY)
+    answers = _swept(
+        union_all([count_cells(openings), timed.where("segment >= 0")]).withColumn("timeline", timeline),
+        moments.withColumns({"timeline": timeline, "prediction_dttm": F.col("time")}),
+        keep=[STAY, "task", "prediction_dttm"],
     )
+    return join_skewed(cohort, answers, [STAY, "task", "prediction_dttm"])
 
 
-def _spans(events: DataFrame, predictions: DataFrame, offsets: DataFrame, series: Sequence[str]) -> DataFrame:
-    """Per stay and feature, the count ``n`` that the predictions from position ``start`` up to ``stop`` see."""
-    timeline = (
-        union_all([events, predictions.select(STAY, "time")]).groupBy(STAY, "time", *series).agg(F.count("*").alias("n"))
-    )
-    # The frame includes ties, so a prediction made at the very time of an event counts as past, and does not see it.
-    up_to_now = Window.partitionBy(*_DAY).orderBy("time")
-    steps = (
-        _by_day(timeline)
-        .withColumn("past", F.sum(F.expr("IF(feature IS NULL, n, 0)")).over(up_to_now))
-        .where("feature IS NOT NULL")
-        .join(offsets, _DAY)
-        .withColumn("start", F.expr("before + past"))
-        .where("start < total")
-        .groupBy(*_DAY, *series, "start", "total")
-        .agg(F.sum("n").alias("n"))
-    )
-    in_order = Window.partitionBy(F.xxhash64(STAY, "feature"), STAY, *series).orderBy("start", "day")
-    return steps.select(
-        STAY,
-        *series,
-        "start",
-        F.coalesce(F.lead("start").over(in_order), "total").alias("stop"),
-        F.sum("n").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("n"),
-    ).where("start < stop")
-
-
-def _pages(predictions: DataFrame, offsets: DataFrame, page_size: int) -> DataFrame:
-    """Each stay's predictions in order of position, as arrays of at most ``page_size``."""
-    within_day = F.row_number().over(Window.partitionBy(*_DAY).orderBy("time", *PREDICTION))
-    return (
-        _by_day(predictions)
-        .withColumn("within_day", within_day)
-        .join(offsets, _DAY)
-        .withColumn("position", F.expr("before + within_day - 1"))
-        .groupBy(STAY, F.expr(f"position DIV {page_size}").alias("page"))
-        .agg(F.sort_array(F.collect_list(F.struct("position", *PREDICTION))).alias("predictions"))
-    )
+def _event_features(code_map: DataFrame) -> DataFrame:
+    """Each code's ``feature``, with a null ``task`` unless tasks disagree on it. Most events then count once for all."""
+    if "task" not in code_map.columns:
+        return code_map.selectExpr("code", "string(NULL) AS task", "feature")
+    shared = "array(named_struct('task', string(NULL), 'feature', min(feature)))"
+    readings = F.expr(f"IF(min(feature) = max(feature), {shared}, collect_list(struct(task, feature))) AS readings")
+    return code_map.groupBy("code").agg(readings).select("code", F.inline("readings"))
 
 
 def point_in_time_counts(
@@ -113,48 +106,59 @@ def point_in_time_counts(
     cohort: DataFrame,
     code_map: DataFrame | None = None,
     vocabulary: DataFrame | None = None,
-    page_size: int = PAGE_SIZE,
+    keep: Sequence[str] = (),
+    max_timeline_rows: int = MAX_TIMELINE_ROWS,
 ) -> DataFrame:
-    """One row per task, prediction and feature with ``n``, the stay's events of it strictly before the prediction.
+    """One row per task and prediction with ``counts``: per feature, the stay's events strictly before the prediction.
 
-    Repeated events each count; events without a time or code never do. No zero is returned: an absent row means that
-    nothing was seen.
+    Repeated events each count; events without a time or code never do. The map is sorted by feature and holds no zero,
+    so it is empty for a prediction without earlier events. ``keep`` names further cohort columns to return.
 
     ``code_map`` gives each ``code`` its ``feature``, per ``task`` if it has that column. By default each task types
-    the codes over the events of its own stays. With a ``vocabulary``, only its features are counted, and the result
-    has their ``feature_index`` too.
+    the codes over the events of its own stays. With a ``vocabulary``, only its features are counted.
     """
-    code_map = type_codes_by(events, cohort) if code_map is None else code_map
-    code_map = _shared_between_tasks(code_map.select(*[c for c in ("task", "code", "feature") if c in code_map.columns]))
-    features = ["feature"]
-    if vocabulary is not None:
-        code_map, features = align_vocabulary(code_map, vocabulary), ["feature", "feature_index"]
-    series = [*features, "only_task"]
-
-    timed = events.select(STAY, F.col("event_time").alias("time"), "code").dropna(subset="time")
-    predictions = cohort.select(STAY, F.col("prediction_dttm").alias("time"), *PREDICTION).dropna(subset="time")
-    offsets = _day_offsets(timed, predictions)
-    mapped = join_skewed(timed, broadcast_if_small(code_map), "code").select(STAY, "time", *series)
-    spans = _spans(mapped, predictions, offsets, series).withColumn(
-        "page", F.explode(F.expr(f"sequence(start DIV {page_size}, (stop - 1) DIV {page_size})"))
-    )
-    return (
-        join_skewed(spans, _pages(predictions, offsets, page_size), [STAY, "page"])
-        .withColumns(
-            {
-                "skip": F.expr(f"int(greatest(start - page * {page_size}, 0))"),
-                "upto": F.expr(f"int(least(stop - page * {page_size}, {page_size}))"),
-            }
-        )
-        .select(*series, "n", F.inline(F.expr("slice(predictions, skip + 1, upto - skip)")))
-        .where("only_task IS NULL OR only_task = task")
-        .select(*PREDICTION, *features, "n")
-    )
+
+    def features() -> DataFrame:
+        mapped = _event_features(type_codes_by(events, cohort) if code_map is None else code_map)
+        return broadcast_if_small(mapped if vocabulary is None else join_skewed(mapped, vocabulary, "feature", "left_semi"))
+
+    def long_stays() -> DataFrame | None:
+        found = checkpointed(_long_stays(events, cohort, max_timeline_rows))
+        return None if found.isEmpty() else broadcast_if_small(found)
+
+    feature_of_code, too_long = run_together(events.sparkSession, [features, long_stays])
+    timed = events.selectExpr(STAY, "event_time AS time", "code").dropna(subset="time")
+    marks, columns = join_skewed(timed, feature_of_code, "code"), [*PREDICTION, *keep]
+
+    def of_other_stays(rows: DataFrame) -> DataFrame:
+        rows = rows if too_long is None else join_skewed(rows, too_long, STAY, "left_anti")
+        return rows.withColumn("timeline", F.col(STAY))
+
+    counted = _swept(of_other_stays(marks), of_other_stays(cohort.withColumn("time", F.col("prediction_dttm"))), columns)
+    if too_long is None:
+        return counted
+    return counted.unionByName(_count_in_segments(marks, cohort, too_long).select(*columns, "counts"))
+
+
+def count_cells(counts: DataFrame) -> DataFrame:
+    """Counts in long form: one row per prediction and ``feature`` with its ``n``."""
+    return counts.select(*counts.drop("counts").columns, F.explode("counts").alias("feature", "n"))
+
+
+def total_count() -> Column:
+    """The sum of a row's counts."""
+    return F.expr("aggregate(map_values(counts), 0L, (total, n) -> total + n)")
+
+
+def summed_counts() -> Column:
+    """Aggregate the few ``counts`` maps that several batches hold for one prediction into their sum."""
+    add = "(total, more) -> map_zip_with(total, more, (feature, a, b) -> coalesce(a, 0) + coalesce(b, 0))"
+    return F.expr(f"aggregate(collect_list(counts), cast(map() AS map<string, bigint>), {add}) AS counts")
 
 
-def align_vocabulary(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def align_vocabulary(cells: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Give rows their feature's ``feature_index``, and drop those whose feature the vocabulary lacks."""
-    return join_skewed(rows, vocabulary.select("feature", "feature_index"), "feature")
+    return cells.join(vocabulary.select("feature", "feature_index"), "feature")
 
 
 def events_behind(events: DataFrame, cohort: DataFrame, code_map: DataFrame) -> DataFrame:

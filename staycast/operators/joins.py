@@ -23,14 +23,18 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     return rows.withColumn("_key", hashed).join(lookup.withColumn("_key", hashed), ["_key", *keys], how).drop("_key")
 
 
-def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a table that has been computed already: is it small enough to send to every executor?"""
+    return (table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Compute a derived lookup table and measure it: a small one is broadcast, a large one is left to a shuffle join.
 
     The optimizer cannot know that an aggregate of a huge table is tiny, and would shuffle the other side to find out.
     """
     lookup = checkpointed(lookup)
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(lookup) if size <= max_bytes else lookup
+    return F.broadcast(lookup) if fits_broadcast(lookup) else lookup
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

@@ -10,7 +10,7 @@ from staycast.functions.disclosure import mask_small_cells
 from staycast.functions.hashing import fingerprint, set_hash
 from staycast.functions.labels import binary_label, is_positive
 from staycast.functions.text import folded, has_text
-from staycast.operators.joins import join_skewed
+from staycast.operators.counts import total_count
 from staycast.operators.ordering import quantile, value_distribution
 
 _TABLE_ONE_GROUP = ["task", "split", "label_group"]
@@ -103,22 +103,22 @@ def table_one(cohort: DataFrame) -> DataFrame:
     return mask_small_cells(_size_and_age(cohort).unionByName(_category_shares(cohort)), ["value"])
 
 
-def feature_summary(counts: DataFrame, cohort: DataFrame, width: Column | int) -> DataFrame:
+def feature_summary(counts: DataFrame, width: Column | int) -> DataFrame:
     """Shape and sparsity of each task's matrix of predictions by ``width`` features, from one pass over the counts."""
-    margins = counts.groupingSets([PREDICTION, ["task", "feature"]], *PREDICTION, "feature").agg(
-        F.count("*").alias("cells"), F.sum("n").alias("n")
-    )
-    filled = margins.groupBy("task").agg(
-        F.count("prediction_id").alias("filled_rows"),
-        F.count("feature").alias("filled_columns"),
-        F.expr("sum(cells) FILTER (WHERE feature IS NOT NULL) AS stored_cells"),
-        F.expr("sum(n) FILTER (WHERE feature IS NOT NULL) AS total_count"),
+    columns = (
+        counts.select("task", F.posexplode_outer("counts").alias("place", "feature", "n"))
+        .groupBy("task", "feature")
+        .agg(F.expr("count_if(coalesce(place, 0) = 0) AS rows_begun"), F.count("n").alias("cells"), F.sum("n").alias("n"))
     )
     return (
-        cohort.groupBy("task")
-        .agg(F.count("*").alias("n_rows"))
-        .join(filled, "task", "left")
-        .fillna(0)
+        columns.groupBy("task")
+        .agg(
+            F.expr("sum(rows_begun) AS n_rows"),
+            F.expr("sum(cells) AS stored_cells"),
+            F.expr("coalesce(sum(n), 0) AS total_count"),
+            F.expr("sum(IF(feature IS NULL, rows_begun, 0)) AS empty_rows"),
+            F.expr("count(feature) AS filled_columns"),
+        )
         .withColumn("width", F.lit(width).cast("long"))
         .selectExpr(
             "task",
@@ -126,18 +126,19 @@ def feature_summary(counts: DataFrame, cohort: DataFrame, width: Column | int) -
             "width",
             "stored_cells",
             "total_count",
-            "n_rows - filled_rows AS empty_rows",
+            "empty_rows",
             "width - filled_columns AS empty_columns",
             "try_divide(stored_cells, n_rows * width) AS density",
         )
     )
 
 
-def prediction_profiles(counts: DataFrame, cohort: DataFrame) -> DataFrame:
-    """Add each prediction's ``n_features``, their ``n_events``, and the commonest as ``top_feature``, ties going by name."""
-    profiles = counts.groupBy(F.xxhash64(*PREDICTION).alias("row_hash"), *PREDICTION).agg(
-        F.count("*").alias("n_features"),
-        F.sum("n").alias("n_events"),
-        F.min(F.struct(-F.col("n"), "feature"))["feature"].alias("top_feature"),
+def prediction_profiles(counts: DataFrame) -> DataFrame:
+    """Each prediction's ``n_features``, their ``n_events``, and the commonest as ``top_feature``, ties going by name."""
+    first_highest = "int(array_position(map_values(counts), array_max(map_values(counts))))"
+    return counts.select(
+        *PREDICTION,
+        F.expr("bigint(size(counts)) AS n_features"),
+        total_count().alias("n_events"),
+        F.expr(f"element_at(map_keys(counts), {first_highest}) AS top_feature"),
     )
-    return join_skewed(cohort, profiles.drop("row_hash"), PREDICTION, "left").fillna(0, ["n_features", "n_events"])

@@ -1,16 +1,16 @@
 """Model input: a fixed vocabulary gives every task and site the same columns, and counts become sparse vectors."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
-from staycast.columns import PREDICTION
 from staycast.errors import TooLargeError
-from staycast.operators.counts import align_vocabulary
+from staycast.operators import kernels
 from staycast.sources.scratch import collect_bounded, small_table
 
 # Cohort columns that follow the counts in every vector.
@@ -60,38 +60,21 @@ class Vocabulary:
         return small_table(spark, rows, "feature string, feature_index int")
 
 
-def _sparse_vector(width: int, indices: Column, values: Column) -> Column:
-    """An MLlib sparse vector. SQL has no constructor for one, but can parse it from JSON without leaving the JVM."""
-    layout = F.struct(F.lit(0).alias("type"), F.lit(width).alias("size"), indices.alias("indices"), values.alias("values"))
-    schema = StructType([StructField("vector", VectorUDT())])
-    return F.from_json(F.to_json(F.struct(layout.alias("vector"))), schema)["vector"]
+def assemble_vectors(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Replace ``counts`` and the vocabulary's extra columns by ``features``, an MLlib sparse vector.
 
-
-def assemble_vectors(counts: DataFrame, cohort: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``features`` to every cohort row: its counts in the vocabulary's columns, then the extras, null as 0.
-
-    Features outside the vocabulary are dropped. A prediction without counts keeps its row. What is gathered per
-    prediction is bounded by the vocabulary.
+    It holds the counts in the vocabulary's columns, other features being dropped, and then the extras, null as 0.
     """
-    if "feature_index" not in counts.columns:
-        counts = align_vocabulary(counts, vocabulary.table(counts.sparkSession))
-    keys, row_hash = ["row_hash", *PREDICTION], F.xxhash64(*PREDICTION)
-    cells = (
-        counts.withColumn("row_hash", row_hash)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct("feature_index", "n"))).alias("cells"))
-        .select(*keys, F.col("cells.feature_index").alias("_indices"), F.col("cells.n").alias("_values"))
+    kept = rows.drop("counts", *vocabulary.extras)
+    extras = F.array(*[F.expr(f"coalesce(nanvl(double(`{name}`), 0D), 0D)") for name in vocabulary.extras])
+    vectorize = partial(
+        kernels.vectorize,
+        features=vocabulary.features,
+        n_extras=len(vocabulary.extras),
+        layout=to_arrow_type(VectorUDT.sqlType()),
     )
-
-    def extended(column: str, extras: Sequence[Column], element: str) -> Column:
-        return F.concat(F.coalesce(column, F.array()), F.array(*extras)).cast(f"array<{element}>")
-
-    indices = extended("_indices", [F.lit(at) for at in range(len(vocabulary.features), vocabulary.width)], "int")
-    values = extended("_values", [F.expr(f"coalesce(nanvl(`{name}`, 0), 0)") for name in vocabulary.extras], "double")
-    return (
-        cohort.withColumn("row_hash", row_hash)
-        .join(cells, keys, "left")
-        .select(*cohort.columns, _sparse_vector(vocabulary.width, indices, values).alias("features"))
+    return rows.select(*kept.columns, "counts", extras.cast("array<double>").alias("extras")).mapInArrow(
+        vectorize, StructType([*kept.schema, StructField("features", VectorUDT())])
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from staycast.columns import PREDICTION, STAY
 from staycast.operators.codes import code_registry, type_codes, type_codes_by
 from staycast.operators.cohorts import scoped
-from staycast.operators.counts import point_in_time_counts
+from staycast.operators.counts import count_cells, point_in_time_counts, summed_counts
 from staycast.operators.events import scope_events
 from staycast.operators.joins import join_skewed
 from staycast.operators.vectors import Vocabulary
@@ -71,7 +71,7 @@ def build_vocabulary(spark: SparkSession, workspace: Workspace, path: str | None
 
 def running_counts(spark: SparkSession, path: str) -> UpsertTable:
     """A table of counts that grows batch by batch. Counts add up, so the order in which events arrive does not matter."""
-    return UpsertTable(spark, path, COUNTS.schema, [*PREDICTION, "feature"], adds="n")
+    return UpsertTable(spark, path, COUNTS.schema, PREDICTION, merge=[summed_counts()])
 
 
 def merge_events(table: UpsertTable, batch: int, events: DataFrame, cohort: DataFrame, code_map: DataFrame) -> bool:
@@ -82,15 +82,14 @@ def merge_events(table: UpsertTable, batch: int, events: DataFrame, cohort: Data
     if table.has(batch):
         return False
     touched = join_skewed(cohort, events.select(STAY).distinct(), STAY, "left_semi")
-    return table.upsert(batch, point_in_time_counts(events, touched, code_map))
+    return table.upsert(batch, point_in_time_counts(events, touched, code_map).where("size(counts) > 0"))
 
 
 def changed_cells(table: UpsertTable, batch: int) -> DataFrame:
     """The cells that a batch ``inserted`` or ``updated``, with their counts ``n_before`` it and ``n`` after it."""
-    before = table.read(up_to=batch - 1).withColumnRenamed("n", "n_before")
-    return join_skewed(table.batch_rows(batch), before, table.keys, "left").selectExpr(
-        *table.keys,
-        "coalesce(n_before, 0) AS n_before",
-        "coalesce(n_before, 0) + n AS n",
-        "IF(n_before IS NULL, 'inserted', 'updated') AS action",
+    before = table.read(up_to=batch - 1).withColumnRenamed("counts", "before")
+    return (
+        count_cells(join_skewed(table.batch_rows(batch), before, PREDICTION, "left"))
+        .withColumn("n_before", F.expr("coalesce(try_element_at(before, feature), 0)"))
+        .selectExpr(*PREDICTION, "feature", "n_before", "n_before + n AS n", "IF(n_before = 0, 'inserted', 'updated') AS action")
     )

@@ -8,10 +8,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staycast.columns import PREDICTION, STAY
 from staycast.functions.labels import TEST, TRAIN, in_split
 from staycast.operators.boosting import ClassBalance, TreeParams, class_balances, fit_trees, score
 from staycast.operators.cohorts import scoped
-from staycast.operators.joins import union_all
+from staycast.operators.joins import join_skewed, union_all
 from staycast.operators.metrics import auroc
 from staycast.operators.tuning import Search, SearchResult, tune_trees
 from staycast.operators.vectors import Vocabulary, assemble_vectors
@@ -27,13 +28,20 @@ from staycast.tasks import TASKS
 
 log = logging.getLogger(__name__)
 
-_ROW_COLUMNS = ["task", "prediction_id", "hospitalization_id", "hospitalization_join_id", "split", "label"]
+# The cohort columns that a prediction carries along with its key.
+ROW_COLUMNS = ("hospitalization_id", STAY, "split", "label")
 
 
-def model_input(counts: DataFrame, cohort: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ()) -> DataFrame:
-    """The labelled vectors of all tasks, written out once so that every fit reads only its own task and split."""
-    rows = cohort.select(*_ROW_COLUMNS, *keep, *vocabulary.extras)
-    return staged(assemble_vectors(counts, rows, vocabulary).drop(*vocabulary.extras), partition_by=["task"])
+def model_input(labelled_counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The vectors of all tasks, written out once so that every fit reads only its own task."""
+    return staged(assemble_vectors(labelled_counts, vocabulary), partition_by=["task"])
+
+
+def _stored_input(workspace: Workspace, cohort: DataFrame, tasks: Sequence[str], vocabulary: Vocabulary) -> DataFrame:
+    """The vectors of some tasks' cohort rows, from stored counts that must have been made for exactly those rows."""
+    cohort = cohort.where(F.col("task").isin(list(tasks)))
+    counts = count_store(cohort.sparkSession, workspace).load(cohort, tasks)
+    return model_input(join_skewed(cohort.select(*PREDICTION, *ROW_COLUMNS, *vocabulary.extras), counts, PREDICTION), vocabulary)
 
 
 def describe_fit(params: TreeParams, balance: ClassBalance, found: SearchResult | None = None) -> dict:
@@ -104,7 +112,7 @@ def train(
     """
     vocabulary = read_vocabulary(spark, vocabulary_path or workspace.vocabulary)
     cohort, names = read_cohorts(spark, workspace, tasks)
-    vectors = model_input(count_store(spark, workspace).load(cohort, names), cohort, vocabulary)
+    vectors = _stored_input(workspace, cohort, names, vocabulary)
     tuned = tune_trees(vectors.where(in_split(TRAIN)), search, params) if search else None
     predictions = fit_and_score(vectors, vocabulary, BundleFolder(spark, workspace.models), params, tuned)
     return _deliver(workspace, predictions, cohort, names, report)
@@ -133,8 +141,7 @@ def infer(
 
     predictions = {}
     for vocabulary, models in models_of.items():
-        rows = cohort.where(F.col("task").isin(list(models)))
-        vectors = model_input(count_store(spark, workspace).load(rows, list(models)), rows, vocabulary)
+        vectors = _stored_input(workspace, cohort, list(models), vocabulary)
         predictions |= {task: score(vectors.where(F.col("task") == task), model) for task, model in models.items()}
     return _deliver(workspace, _stacked(spark, predictions.values()), whole_cohort, sorted(predictions), report)
 
@@ -143,7 +150,7 @@ def training_summary(spark: SparkSession, workspace: Workspace) -> DataFrame:
     """Per trained task, from the written files: its rows, its matrix, whether it has a model, and its row-level AUROCs."""
     store, bundles = prediction_store(spark, workspace), BundleFolder(spark, workspace.models)
     names = store.tasks()
-    cells = count_store(spark, workspace).counts.read(names).groupBy("task").agg(F.count("*").alias("stored_cells"))
+    cells = count_store(spark, workspace).counts.read(names).groupBy("task").agg(F.sum(F.size("counts")).alias("stored_cells"))
 
     def of_split(split: str, figure: str) -> Column:
         return F.max(F.when(in_split(split), F.col(figure)))

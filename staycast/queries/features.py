@@ -8,34 +8,37 @@ from staycast.functions.clock import plus_hours
 from staycast.functions.labels import binary_label
 from staycast.operators import audits, summaries
 from staycast.operators.codes import type_codes
-from staycast.operators.counts import events_behind, point_in_time_counts
+from staycast.operators.counts import align_vocabulary, count_cells, events_behind, point_in_time_counts
 from staycast.operators.vectors import Vocabulary, assemble_vectors, describe_vectors
 from staycast.plans import features
 from staycast.queries.inputs import network, read
-from staycast.sources.schemas import COHORT, CONCEPT_CATALOG, EVENTS, LOADED_EVENTS
+from staycast.sources.schemas import COHORT, CONCEPT_CATALOG, EVENTS, LOADED_EVENTS, SITE_COHORTS
 from staycast.sources.scratch import checkpointed, new_folder
 from staycast.sources.tables import TableFolder
 from staycast.tasks import EPISODIC, in_mode, of_tasks
 
 
-def catalog_counts(tables: TableFolder) -> DataFrame:
-    """The counts of the folder's cohorts, in the columns of its catalog."""
-    return point_in_time_counts(tables.read(EVENTS), tables.read(COHORT), vocabulary=tables.read(CONCEPT_CATALOG))
+def catalog_counts(tables: TableFolder, *keep: str) -> DataFrame:
+    """The counts of the folder's cohorts, for the features of its catalog, with the cohort columns to ``keep``."""
+    cohort = tables.read(SITE_COHORTS if "site" in keep else COHORT)
+    return point_in_time_counts(tables.read(EVENTS), cohort, vocabulary=tables.read(CONCEPT_CATALOG), keep=keep)
 
 
 def count_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each prediction's stay had seen each feature of the fixed vocabulary, strictly before the prediction."""
-    return catalog_counts(TableFolder(spark, data_dir))
+    tables = TableFolder(spark, data_dir)
+    cells = align_vocabulary(count_cells(catalog_counts(tables)), tables.read(CONCEPT_CATALOG))
+    return cells.select(*PREDICTION, "feature", "feature_index", "n")
 
 
 def featurize_tasks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every task's counts and code registry, and return the counts as stored."""
-    return features.featurize(spark, network(spark, data_dir, out_dir), read(spark, data_dir, CONCEPT_CATALOG))
+    return count_cells(features.featurize(spark, network(spark, data_dir, out_dir), read(spark, data_dir, CONCEPT_CATALOG)))
 
 
 def featurize_holdout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the counts of the test split alone, as a site does that only validates, and return them as stored."""
-    return features.featurize(spark, network(spark, data_dir, out_dir), holdout_only=True)
+    return count_cells(features.featurize(spark, network(spark, data_dir, out_dir), holdout_only=True))
 
 
 def build_vocabulary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -53,7 +56,7 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each prediction's labelled vector in readable form: its width, its counts by column, and the age at its end."""
     tables = TableFolder(spark, data_dir)
     vocabulary = Vocabulary.of_catalog(tables.read(CONCEPT_CATALOG))
-    vectors = assemble_vectors(catalog_counts(tables), tables.read(COHORT), vocabulary)
+    vectors = assemble_vectors(catalog_counts(tables, "split", "label", *vocabulary.extras), vocabulary)
     return describe_vectors(vectors, vocabulary).select(
         *PREDICTION, "split", binary_label().alias("label"), "width", "cells", F.col("extras")[0].alias("age")
     )
@@ -63,7 +66,7 @@ def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape and sparsity of each task's feature matrix."""
     tables = TableFolder(spark, data_dir)
     width = tables.read(CONCEPT_CATALOG).agg(F.count("*")).scalar()
-    return summaries.feature_summary(catalog_counts(tables), tables.read(COHORT), width)
+    return summaries.feature_summary(catalog_counts(tables), width)
 
 
 def audit_leakage(spark: SparkSession, data_dir: str) -> DataFrame:

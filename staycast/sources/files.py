@@ -86,4 +86,10 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 def folder_name(value: str) -> str:
     """A value as Spark spells it in the name of a partition folder."""
-    return re.sub(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""", lambda found: f"%{ord(found.group()):02X}", value)
+    escaped = re.sub(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""", lambda found: f"%{ord(found.group()):02X}", value)
+    return escaped or "__HIVE_DEFAULT_PARTITION__"
+
+
+def literally(path: str) -> str:
+    """A glob pattern that matches exactly this path."""
+    return re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path)

@@ -6,8 +6,7 @@ written after them, so a table whose writer was stopped is never taken for a fin
 
 import hashlib
 import json
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +25,6 @@ from staycast.sources.tables import TableFolder
 MAX_TASKS = 1_000
 
 _UNFINISHED = {"finished": False}
-_OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def settings_hash(settings: object) -> str:
@@ -71,20 +69,6 @@ class SealedTable:
         return self.spark.read.schema(self.table.schema).parquet(self.path)
 
 
-@contextmanager
-def _open_writers(spark: SparkSession, count: int) -> Iterator[None]:
-    """Let a task keep one file per partition open. Otherwise Spark sorts all rows by partition before it writes."""
-    before = spark.conf.get(_OPEN_WRITERS)
-    if int(before) > count:
-        yield
-        return
-    spark.conf.set(_OPEN_WRITERS, count + 1)
-    try:
-        yield
-    finally:
-        spark.conf.set(_OPEN_WRITERS, before)
-
-
 @dataclass(frozen=True)
 class TaskTables:
     """One table per task, as the partitions of one folder: written in a single pass, yet replaced task by task."""
@@ -113,9 +97,8 @@ class TaskTables:
         """Replace the tables of the given tasks, also of those that have no rows now, and leave the others alone."""
         for task in tasks:
             files.write_json(self.spark, self._record_path(task), _UNFINISHED)
-        with _open_writers(self.spark, len(tasks)):
-            writer = rows.select(*self.table.columns).write.option("partitionOverwriteMode", "dynamic")
-            writer.mode("overwrite").partitionBy("task").parquet(self.path)
+        writer = rows.select(*self.table.columns).write.option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").partitionBy("task").parquet(self.path)
         for task in tasks:
             received_no_rows = files.exists(self.spark, self._record_path(task))
             if received_no_rows:
@@ -125,11 +108,11 @@ class TaskTables:
 
     def read(self, tasks: Iterable[str]) -> DataFrame:
         """The rows of the given tasks."""
-        folders = [self._folder(task) for task in tasks]
+        folders = [files.literally(self._folder(task)) for task in tasks]
         if not folders:
             return self._empty()
         reader = self.spark.read.schema(self.table.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.table.columns)
+        return reader.parquet(*folders).fillna("", "task").select(*self.table.columns)
 
     def _empty(self) -> DataFrame:
         return small_table(self.spark, [], self.table.schema)
@@ -139,8 +122,7 @@ class TaskTables:
 class CountStore:
     """Each task's counts and feature names, tied to the cohort that they were counted for.
 
-    Counts are sparse, so rows that are missing look like predictions without events. Loading counts for another cohort
-    would therefore go unnoticed, if the store did not refuse it.
+    A model would score the counts of another cohort or scope without complaint, so the store refuses to hand them out.
     """
 
     spark: SparkSession

@@ -15,6 +15,8 @@ from staycast.sources.schemas import Table
 DEFAULT_TIME_ZONE = "US/Central"
 FILE_TYPES = ("parquet", "orc", "csv")
 
+# An empty field is null either way; naming another marker for null keeps a quoted empty text from being one too.
+_CSV = {"header": "true", "multiLine": "true", "escape": '"', "nullValue": r"\N", "mode": "FAILFAST"}
 _TIMES = (TimestampType, TimestampNTZType)
 
 
@@ -72,9 +74,7 @@ class TableFolder:
         return path
 
     def _options(self) -> dict[str, str]:
-        if self.file_type != "csv":
-            return {}
-        return {"header": "true", "multiLine": "true", "escape": '"', "mode": "FAILFAST", "timeZone": self.time_zone}
+        return {**_CSV, "timeZone": self.time_zone} if self.file_type == "csv" else {}
 
     def _stored_schema(self, table: Table, path: str) -> StructType:
         """The schema to read the files with, after checking that they have every required column."""

@@ -7,7 +7,7 @@ once its marker exists, so a batch that is delivered again after a stop is recog
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,7 +22,7 @@ _CHANGES, _SNAPSHOTS = "changes", "snapshots"
 class UpsertTable:
     """A table that numbered batches update. A batch's rows replace all earlier rows of their ``keys``.
 
-    If ``adds`` names a column, the only one besides the keys, a batch's values are added to the stored ones instead.
+    With ``merge``, an aggregate for each column besides the keys, they are combined with the earlier rows instead.
     Every ``snapshot_every`` batches the merged rows are written out, so a reader opens a bounded number of folders;
     folders numbered below the latest snapshot are no longer read.
     """
@@ -31,7 +31,7 @@ class UpsertTable:
     path: str
     schema: StructType
     keys: Sequence[str]
-    adds: str | None = None
+    merge: Sequence[Column] = ()
     snapshot_every: int = 16
 
     def _numbers(self, kind: str) -> list[int]:
@@ -77,8 +77,8 @@ class UpsertTable:
         versions = union_all(self._rows(kind, number).withColumn("_batch", F.lit(number)) for kind, number in live)
         if only is not None:
             versions = versions.join(only.select(*self.keys).distinct(), list(self.keys), "left_semi")
-        if len(live) > 1 and self.adds:
-            versions = versions.groupBy(*self.keys).agg(F.sum(self.adds).alias(self.adds))
+        if len(live) > 1 and self.merge:
+            versions = versions.groupBy(*self.keys).agg(*self.merge)
         elif len(live) > 1:
             age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_batch")))
             versions = versions.withColumn("_age", age).where("_age = 1")
