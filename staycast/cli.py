@@ -9,7 +9,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from staycast.errors import MissingStageError, StaycastError
+from staycast.errors import StaycastError
 from staycast.operators.boosting import TreeParams
 from staycast.operators.splits import DateCutoffs
 from staycast.operators.tuning import Search
@@ -103,13 +103,7 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def pool(spark: SparkSession, args: argparse.Namespace) -> None:
     """For the coordinator: pool the uploaded reports into one Parquet table per kind of result."""
-    for name, pooled in pooling.POOLS.items():
-        try:
-            pooled(spark, args.uploads).write.mode("overwrite").parquet(f"{args.out}/pooled_{name}")
-        except MissingStageError:
-            if pooled is pooling.pool_headlines:
-                raise
-            log.info("no report has anything on %s", name)
+    pooling.write_pools(spark, args.uploads, args.out)
 
 
 _SPLIT = ("--train-end", "--test-start")

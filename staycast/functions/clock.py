@@ -18,7 +18,7 @@ def _epoch() -> Column:
 def to_micros(time: Column | str) -> Column:
     """A wall-clock time as microseconds from 1970-01-01 00:00 on the same clock."""
     time = F.col(time) if isinstance(time, str) else time
-    return ((time - _epoch()).cast("decimal(18,6)") * 1_000_000).cast("long")
+    return F.call_function("div", time - _epoch(), F.expr("INTERVAL 1 MICROSECOND"))
 
 
 def from_micros(micros: Column) -> Column:
@@ -57,7 +57,8 @@ def is_repeated_time(time: Column, zone: str) -> Column:
 
     Such a time is valid under both the offset before the change and the offset of the following day.
     """
-    local, utc = F.lit(zone), F.lit("UTC")
-    first = F.convert_timezone(local, utc, time)
-    second = plus_hours(F.convert_timezone(local, utc, plus_hours(time, 24)), -24)
-    return F.coalesce((second > first) & (F.convert_timezone(utc, local, second) == time), F.lit(False))
+    shown, day = to_micros(time), 24 * MICROS_PER_HOUR
+    first = F.unix_micros(F.to_utc_timestamp(F.timestamp_micros(shown), zone))
+    second = F.unix_micros(F.to_utc_timestamp(F.timestamp_micros(shown + day), zone)) - day
+    shown_again = F.unix_micros(F.from_utc_timestamp(F.timestamp_micros(second), zone)) == shown
+    return F.when(second > first, shown_again).otherwise(False)

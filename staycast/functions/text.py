@@ -14,7 +14,9 @@ def folded(text: Column | str) -> Column:
 
 def token(text: Column | str) -> Column:
     """The folded text with each run of spaces or hyphens made one underscore."""
-    return F.regexp_replace(folded(text), "[ -]+", "_")
+    plain = folded(text)
+    needs_pattern = plain.contains(" ") | plain.contains("-")
+    return F.when(needs_pattern, F.regexp_replace(plain, "[ -]+", "_")).otherwise(plain)
 
 
 def has_text(text: Column | str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from staycast.columns import STAY
 from staycast.functions.codes import domain_of, feature_of, parent_of
 from staycast.functions.disclosure import raised_count
-from staycast.operators.joins import fits_broadcast, join_skewed, union_all
+from staycast.operators.joins import broadcast_if_small, fits_broadcast, join_skewed, union_all
 from staycast.sources.scratch import checkpointed
 
 # Sketch sizes: about 1.6% standard error on distinct counts, and 0.1% rank error on quantiles.
@@ -31,10 +31,9 @@ def _with_feature(codes: DataFrame) -> DataFrame:
     return codes.withColumn("feature", feature_of("code", F.col("is_numeric")))
 
 
-def _stay_codes(events: DataFrame, cohort: DataFrame, by: str, aggregates: Sequence[Column]) -> DataFrame:
-    """One row per group of the cohort, stay and code. Events shrink to this grain before they meet the cohort."""
-    per_stay = _coded(events).groupBy(STAY, "code").agg(*aggregates)
-    return join_skewed(per_stay, cohort.select(by, STAY).distinct(), STAY)
+def _memberships(cohort: DataFrame, by: str) -> DataFrame:
+    """One row per stay with the sorted list of its tasks or sites, so that joining it multiplies no event."""
+    return cohort.groupBy(F.xxhash64(STAY), STAY).agg(F.sort_array(F.collect_set(by)).alias(by)).select(STAY, by)
 
 
 def type_codes(events: DataFrame) -> DataFrame:
@@ -51,8 +50,7 @@ def type_codes_by(events: DataFrame, cohort: DataFrame, by: str = "task") -> Dat
     An event is tallied once, under the set of groups that its stay is in. If those sets can be broadcast, no event is
     shuffled; if not, events shrink to one row per stay and code first.
     """
-    groups = F.sort_array(F.collect_set(by)).alias(by)
-    stays = checkpointed(cohort.groupBy(F.xxhash64(STAY), STAY).agg(groups).select(STAY, by))
+    stays = checkpointed(_memberships(cohort, by))
     merged = [F.expr(tally) for tally in ("sum(n_events) AS n_events", "any(is_numeric) AS is_numeric", "any(is_text) AS is_text")]
     if fits_broadcast(stays):
         tallied = _coded(events).join(F.broadcast(stays), STAY).groupBy(by, "code").agg(*_tallies(events))
@@ -85,18 +83,18 @@ def code_registry(codes: DataFrame, catalog: DataFrame, by: Sequence[str] = ("ta
 
 def domain_summary(events: DataFrame, cohort: DataFrame) -> DataFrame:
     """Each task's events, codes, stays and time span per domain."""
-    span = [F.count("*").alias("n"), F.min("event_time").alias("first"), F.max("event_time").alias("last")]
-    return (
-        _stay_codes(events, cohort, "task", span)
-        .groupBy("task", domain_of("code").alias("code_domain"))
-        .agg(
-            F.sum("n").alias("n_events"),
-            F.count_distinct("code").alias("n_codes"),
-            F.count_distinct(STAY).alias("n_stays"),
-            F.min("first").alias("first_time"),
-            F.max("last").alias("last_time"),
-        )
+    keys, domain = ["task", "code_domain"], domain_of("code").alias("code_domain")
+    per_stay = _coded(events).groupBy(STAY, domain).agg(
+        F.count("*").alias("n"), F.min("event_time").alias("first"), F.max("event_time").alias("last")
+    )
+    reach = join_skewed(per_stay, cohort.select("task", STAY).distinct(), STAY).groupBy(*keys).agg(
+        F.sum("n").alias("n_events"),
+        F.count("*").alias("n_stays"),
+        F.min("first").alias("first_time"),
+        F.max("last").alias("last_time"),
     )
+    variety = type_codes_by(events, cohort).groupBy("task", domain).agg(F.count("*").alias("n_codes"))
+    return reach.join(variety, keys).select(*keys, "n_events", "n_codes", "n_stays", "first_time", "last_time")
 
 
 def vocabulary_coverage(events: DataFrame, cohort: DataFrame, features: Sequence[str | None]) -> DataFrame:
@@ -104,12 +102,12 @@ def vocabulary_coverage(events: DataFrame, cohort: DataFrame, features: Sequence
 
     Codes are typed over each site's own events, as they would be there. ``features`` is the vocabulary in column order.
     """
-    stay_codes = _stay_codes(events, cohort, "site", _tallies(events))
-    typed = _with_feature(stay_codes.groupBy("site", "code").agg(F.bool_or("is_numeric").alias("is_numeric")))
+    typed = broadcast_if_small(type_codes_by(events, cohort, "site").select("site", "code", "feature"))
+    at_sites = join_skewed(events.select(STAY, "code"), broadcast_if_small(cohort.select("site", STAY).distinct()), STAY)
     seen = (
-        join_skewed(stay_codes, typed.select("site", "code", "feature"), ["site", "code"])
+        join_skewed(at_sites, typed, ["site", "code"])
         .groupBy("site", "feature")
-        .agg(F.sum("n_events").alias("n_events"), F.count_distinct(STAY).alias("n_stays"))
+        .agg(F.count("*").alias("n_events"), F.count_distinct(STAY).alias("n_stays"))
     )
     columns = F.posexplode(F.from_json(F.lit(json.dumps(features)), "array<string>")).alias("feature_index", "feature")
     listed = cohort.select("site").distinct().select("site", columns).dropna(subset="feature")

@@ -128,10 +128,9 @@ def icu_readmission_cohort(index: DataFrame, adt: DataFrame) -> DataFrame:
     return single_predictions(moments.where("prediction_dttm < stay_end"), index)
 
 
-def with_demographics(cohort: DataFrame, index: DataFrame, patients: DataFrame) -> DataFrame:
-    """Add the age at each row's own admission, and the patient's categories as written, null if the patient is unknown."""
-    people = join_skewed(index, patients, "patient_id", "left").select("hospitalization_id", *DEMOGRAPHICS)
-    return join_skewed(cohort, people, "hospitalization_id", "left")
+def member_demographics(index: DataFrame, patients: DataFrame) -> DataFrame:
+    """Each hospitalization's stay and age, and its patient's categories as written, null if the patient is unknown."""
+    return join_skewed(index, patients, "patient_id", "left").select("hospitalization_id", STAY, *DEMOGRAPHICS)
 
 
 def scoped(cohort: DataFrame, holdout_only: bool) -> DataFrame:

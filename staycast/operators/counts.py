@@ -9,6 +9,7 @@ totals of the segments before it, and those come from a second, much shorter swe
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from staycast.columns import PREDICTION, STAY
 from staycast.functions.clock import MICROS_PER_HOUR
 from staycast.operators import kernels
 from staycast.operators.codes import type_codes_by
-from staycast.operators.joins import broadcast_if_small, join_skewed, spread, union_all
+from staycast.operators.joins import broadcast_if_small, join_skewed, union_all
 from staycast.session import run_together
 from staycast.sources.scratch import checkpointed
 
@@ -37,7 +38,7 @@ def _swept(events: DataFrame, questions: DataFrame, keep: Sequence[str]) -> Data
     # Questions sort ahead of the events of the same instant, and so do not see them. The hash leads because Spark
     # sorts by a prefix of the first key, and ids tend to share theirs.
     in_order = (
-        spread(marks, "timeline")
+        marks.repartition("timeline")
         .withColumn("hash", F.xxhash64("timeline"))
         .sortWithinPartitions("hash", "timeline", "time", F.isnotnull("feature"))
         .drop("hash", "time")
@@ -167,9 +168,10 @@ def events_behind(events: DataFrame, cohort: DataFrame, code_map: DataFrame) ->
     Meant for tasks that predict once per stay, where each event is listed at most once per task.
     """
     predictions = cohort.select(*PREDICTION, STAY, "prediction_dttm", F.col("hospitalization_id").alias("current"))
-    mapped = join_skewed(events, broadcast_if_small(code_map.select("code", "feature")), "code")
+    lookups = [partial(broadcast_if_small, lookup) for lookup in (code_map.select("code", "feature"), predictions)]
+    code_map, predictions = run_together(events.sparkSession, lookups)
     return (
-        join_skewed(mapped, predictions, STAY)
+        join_skewed(join_skewed(events, code_map, "code"), predictions, STAY)
         .where("event_time < prediction_dttm")
         .withColumn("from_sibling", F.col("hospitalization_id") != F.col("current"))
         .select(*PREDICTION, "event_time", "code", "feature", "numeric_value", "from_sibling")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from staycast.columns import STAY
 from staycast.functions.clock import MICROS_PER_HOUR, from_micros, period_number, to_micros
-from staycast.operators.joins import join_skewed, union_all
+from staycast.operators.joins import join_skewed, spread, union_all
 
 PREDICTION_COLUMNS = ["prediction_id", STAY, "hospitalization_id", "prediction_dttm", "window_number"]
 
@@ -46,18 +46,17 @@ def _latest_member() -> Column:
     return F.max(F.struct("admission_dttm", "hospitalization_id"))
 
 
-def _each_tick(ranges: DataFrame) -> DataFrame:
-    """One row per ``tick`` from ``from_tick`` to ``to_tick``.
-
-    Ticks are made in short runs, so that a placeholder discharge in the year 9999 never becomes one huge array.
-    """
-    return (
-        ranges.where("from_tick <= to_tick")
-        .withColumn("run", F.explode(F.sequence("from_tick", "to_tick", F.lit(_TICKS_PER_RUN))))
-        .withColumn("tick", F.explode(F.sequence("run", F.least(F.col("run") + (_TICKS_PER_RUN - 1), "to_tick"))))
+def _in_runs(ranges: DataFrame) -> DataFrame:
+    """Cut ranges of ticks into short runs, so that a placeholder discharge in the year 9999 is not one huge array."""
+    return ranges.where("from_tick <= to_tick").withColumn(
+        "run", F.expr(f"explode(sequence(from_tick, to_tick, {_TICKS_PER_RUN}))")
     )
 
 
+def _each_tick(runs: DataFrame) -> DataFrame:
+    return runs.withColumn("tick", F.expr(f"explode(sequence(run, least(run + {_TICKS_PER_RUN} - 1, to_tick)))"))
+
+
 def _identified(rows: DataFrame, carry: Sequence[str]) -> DataFrame:
     prediction_id = F.concat_ws("-", STAY, "hospitalization_id", "patient_id", "window_number")
     return rows.withColumn("prediction_id", prediction_id).select(*PREDICTION_COLUMNS, *carry)
@@ -83,7 +82,7 @@ def prediction_grid(index: DataFrame, grid: Grid, before: str | None = None) ->
         F.greatest(grid.at_or_after("admission_dttm"), first_tick).alias("from_tick"),
     ).agg(_latest_member()["hospitalization_id"].alias("hospitalization_id"))
     next_turn = F.lead("from_tick").over(Window.partitionBy(STAY).orderBy("from_tick"))
-    ticks = _each_tick(turns.withColumn("to_tick", F.least(next_turn - 1, "last_tick"))).withColumns(
+    ticks = _each_tick(spread(_in_runs(turns.withColumn("to_tick", F.least(next_turn - 1, "last_tick"))))).withColumns(
         {"prediction_dttm": grid.time_of(F.col("tick")), "window_number": F.expr("int(tick - first_tick + 1)")}
     )
     return _identified(ticks, carry)
@@ -99,7 +98,7 @@ def predictions_during(periods: DataFrame, index: DataFrame, grid: Grid) -> Data
     ranges = periods.select(
         *keys, (grid.at_or_before("in_dttm") + 1).alias("from_tick"), grid.at_or_before("out_dttm").alias("to_tick")
     )
-    asked = _each_tick(ranges).select(*keys, "tick", F.lit(True).alias("asked"))
+    asked = _each_tick(_in_runs(ranges)).select(*keys, "tick", F.lit(True).alias("asked"))
     admissions = index.select(
         *keys, grid.at_or_after("admission_dttm").alias("tick"), "admission_dttm", "hospitalization_id"
     )

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staycast.session import is_single_machine
 from staycast.sources.scratch import checkpointed
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -42,8 +43,9 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Repartition before a step that multiplies rows. Spark sizes partitions by what goes in, not by what comes out."""
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows to all cores before a step that multiplies them. Spark sizes partitions by what goes in, not out."""
     spark = rows.sparkSession
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return rows.repartition(partitions, *keys)
+    cores, planned = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # A cluster may not have started its executors yet, so its present cores are only a lower bound.
+    return rows.repartition(cores if is_single_machine(spark) else max(cores, planned))

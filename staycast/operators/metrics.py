@@ -19,7 +19,8 @@ CALIBRATION_BINS = 10
 RISK_BIN = f"int(least(greatest(floor({CALIBRATION_BINS} * y_prob), 0), {CALIBRATION_BINS - 1}))"
 
 # Buckets a thousandth of a unit of log-odds wide spread the scores even where they crowd near 0, as for rare outcomes.
-_SCORE_BUCKET = "-floor(1024 * (ln(greatest(least(y_prob, 1), 1e-30)) - ln(greatest(1 - least(y_prob, 1), 1e-30))))"
+_LOG_ODDS = "ln(greatest(least(y_prob, 1), 1e-30)) - ln(greatest(1 - least(y_prob, 1), 1e-30))"
+_SCORE_BUCKET = f"coalesce(floor(-1024 * ({_LOG_ODDS})), 0)"
 
 # Bins of a site's shareable summary: narrower than 0.0001, so only scores closer than that can be taken for ties.
 SUMMARY_BINS = 16384

@@ -12,11 +12,16 @@ from pyspark.sql import functions as F
 from staycast.functions.hashing import draw
 from staycast.sources.scratch import checkpointed
 
-_BUCKET = "_bucket"
+_BUCKET, _HASH = "_bucket", "_bucket_hash"
 _SHUFFLE_BUCKET_BITS = 12
 _VALUE_BUCKETS_PER_LOG_UNIT = 1024
 
 
+def _in_buckets(rows: DataFrame, by: Sequence[str], bucket: Column) -> tuple[DataFrame, list[str]]:
+    """The rows with their bucket, and its keys. Their hash leads, because Spark sorts by a prefix of the first key."""
+    return rows.withColumn(_BUCKET, bucket).withColumn(_HASH, F.xxhash64(*by, _BUCKET)), [_HASH, *by, _BUCKET]
+
+
 def running_totals(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], bucket: Column, amounts: Sequence[str]
 ) -> DataFrame:
@@ -24,8 +29,7 @@ def running_totals(
 
     ``order`` must be unique within a group, and ``bucket`` must never fall along it.
     """
-    keys = [*by, _BUCKET]
-    rows = rows.withColumn(_BUCKET, bucket)
+    rows, keys = _in_buckets(rows, by, bucket)
     buckets = Window.partitionBy(*by).orderBy(_BUCKET)
     so_far = buckets.rowsBetween(Window.unboundedPreceding, 0)
     whole = buckets.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -41,24 +45,23 @@ def running_totals(
     inside = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
         rows.withColumns({f"cum_{name}": F.sum(name).over(inside) for name in amounts})
-        .join(offsets, keys, "left")
+        .join(offsets, keys)
         .withColumns({f"cum_{name}": F.expr(f"cum_{name} + _before_{name}") for name in amounts})
-        .drop(_BUCKET, *[f"_before_{name}" for name in amounts])
+        .drop(_HASH, _BUCKET, *[f"_before_{name}" for name in amounts])
     )
 
 
 def earlier_max(rows: DataFrame, by: Sequence[str], order: str, bucket: Column, value: str) -> DataFrame:
     """Add ``earlier_<value>``: the greatest value among the rows before each row, null on a group's first."""
-    keys = [*by, _BUCKET]
-    rows = rows.withColumn(_BUCKET, bucket)
+    rows, keys = _in_buckets(rows, by, bucket)
     before = Window.partitionBy(*by).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carried = rows.groupBy(*keys).agg(F.max(value).alias(value)).select(*keys, F.max(value).over(before).alias("_in"))
     inside = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     return (
         rows.withColumn("_inside", F.max(value).over(inside))
-        .join(carried, keys, "left")
+        .join(carried, keys)
         .withColumn(f"earlier_{value}", F.greatest("_inside", "_in"))
-        .drop(_BUCKET, "_inside", "_in")
+        .drop(_HASH, _BUCKET, "_inside", "_in")
     )
 
 

@@ -2,27 +2,32 @@
 
 import logging
 from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staycast.columns import STAY
 from staycast.functions.disclosure import MASK
 from staycast.operators import cohorts
 from staycast.operators.encounters import stitch_encounters
-from staycast.operators.joins import union_all
-from staycast.operators.splits import DateCutoffs, assign_split
+from staycast.operators.joins import broadcast_if_small, join_skewed, union_all
+from staycast.operators.splits import DateCutoffs, split_stays
 from staycast.operators.summaries import table_one
+from staycast.session import run_together
 from staycast.site import Site
 from staycast.sources import files
 from staycast.sources.layout import Workspace
 from staycast.sources.schemas import ADT, HOSPITALIZATION, MEDICATION_ADMIN, PATIENT, RESPIRATORY_SUPPORT
-from staycast.sources.scratch import staged
+from staycast.sources.scratch import collect_bounded, staged
 from staycast.sources.stores import cohort_store, index_store
 from staycast.sources.tables import TableFolder
 from staycast.tasks import select_tasks, task_names
 
 log = logging.getLogger(__name__)
 
+MAX_DESCRIPTIVE_LINES = 1_000_000
+
 # How each task's labelled predictions follow from the encounter index and the site's tables.
 COHORT_RULES: dict[str, Callable[[DataFrame, TableFolder], DataFrame]] = {
     "mortality": lambda index, tables: cohorts.discharge_outcome_cohort(index, tables.read(ADT), cohorts.DIED),
@@ -56,30 +61,40 @@ def encounter_index(spark: SparkSession, site: Site) -> DataFrame:
 
 def write_descriptive_tables(workspace: Workspace, cohort: DataFrame, tasks: Sequence[str]) -> None:
     """Write each task's descriptive table to the upload folder."""
-    spark = cohort.sparkSession
-    described = table_one(cohort)
-    lines = F.sort_array(F.collect_list(F.struct(*described.drop("task").columns)))
-    lines_of = dict(described.groupBy("task").agg(lines).collect())
-    for task in tasks:
-        rows = [{**line.asDict(), "n": line.n or MASK} for line in lines_of.get(task, [])]
-        files.write_json(spark, workspace.table_one(task), {"site": workspace.site, "task": task, "rows": rows})
+    lines_of: dict[str, list[dict]] = {task: [] for task in tasks}
+    for row in sorted(collect_bounded(table_one(cohort), MAX_DESCRIPTIVE_LINES, "lines of descriptive tables")):
+        line = {**row.asDict(), "n": row.n or MASK}
+        lines_of[line.pop("task")].append(line)
+    for task, lines in lines_of.items():
+        document = {"site": workspace.site, "task": task, "rows": lines}
+        files.write_json(cohort.sparkSession, workspace.table_one(task), document)
+
+
+def write_cohorts(spark: SparkSession, site: Site, tasks: Sequence[str], cutoffs: DateCutoffs | None = None) -> DataFrame:
+    """Write the tasks' cohorts to the private folder, and return them as written."""
+    tables, index = site.tables(spark), encounter_index(spark, site)
+    members = cohorts.member_demographics(index, tables.read(PATIENT))
+
+    def labelled(task: str) -> DataFrame:
+        return staged(COHORT_RULES[task](index, tables)).withColumn("task", F.lit(task))
+
+    rows = union_all(run_together(spark, [partial(labelled, task) for task in tasks]))
+    # Split and demographics are put together per hospitalization, so the far more numerous predictions join only once.
+    details = join_skewed(members, split_stays(rows, ["task"], cutoffs), STAY).drop(STAY)
+    store = cohort_store(spark, site.workspace)
+    store.write(join_skewed(rows, broadcast_if_small(details), ["task", "hospitalization_id"]), tasks)
+    log.info("wrote the cohorts %s to %s", tasks, store.path)
+    return store.read(tasks)
 
 
 def build_cohorts(
     spark: SparkSession, site: Site, tasks: str | Iterable[str] | None = None, cutoffs: DateCutoffs | None = None
 ) -> DataFrame:
-    """Write the cohorts of the named tasks, or of all, with both splits, and return them as written.
+    """Write the cohorts and descriptive tables of the named tasks, or of all, and return the cohorts as written.
 
     Each task's stays are split 75/25 in time order, unless ``cutoffs`` split them by date.
     """
     names = task_names(select_tasks(tasks))
-    tables, index = site.tables(spark), encounter_index(spark, site)
-    patients = tables.read(PATIENT)
-    labelled = staged(union_all(COHORT_RULES[name](index, tables).withColumn("task", F.lit(name)) for name in names))
-
-    store = cohort_store(spark, site.workspace)
-    store.write(cohorts.with_demographics(assign_split(labelled, ["task"], cutoffs), index, patients), names)
-    written = store.read(names)
+    written = write_cohorts(spark, site, names, cutoffs)
     write_descriptive_tables(site.workspace, written, names)
-    log.info("wrote the cohorts %s to %s", names, store.path)
     return written

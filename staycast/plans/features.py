@@ -12,7 +12,7 @@ from staycast.operators.codes import code_registry, type_codes, type_codes_by
 from staycast.operators.cohorts import scoped
 from staycast.operators.counts import count_cells, point_in_time_counts, summed_counts
 from staycast.operators.events import scope_events
-from staycast.operators.joins import join_skewed
+from staycast.operators.joins import broadcast_if_small, join_skewed
 from staycast.operators.vectors import Vocabulary
 from staycast.session import run_together
 from staycast.sources.bundles import read_vocabulary, write_vocabulary
@@ -81,7 +81,7 @@ def merge_events(table: UpsertTable, batch: int, events: DataFrame, cohort: Data
     """
     if table.has(batch):
         return False
-    touched = join_skewed(cohort, events.select(STAY).distinct(), STAY, "left_semi")
+    touched = join_skewed(cohort, broadcast_if_small(events.select(STAY).distinct()), STAY, "left_semi")
     return table.upsert(batch, point_in_time_counts(events, touched, code_map).where("size(counts) > 0"))
 
 

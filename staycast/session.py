@@ -25,6 +25,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs all its tasks in its own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]], at_once: int = 10) -> list[Result]:
     """Submit independent Spark jobs concurrently, so that short ones share the cluster, and return their results.
 

@@ -117,6 +117,7 @@ COHORT = Table(
     optional=("age_at_admission", "sex_category", "race_category", "ethnicity_category"),
 )
 SITE_COHORTS = Table(COHORT.name, f"site string, {COHORT.ddl}", COHORT.optional)
+CODE_MAP = Table("code_map", "code string, feature string")
 COUNTS = Table("counts", "task string, prediction_id string, counts map<string, bigint>")
 FEATURE_NAMES = Table("feature_names", "task string, feature string")
 PREDICTIONS = Table(

@@ -93,7 +93,7 @@ class TaskTables:
         records = (files.read_json(self.spark, path) for path in files.matching(self.spark, f"{self.path}/*/_record.json"))
         return sorted(record["task"] for record in records if record and record["finished"])
 
-    def write(self, rows: DataFrame, tasks: Sequence[str], notes: Mapping[str, Mapping] | None = None) -> None:
+    def replace_rows(self, rows: DataFrame, tasks: Sequence[str]) -> None:
         """Replace the tables of the given tasks, also of those that have no rows now, and leave the others alone."""
         for task in tasks:
             files.write_json(self.spark, self._record_path(task), _UNFINISHED)
@@ -103,8 +103,16 @@ class TaskTables:
             received_no_rows = files.exists(self.spark, self._record_path(task))
             if received_no_rows:
                 self._empty().drop("task").write.mode("overwrite").parquet(self._folder(task))
-            record = {"task": task, **(notes or {}).get(task, {}), "finished": True}
-            files.write_json(self.spark, self._record_path(task), record)
+
+    def seal(self, notes: Mapping[str, Mapping]) -> None:
+        """Mark some tasks' tables as finished, each with what is to be noted about it."""
+        for task, noted in notes.items():
+            files.write_json(self.spark, self._record_path(task), {"task": task, **noted, "finished": True})
+
+    def write(self, rows: DataFrame, tasks: Sequence[str]) -> None:
+        """Replace and seal the tables of the given tasks."""
+        self.replace_rows(rows, tasks)
+        self.seal(dict.fromkeys(tasks, {}))
 
     def read(self, tasks: Iterable[str]) -> DataFrame:
         """The rows of the given tasks."""
@@ -138,14 +146,15 @@ class CountStore:
 
     def save(self, counts: DataFrame, features: DataFrame, cohort: DataFrame, tasks: Sequence[str]) -> None:
         """Replace the counts and feature names of the given tasks."""
-        identities, _ = run_together(
+        identities, *_ = run_together(
             self.spark,
             [
                 lambda: _cohort_identities(cohort, tasks),
+                lambda: self.counts.replace_rows(counts, tasks),
                 lambda: self.feature_names.write(features.select(*FEATURE_NAMES.columns).distinct(), tasks),
             ],
         )
-        self.counts.write(counts, tasks, identities)
+        self.counts.seal(identities)
 
     def accepted(self, cohort: DataFrame, tasks: Sequence[str]) -> list[str]:
         """Those of the tasks whose stored counts were made for exactly these cohort rows. No event is read."""

@@ -8,8 +8,9 @@ from staycast.functions.disclosure import raised_count
 from staycast.operators.codes import type_codes
 from staycast.operators.encounters import DEFAULT_GAP_HOURS, as_stays, attach_encounter, merge_stays
 from staycast.plans.features import merge_events, running_counts
-from staycast.sources.schemas import EVENTS
-from staycast.sources.scratch import checkpointed, staged
+from staycast.sources.schemas import CODE_MAP, EVENTS
+from staycast.sources.scratch import staged
+from staycast.sources.stores import SealedTable
 from staycast.sources.upserts import UpsertTable
 from staycast.streaming.live import LiveTable, live_aggregate, table_path
 
@@ -52,12 +53,18 @@ def live_code_registry(events: DataFrame, vocabulary: DataFrame, folder: str) ->
 
 
 def live_counts(events: DataFrame, cohort: DataFrame, code_map: DataFrame, folder: str) -> LiveTable:
-    """Point-in-time counts. An event counts for every later prediction of its stay, however late it arrives."""
+    """Point-in-time counts. An event counts for every later prediction of its stay, however late it arrives.
+
+    The code map of the first start is saved with the stream and used from then on, since counts cannot be retyped.
+    """
     table = running_counts(events.sparkSession, table_path(folder))
-    code_map = checkpointed(code_map.select("code", "feature"))
+    saved_map = SealedTable(events.sparkSession, f"{folder}/code_map", CODE_MAP)
+    if not saved_map.is_finished():
+        saved_map.replace_rows(code_map)
+        saved_map.seal({})
     predictions = cohort.select(*PREDICTION, STAY, "prediction_dttm")
 
     def count(new: DataFrame, batch: int) -> None:
-        merge_events(table, batch, new, predictions, code_map)
+        merge_events(table, batch, new, predictions, saved_map.read())
 
     return LiveTable(events.select(STAY, "event_time", "code").writeStream.foreachBatch(count), folder, table.read)

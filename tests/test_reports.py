@@ -100,7 +100,7 @@ def test_a_report_made_under_other_rules_is_not_pooled_with_the_rest(spark, publ
 
 def test_pooling_without_reports_names_the_missing_stage(spark, tmp_path):
     with pytest.raises(MissingStageError, match="publish"):
-        pooling.pool_headlines(spark, tmp_path)
+        pooling.write_pools(spark, tmp_path, tmp_path)
 
 
 def test_a_task_that_acts_below_its_threshold_targets_the_negatives(spark, odd_dir, tmp_path):
