@@ -96,6 +96,7 @@ def _distinct_rows(table: Table, rows: DataFrame) -> DataFrame:
     """One row per distinct row of a source table, with what its copies add to each finding."""
     parent = PATIENT if table in (PATIENT, HOSPITALIZATION) else HOSPITALIZATION
     copies = F.count("*")
+    has_time = F.col(table.time_column).isNotNull() if table.time_column else F.lit(True)
 
     def copies_unless(fine: Column) -> Column:
         return F.when(fine, 0).otherwise(copies)
@@ -105,7 +106,7 @@ def _distinct_rows(table: Table, rows: DataFrame) -> DataFrame:
         .agg(
             copies.alias("n_rows"),
             (copies - 1).alias("repeated_rows"),
-            copies_unless(F.col(table.time_column).isNotNull() if table.time_column else F.lit(True)).alias("null_times"),
+            copies_unless(has_time).alias("null_times"),
             copies_unless(has_text(table.category_column)).alias("blank_categories"),
         )
         .select(
@@ -118,7 +119,7 @@ def _distinct_rows(table: Table, rows: DataFrame) -> DataFrame:
 
 
 def audit_source_tables(tables: Mapping[Table, DataFrame]) -> DataFrame:
-    """Per source table, as recorded: what would be doubled downstream, and what lost for want of a time, category or id."""
+    """Per source table: what would be doubled downstream, and what lost for want of a time, category or id."""
     known = union_all(
         tables[parent].select(F.lit(parent.name).alias("parent"), F.col(parent.columns[0]).alias("parent_id"))
         for parent in (PATIENT, HOSPITALIZATION)

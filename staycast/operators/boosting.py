@@ -70,7 +70,7 @@ def class_balances(rows: DataFrame, by: Sequence[str]) -> dict[tuple, ClassBalan
 
 
 def _partitions(rows: int) -> int:
-    """Every level of every tree is a pass with a fixed cost per partition, so their number grows slower than the rows."""
+    """Each level of each tree is a pass with a fixed cost per partition, so partitions grow slower than rows."""
     return math.ceil(max(math.sqrt(rows / _ROWS_OF_ONE_PARTITION), rows / _MAX_ROWS_PER_PARTITION))
 
 

@@ -93,7 +93,7 @@ def _newton_sums(points: DataFrame, by: Sequence[str], fits: dict[tuple, _Newton
 
 
 def fit_logistic_lines(histogram: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group of a score histogram, ``n`` and the ``slope`` and ``intercept`` of the labels on the log-odds (Cox, 1958).
+    """Per group of a score histogram, ``n`` and the ``slope`` and ``intercept`` of label on log-odds (Cox, 1958).
 
     Both are null unless the classes overlap, for otherwise the likelihood has no maximum. MLlib would fit one group at
     a time; here each Newton step is a single aggregate that serves all groups.
@@ -155,7 +155,9 @@ def recalibrate_isotonic(fit_rows: DataFrame, rows: DataFrame, by: Sequence[str]
     score range that they touch, so a row is compared with the few steps of its own slot only.
     """
     points = checkpointed(
-        score_histogram(fit_rows, by).selectExpr(*by, "y_prob", "pos / (pos + neg) AS rate", "double(pos + neg) AS weight")
+        score_histogram(fit_rows, by).selectExpr(
+            *by, "y_prob", "pos / (pos + neg) AS rate", "double(pos + neg) AS weight"
+        )
     )
     groups = collect_bounded(points.select(*by).distinct(), MAX_FITTED_GROUPS, "groups to calibrate")
     fitted = run_together(rows.sparkSession, [partial(_isotonic_steps, points, group) for group in groups])

@@ -51,7 +51,7 @@ def type_codes_by(events: DataFrame, cohort: DataFrame, by: str = "task") -> Dat
     shuffled; if not, events shrink to one row per stay and code first.
     """
     stays = checkpointed(_memberships(cohort, by))
-    merged = [F.expr(tally) for tally in ("sum(n_events) AS n_events", "any(is_numeric) AS is_numeric", "any(is_text) AS is_text")]
+    merged = [F.sum("n_events").alias("n_events"), *[F.bool_or(flag).alias(flag) for flag in ("is_numeric", "is_text")]]
     if fits_broadcast(stays):
         tallied = _coded(events).join(F.broadcast(stays), STAY).groupBy(by, "code").agg(*_tallies(events))
     else:
@@ -103,7 +103,8 @@ def vocabulary_coverage(events: DataFrame, cohort: DataFrame, features: Sequence
     Codes are typed over each site's own events, as they would be there. ``features`` is the vocabulary in column order.
     """
     typed = broadcast_if_small(type_codes_by(events, cohort, "site").select("site", "code", "feature"))
-    at_sites = join_skewed(events.select(STAY, "code"), broadcast_if_small(cohort.select("site", STAY).distinct()), STAY)
+    sites = broadcast_if_small(cohort.select("site", STAY).distinct())
+    at_sites = join_skewed(events.select(STAY, "code"), sites, STAY)
     seen = (
         join_skewed(at_sites, typed, ["site", "code"])
         .groupBy("site", "feature")

@@ -47,22 +47,24 @@ def _swept(events: DataFrame, questions: DataFrame, keep: Sequence[str]) -> Data
     return in_order.mapInArrow(kernels.sweep, StructType([*marks.select(*keep).schema, counts]))
 
 
+def _micros_after(time: str) -> str:
+    """SQL for the microseconds from a stay's ``first`` prediction to a time."""
+    return f"({time} - first) DIV INTERVAL 1 MICROSECOND"
+
+
 def _long_stays(events: DataFrame, cohort: DataFrame, max_rows: int) -> DataFrame:
-    """The stays to cut up, with their ``first`` and ``last`` prediction time and a segment ``width`` in microseconds."""
+    """The stays to cut up, with their ``first`` and ``last`` prediction and a segment ``width`` in microseconds."""
     segments = f"least(4 * ceil(n / {max_rows}), {_TARGET_SEGMENTS})"
+    width = f"least({_micros_after('last')} / {segments} + 1, {24 * MICROS_PER_HOUR})"
     return (
         union_all([events.select(STAY), cohort.select(STAY, "prediction_dttm")])
         .groupBy(STAY)
         .agg(F.count("*").alias("n"), F.min("prediction_dttm").alias("first"), F.max("prediction_dttm").alias("last"))
         .where(F.col("n") > max_rows)
-        .selectExpr(STAY, "first", "last", f"least({_micros_after('last')} / {segments} + 1, {24 * MICROS_PER_HOUR}) AS width")
+        .selectExpr(STAY, "first", "last", f"{width} AS width")
     )
 
 
-def _micros_after(time: str) -> str:
-    return f"({time} - first) DIV INTERVAL 1 MICROSECOND"
-
-
 def _count_in_segments(events: DataFrame, cohort: DataFrame, long_stays: DataFrame) -> DataFrame:
     """The counts of the long stays. Equal events and simultaneous predictions collapse before anything is shuffled."""
     # Whatever precedes the first prediction is seen by all of them, so it needs no time, and is put in segment -1.
@@ -73,8 +75,8 @@ def _count_in_segments(events: DataFrame, cohort: DataFrame, long_stays: DataFra
         .groupBy(STAY, segment, F.expr("greatest(time, first) AS time"), "task", "feature")
         .agg(F.count("*").alias("n"))
     )
-    asked = cohort.select(STAY, "task", F.col("prediction_dttm").alias("time"))
-    moments = join_skewed(asked, long_stays, STAY).select(STAY, segment, "task", "time").distinct()
+    asked = join_skewed(cohort, long_stays, STAY)
+    moments = asked.withColumn("time", F.col("prediction_dttm")).select(STAY, segment, "task", "time").distinct()
 
     by_segment = {"timeline": F.col(STAY), "time": F.col("segment")}
     openings = _swept(
@@ -90,11 +92,11 @@ def _count_in_segments(events: DataFrame, cohort: DataFrame, long_stays: DataFra
         moments.withColumns({"timeline": timeline, "prediction_dttm": F.col("time")}),
         keep=[STAY, "task", "prediction_dttm"],
     )
-    return join_skewed(cohort, answers, [STAY, "task", "prediction_dttm"])
+    return join_skewed(asked, answers, [STAY, "task", "prediction_dttm"])
 
 
 def _event_features(code_map: DataFrame) -> DataFrame:
-    """Each code's ``feature``, with a null ``task`` unless tasks disagree on it. Most events then count once for all."""
+    """Each code's ``feature``, with a null ``task`` unless tasks disagree on it, so most events serve all tasks."""
     if "task" not in code_map.columns:
         return code_map.selectExpr("code", "string(NULL) AS task", "feature")
     shared = "array(named_struct('task', string(NULL), 'feature', min(feature)))"
@@ -121,7 +123,9 @@ def point_in_time_counts(
 
     def features() -> DataFrame:
         mapped = _event_features(type_codes_by(events, cohort) if code_map is None else code_map)
-        return broadcast_if_small(mapped if vocabulary is None else join_skewed(mapped, vocabulary, "feature", "left_semi"))
+        return broadcast_if_small(
+            mapped if vocabulary is None else join_skewed(mapped, vocabulary, "feature", "left_semi")
+        )
 
     def long_stays() -> DataFrame | None:
         found = checkpointed(_long_stays(events, cohort, max_timeline_rows))
@@ -135,7 +139,8 @@ def point_in_time_counts(
         rows = rows if too_long is None else join_skewed(rows, too_long, STAY, "left_anti")
         return rows.withColumn("timeline", F.col(STAY))
 
-    counted = _swept(of_other_stays(marks), of_other_stays(cohort.withColumn("time", F.col("prediction_dttm"))), columns)
+    questions = cohort.withColumn("time", F.col("prediction_dttm"))
+    counted = _swept(of_other_stays(marks), of_other_stays(questions), columns)
     if too_long is None:
         return counted
     return counted.unionByName(_count_in_segments(marks, cohort, too_long).select(*columns, "counts"))

@@ -146,7 +146,8 @@ def select_domains(events: DataFrame, domains: Domains = DEFAULT_DOMAINS) -> Dat
         for domain, categories in domains.items()
         for category in ([()] if categories is None else [(name,) for name in categories])
     ]
-    return events.where(reduce(or_, [under_domain("code", branch) for branch in branches], F.col("code").isin(branches)))
+    below_a_branch = [under_domain("code", branch) for branch in branches]
+    return events.where(reduce(or_, below_a_branch, F.col("code").isin(branches)))
 
 
 def exclude_domains(events: DataFrame, domains: Iterable[str] = (DIAGNOSIS_DOMAIN,)) -> DataFrame:

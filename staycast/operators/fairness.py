@@ -27,7 +27,9 @@ def by_subgroup(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     """List each row under its ``subgroup`` of every ``attribute`` for which it has one."""
     band = F.coalesce(*[F.when(F.col("age_at_admission") < end, name) for name, end in AGE_BANDS.items()])
     values = rows.select(*keep, band.alias("age"), *[folded(f"{name}_category").alias(name) for name in SUBGROUPS])
-    listed = values.withColumns({name: F.when(F.col(name).isin(*known), F.col(name)) for name, known in SUBGROUPS.items()})
+    listed = values.withColumns(
+        {name: F.when(F.col(name).isin(*known), F.col(name)) for name, known in SUBGROUPS.items()}
+    )
     return listed.unpivot(list(keep), [*SUBGROUPS, "age"], "attribute", "subgroup").dropna(subset="subgroup")
 
 

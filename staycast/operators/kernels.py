@@ -39,8 +39,8 @@ def _offsets(owners: np.ndarray, n_rows: int) -> pa.Array:
 
 def _sweep_batch(marks: pa.RecordBatch, max_cells: int) -> tuple[pa.RecordBatch, pa.RecordBatch] | None:
     """The answers to a batch's questions, and the totals of its last timeline. None if that is too many cells."""
-    timeline = marks["timeline"]
-    timeline = np.cumsum(np.concatenate([[0], pc.not_equal(timeline[1:], timeline[:-1]).to_numpy(zero_copy_only=False)]))
+    changes = pc.not_equal(marks["timeline"][1:], marks["timeline"][:-1])
+    timeline = np.cumsum(np.concatenate([[0], changes.to_numpy(zero_copy_only=False)]))
     is_question = marks["feature"].is_null().to_numpy(zero_copy_only=False)
     questions, events = np.flatnonzero(is_question), np.flatnonzero(~is_question)
     feature, task = _ordinals(marks["feature"]), _ordinals(marks["task"])
@@ -85,7 +85,7 @@ def sweep(batches: Iterable[pa.RecordBatch], max_cells: int = MAX_CELLS_PER_BATC
     """Answer each question on a timeline with the ``counts`` of the events before it, as a map sorted by feature.
 
     The rows come sorted by ``timeline`` and time. An event has a ``feature``, a weight ``n`` unless all weigh 1, and a
-    ``task`` if it counts for that task only. A question has a null feature; its ``task`` and other columns pass through.
+    ``task`` if it counts for that task only. A question has a null feature; its other columns pass through.
     Only one total per feature is carried from batch to batch, so a timeline of any length fits in memory.
     """
     carried: list[pa.RecordBatch] = []
@@ -109,8 +109,8 @@ def vectorize(
     """Replace each row's ``counts`` map and ``extras`` list by ``features``, a sparse vector in MLlib's ``layout``."""
     columns, width = pa.array(features, pa.string()), len(features) + n_extras
     for batch in batches:
-        n_rows = batch.num_rows
-        entries = batch["counts"].cast(pa.list_(pa.struct([batch["counts"].type.key_field, batch["counts"].type.item_field])))
+        n_rows, maps = batch.num_rows, batch["counts"]
+        entries = maps.cast(pa.list_(pa.struct([maps.type.key_field, maps.type.item_field])))
         names, counts = entries.flatten().flatten()
         places = pc.index_in(names, columns.cast(names.type))
         known = places.is_valid()

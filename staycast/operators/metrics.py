@@ -84,7 +84,7 @@ def as_histogram(scores: DataFrame) -> DataFrame:
 
 
 def score_curve(scores: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The score histogram with ``cum_pos`` and ``cum_neg`` at or above each score, and ``total_pos`` and ``total_neg``."""
+    """The score histogram with ``cum_pos`` and ``cum_neg`` from the top down, ``total_pos`` and ``total_neg``."""
     return running_totals(score_histogram(scores, by), by, [F.desc("y_prob")], F.expr(_SCORE_BUCKET), ["pos", "neg"])
 
 
@@ -110,12 +110,13 @@ def at_threshold(histogram: DataFrame, threshold: Column | float, direction: Col
     Acting above the threshold targets the positives. Acting below it, say to let a patient go, targets the negatives.
     """
     threshold, above = F.lit(threshold), F.lit(direction) == ABOVE
+    needed = F.when(above, threshold).otherwise(1 - threshold)
     return histogram.withColumns(
         {
             "acted": (F.col("y_prob") >= threshold) == above,
             "targets": F.when(above, F.col("pos")).otherwise(F.col("neg")),
             "others": F.when(above, F.col("neg")).otherwise(F.col("pos")),
-            "harm": F.when(above, F.try_divide(threshold, 1 - threshold)).otherwise(F.try_divide(1 - threshold, threshold)),
+            "harm": F.try_divide(needed, 1 - needed),
         }
     )
 
@@ -203,11 +204,19 @@ def grid_measures(grid: DataFrame, direction: Column | str = ABOVE) -> DataFrame
     """
     above = F.lit(direction) == ABOVE
 
-    def benefit(if_above: str, if_below: str) -> Column:
-        return F.when(above, F.expr(if_above)).otherwise(F.expr(if_below)) / F.col("n")
+    def net_benefit(positives: str, negatives: str) -> Column:
+        """The benefit per row of acting on so many positives and negatives."""
+        if_above = F.expr(f"{positives} - {negatives} * (t / (1 - t))")
+        if_below = F.expr(f"{negatives} - {positives} * ((1 - t) / t)")
+        return F.when(above, if_above).otherwise(if_below) / F.col("n")
 
+    acted = {
+        f"acted_{side}": F.when(above, F.col(f"cum_{side}")).otherwise(F.expr(f"total_{side} - cum_{side}"))
+        for side in ("pos", "neg")
+    }
     return (
-        grid.selectExpr(
+        grid.withColumns(acted)
+        .selectExpr(
             "*",
             "threshold_pct / 100 AS t",
             "total_pos + total_neg AS n",
@@ -215,15 +224,9 @@ def grid_measures(grid: DataFrame, direction: Column | str = ABOVE) -> DataFrame
             "try_divide(cum_neg, total_neg) AS fpr",
             "try_divide(cum_pos, cum_pos + cum_neg) AS ppv",
         )
-        .withColumns(
-            {
-                "benefit_model": benefit(
-                    "cum_pos - cum_neg * (t / (1 - t))", "total_neg - cum_neg - (total_pos - cum_pos) * ((1 - t) / t)"
-                ),
-                "benefit_all": benefit("total_pos - total_neg * (t / (1 - t))", "total_neg - total_pos * ((1 - t) / t)"),
-            }
-        )
-        .drop("t")
+        .withColumn("benefit_model", net_benefit("acted_pos", "acted_neg"))
+        .withColumn("benefit_all", net_benefit("total_pos", "total_neg"))
+        .drop("t", *acted)
     )
 
 

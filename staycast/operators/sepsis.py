@@ -30,7 +30,10 @@ TREATMENT_DAYS = 4
 # Categories of the source tables that the definition looks for.
 BLOOD_CULTURE = "blood_culture"
 ORGAN_LABS = {
-    "lactate": "serum_lactate", "creatinine": "serum_creatinine", "bilirubin": "serum_bilirubin", "platelets": "platelets"
+    "lactate": "serum_lactate",
+    "creatinine": "serum_creatinine",
+    "bilirubin": "serum_bilirubin",
+    "platelets": "platelets",
 }
 VASOPRESSOR = "vasopressor"
 RUNNING_ACTIONS = ("start", "dose_change", GIVEN)
@@ -45,7 +48,9 @@ _DYSFUNCTIONS = {
     "bilirubin": "d.max_bilirubin >= 2 AND d.max_bilirubin >= 2 * base_bilirubin",
     "platelets": "d.min_platelets < 100 AND base_platelets >= 100 AND d.min_platelets <= base_platelets / 2",
 }
-_DAY_FINDINGS = ["new_vasopressor", "new_ventilation", "max_lactate", "max_creatinine", "max_bilirubin", "min_platelets"]
+_DAY_FINDINGS = [
+    "new_vasopressor", "new_ventilation", "max_lactate", "max_creatinine", "max_bilirubin", "min_platelets"
+]
 
 
 def _day(time: Column | str) -> Column:
@@ -53,7 +58,7 @@ def _day(time: Column | str) -> Column:
 
 
 def _courses(uses: DataFrame, index: DataFrame, pause_days: int) -> DataFrame:
-    """Runs of one ``agent`` with at most ``pause_days`` off: per stay and first ``day``, their start and ``last_day``."""
+    """Runs of one ``agent`` with at most ``pause_days`` off: per stay and first ``day``, their start and end."""
     days = in_stays(uses.dropna(subset="time"), index).groupBy(STAY, "agent", _day("time").alias("day")).agg(
         F.min("time").alias("time")
     )
@@ -93,7 +98,9 @@ def _lab_days(labs: DataFrame, index: DataFrame) -> DataFrame:
 def _stay_days(index: DataFrame, labs: DataFrame, medications: DataFrame, respiratory_support: DataFrame) -> DataFrame:
     """One row per stay and day on which something that the definition looks at happened."""
     dose = ["hospitalization_id", F.col("admin_dttm").alias("time"), token_or_unknown("med_category").alias("agent")]
-    infusions = medications.where((token("med_group") == VASOPRESSOR) & token("mar_action_category").isin(*RUNNING_ACTIONS))
+    infusions = medications.where(
+        (token("med_group") == VASOPRESSOR) & token("mar_action_category").isin(*RUNNING_ACTIONS)
+    )
     ventilation = respiratory_support.where(folded("device_category") == INVASIVE_VENTILATION).selectExpr(
         "hospitalization_id", "recorded_dttm AS time", "'ventilator' AS agent"
     )
@@ -112,7 +119,8 @@ def _stay_days(index: DataFrame, labs: DataFrame, medications: DataFrame, respir
         F.when(token(last_member["discharge_category"]).isin(*TREATMENT_CUT_SHORT), _day(last_member["end_dttm"]))
         .alias("cut_short_day"),
     )
-    return findings.repartition(STAY).groupBy(STAY, "day").agg(*[F.max(name).alias(name) for name in names]).join(stays, STAY)
+    days = findings.repartition(STAY).groupBy(STAY, "day").agg(*[F.max(name).alias(name) for name in names])
+    return days.join(stays, STAY)
 
 
 def _presumed_infections(days: DataFrame) -> DataFrame:

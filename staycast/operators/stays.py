@@ -86,7 +86,9 @@ def peak_risk(scores: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
     Columns to ``carry`` come from the stay's riskiest row that is ``in_cohort``.
     """
-    aggregates = [F.max("y_prob").alias("y_prob"), F.max(binary_label()).alias("label"), F.count("*").alias("n_predictions")]
+    aggregates = [
+        F.max("y_prob").alias("y_prob"), F.max(binary_label()).alias("label"), F.count("*").alias("n_predictions")
+    ]
     if carry:
         riskiest = F.max(F.struct("in_cohort", "y_prob", "prediction_id", *carry))
         aggregates += [riskiest[name].alias(name) for name in carry]
@@ -109,7 +111,9 @@ def stay_alarm_metrics(scores: DataFrame, by: Sequence[str], threshold: Column |
 def stay_alarms(scores: DataFrame) -> DataFrame:
     """One record per stay from its alarming rows: the earliest, their number and their peak. Works on streams too."""
     return scores.groupBy(*SCORED_STAY).agg(
-        F.min("prediction_dttm").alias("first_alarm"), F.count("*").alias("n_alarms"), F.max("y_prob").alias("peak_prob")
+        F.min("prediction_dttm").alias("first_alarm"),
+        F.count("*").alias("n_alarms"),
+        F.max("y_prob").alias("peak_prob"),
     )
 
 

@@ -65,7 +65,8 @@ def _size_and_age(cohort: DataFrame) -> DataFrame:
         .agg(F.sum("n").alias("n"), F.expr("sum(n * label) AS positives"))
         .withColumn("weight", F.expr("IF(value IS NULL, 0, n)"))
     )
-    spread = "try_divide(sum(weight * value * value) - try_divide(pow(sum(weight * value), 2), sum(weight)), sum(weight) - 1)"
+    squares = "sum(weight * value * value) - try_divide(pow(sum(weight * value), 2), sum(weight))"
+    spread = f"try_divide({squares}, sum(weight) - 1)"
     groups = value_distribution(ages, _TABLE_ONE_GROUP).groupBy(*_TABLE_ONE_GROUP).agg(
         F.expr("sum(n) AS n_rows"),
         F.expr("sum(positives) / sum(n) AS prevalence"),
@@ -108,7 +109,9 @@ def feature_summary(counts: DataFrame, width: Column | int) -> DataFrame:
     columns = (
         counts.select("task", F.posexplode_outer("counts").alias("place", "feature", "n"))
         .groupBy("task", "feature")
-        .agg(F.expr("count_if(coalesce(place, 0) = 0) AS rows_begun"), F.count("n").alias("cells"), F.sum("n").alias("n"))
+        .agg(
+            F.expr("count_if(coalesce(place, 0) = 0) AS rows_begun"), F.count("n").alias("cells"), F.sum("n").alias("n")
+        )
     )
     return (
         columns.groupBy("task")
@@ -134,7 +137,7 @@ def feature_summary(counts: DataFrame, width: Column | int) -> DataFrame:
 
 
 def prediction_profiles(counts: DataFrame) -> DataFrame:
-    """Each prediction's ``n_features``, their ``n_events``, and the commonest as ``top_feature``, ties going by name."""
+    """Each prediction's ``n_features``, ``n_events`` and commonest feature, ties going to the first by name."""
     first_highest = "int(array_position(map_values(counts), array_max(map_values(counts))))"
     return counts.select(
         *PREDICTION,

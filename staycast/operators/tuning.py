@@ -24,7 +24,7 @@ from staycast.sources.scratch import checkpointed, staged
 
 @dataclass(frozen=True)
 class Search:
-    """How many settings to try, the range of each, and how to cross-validate. The learning rate is drawn on a log scale."""
+    """How many settings to try, their ranges, and how to cross-validate. Learning rates are drawn on a log scale."""
 
     n_trials: int = 30
     trees: tuple[int, int] = (100, 600)
@@ -87,7 +87,9 @@ def _left_out_auroc(rows: DataFrame, folds: dict[int, ClassBalance], left_out: i
     return BinaryClassificationEvaluator(rawPredictionCol="y_prob", numBins=0).evaluate(scored)
 
 
-def tune_trees(vectors: DataFrame, search: Search = Search(), base: TreeParams = TreeParams()) -> dict[str, SearchResult]:
+def tune_trees(
+    vectors: DataFrame, search: Search = Search(), base: TreeParams = TreeParams()
+) -> dict[str, SearchResult]:
     """Search each task's settings on the given train vectors; of equally good trials the earliest wins.
 
     A task is skipped unless every fold gets both classes, which takes two rows, or stays, of each.

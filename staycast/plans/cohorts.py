@@ -31,7 +31,9 @@ MAX_DESCRIPTIVE_LINES = 1_000_000
 # How each task's labelled predictions follow from the encounter index and the site's tables.
 COHORT_RULES: dict[str, Callable[[DataFrame, TableFolder], DataFrame]] = {
     "mortality": lambda index, tables: cohorts.discharge_outcome_cohort(index, tables.read(ADT), cohorts.DIED),
-    "ltach": lambda index, tables: cohorts.discharge_outcome_cohort(index, tables.read(ADT), cohorts.LONG_TERM_ACUTE_CARE),
+    "ltach": lambda index, tables: cohorts.discharge_outcome_cohort(
+        index, tables.read(ADT), cohorts.LONG_TERM_ACUTE_CARE
+    ),
     "extubation": lambda index, tables: cohorts.extubation_cohort(index, tables.read(RESPIRATORY_SUPPORT)),
     "sepsis": lambda index, tables: cohorts.onset_cohort(
         index, cohorts.antibiotic_onsets(index, tables.read(MEDICATION_ADMIN))
@@ -70,7 +72,9 @@ def write_descriptive_tables(workspace: Workspace, cohort: DataFrame, tasks: Seq
         files.write_json(cohort.sparkSession, workspace.table_one(task), document)
 
 
-def write_cohorts(spark: SparkSession, site: Site, tasks: Sequence[str], cutoffs: DateCutoffs | None = None) -> DataFrame:
+def write_cohorts(
+    spark: SparkSession, site: Site, tasks: Sequence[str], cutoffs: DateCutoffs | None = None
+) -> DataFrame:
     """Write the tasks' cohorts to the private folder, and return them as written."""
     tables, index = site.tables(spark), encounter_index(spark, site)
     members = cohorts.member_demographics(index, tables.read(PATIENT))

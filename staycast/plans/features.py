@@ -28,7 +28,8 @@ log = logging.getLogger(__name__)
 def _write_registries(workspace: Workspace, codes: DataFrame, catalog: DataFrame, tasks: Sequence[str]) -> None:
     registry = checkpointed(code_registry(codes, catalog))
     for task in tasks:
-        registry.where(F.col("task") == task).drop("task").write.mode("overwrite").parquet(workspace.code_registry(task))
+        rows = registry.where(F.col("task") == task).drop("task")
+        rows.write.mode("overwrite").parquet(workspace.code_registry(task))
 
 
 def featurize(
@@ -60,7 +61,7 @@ def featurize(
 
 
 def build_vocabulary(spark: SparkSession, workspace: Workspace, path: str | None = None) -> Vocabulary:
-    """Write the sorted features of the whole event store, by default to the models folder, and return them as read back.
+    """Write the sorted features of the whole event store, by default to the models folder, and read them back.
 
     Only the site that trains does this. All others use the vocabulary that comes with the models.
     """
@@ -70,7 +71,7 @@ def build_vocabulary(spark: SparkSession, workspace: Workspace, path: str | None
 
 
 def running_counts(spark: SparkSession, path: str) -> UpsertTable:
-    """A table of counts that grows batch by batch. Counts add up, so the order in which events arrive does not matter."""
+    """A table of counts that grows batch by batch. Counts add up, so the order of arrival does not matter."""
     return UpsertTable(spark, path, COUNTS.schema, PREDICTION, merge=[summed_counts()])
 
 
@@ -91,5 +92,7 @@ def changed_cells(table: UpsertTable, batch: int) -> DataFrame:
     return (
         count_cells(join_skewed(table.batch_rows(batch), before, PREDICTION, "left"))
         .withColumn("n_before", F.expr("coalesce(try_element_at(before, feature), 0)"))
-        .selectExpr(*PREDICTION, "feature", "n_before", "n_before + n AS n", "IF(n_before = 0, 'inserted', 'updated') AS action")
+        .selectExpr(
+            *PREDICTION, "feature", "n_before", "n_before + n AS n", "IF(n_before = 0, 'inserted', 'updated') AS action"
+        )
     )

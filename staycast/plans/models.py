@@ -41,7 +41,8 @@ def _stored_input(workspace: Workspace, cohort: DataFrame, tasks: Sequence[str],
     """The vectors of some tasks' cohort rows, from stored counts that must have been made for exactly those rows."""
     cohort = cohort.where(F.col("task").isin(list(tasks)))
     counts = count_store(cohort.sparkSession, workspace).load(cohort, tasks)
-    return model_input(join_skewed(cohort.select(*PREDICTION, *ROW_COLUMNS, *vocabulary.extras), counts, PREDICTION), vocabulary)
+    rows = cohort.select(*PREDICTION, *ROW_COLUMNS, *vocabulary.extras)
+    return model_input(join_skewed(rows, counts, PREDICTION), vocabulary)
 
 
 def describe_fit(params: TreeParams, balance: ClassBalance, found: SearchResult | None = None) -> dict:
@@ -73,17 +74,21 @@ def fit_and_score(
         rows, balance = vectors.where(F.col("task") == task), balances.get((task, TRAIN), ClassBalance())
         found = (tuned or {}).get(task)
         chosen = found.params if found else params
-        model = fit_trees(rows.where(in_split(TRAIN)), balance, chosen)
+        model = fit_trees(rows.where(in_split(TRAIN)), balance, chosen) if vocabulary.width else None
         if model is None:
-            log.warning("the train rows of %s lack a class, so it gets its base rate and no model", task)
+            log.warning("%s lacks a class or columns to learn from, so it gets its base rate and no model", task)
+            bundles.withdraw(task)
         else:
             bundles.save(task, Bundle(model, vocabulary), describe_fit(chosen, balance, found))
         return score(rows, model, balance.base_rate)
 
-    return _stacked(spark, run_together(spark, [partial(fit_task, task) for task in sorted({key[0] for key in balances})]))
+    tasks = sorted({task for task, _ in balances})
+    return _stacked(spark, run_together(spark, [partial(fit_task, task) for task in tasks]))
 
 
-def _deliver(workspace: Workspace, predictions: DataFrame, cohort: DataFrame, names: list[str], report: bool) -> DataFrame:
+def _deliver(
+    workspace: Workspace, predictions: DataFrame, cohort: DataFrame, names: list[str], report: bool
+) -> DataFrame:
     """Write predictions to the private folder and their reports to the upload folder, and check what may be shared."""
     spark = cohort.sparkSession
     store = prediction_store(spark, workspace)
@@ -106,7 +111,7 @@ def train(
     search: Search | None = Search(),
     report: bool = True,
 ) -> DataFrame:
-    """Tune and fit the named tasks, or all, on the stored counts of their whole cohorts; return the written predictions.
+    """Tune and fit the named tasks, or all, on their whole cohorts' stored counts; return the written predictions.
 
     Without a ``search``, every task is fitted with ``params``. Test labels reach neither the search nor a fit.
     """
@@ -147,10 +152,11 @@ def infer(
 
 
 def training_summary(spark: SparkSession, workspace: Workspace) -> DataFrame:
-    """Per trained task, from the written files: its rows, its matrix, whether it has a model, and its row-level AUROCs."""
+    """Per trained task, from the written files: its rows, its matrix, whether it has a model, and its AUROCs."""
     store, bundles = prediction_store(spark, workspace), BundleFolder(spark, workspace.models)
     names = store.tasks()
-    cells = count_store(spark, workspace).counts.read(names).groupBy("task").agg(F.sum(F.size("counts")).alias("stored_cells"))
+    counts = count_store(spark, workspace).counts.read(names)
+    cells = counts.groupBy("task").agg(F.sum(F.size("counts")).alias("stored_cells"))
 
     def of_split(split: str, figure: str) -> Column:
         return F.max(F.when(in_split(split), F.col(figure)))

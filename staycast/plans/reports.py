@@ -43,7 +43,9 @@ SECTIONS = {
 
 # What each section says about a set of units, besides their number.
 SECTION_FIELDS = {
-    "discrimination": ("prevalence", "auroc", "auprc", "lift", "sensitivity", "specificity", "ppv", "npv", "nne", "curve"),
+    "discrimination": (
+        "prevalence", "auroc", "auprc", "lift", "sensitivity", "specificity", "ppv", "npv", "nne", "curve"
+    ),
     "calibration": ("brier", "ece", "oe_ratio", "slope", "intercept", "bins"),
     "dca": ("net_benefit", "decision_curve"),
     "fairness": ("subgroups", "parity_gaps"),
@@ -51,7 +53,9 @@ SECTION_FIELDS = {
 }
 
 INTERVAL_MEASURES = (
-    "auroc", "auprc", "lift", "sensitivity", "specificity", "ppv", "npv", "nne", "brier", "ece", "oe_ratio", "net_benefit"
+    "auroc", "auprc", "lift",
+    "sensitivity", "specificity", "ppv", "npv", "nne",
+    "brier", "ece", "oe_ratio", "net_benefit",
 )
 
 _REPORT = ["site", "task"]
@@ -82,7 +86,9 @@ class _Evaluation:
         tested = scores.where(in_split(TEST) & of_tasks(tasks)).select(
             *stays.SCORED_STAY, "prediction_id", binary_label().alias("label"), "y_prob"
         )
-        rows = staged(stays.with_cohort_columns(tested, cohort, ["window_number", "prediction_dttm", *DEMOGRAPHICS], "left"))
+        rows = staged(
+            stays.with_cohort_columns(tested, cohort, ["window_number", "prediction_dttm", *DEMOGRAPHICS], "left")
+        )
         reductions = {
             EPISODIC: lambda chosen: chosen.withColumn("lead", F.lit(0)),
             LANDMARK: lambda chosen: stays.landmark_risk_sets(chosen.where("in_cohort")),
@@ -102,14 +108,15 @@ class _Evaluation:
 
     def curves(self) -> DataFrame:
         points = metrics.grid_measures(metrics.threshold_grid(self.curve, _ENTRY), self.direction)
-        return points.groupBy(*_ENTRY).agg(
+        return points.withColumn("benefit_none", F.lit(0.0)).groupBy(*_ENTRY).agg(
             _listed("threshold_pct", "tpr", "fpr", "ppv").alias("curve"),
-            _listed("threshold_pct", "benefit_model", "benefit_all", F.lit(0.0).alias("benefit_none")).alias("decision_curve"),
+            _listed("threshold_pct", "benefit_model", "benefit_all", "benefit_none").alias("decision_curve"),
         )
 
     def bins(self) -> DataFrame:
         rates = ["observed_rate", "mean_risk"]
-        cells = mask_small_cells(metrics.measure(metrics.with_errors(self.curve), [*_ENTRY, "bin"], ["n", *rates]), rates)
+        cells = metrics.measure(metrics.with_errors(self.curve), [*_ENTRY, "bin"], ["n", *rates])
+        cells = mask_small_cells(cells, rates)
         return cells.groupBy(*_ENTRY).agg(_listed("bin", _shown("n"), *rates, order="bin").alias("bins"))
 
     def slopes(self) -> DataFrame:
@@ -122,7 +129,9 @@ class _Evaluation:
         gaps = parity_gaps(subgroups, _ENTRY).groupBy(*_ENTRY).agg(
             _listed("attribute", "metric", "lowest", "highest", "gap").alias("parity_gaps")
         )
-        listed = subgroups.groupBy(*_ENTRY).agg(_listed("attribute", "subgroup", "n", *FAIRNESS_MEASURES).alias("subgroups"))
+        listed = subgroups.groupBy(*_ENTRY).agg(
+            _listed("attribute", "subgroup", "n", *FAIRNESS_MEASURES).alias("subgroups")
+        )
         return listed.join(gaps, _ENTRY)
 
     def trajectories(self) -> DataFrame:
@@ -142,7 +151,9 @@ class _Evaluation:
             'median', named_struct('estimate', median_hours, 'ci_low', median_low, 'ci_high', median_high))"""
         )
         summary = F.struct(
-            _shown("positive_stays"), _shown("detected_stays"), F.when(is_shareable("detected_stays"), hours).alias("hours")
+            _shown("positive_stays"),
+            _shown("detected_stays"),
+            F.when(is_shareable("detected_stays"), hours).alias("hours"),
         )
         return stays.lead_time(timed, _REPORT, self.threshold).select(*_REPORT, summary.alias("lead_time"))
 
@@ -189,7 +200,8 @@ def _documents(reports: DataFrame, entries: DataFrame, stamps: DataFrame, sectio
         nested = F.struct(metadata, *(["lead_time"] if section == "leadtime" else []), landmarks)
         return F.when(F.col("report_mode") == LANDMARK, F.to_json(nested)).otherwise(F.to_json(flat)).alias(section)
 
-    return reports.join(stamps, _REPORT).join(gathered, _REPORT, "left").select(*_REPORT, "report_mode", *map(document, sections))
+    stamped = reports.join(stamps, _REPORT).join(gathered, _REPORT, "left")
+    return stamped.select(*_REPORT, "report_mode", *map(document, sections))
 
 
 def _stamps(like: DataFrame, sites: Iterable[str], tasks: Sequence[Task]) -> DataFrame:
@@ -243,7 +255,7 @@ def tasks_by_site(scores: DataFrame) -> dict[str, list[str]]:
 
 
 def publish_site_reports(scores: DataFrame, cohort: DataFrame, root: str, tasks: Sequence[Task] = TASKS) -> None:
-    """Give each site of a table of scores its predictions in its private folder and its reports in its upload folder."""
+    """Give each site of a table of scores its predictions in its private folder and reports in its upload folder."""
     spark = scores.sparkSession
     scores = scores.where(of_tasks(tasks))
     site_tasks = tasks_by_site(scores)

@@ -1,4 +1,4 @@
 """Ready-made analyses: each takes a session and a folder of input tables, and returns a DataFrame.
 
-Beside most modules stands a ``*_sql`` module that states the same results in plain DuckDB SQL. The tests compare the two.
+Beside each module, a ``*_sql`` module states the same results in plain DuckDB SQL. The tests compare the two.
 """

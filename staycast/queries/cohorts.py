@@ -149,4 +149,5 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grouped_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each task's train rows dealt into folds by whole stays."""
-    return sampling.grouped_folds(_train_rows(spark, data_dir)).select(*PREDICTION, STAY, "stay_label", "n_folds", "fold")
+    folds = sampling.grouped_folds(_train_rows(spark, data_dir))
+    return folds.select(*PREDICTION, STAY, "stay_label", "n_folds", "fold")

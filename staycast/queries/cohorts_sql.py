@@ -80,7 +80,8 @@ def _full_hours(periods: str, start: str, end: str) -> str:
 
 
 _STAY_HOURS = f"""
-SELECT hospitalization_join_id AS stay, prediction_dttm, 0 AS label FROM ({_full_hours('stays', 'stay_start', 'stay_end')})
+SELECT hospitalization_join_id AS stay, prediction_dttm, 0 AS label
+FROM ({_full_hours('stays', 'stay_start', 'stay_end')})
 """
 _DAILY_GRID = _predictions(f"{_STAY_HOURS} WHERE hour(prediction_dttm) = 7")
 
@@ -100,7 +101,8 @@ FROM (
 
 PREDICTIONS_SPLIT_BY_DATE = f"""
 SELECT prediction_id, hospitalization_join_id, prediction_dttm, IF(first_day <= '2024-05-31', 'train', 'test') AS split
-FROM (SELECT *, min(prediction_dttm) OVER (PARTITION BY hospitalization_join_id)::DATE AS first_day FROM ({_DAILY_GRID}))
+FROM (SELECT *, min(prediction_dttm) OVER (PARTITION BY hospitalization_join_id)::DATE AS first_day
+    FROM ({_DAILY_GRID}))
 WHERE first_day <= '2024-05-31' OR first_day >= '2024-07-01'
 """
 
@@ -188,10 +190,12 @@ WITH grouped AS (
     FROM grouped GROUP BY task, split, label_group
     UNION ALL
     SELECT task, split, label_group, 'age', unnest(['mean', 'sd', 'q1', 'median', 'q3']), count(age_at_admission),
-           unnest([avg(age_at_admission), stddev_samp(age_at_admission)] || quantile_cont(age_at_admission, [.25, .5, .75]))
+           unnest([avg(age_at_admission), stddev_samp(age_at_admission)] || quantile_cont(age_at_admission,
+               [.25, .5, .75]))
     FROM grouped GROUP BY task, split, label_group
     UNION ALL
-    SELECT task, split, label_group, variable, coalesce(nullif({folded('written')}, ''), 'missing') AS category, count(*),
+    SELECT task, split, label_group, variable, coalesce(nullif({folded('written')}, ''), 'missing') AS category,
+           count(*),
            count(*) / sum(count(*)) OVER (PARTITION BY task, split, label_group, variable)
     FROM (
         SELECT task, split, label_group, unnest(['sex', 'race', 'ethnicity']) AS variable,

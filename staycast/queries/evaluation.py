@@ -110,7 +110,8 @@ def landmark_risk_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_trajectory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean predicted risk on the way to the end of a stay, for stays with and without the outcome."""
-    return stays.risk_trajectory(landmark_risk_sets(spark, data_dir), ["task"], task_setting("threshold")).drop("alarm_rate")
+    risk_sets = landmark_risk_sets(spark, data_dir)
+    return stays.risk_trajectory(risk_sets, ["task"], task_setting("threshold")).drop("alarm_rate")
 
 
 def lead_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,8 @@ FROM {ranked(SCORES, 'task, split')} GROUP BY ALL
 """
 
 _CURVE = f"""(
-    SELECT DISTINCT task, y_prob AS threshold, sum(y) OVER downward::BIGINT AS tp, sum(1 - y) OVER downward::BIGINT AS fp,
+    SELECT DISTINCT task, y_prob AS threshold, sum(y) OVER downward::BIGINT AS tp,
+           sum(1 - y) OVER downward::BIGINT AS fp,
            sum(y) OVER (PARTITION BY task) AS positives, sum(1 - y) OVER (PARTITION BY task) AS negatives
     FROM {TEST_SCORES} WINDOW downward AS (PARTITION BY task ORDER BY y_prob DESC)
 )"""
@@ -142,7 +143,8 @@ SELECT task, lead, ever_positive, count(*) AS n, avg(y_prob) AS mean_risk FROM (
 """
 
 LEAD_TIMES = f"""
-SELECT task, sum(positive)::BIGINT AS positive_stays, count(hours) AS detected_stays, quantile_cont(hours, .25) AS q1_hours,
+SELECT task, sum(positive)::BIGINT AS positive_stays, count(hours) AS detected_stays,
+       quantile_cont(hours, .25) AS q1_hours,
        quantile_cont(hours, .5) AS median_hours, quantile_cont(hours, .75) AS q3_hours
 FROM (
     SELECT task, max(y) AS positive,
@@ -155,7 +157,8 @@ FROM (
 
 # One row per stay, in the columns of a score row.
 STAY_PEAKS = f"""(
-    SELECT site, task, hospitalization_join_id, t, max(y_prob) AS y_prob, max(y) AS y, max(alarm) AS alarm, count(*) AS n_rows
+    SELECT site, task, hospitalization_join_id, t, max(y_prob) AS y_prob, max(y) AS y, max(alarm) AS alarm,
+           count(*) AS n_rows
     FROM {TEST_SCORES} GROUP BY ALL
 )"""
 

@@ -82,7 +82,8 @@ def events_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_encounter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vital-sign events stamped with their stay and patient."""
-    return encounters.attach_encounter(events_vitals(spark, data_dir), read_index(spark, data_dir)).select(*EVENTS.columns)
+    stamped = encounters.attach_encounter(events_vitals(spark, data_dir), read_index(spark, data_dir))
+    return stamped.select(*EVENTS.columns)
 
 
 def select_domains(spark: SparkSession, data_dir: str) -> DataFrame:

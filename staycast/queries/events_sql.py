@@ -21,7 +21,8 @@ def events_of(group: str) -> str:
     """The coded events of each task's or site's stays, with the ``feature`` that their code has there."""
     return f"""
     SELECT *, {feature(f'bool_or(numeric_value IS NOT NULL) OVER (PARTITION BY {group}, code)')} AS feature
-    FROM coded_events JOIN (SELECT DISTINCT {group}, hospitalization_join_id FROM task_cohort) USING (hospitalization_join_id)
+    FROM coded_events JOIN (SELECT DISTINCT {group}, hospitalization_join_id FROM task_cohort)
+        USING (hospitalization_join_id)
     WHERE code IS NOT NULL
     """
 
@@ -79,7 +80,8 @@ FROM vitals WHERE {token('vital_category')} != ''
 
 LAB_EVENTS = f"""
 SELECT hospitalization_id, {local('lab_result_dttm')} AS event_time,
-       concat_ws('//', 'LAB', {token('lab_category')}, {_level('reference_unit')}, {_level('lab_order_category')}) AS code,
+       concat_ws('//', 'LAB', {token('lab_category')}, {_level('reference_unit')}, {_level('lab_order_category')})
+           AS code,
        lab_value_numeric AS numeric_value, IF(lab_value_numeric IS NULL, lab_value, NULL) AS text_value
 FROM labs WHERE {token('lab_category')} != ''
 """
@@ -101,7 +103,8 @@ FROM patient_assessments WHERE {token('assessment_category')} IN {_ASSESSMENTS}
 
 _DOSES = f"""(
     SELECT *, {local('admin_dttm')} AS event_time,
-           [entry.factor FOR entry IN unit_factors IF entry.unit = source_unit AND entry.factor IS NOT NULL][1] AS factor,
+           [entry.factor FOR entry IN unit_factors IF entry.unit = source_unit AND entry.factor IS NOT NULL][1]
+               AS factor,
            factor IS NOT NULL AND preferred_unit IS NOT NULL AS converted,
            IF(converted, med_dose * factor, med_dose) AS dose, IF(converted, preferred_unit, source_unit) AS dose_unit
     FROM (
@@ -111,7 +114,9 @@ _DOSES = f"""(
     ) LEFT JOIN concept_catalog USING (feature)
 )"""
 
-CONVERTED_DOSES = f"SELECT hospitalization_id, event_time, feature, source_unit, dose, dose_unit, converted FROM {_DOSES}"
+CONVERTED_DOSES = f"""
+SELECT hospitalization_id, event_time, feature, source_unit, dose, dose_unit, converted FROM {_DOSES}
+"""
 
 MEDICATION_EVENTS = f"""
 SELECT hospitalization_id, event_time, concat_ws('//', feature, dose_unit, {_level('mar_action_category')}) AS code,
@@ -154,7 +159,8 @@ SELECT *, sum(n_events) OVER (PARTITION BY feature)::BIGINT AS feature_events FR
 
 CODE_REGISTRY = f"""
 SELECT task, code, description, IF(len({_LEVELS}) > 1, array_to_string({_LEVELS}[1:-2], '//'), NULL) AS parent_code,
-       (SELECT max(concept_version) FROM concept_catalog listed WHERE string_split(listed.feature, '//')[1] = {_LEVELS}[1])
+       (SELECT max(concept_version)
+           FROM concept_catalog listed WHERE string_split(listed.feature, '//')[1] = {_LEVELS}[1])
            AS concept_version,
        event_count, is_numeric_value, is_text_value
 FROM (
@@ -171,9 +177,11 @@ FROM ({events_of('task')}) GROUP BY ALL
 """
 
 VOCABULARY_COVERAGE = f"""
-SELECT site, feature, CASE WHEN feature_index IS NULL THEN 'dropped' WHEN n IS NULL THEN 'empty' ELSE 'used' END AS status,
+SELECT site, feature, CASE WHEN feature_index IS NULL THEN 'dropped' WHEN n IS NULL THEN 'empty' ELSE 'used' END
+       AS status,
        feature_index, coalesce(n, 0) AS n_events, coalesce(stays, 0) AS n_stays
-FROM (SELECT site, feature, count(*) AS n, count(DISTINCT hospitalization_join_id) AS stays FROM ({events_of('site')}) GROUP BY ALL)
+FROM (SELECT site, feature, count(*) AS n, count(DISTINCT hospitalization_join_id) AS stays FROM ({events_of('site')})
+    GROUP BY ALL)
 FULL JOIN (SELECT site, feature, feature_index FROM concept_catalog, (SELECT DISTINCT site FROM task_cohort))
 USING (site, feature)
 """

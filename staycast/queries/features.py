@@ -25,7 +25,7 @@ def catalog_counts(tables: TableFolder, *keep: str) -> DataFrame:
 
 
 def count_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each prediction's stay had seen each feature of the fixed vocabulary, strictly before the prediction."""
+    """How often a stay had seen each feature of the fixed vocabulary strictly before each of its predictions."""
     tables = TableFolder(spark, data_dir)
     cells = align_vocabulary(count_cells(catalog_counts(tables)), tables.read(CONCEPT_CATALOG))
     return cells.select(*PREDICTION, "feature", "feature_index", "n")
@@ -33,7 +33,8 @@ def count_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def featurize_tasks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every task's counts and code registry, and return the counts as stored."""
-    return count_cells(features.featurize(spark, network(spark, data_dir, out_dir), read(spark, data_dir, CONCEPT_CATALOG)))
+    catalog = read(spark, data_dir, CONCEPT_CATALOG)
+    return count_cells(features.featurize(spark, network(spark, data_dir, out_dir), catalog))
 
 
 def featurize_holdout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -72,7 +73,8 @@ def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per prediction, its counts set against an independent recount of the earlier, tied, later and untimed events."""
     events, cohort = read(spark, data_dir, EVENTS), read(spark, data_dir, COHORT)
-    return audits.audit_leakage(point_in_time_counts(events, cohort), events, cohort, read(spark, data_dir, CONCEPT_CATALOG))
+    counts = point_in_time_counts(events, cohort)
+    return audits.audit_leakage(counts, events, cohort, read(spark, data_dir, CONCEPT_CATALOG))
 
 
 def merge_late_events(spark: SparkSession, data_dir: str, late_after_hours: float = 48) -> DataFrame:

@@ -55,12 +55,14 @@ MATRIX_SHAPES = f"""
 SELECT task, count(DISTINCT prediction_id) AS n_rows, any_value(listed) AS width, count(n) AS stored_cells,
        coalesce(sum(n), 0)::BIGINT AS total_count, count(*) FILTER (n IS NULL) AS empty_rows,
        width - count(DISTINCT feature) AS empty_columns, stored_cells / nullif(n_rows * width, 0) AS density
-FROM task_cohort LEFT JOIN ({CATALOG_COUNTS}) USING (task, prediction_id), (SELECT count(*) AS listed FROM concept_catalog)
+FROM task_cohort LEFT JOIN ({CATALOG_COUNTS}) USING (task, prediction_id),
+    (SELECT count(*) AS listed FROM concept_catalog)
 GROUP BY task
 """
 
 LEAKAGE_AUDIT = f"""
-SELECT *, counted = earlier_events AND NOT EXISTS (FROM concept_catalog WHERE starts_with(feature, 'HOSP_DX//')) AS passed
+SELECT *, counted = earlier_events
+       AND NOT EXISTS (FROM concept_catalog WHERE starts_with(feature, 'HOSP_DX//')) AS passed
 FROM (
     SELECT task, prediction_id, coalesce(sum(n), 0)::BIGINT AS counted
     FROM task_cohort LEFT JOIN ({TASK_COUNTS}) USING (task, prediction_id) GROUP BY ALL

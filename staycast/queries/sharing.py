@@ -80,7 +80,8 @@ def _published(spark: SparkSession, data_dir: str, out_dir: str | None) -> str:
 def publish_site_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every site's private and upload folders, and return what the written reports say in brief."""
     root = _published(spark, data_dir, out_dir)
-    return coordinator.site_headlines(spark, root).join(coordinator.report_sections(spark, root), ["site", "task"]).select(
+    headlines, sections = coordinator.site_headlines(spark, root), coordinator.report_sections(spark, root)
+    return headlines.join(sections, ["site", "task"]).select(
         "site", "task", "site_slug", "report_mode", "threshold", "n", "prevalence", "headline_auroc", "sections"
     )
 

@@ -10,7 +10,8 @@ from staycast.queries.evaluation_sql import (
 )
 
 _SITE_BINS = f"""(
-    SELECT site, task, bin, count(*) AS size, sum(y)::BIGINT AS positives, sum(y_prob) AS risk FROM {TEST_SCORES} GROUP BY ALL
+    SELECT site, task, bin, count(*) AS size, sum(y)::BIGINT AS positives, sum(y_prob) AS risk FROM {TEST_SCORES}
+    GROUP BY ALL
 )"""
 
 MASKED_SITE_BINS = f"""
@@ -21,7 +22,8 @@ FROM {_SITE_BINS}
 
 POOLED_CALIBRATION = f"""
 SELECT *, sum(abs(observed - expected)) OVER (PARTITION BY task) / sum(n) OVER (PARTITION BY task) AS pooled_ece FROM (
-    SELECT task, bin, count(*) AS sites, sum(size)::BIGINT AS n, sum(positives)::BIGINT AS observed, sum(risk) AS expected
+    SELECT task, bin, count(*) AS sites, sum(size)::BIGINT AS n, sum(positives)::BIGINT AS observed,
+           sum(risk) AS expected
     FROM {_SITE_BINS} WHERE size >= 10 GROUP BY ALL
 )
 """
@@ -73,7 +75,9 @@ _FIGURES = {
 
 
 def _figures(units: str, group: str, without: tuple[str, ...]) -> str:
-    shown = [f"IF(count(*) >= 10, {figure}, NULL) AS {name}" for name, figure in _FIGURES.items() if name not in without]
+    shown = [
+        f"IF(count(*) >= 10, {figure}, NULL) AS {name}" for name, figure in _FIGURES.items() if name not in without
+    ]
     return f"SELECT {group}, {', '.join(shown)} FROM {ranked(units, group)} GROUP BY {group}"
 
 
@@ -99,5 +103,6 @@ POOLED_HEADLINES = f"""
 SELECT task, report_mode, threshold, count(size) AS sites_pooled, count(*) - count(size) AS sites_suppressed,
        coalesce(sum(size), 0)::BIGINT AS n, {_weighted('site_prevalence')} AS prevalence,
        {_weighted('headline_auroc')} AS auroc, min(headline_auroc) AS auroc_min, max(headline_auroc) AS auroc_max
-FROM (SELECT *, n AS size, prevalence AS site_prevalence FROM ({REPORT_HEADLINES})) GROUP BY task, report_mode, threshold
+FROM (SELECT *, n AS size, prevalence AS site_prevalence FROM ({REPORT_HEADLINES}))
+GROUP BY task, report_mode, threshold
 """

@@ -18,7 +18,8 @@ from staycast.streaming import monitors, records
 
 def stream_stitch_encounters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The stays, kept current as hospitalizations arrive in any order."""
-    return records.live_stays(TableFolder(spark, data_dir).stream(HOSPITALIZATION), out_folder(spark, out_dir)).catch_up()
+    hospitalizations = TableFolder(spark, data_dir).stream(HOSPITALIZATION)
+    return records.live_stays(hospitalizations, out_folder(spark, out_dir)).catch_up()
 
 
 def stream_event_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -46,7 +47,8 @@ def stream_point_in_time_counts(spark: SparkSession, data_dir: str, out_dir: str
 def stream_stay_alarms(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One alarm record per stay, kept current as risk scores arrive."""
     tables = TableFolder(spark, data_dir)
-    return monitors.live_stay_alarms(tables.stream(RISK_SCORES), tables.read(COHORT), out_folder(spark, out_dir)).catch_up()
+    live = monitors.live_stay_alarms(tables.stream(RISK_SCORES), tables.read(COHORT), out_folder(spark, out_dir))
+    return live.catch_up()
 
 
 def stream_calibration_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names so that they outlive executors."""
+"""Intermediate results. They lie in the shared folder that ``spark.checkpoint.dir`` names, and outlive executors."""
 
 import tempfile
 import uuid

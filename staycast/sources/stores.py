@@ -90,7 +90,9 @@ class TaskTables:
 
     def tasks(self) -> list[str]:
         """The tasks that have a finished table."""
-        records = (files.read_json(self.spark, path) for path in files.matching(self.spark, f"{self.path}/*/_record.json"))
+        records = (
+            files.read_json(self.spark, path) for path in files.matching(self.spark, f"{self.path}/*/_record.json")
+        )
         return sorted(record["task"] for record in records if record and record["finished"])
 
     def replace_rows(self, rows: DataFrame, tasks: Sequence[str]) -> None:
@@ -169,7 +171,9 @@ class CountStore:
             raise MissingStageError(f"no counts are stored for {absent}", "featurize")
         refused = sorted(set(tasks) - set(self.accepted(cohort, tasks)))
         if refused:
-            raise StaleCountsError(f"the counts of {refused} were made for another cohort or scope; run 'featurize' again")
+            raise StaleCountsError(
+                f"the counts of {refused} were made for another cohort or scope; run 'featurize' again"
+            )
         return self.counts.read(tasks)
 
 

@@ -70,7 +70,7 @@ class UpsertTable:
         return self._rows(_CHANGES, batch)
 
     def read(self, up_to: float = float("inf"), only: DataFrame | None = None) -> DataFrame:
-        """The table as of a batch, by default the latest. ``only`` holds the keys wanted, so that no others are merged."""
+        """The table as of a batch, by default the latest. ``only`` holds the keys wanted; no others are merged."""
         live = self._live(up_to)
         if not live:
             return small_table(self.spark, [], self.schema)

@@ -14,7 +14,7 @@ from staycast.sources.upserts import UpsertTable
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A stream and the table that it writes, both under ``folder``. Starting it again there resumes from its checkpoint."""
+    """A stream and the table that it writes, both under ``folder``. Started there again, it resumes."""
 
     writer: DataStreamWriter
     folder: str

@@ -13,7 +13,7 @@ from staycast.tasks import TASKS, Task, task_setting
 
 
 def live_stay_alarms(scores: DataFrame, cohort: DataFrame, folder: str, tasks: Sequence[Task] = TASKS) -> LiveTable:
-    """One record per stay that reached its task's threshold, with the earliest alarm rather than the first to arrive."""
+    """One record per stay that reached its task's threshold, with its earliest alarm, not the first to arrive."""
     alarms = scores.where(F.col("y_prob") >= task_setting("threshold", tasks))
     return live_aggregate(stay_alarms(with_cohort_columns(alarms, cohort, ["prediction_dttm"])), SCORED_STAY, folder)
 

@@ -34,7 +34,8 @@ def live_event_store(events: DataFrame, index: DataFrame, folder: str) -> LiveTa
     """Append coded events, stamped with their stay, to a store. The file sink's log makes that happen exactly once."""
     spark, path = events.sparkSession, table_path(folder)
     members = staged(index.select("hospitalization_id", STAY, "patient_id"))
-    writer = attach_encounter(events, members).select(*EVENTS.columns).writeStream.format("parquet").option("path", path)
+    stamped = attach_encounter(events, members).select(*EVENTS.columns)
+    writer = stamped.writeStream.format("parquet").option("path", path)
     return LiveTable(writer, folder, lambda: spark.read.schema(EVENTS.schema).parquet(path))
 
 

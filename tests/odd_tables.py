@@ -106,14 +106,18 @@ def _network_tables(make: _Maker) -> dict[schemas.Table, list[tuple]]:
         seldom_numeric = code and ("smear" in code or "RESP" in code)
         value = None if seldom_numeric and make.random() < 0.97 else make.number()
         member = make.choice([stay, f"{stay}b"])
-        events.append((make.choice([None, "s"]), make.time(), code, value, make.choice(BLANKS), member, stay, make.time(False)))
+        events.append(
+            (make.choice([None, "s"]), make.time(), code, value, make.choice(BLANKS), member, stay, make.time(False))
+        )
 
     cohort, scores = [], []
     for number in range(1300):
         stay, task, site = make.key("j", 80), make.choice(TASKS), make.choices(SITES, [12, 6, 1])[0]
         split = "test" if site == SITES[2] else make.choice(["train", "test", "test"])
         label = 0 if (site, task) == (SITES[1], "ltach") else make.choice([None, 0, 0, 0, 1])
-        prediction, age = f"r{number // 2}{'' if number % 2 else task}", make.choice([None, 18.0, 44.5, 45.0, 65.0, 80.0])
+        prediction, age = f"r{number // 2}{'' if number % 2 else task}", make.choice(
+            [None, 18.0, 44.5, 45.0, 65.0, 80.0]
+        )
         if make.random() < 0.95:
             moment, window = make.time(False), make.randrange(30)
             cohort.append((site, task, prediction, stay, stay, moment, window, label, split, age, *make.demographics()))

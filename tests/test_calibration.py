@@ -43,7 +43,9 @@ def test_calibration_lines_equal_a_fit_on_the_raw_rows(spark, folder):
 
 
 def test_only_overlapping_classes_give_a_line(spark):
-    barely = [(0.001 * step, 0) for step in range(1, 500)] + [(0.4989, 1)] + [(0.5 + 0.01 * step, 1) for step in range(40)]
+    barely = [(0.001 * step, 0) for step in range(1, 500)] + [(0.4989, 1)] + [
+        (0.5 + 0.01 * step, 1) for step in range(40)
+    ]
     groups = {
         "one class": [(0.1, 0), (0.9, None)],
         "constant": [(0.3, 0), (0.3, 1)],

@@ -14,7 +14,9 @@ def test_instants_are_converted_once_whatever_the_session_zone(spark, setting, s
     rows = [(datetime(2020, 11, 1, *time, tzinfo=UTC), skipped_by_the_clocks) for time in [(6, 30), (7, 10, 0, 1)]]
     once = on_wall_clock(table(spark, "instant timestamp, local timestamp_ntz", rows), "US/Central")
     assert on_wall_clock(once, "US/Central").collect() == [
-        (datetime(2020, 11, 1, 1, 30), skipped_by_the_clocks), (datetime(2020, 11, 1, 1, 10, 0, 1), skipped_by_the_clocks)
+        (datetime(2020, 11, 1, 1, 30), skipped_by_the_clocks), (
+            datetime(2020, 11, 1, 1, 10, 0, 1), skipped_by_the_clocks
+        )
     ]
 
 

@@ -12,7 +12,9 @@ from staycast.operators.summaries import cohort_fingerprints
 from staycast.queries.cohorts import cohort_fingerprint
 from tests.support import at, run_sql, table, tuples
 
-HOSPITALIZATIONS = "hospitalization_id string, patient_id string, admission_dttm timestamp_ntz, discharge_dttm timestamp_ntz"
+HOSPITALIZATIONS = (
+    "hospitalization_id string, patient_id string, admission_dttm timestamp_ntz, discharge_dttm timestamp_ntz"
+)
 MICROSECOND = 1 / 3_600_000_000
 
 
@@ -26,7 +28,9 @@ def index_of(spark, *periods, gap_hours=6):
 
 
 def test_nested_stays_and_a_gap_of_exactly_the_limit_merge(spark):
-    index = index_of(spark, ("a", 0, 100), ("nested", 10, 20), ("limit", 106, 110), ("new", 116 + MICROSECOND, None), ("x", None, 5))
+    index = index_of(
+        spark, ("a", 0, 100), ("nested", 10, 20), ("limit", 106, 110), ("new", 116 + MICROSECOND, None), ("x", None, 5)
+    )
     assert tuples(index, "hospitalization_id", STAY, "stay_end") == [
         ("a", "a", at(110)), ("limit", "a", at(110)), ("nested", "a", at(110)), ("new", "new", at(116 + MICROSECOND))
     ]
@@ -62,7 +66,9 @@ def test_a_stay_expands_to_its_members_and_an_unknown_one_to_itself(spark, stays
 
 def test_ticks_exclude_the_start_include_the_end_and_follow_the_latest_member(spark):
     index = index_of(spark, ("a", 7, 30), ("b", 31, 55), ("c", 31, 40), ("no tick", 200, 210))
-    assert tuples(prediction_grid(index, DAILY), "prediction_id", "prediction_dttm") == [("a-c-p-1", at(31)), ("a-c-p-2", at(55))]
+    assert tuples(prediction_grid(index, DAILY), "prediction_id", "prediction_dttm") == [
+        ("a-c-p-1", at(31)), ("a-c-p-2", at(55))
+    ]
 
 
 def test_a_stay_of_years_gets_every_hour_once(spark):
@@ -91,7 +97,11 @@ def test_hourly_predictions_stop_at_the_onset_and_the_last_six_are_positive(spar
 @pytest.mark.parametrize(("last_bed", "expected"), [((80, 90), (90, 0)), ((81, 90), (80, 1))])
 def test_a_bed_move_is_no_readmission(spark, last_bed, expected):
     beds = [("a", at(entered), at(left), "ICU") for entered, left in [(0, 80), (30, 31), (60, 61), (95, 94), last_bed]]
-    adt = table(spark, "hospitalization_id string, in_dttm timestamp_ntz, out_dttm timestamp_ntz, location_category string", beds)
+    adt = table(
+        spark,
+        "hospitalization_id string, in_dttm timestamp_ntz, out_dttm timestamp_ntz, location_category string",
+        beds,
+    )
     cohort = cohorts.icu_readmission_cohort(index_of(spark, ("a", 0, 99)), adt)
     assert tuples(cohort, "prediction_dttm", "label") == [(at(expected[0]), expected[1])]
 
@@ -114,7 +124,11 @@ def test_fingerprints_are_equal_exactly_for_equal_sets(spark, small_dir):
     prints = cohort_fingerprint(spark, small_dir).collect()
     for column, size, hashed in (("prediction_id", "n_predictions", "ids_hash"), (STAY, "n_stays", "stays_hash")):
         sets = [
-            frozenset(row[column] for row in cohort if row["task"] == one.task and (one.scope == "all" or row["split"] == "test"))
+            frozenset(
+                row[column]
+                for row in cohort
+                if row["task"] == one.task and (one.scope == "all" or row["split"] == "test")
+            )
             for one in prints
         ]
         hashes = [one[hashed] for one in prints]
@@ -124,5 +138,6 @@ def test_fingerprints_are_equal_exactly_for_equal_sets(spark, small_dir):
 
 def test_equal_sets_have_equal_fingerprints_across_tasks_and_row_orders(spark):
     rows = [("x", "1", "a"), ("x", "2", "a"), ("x", "3", "b"), ("y", "3", "b"), ("y", "2", "b"), ("y", "1", "a")]
-    x, y = cohort_fingerprints(table(spark, f"task string, prediction_id string, {STAY} string", rows)).drop("task").collect()
+    cohort = table(spark, f"task string, prediction_id string, {STAY} string", rows)
+    x, y = cohort_fingerprints(cohort).drop("task").collect()
     assert x == y

@@ -58,7 +58,9 @@ def test_pooling_many_positives_into_cells_does_not_move_the_intervals(spark):
 
 
 def test_an_undefined_metric_has_no_interval(spark):
-    scores = table(spark, f"task string, {STAY} string, label int, y_prob double", [("t", "a", None, 0.5), ("t", "b", 0, 0.5)])
+    scores = table(
+        spark, f"task string, {STAY} string, label int, y_prob double", [("t", "a", None, 0.5), ("t", "b", 0, 0.5)]
+    )
     assert tuples(bootstrap_intervals(scores, ["task"], METRICS)) == [
         ("t", "auprc", None, None, None), ("t", "auroc", None, None, None), ("t", "brier", 0.25, 0.25, 0.25)
     ]

@@ -28,7 +28,9 @@ def vectors(spark):
     rows += [("one positive", f"p{n}", "s", "train", int(n == 0), {}) for n in range(4)]
     rows += [("never trained", "p", "s", "test", 1, {})]
     columns = f"task string, prediction_id string, {STAY} string, split string, label int, counts map<string, bigint>"
-    described = table(spark, columns, rows).withColumns({"hospitalization_id": F.col(STAY), "age_at_admission": F.lit(50)})
+    described = table(spark, columns, rows).withColumns(
+        {"hospitalization_id": F.col(STAY), "age_at_admission": F.lit(50)}
+    )
     return model_input(described, VOCABULARY)
 
 
@@ -55,14 +57,17 @@ def test_a_reloaded_bundle_gives_the_same_risks(fitted, vectors):
     bundles, predictions = fitted
     bundle, train = bundles.load("planted"), vectors.where("task = 'planted' AND split = 'train'")
     rescored = score(vectors.where("task = 'planted'"), bundle.model)
-    assert tuples(rescored, "prediction_id", "y_prob") == tuples(predictions.where("task = 'planted'"), "prediction_id", "y_prob")
+    assert tuples(rescored, "prediction_id", "y_prob") == tuples(
+        predictions.where("task = 'planted'"), "prediction_id", "y_prob"
+    )
     assert bundle.vocabulary == VOCABULARY
     positives = train.where("label = 1").count()
     assert bundles.parameters("planted")["positive_weight"] == (400 - positives) / positives
 
 
 def test_risks_depend_on_neither_test_labels_nor_row_layout(spark, fitted, vectors, tmp_path):
-    changed = vectors.withColumn("label", F.expr("IF(split = 'test', int(hash(prediction_id) > 0), label)")).repartition(7)
+    other_labels = F.expr("IF(split = 'test', int(hash(prediction_id) > 0), label)")
+    changed = vectors.withColumn("label", other_labels).repartition(7)
     again = fit_and_score(changed, VOCABULARY, BundleFolder(spark, tmp_path), FEW_TREES)
     assert tuples(again, "task", "prediction_id", "y_prob") == tuples(fitted[1], "task", "prediction_id", "y_prob")
 
@@ -79,7 +84,13 @@ def test_the_default_search_spans_its_ranges():
 @pytest.mark.parametrize("keep_stays_whole", [False, True])
 def test_the_search_prefers_trees_deep_enough_for_the_signal(vectors, keep_stays_whole):
     search = Search(
-        3, trees=(1, 1), max_depth=(1, 2), column_share=(1, 1), max_rows=300, max_folds=3, keep_stays_whole=keep_stays_whole
+        n_trials=3,
+        trees=(1, 1),
+        max_depth=(1, 2),
+        column_share=(1, 1),
+        max_rows=300,
+        max_folds=3,
+        keep_stays_whole=keep_stays_whole,
     )
     assert {params.max_depth for params in search.candidates()} == {1, 2}
     [(task, found)] = tune_trees(vectors.where("split = 'train'"), search).items()

@@ -47,7 +47,9 @@ def test_a_sample_has_exactly_the_cap_and_is_spread_evenly(rows):
     assert all(50 <= count <= 100 for count in quarters.values())
 
 
-@pytest.mark.parametrize("draw", [lambda rows, seed: mark_sample(rows, [300], seed=seed), stratified_folds, grouped_folds])
+@pytest.mark.parametrize(
+    "draw", [lambda rows, seed: mark_sample(rows, [300], seed=seed), stratified_folds, grouped_folds]
+)
 def test_a_draw_depends_on_the_seed_but_not_on_the_layout(rows, draw):
     drawn = tuples(draw(rows, seed=0))
     assert drawn == tuples(draw(rows.repartition(5).sortWithinPartitions(F.desc("prediction_id")), seed=0))

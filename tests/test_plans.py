@@ -27,21 +27,29 @@ def nothing_is_small(setting):
 def skewed(spark, n_rows, *columns):
     """Rows of which a third belong to one stay."""
     stay = "string(IF(id % 3 = 0, 0, id % 1000))"
-    return spark.range(n_rows, numPartitions=8).selectExpr(f"{stay} AS {STAY}", f"{stay} AS hospitalization_id", *columns)
+    return spark.range(n_rows, numPartitions=8).selectExpr(
+        f"{stay} AS {STAY}", f"{stay} AS hospitalization_id", *columns
+    )
 
 
 def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, nothing_is_small):
     rows = skewed(spark, 60_000, "md5(string(id)) AS code")
     scoped = scope_events(rows, skewed(spark, 3000)).groupBy(STAY).agg(F.max("code"))
-    stamped = attach_encounter(rows.drop(STAY), skewed(spark, 3000, "'p' AS patient_id").dropDuplicates(["hospitalization_id"]))
+    stamped = attach_encounter(
+        rows.drop(STAY), skewed(spark, 3000, "'p' AS patient_id").dropDuplicates(["hospitalization_id"])
+    )
     assert "skew=true" in physical_plan(scoped) and "skew=true" in physical_plan(stamped)
 
 
 def test_a_long_stays_counts_are_made_by_many_tasks(spark, nothing_is_small):
     time = "timestampadd(MINUTE, {}, TIMESTAMP_NTZ '2020-01-01')"
     rows = skewed(spark, 30_000, f"{time.format('id')} AS event_time", "'A//b' AS code", "1D AS numeric_value")
-    cohort = skewed(spark, 3000, "'t' AS task", "string(id) AS prediction_id", f"{time.format('id * 10')} AS prediction_dttm")
-    counts = point_in_time_counts(rows, cohort, keep=[STAY], max_timeline_rows=500).withColumn("part", F.spark_partition_id())
+    cohort = skewed(
+        spark, 3000, "'t' AS task", "string(id) AS prediction_id", f"{time.format('id * 10')} AS prediction_dttm"
+    )
+    counts = point_in_time_counts(rows, cohort, keep=[STAY], max_timeline_rows=500).withColumn(
+        "part", F.spark_partition_id()
+    )
     hot = [row for row in counts.collect() if row[STAY] == "0"]
     assert len({row.part for row in hot}) > 8
     for row in hot[:50]:

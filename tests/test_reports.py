@@ -54,7 +54,9 @@ def test_small_cells_show_neither_their_count_nor_their_figures(documents):
     masked = [cell for cell in cells if cell["n"] == "<10"]
     assert masked and all(cell["n"] == "<10" or cell["n"] >= 10 for cell in cells)
     for cell in masked:
-        assert "prevalence" not in cell if "task_hash" in cell else set(cell) <= {"n", "metadata", "lead", "bin", "ever_positive"}
+        assert "prevalence" not in cell if "task_hash" in cell else set(cell) <= {
+            "n", "metadata", "lead", "bin", "ever_positive"
+        }
 
 
 def test_a_large_sites_report_has_curves_intervals_and_lead_times(documents):
@@ -109,11 +111,14 @@ def test_a_task_that_acts_below_its_threshold_targets_the_negatives(spark, odd_d
     [entry] = write_reports(scores, tables.read(COHORT), {"all": Workspace(tmp_path, "all")}, [task]).collect()
 
     def expected(sql):
-        return run_sql(f"FROM ({sql}) WHERE task = 'readmission' AND direction = 'below' ORDER BY 3", odd_dir).to_pylist()
+        below = f"FROM ({sql}) WHERE task = 'readmission' AND direction = 'below' ORDER BY 3"
+        return run_sql(below, odd_dir).to_pylist()
 
     [point], curve = expected(evaluation_sql.OPERATING_POINTS), expected(evaluation_sql.DECISION_CURVES)
     assert [entry.sensitivity.estimate, entry.ppv.estimate] == pytest.approx([point["sensitivity"], point["ppv"]])
-    assert [row.benefit_model for row in entry.decision_curve] == pytest.approx([row["benefit_model"] for row in curve], abs=1e-9)
+    assert [row.benefit_model for row in entry.decision_curve] == pytest.approx(
+        [row["benefit_model"] for row in curve], abs=1e-9
+    )
     assert entry.net_benefit.estimate == pytest.approx(curve[19]["benefit_model"])
 
 

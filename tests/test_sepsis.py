@@ -20,21 +20,29 @@ CASES = {
     "fails outside the window": (INFECTED + [(8, "serum_lactate", 9.0)], None),
     "fails before the culture": (INFECTED + [(3, "serum_lactate", 9.0)], (3, "hospital", ["lactate"])),
     "new pressor and ventilator": (INFECTED + [(7, "pressor", None), (6, "imv", None)], (5, "hospital", ORGANS[:2])),
-    "old pressor and ventilator": (INFECTED + [(day, what, None) for day in range(9) for what in ("pressor", "imv")], None),
+    "old pressor and ventilator": (
+        INFECTED + [(day, what, None) for day in range(9) for what in ("pressor", "imv")], None
+    ),
     "late, judged by the window": (INFECTED + [(0, "serum_creatinine", 0.5), (5, "serum_creatinine", 3.0)], None),
     "early, judged by the stay": (
-        [(day - 4, what, None) for day, what, _ in INFECTED] + [(1, "serum_creatinine", 1.0), (15, "serum_creatinine", 0.5)],
+        [(day - 4, what, None) for day, what, _ in INFECTED] + [
+            (1, "serum_creatinine", 1.0), (15, "serum_creatinine", 0.5)
+        ],
         (1, "community", ["creatinine"]),
     ),
     "liver and platelets": (
-        INFECTED + [(4, "serum_bilirubin", 1.0), (6, "serum_bilirubin", 2.0), (4, "platelets", 190.0), (7, "platelets", 95.0)],
+        INFECTED + [
+            (4, "serum_bilirubin", 1.0), (6, "serum_bilirubin", 2.0), (4, "platelets", 190.0), (7, "platelets", 95.0)
+        ],
         (5, "hospital", ["bilirubin", "platelets"]),
     ),
     "three days": (FAILING + [(day, "A", None) for day in (5, 6, 7)], None),
     "three days, then died": (FAILING + [(day, "A", None) for day in (5, 6, 7)], (5, "hospital", ["lactate"])),
     "one day, much later died": (FAILING + [(5, "A", None)], None),
     "every other day": (FAILING + [(day, "A", None) for day in (7, 9, 11)], (5, "hospital", ["lactate"])),
-    "change of drug": (FAILING + [(day, drug, None) for day, drug in enumerate("AABB", 4)], (4, "hospital", ["lactate"])),
+    "change of drug": (
+        FAILING + [(day, drug, None) for day, drug in enumerate("AABB", 4)], (4, "hospital", ["lactate"])
+    ),
     "gap between drugs": (FAILING + [(4, "A", None), (5, "A", None), (7, "B", None), (8, "B", None)], None),
     "drug is not new": (FAILING + [(day, "A", None) for day in range(12)], None),
 }
@@ -46,7 +54,10 @@ def test_each_clause_of_the_definition(spark):
         spark,
         """hospitalization_id string, patient_id string, admission_dttm timestamp_ntz, discharge_dttm timestamp_ntz,
         discharge_category string""",
-        [(name, name, at(0), *((at(24 * 8), "Expired") if "died" in name else (at(24 * 20), "Home"))) for name in CASES],
+        [
+            (name, name, at(0), *((at(24 * 8), "Expired") if "died" in name else (at(24 * 20), "Home")))
+            for name in CASES
+        ],
     )
     labs = table(
         spark,
@@ -57,11 +68,14 @@ def test_each_clause_of_the_definition(spark):
     groups = {"A": "sepsis_antibiotic", "B": "Sepsis Antibiotic", "pressor": "vasopressor"}
     medications = table(
         spark,
-        "hospitalization_id string, admin_dttm timestamp_ntz, med_category string, med_group string, mar_action_category string",
+        """hospitalization_id string, admin_dttm timestamp_ntz, med_category string, med_group string,
+        mar_action_category string""",
         [(name, time, what, groups.get(what), "given") for name, time, what, _ in records],
     )
     breathing = table(
-        spark, "hospitalization_id string, recorded_dttm timestamp_ntz, device_category string", [row[:3] for row in records]
+        spark, "hospitalization_id string, recorded_dttm timestamp_ntz, device_category string", [
+            row[:3] for row in records
+        ]
     )
     found = {
         row[STAY]: ((row.onset_date - date(2020, 1, 1)).days, row.onset_type, [organ for organ in ORGANS if row[organ]])
@@ -75,10 +89,12 @@ WITH members AS ({MEMBERS})
 SELECT hospitalization_join_id AS stay, time::DATE - DATE '1970-01-01' AS day, kind, drug, value FROM (
     SELECT hospitalization_id, {local('coalesce(lab_collect_dttm, lab_result_dttm)')} AS time,
            {token('lab_category')} AS kind, NULL AS drug, lab_value_numeric AS value FROM labs
-    UNION ALL SELECT hospitalization_id, {local('admin_dttm')}, {token('med_group')}, nullif({token('med_category')}, ''), NULL
+    UNION ALL SELECT hospitalization_id, {local('admin_dttm')}, {token('med_group')},
+        nullif({token('med_category')}, ''), NULL
     FROM medication_admin WHERE {token('mar_action_category')} = 'given'
         OR ({token('med_group')} = 'vasopressor' AND {token('mar_action_category')} IN ('start', 'dose_change'))
-    UNION ALL SELECT hospitalization_id, {local('recorded_dttm')}, {token('device_category')}, NULL, NULL FROM respiratory_support
+    UNION ALL SELECT hospitalization_id, {local('recorded_dttm')}, {token('device_category')}, NULL, NULL
+    FROM respiratory_support
     UNION ALL SELECT hospitalization_id, stay_start, 'admitted', NULL, NULL FROM members
     UNION ALL SELECT hospitalization_id, ended, {token('discharge_category')}, NULL, NULL FROM members
     QUALIFY row_number() OVER (PARTITION BY hospitalization_join_id ORDER BY ended DESC, hospitalization_id DESC) = 1
@@ -88,7 +104,9 @@ SELECT hospitalization_join_id AS stay, time::DATE - DATE '1970-01-01' AS day, k
 
 def onset_day(records: dict[str, list[tuple]]) -> int | None:
     """One stay's first onset, by trying every culture against every day."""
-    uses = {kind: {(day, drug) for day, drug, _ in records[kind]} for kind in ("sepsis_antibiotic", "vasopressor", "imv")}
+    uses = {
+        kind: {(day, drug) for day, drug, _ in records[kind]} for kind in ("sepsis_antibiotic", "vasopressor", "imv")
+    }
     doses = uses.pop("sepsis_antibiotic")
     new = {(day, drug) for day, drug in doses if not {(day - 1, drug), (day - 2, drug)} & doses}
     left = min((day for kind in ("expired", "hospice", "other_hospital") for day, *_ in records[kind]), default=None)
@@ -99,7 +117,9 @@ def onset_day(records: dict[str, list[tuple]]) -> int | None:
 
     def sustained(start):
         treated = set().union(*[treated_days(day, drug) for day, drug in new if day >= start])
-        return set(range(start, start + 4)) <= treated or (left and start <= left and set(range(start, left)) <= treated)
+        return set(range(start, start + 4)) <= treated or (
+            left and start <= left and set(range(start, left)) <= treated
+        )
 
     onsets = []
     for culture, *_ in records["blood_culture"]:
@@ -114,7 +134,9 @@ def onset_day(records: dict[str, list[tuple]]) -> int | None:
             ("platelets", max, lambda value, base: value < 100 <= base and value <= base / 2),
         ]:
             results = [(day, value) for day, _, value in records[test] if (value or 0) > 0 and (early or day in window)]
-            failures += [day for day, value in results if day in window and fails(value, best(one for _, one in results))]
+            failures += [
+                day for day, value in results if day in window and fails(value, best(one for _, one in results))
+            ]
         failures = [day for day in failures if day in window]
         if starts and failures:
             onsets.append(min(culture, *starts, *failures))
@@ -127,7 +149,9 @@ def test_onsets_equal_a_search_stay_by_stay(spark, request, tables):
     stays = defaultdict(lambda: defaultdict(list))
     for row in run_sql(RECORDS, folder).to_pylist():
         stays[row["stay"]][row["kind"]].append((row["day"], row["drug"], row["value"]))
-    expected = {stay: date(1970, 1, 1) + timedelta(day) for stay, records in stays.items() if (day := onset_day(records))}
+    expected = {
+        stay: date(1970, 1, 1) + timedelta(day) for stay, records in stays.items() if (day := onset_day(records))
+    }
     assert expected
     assert dict(tuples(cohorts.sepsis_surveillance_onset(spark, folder), STAY, "onset_date")) == expected
 

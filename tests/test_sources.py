@@ -24,8 +24,11 @@ def test_a_missing_table_or_column_is_named(spark, small_dir, tmp_path):
 
 
 def test_numeric_ids_zoneless_times_and_extra_columns_are_accepted(spark, tmp_path):
-    columns = "note string, vital_value int, hospitalization_id bigint, recorded_dttm timestamp_ntz, vital_category string"
-    table(spark, columns, [("x", 80, 7, datetime(2020, 6, 1, 9), "Pulse")]).write.parquet(str(tmp_path / "our_vitals.parquet"))
+    columns = """note string, vital_value int, hospitalization_id bigint, recorded_dttm timestamp_ntz,
+        vital_category string"""
+    table(spark, columns, [("x", 80, 7, datetime(2020, 6, 1, 9), "Pulse")]).write.parquet(
+        str(tmp_path / "our_vitals.parquet")
+    )
     events = extract_events(TableFolder(spark, tmp_path, prefix="our_"), None, {"VITAL": None})
     assert tuples(events) == [("7", datetime(2020, 6, 1, 9), "VITAL//pulse", 80.0, None)]
 
@@ -33,7 +36,9 @@ def test_numeric_ids_zoneless_times_and_extra_columns_are_accepted(spark, tmp_pa
 def test_allow_lists_narrow_every_domain(spark, odd_dir):
     domains = {"VITAL": ["pulse"], "RESP": ["peep_set"], "LAB": [], "HOSP_DX": ["UNK"]}
     codes = tuples(extract_events(TableFolder(spark, odd_dir), None, domains).select("code").distinct())
-    diagnoses = run_sql(f"SELECT DISTINCT code FROM ({DIAGNOSIS_EVENTS}) WHERE code LIKE '%//UNK//%' ORDER BY 1", odd_dir)
+    diagnoses = run_sql(
+        f"SELECT DISTINCT code FROM ({DIAGNOSIS_EVENTS}) WHERE code LIKE '%//UNK//%' ORDER BY 1", odd_dir
+    )
     assert codes == list(zip([*diagnoses["code"].to_pylist(), "RESP//peep_set", "VITAL//pulse"]))
     with pytest.raises(ValueError, match="VITALS"):
         extract_events(TableFolder(spark, odd_dir), None, {"VITALS": None})

@@ -67,7 +67,9 @@ def test_counts_load_only_for_the_cohort_that_they_were_made_for(spark, tmp_path
     assert store.load(cohort.sort(F.desc("prediction_id")), ["t"]).sort("prediction_id").collect() == counts.collect()
     assert tuples(store.feature_names.read(["t"])) == [("t", "f")]
     assert store.counts.record("t")["n_predictions"] == 2
-    for other in (cohort.limit(1), cohort.replace("p1", "p3"), cohort.withColumn("prediction_dttm", F.expr("localtimestamp()"))):
+    for other in (
+        cohort.limit(1), cohort.replace("p1", "p3"), cohort.withColumn("prediction_dttm", F.expr("localtimestamp()"))
+    ):
         with pytest.raises(StaleCountsError):
             store.load(other, ["t"])
 
@@ -82,7 +84,9 @@ def test_vocabulary_files(spark, tmp_path):
     assert read_vocabulary(spark, str(path)) == Vocabulary(("z", "a"))
 
 
-@pytest.mark.parametrize(("adding", "final"), [(False, [("a", 3), ("b", 4), ("c", 0)]), (True, [("a", 4), ("b", 6), ("c", 0)])])
+@pytest.mark.parametrize(
+    ("adding", "final"), [(False, [("a", 3), ("b", 4), ("c", 0)]), (True, [("a", 4), ("b", 6), ("c", 0)])]
+)
 def test_upserts_survive_stops_repeats_and_snapshots(spark, tmp_path, adding, final):
     merge = [F.sum("n").alias("n")] if adding else ()
     target = UpsertTable(spark, str(tmp_path), StructType.fromDDL(PAIRS.ddl), ["task"], merge, snapshot_every=2)

@@ -35,7 +35,9 @@ def file_times(folder: str) -> dict[Path, int]:
 def owner(spark, small_dir, tmp_path_factory):
     """A site that has run the stages one by one for two tasks, and trained one of them."""
     site = Site("Owner", small_dir, str(tmp_path_factory.mktemp("sites")))
-    for command in (["validate"], ["build_cohorts", *TWO_TASKS], ["build_event_store"], ["featurize"], ["build_vocabulary"]):
+    for command in (
+        ["validate"], ["build_cohorts", *TWO_TASKS], ["build_event_store"], ["featurize"], ["build_vocabulary"]
+    ):
         assert run(site, *command) == 0
     assert run(site, "train", "--task", "mortality", "--trials", "0", "--trees", "3", "--no-report") == 0
     return site
@@ -44,8 +46,9 @@ def owner(spark, small_dir, tmp_path_factory):
 def test_the_stages_store_the_same_counts_alone_and_together(spark, owner):
     together = replace(owner, name="Together")
     assert run(together, "prepare", *TWO_TASKS) == 0
+    cohort, tasks = read_cohorts(spark, owner.workspace)
     first, second = (
-        count_store(spark, site.workspace).load(*read_cohorts(spark, owner.workspace)).sort("task", "prediction_id").collect()
+        count_store(spark, site.workspace).load(cohort, tasks).sort("task", "prediction_id").collect()
         for site in (owner, together)
     )
     assert first == second and first
@@ -54,7 +57,9 @@ def test_the_stages_store_the_same_counts_alone_and_together(spark, owner):
 def test_the_upload_folder_holds_descriptions_and_registries_only(spark, owner):
     upload = Path(owner.workspace.upload)
     assert sorted(str(path.relative_to(upload)) for path in upload.glob("*/*")) == [
-        f"{task}/{name}" for task in ("mortality", "readmission") for name in ("code_registry.parquet", "table_one.json")
+        f"{task}/{name}" for task in ("mortality", "readmission") for name in (
+            "code_registry.parquet", "table_one.json"
+        )
     ]
     rows = json.loads((upload / "mortality" / "table_one.json").read_text())["rows"]
     assert {row["split"] for row in rows} == {"train", "test", "total"}
@@ -86,13 +91,15 @@ def test_stores_are_kept_until_something_that_they_depend_on_changes(spark, odd_
     encounter_index(spark, site)
     assert build_event_store(spark, replace(site, domains={"PA": ["gcs_total", "rass"], "VITAL": None}), reuse=True)
     assert file_times(site.workspace.private) == before
-    assert json.loads(Path(site.workspace.private, "events", "_versions.json").read_text()) == {"VITAL": "1.9", "PA": None}
+    versions = Path(site.workspace.private, "events", "_versions.json")
+    assert json.loads(versions.read_text()) == {"VITAL": "1.9", "PA": None}
 
     pq.write_table(pq.read_table(data / "vitals.parquet").slice(0, 0), data / "vitals.parquet")
     assert not build_event_store(spark, site, reuse=True)
     assert read_events(spark, site.workspace).where("code LIKE 'VITAL%'").isEmpty()
 
-    assert run(site, "build_cohorts", "--task", "readmission", "--train-end", "2023-11-02", "--test-start", "2023-11-06") == 0
+    cutoffs = ["--train-end", "2023-11-02", "--test-start", "2023-11-06"]
+    assert run(site, "build_cohorts", "--task", "readmission", *cutoffs) == 0
     assert 0 < read_cohorts(spark, site.workspace)[0].count() < n_rows
 
 
