@@ -77,18 +77,20 @@ def _partitions(rows: int) -> int:
 def fit_trees(vectors: DataFrame, balance: ClassBalance, params: TreeParams) -> GBTClassificationModel | None:
     """Fit class-weighted trees to all the given rows, whose ``balance`` the caller knows. None if a class is missing.
 
-    MLlib samples rows by their place in a partition. Laying them out by id first makes the model depend on the rows
+    Equal rows, such as those of the hours in which nothing was charted, are fitted as one row of their summed weight.
+    MLlib samples rows by their place in a partition, so they are laid out by value: the model then depends on the rows
     and the seed alone, and not on how they arrived or on which tasks were retried.
     """
     if not balance.rarer_class:
         return None
     # Boosting checkpoints its running predictions there, every ten trees.
     shared_folder(vectors.sparkSession)
-    weight = F.when(is_positive(), balance.positive_weight).otherwise(1.0)
     rows = (
-        vectors.select("prediction_id", "features", binary_label().alias("target"), weight.alias("weight"))
-        .repartition(_partitions(balance.rows), "prediction_id")
-        .sortWithinPartitions(F.xxhash64("prediction_id"), "prediction_id")
+        vectors.groupBy("features", binary_label().alias("target"))
+        .count()
+        .withColumn("weight", F.col("count") * F.when(F.col("target") == 1, balance.positive_weight).otherwise(1.0))
+        .repartition(_partitions(balance.rows), F.xxhash64("features"))
+        .sortWithinPartitions(F.xxhash64("features"), "features", "target")
     )
     return GBTClassifier(
         labelCol="target",

@@ -76,6 +76,8 @@ def sorted_ranks(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Da
     The buckets are Spark's sampled ranges of the order, so they are even however the values cluster. Ranges differ
     from one evaluation to the next, hence the checkpoint.
     """
+    if not by:
+        return sorted_ranks(rows.withColumn("_all", F.lit(0)), ["_all"], order).drop("_all")
     sliced = checkpointed(rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
     return _ranked(sliced, by, order, F.col("_slice")).drop("_slice")
 

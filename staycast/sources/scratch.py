@@ -49,7 +49,7 @@ def staged(table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 
 def collect_bounded(table: DataFrame, max_rows: int, what: str) -> list[Row]:
     """All rows of a table that is small by design. A larger one is an error, never cut short."""
-    rows = table.coalesce(1).take(max_rows + 1)
+    rows = table.take(max_rows + 1)
     if len(rows) > max_rows:
         raise TooLargeError(f"more than {max_rows:,} {what}")
     return rows
