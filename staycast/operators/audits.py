@@ -50,7 +50,7 @@ def _recount(events: DataFrame, cohort: DataFrame) -> DataFrame:
     day = F.coalesce(F.unix_date(F.to_date("time")), F.lit(-(2**31)))
     return (
         running_totals(moments, [STAY], ["time"], day, ["timed", "untimed", "diagnoses", "predictions"])
-        .where("predictions > 0")
+        .where("total_predictions > 0 AND predictions > 0")
         .selectExpr(
             STAY,
             "time AS prediction_dttm",

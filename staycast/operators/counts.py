@@ -65,34 +65,46 @@ def _long_stays(events: DataFrame, cohort: DataFrame, max_rows: int) -> DataFram
     )
 
 
-def _count_in_segments(events: DataFrame, cohort: DataFrame, long_stays: DataFrame) -> DataFrame:
-    """The counts of the long stays. Equal events and simultaneous predictions collapse before anything is shuffled."""
+def _in_segments(
+    events: DataFrame, questions: DataFrame, long_stays: DataFrame, max_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """The events and questions of the long stays, with a ``timeline`` per segment.
+
+    Equal events collapse before they are shuffled. A segment that is still crowded with questions, as when many fall
+    on one instant, is copied, and its questions are dealt to the copies.
+    """
     # Whatever precedes the first prediction is seen by all of them, so it needs no time, and is put in segment -1.
-    segment = F.expr(f"IF(time < first, -1, floor({_micros_after('time')} / width)) AS segment")
+    segment = F.expr(f"IF(time < first, -1, floor({_micros_after('time')} / width))")
+    keys = [STAY, "segment"]
     timed = (
         join_skewed(events, long_stays, STAY)
         .where("time < last")
-        .groupBy(STAY, segment, F.expr("greatest(time, first) AS time"), "task", "feature")
+        .groupBy(STAY, segment.alias("segment"), F.expr("greatest(time, first) AS time"), "task", "feature")
         .agg(F.count("*").alias("n"))
     )
-    asked = join_skewed(cohort, long_stays, STAY)
-    moments = asked.withColumn("time", F.col("prediction_dttm")).select(STAY, segment, "task", "time").distinct()
+    asked = join_skewed(questions, long_stays, STAY).withColumn("segment", segment)
+    demand = asked.groupBy(*keys).agg(
+        F.collect_set("task").alias("tasks"), F.ceil(F.count("*") / max_rows).alias("copies")
+    )
+    timed, demand = run_together(
+        events.sparkSession, [partial(checkpointed, timed), partial(broadcast_if_small, demand)]
+    )
 
     by_segment = {"timeline": F.col(STAY), "time": F.col("segment")}
     openings = _swept(
-        timed.groupBy(STAY, "segment", "task", "feature").agg(F.sum("n").alias("n")).withColumns(by_segment),
-        moments.drop("time").distinct().withColumns(by_segment),
-        keep=[STAY, "segment", "task"],
+        timed.groupBy(*keys, "task", "feature").agg(F.sum("n").alias("n")).withColumns(by_segment),
+        demand.withColumn("task", F.explode("tasks")).withColumns(by_segment),
+        keep=[*keys, "task"],
     )
-
     # The openings have a null time, which sorts first.
-    timeline = F.concat_ws(" ", "segment", STAY)
-    answers = _swept(
-        union_all([count_cells(openings), timed.where("segment >= 0")]).withColumn("timeline", timeline),
-        moments.withColumns({"timeline": timeline, "prediction_dttm": F.col("time")}),
-        keep=[STAY, "task", "prediction_dttm"],
+    marks = join_skewed(union_all([count_cells(openings), timed]), demand, keys)
+    timeline = F.concat_ws(" ", "segment", "copy", STAY)
+    return (
+        marks.withColumn("copy", F.expr("explode(sequence(0, copies - 1))")).withColumn("timeline", timeline),
+        join_skewed(asked, demand, keys)
+        .withColumn("copy", F.expr("pmod(xxhash64(prediction_id), copies)"))
+        .withColumn("timeline", timeline),
     )
-    return join_skewed(asked, answers, [STAY, "task", "prediction_dttm"])
 
 
 def _event_features(code_map: DataFrame) -> DataFrame:
@@ -133,17 +145,21 @@ def point_in_time_counts(
 
     feature_of_code, too_long = run_together(events.sparkSession, [features, long_stays])
     timed = events.selectExpr(STAY, "event_time AS time", "code").dropna(subset="time")
-    marks, columns = join_skewed(timed, feature_of_code, "code"), [*PREDICTION, *keep]
+    marks, questions = join_skewed(timed, feature_of_code, "code"), cohort.withColumn("time", F.col("prediction_dttm"))
 
-    def of_other_stays(rows: DataFrame) -> DataFrame:
+    def of_short_stays(rows: DataFrame) -> DataFrame:
         rows = rows if too_long is None else join_skewed(rows, too_long, STAY, "left_anti")
-        return rows.withColumn("timeline", F.col(STAY))
+        # No segment's timeline begins with a space.
+        return rows.withColumn("timeline", F.concat(F.lit(" "), STAY))
 
-    questions = cohort.withColumn("time", F.col("prediction_dttm"))
-    counted = _swept(of_other_stays(marks), of_other_stays(questions), columns)
     if too_long is None:
-        return counted
-    return counted.unionByName(_count_in_segments(marks, cohort, too_long).select(*columns, "counts"))
+        return _swept(of_short_stays(marks), of_short_stays(questions), [*PREDICTION, *keep])
+    long_marks, long_questions = _in_segments(marks, questions, too_long, max_timeline_rows)
+    return _swept(
+        union_all([of_short_stays(marks).withColumn("n", F.lit(1)), long_marks]),
+        union_all([of_short_stays(questions), long_questions]),
+        [*PREDICTION, *keep],
+    )
 
 
 def count_cells(counts: DataFrame) -> DataFrame:

@@ -57,6 +57,15 @@ def test_a_long_stays_counts_are_made_by_many_tasks(spark, nothing_is_small):
         assert row.counts.get("A//b", 0) == earlier
 
 
+def test_predictions_of_one_instant_are_shared_out_too(spark, nothing_is_small):
+    rows = skewed(spark, 900, "TIMESTAMP_NTZ '2020-01-01' AS event_time", "'A//b' AS code", "1D AS numeric_value")
+    cohort = skewed(spark, 900, "'t' AS task", "string(id) AS prediction_id", "TIMESTAMP_NTZ '2021' AS prediction_dttm")
+    counts = point_in_time_counts(rows, cohort, keep=[STAY], max_timeline_rows=20)
+    hot = [row for row in counts.withColumn("part", F.spark_partition_id()).collect() if row[STAY] == "0"]
+    assert len({row.part for row in hot}) > 4
+    assert [row.counts for row in hot] == [{"A//b": 300}] * 300
+
+
 def test_events_are_shuffled_once_and_their_counts_never(spark, small_dir):
     plan = physical_plan(features.count_features(spark, small_dir))
     assert len(re.findall(r"\bExchange ", plan)) == 1
