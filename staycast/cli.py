@@ -16,6 +16,7 @@ from staycast.operators.tuning import Search
 from staycast.plans import cohorts, events, features, models, pooling, reports, validation, workflows
 from staycast.session import build_session
 from staycast.site import Site
+from staycast.sources import files
 from staycast.sources.schemas import COHORT, RISK_SCORES
 from staycast.sources.tables import TableFolder
 from staycast.tasks import TASKS, task_names
@@ -92,6 +93,8 @@ def train(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def infer(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stage 4, for a site that validates: score the test split with shipped models, and report."""
+    if not files.exists(spark, args.models):
+        raise FileNotFoundError(f"there is no models folder at {args.models}")
     models.infer(spark, _site(args).workspace, args.models, args.tasks, args.report)
 
 

@@ -17,7 +17,7 @@ from staycast.sources.scratch import collect_bounded, shared_folder
 MAX_MODELS = 100_000
 
 _ROWS_OF_ONE_PARTITION = 5_000
-_MAX_ROWS_PER_PARTITION = 250_000
+_ROWS_PER_FULL_PARTITION = 250_000
 
 
 @dataclass(frozen=True)
@@ -70,8 +70,12 @@ def class_balances(rows: DataFrame, by: Sequence[str]) -> dict[tuple, ClassBalan
 
 
 def _partitions(rows: int) -> int:
-    """Each level of each tree is a pass with a fixed cost per partition, so partitions grow slower than rows."""
-    return math.ceil(max(math.sqrt(rows / _ROWS_OF_ONE_PARTITION), rows / _MAX_ROWS_PER_PARTITION))
+    """Each level of each tree is a pass with a fixed cost per partition, so partitions grow slower than rows.
+
+    A power of two fills the usual numbers of cores evenly, yet does not make the model depend on the cluster's size.
+    """
+    wanted = max(1, math.sqrt(rows / _ROWS_OF_ONE_PARTITION), rows / _ROWS_PER_FULL_PARTITION)
+    return 2 ** round(math.log2(wanted))
 
 
 def fit_trees(vectors: DataFrame, balance: ClassBalance, params: TreeParams) -> GBTClassificationModel | None:

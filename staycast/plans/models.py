@@ -62,7 +62,7 @@ def fit_and_score(
     params: TreeParams = TreeParams(),
     tuned: Mapping[str, SearchResult] | None = None,
 ) -> DataFrame:
-    """Fit each task's train rows, save the bundles, and return the predictions of both splits.
+    """Fit each task's train rows, save the bundles, and score both splits with the bundles as they will be shipped.
 
     A task that is not among the ``tuned`` uses ``params``. One whose train rows lack a class gets no bundle, and its
     base rate as the risk of every row.
@@ -78,9 +78,9 @@ def fit_and_score(
         if model is None:
             log.warning("%s lacks a class or columns to learn from, so it gets its base rate and no model", task)
             bundles.withdraw(task)
-        else:
-            bundles.save(task, Bundle(model, vocabulary), describe_fit(chosen, balance, found))
-        return score(rows, model, balance.base_rate)
+            return score(rows, None, balance.base_rate)
+        bundles.save(task, Bundle(model, vocabulary), describe_fit(chosen, balance, found))
+        return score(rows, bundles.load(task).model)
 
     tasks = sorted({task for task, _ in balances})
     return _stacked(spark, run_together(spark, [partial(fit_task, task) for task in tasks]))

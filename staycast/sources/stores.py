@@ -133,10 +133,12 @@ class CountStore:
     """Each task's counts and feature names, tied to the cohort that they were counted for.
 
     A model would score the counts of another cohort or scope without complaint, so the store refuses to hand them out.
+    ``events_version`` is any text that changes with the events; where it is known, it has to match as well.
     """
 
     spark: SparkSession
     path: str
+    events_version: str | None = None
 
     @property
     def counts(self) -> TaskTables:
@@ -146,12 +148,16 @@ class CountStore:
     def feature_names(self) -> TaskTables:
         return TaskTables(self.spark, f"{self.path}/feature_names", FEATURE_NAMES)
 
+    def _identities(self, cohort: DataFrame, tasks: Sequence[str]) -> dict[str, dict]:
+        events = {"events_version": self.events_version} if self.events_version else {}
+        return {task: identity | events for task, identity in _cohort_identities(cohort, tasks).items()}
+
     def save(self, counts: DataFrame, features: DataFrame, cohort: DataFrame, tasks: Sequence[str]) -> None:
         """Replace the counts and feature names of the given tasks."""
         identities, *_ = run_together(
             self.spark,
             [
-                lambda: _cohort_identities(cohort, tasks),
+                lambda: self._identities(cohort, tasks),
                 lambda: self.counts.replace_rows(counts, tasks),
                 lambda: self.feature_names.write(features.select(*FEATURE_NAMES.columns).distinct(), tasks),
             ],
@@ -161,7 +167,7 @@ class CountStore:
     def accepted(self, cohort: DataFrame, tasks: Sequence[str]) -> list[str]:
         """Those of the tasks whose stored counts were made for exactly these cohort rows. No event is read."""
         records = {task: record for task in tasks if (record := self.counts.record(task))}
-        identities = _cohort_identities(cohort, tasks) if records else {}
+        identities = self._identities(cohort, tasks) if records else {}
         return [task for task, record in records.items() if identities[task].items() <= record.items()]
 
     def load(self, cohort: DataFrame, tasks: Sequence[str]) -> DataFrame:
@@ -172,7 +178,7 @@ class CountStore:
         refused = sorted(set(tasks) - set(self.accepted(cohort, tasks)))
         if refused:
             raise StaleCountsError(
-                f"the counts of {refused} were made for another cohort or scope; run 'featurize' again"
+                f"the counts of {refused} were made for another cohort, scope or extract; run 'featurize' again"
             )
         return self.counts.read(tasks)
 
@@ -191,23 +197,36 @@ def _cohort_identities(cohort: DataFrame, tasks: Sequence[str]) -> dict[str, dic
     return {task: identities.get(task, {"n_predictions": 0}) for task in tasks}
 
 
+def _events_version(spark: SparkSession, workspace: Workspace) -> str | None:
+    """What the workspace's events were made from, whichever stays they cover. None once the events are gone."""
+    if workspace.events_from:
+        return files.signature(spark, workspace.events_from) if files.exists(spark, workspace.events_from) else None
+    manifest = files.read_json(spark, event_store(spark, workspace).manifest_path) or _UNFINISHED
+    return settings_hash([manifest["domains_hash"], manifest["inputs_hash"]]) if manifest["finished"] else None
+
+
 def index_store(spark: SparkSession, workspace: Workspace) -> SealedTable:
+    """The site's encounter index."""
     return SealedTable(spark, f"{workspace.private}/encounter_index", ENCOUNTER_INDEX)
 
 
 def event_store(spark: SparkSession, workspace: Workspace) -> SealedTable:
+    """The site's one event store, which all tasks share."""
     return SealedTable(spark, f"{workspace.private}/events", EVENTS)
 
 
 def cohort_store(spark: SparkSession, workspace: Workspace) -> TaskTables:
+    """The site's cohorts."""
     return TaskTables(spark, f"{workspace.private}/cohorts", COHORT)
 
 
 def count_store(spark: SparkSession, workspace: Workspace) -> CountStore:
-    return CountStore(spark, f"{workspace.private}/features")
+    """The site's counts, valid for its present events."""
+    return CountStore(spark, f"{workspace.private}/features", _events_version(spark, workspace))
 
 
 def prediction_store(spark: SparkSession, workspace: Workspace) -> TaskTables:
+    """The site's predictions."""
     return TaskTables(spark, f"{workspace.private}/predictions", PREDICTIONS)
 
 

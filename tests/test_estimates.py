@@ -7,8 +7,9 @@ import pytest
 from staycast.columns import STAY
 from staycast.operators.bootstrap import bootstrap_intervals
 from staycast.operators.codes import code_profile
+from staycast.operators.stays import lead_time, risk_trajectory_intervals
 from staycast.queries import evaluation, events
-from tests.support import pairwise_auroc, run_sql, table, tuples
+from tests.support import at, pairwise_auroc, run_sql, table, tuples
 
 METRICS = ["auroc", "auprc", "brier"]
 
@@ -66,6 +67,27 @@ def test_an_undefined_metric_has_no_interval(spark):
     ]
 
 
+def test_landmark_intervals_are_the_normal_and_the_wilson_one(spark):
+    risks = [0.9] * 5 + [0.1] * 15
+    rows = table(spark, "lead int, ever_positive boolean, y_prob double", [(0, True, risk) for risk in risks])
+    [cell] = risk_trajectory_intervals(rows, [], threshold=0.5).collect()
+    margin = 1.96 * np.std(risks, ddof=1) / np.sqrt(20)
+    assert tuple(cell.mean_risk) == pytest.approx((0.3, 0.3 - margin, 0.3 + margin), abs=1e-4)
+    assert tuple(cell.alarm_rate) == pytest.approx((0.25, 0.1119, 0.4687), abs=1e-4)
+
+
+def test_the_median_lead_times_interval_agrees_with_resampling(spark):
+    hours = np.arange(101.0)
+    rows = table(
+        spark,
+        f"site string, task string, {STAY} string, label int, y_prob double, prediction_dttm timestamp_ntz",
+        [("s", "t", str(lead), 1, 0.9, at(hour)) for lead in hours for hour in (0, lead)],
+    )
+    [found] = lead_time(rows, ["task"], threshold=0.5).collect()
+    medians = np.median(np.random.default_rng(0).choice(hours, (4000, len(hours))), axis=1)
+    assert [found.median_low, found.median_high] == pytest.approx(np.percentile(medians, [2.5, 97.5]), abs=1)
+
+
 @pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
 def test_auroc_from_site_summaries_is_near_the_pairwise_one(spark, request, tables):
     folder = request.getfixturevalue(tables)

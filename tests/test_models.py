@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staycast.columns import STAY
-from staycast.operators.boosting import TreeParams, score
+from staycast.operators.boosting import TreeParams, class_balances, fit_trees, score
 from staycast.operators.tuning import Search, tune_trees
 from staycast.operators.vectors import Vocabulary
 from staycast.plans.models import fit_and_score, model_input
@@ -53,13 +53,11 @@ def test_a_task_without_both_classes_gets_its_base_rate_and_no_bundle(fitted):
     assert [bundles.has(task) for task in ("all positive", "never trained", "one positive")] == [False, False, True]
 
 
-def test_a_reloaded_bundle_gives_the_same_risks(fitted, vectors):
-    bundles, predictions = fitted
-    bundle, train = bundles.load("planted"), vectors.where("task = 'planted' AND split = 'train'")
-    rescored = score(vectors.where("task = 'planted'"), bundle.model)
-    assert tuples(rescored, "prediction_id", "y_prob") == tuples(
-        predictions.where("task = 'planted'"), "prediction_id", "y_prob"
-    )
+def test_a_reloaded_bundle_gives_the_risks_of_the_model_before_it_was_saved(fitted, vectors):
+    bundles, planted = fitted[0], vectors.where("task = 'planted'")
+    bundle, train = bundles.load("planted"), planted.where("split = 'train'")
+    unsaved = fit_trees(train, class_balances(train, ["task"])["planted",], FEW_TREES)
+    assert tuples(score(planted, bundle.model)) == tuples(score(planted, unsaved))
     assert bundle.vocabulary == VOCABULARY
     positives = train.where("label = 1").count()
     assert bundles.parameters("planted")["positive_weight"] == (400 - positives) / positives

@@ -124,8 +124,8 @@ def test_a_task_that_acts_below_its_threshold_targets_the_negatives(spark, odd_d
 
 @pytest.mark.parametrize("leak", [{"note": ['made-up "é" id']}, {"patient_id": 1}, 'NOTE//made-up "é" id'])
 def test_an_identifier_in_a_shared_folder_is_found(spark, tmp_path, leak):
-    private = table(spark, "prediction_id string", [('made-up "é" id',), ("",)])
-    (tmp_path / "clean.json").write_text(json.dumps({"site": "", "n": 12}))
+    private = table(spark, "prediction_id string", [('made-up "é" id',), ("",), ("1",), ("4019",)])
+    (tmp_path / "clean.json").write_text(json.dumps({"site": "", "label_group": "1", "code": "HOSP_DX//ICD//4019"}))
     check_no_identifiers([str(tmp_path)], private)
     if isinstance(leak, dict):
         (tmp_path / "leak.json").write_text(json.dumps(leak))

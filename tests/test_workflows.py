@@ -14,6 +14,7 @@ from staycast.plans.cohorts import build_cohorts, encounter_index
 from staycast.plans.events import build_event_store
 from staycast.plans.features import build_vocabulary, featurize
 from staycast.plans.models import infer, train
+from staycast.plans.workflows import validate_models
 from staycast.site import Site
 from staycast.sources.stores import count_store, prediction_store, read_cohorts, read_events
 from tests.support import tuples
@@ -69,8 +70,9 @@ def test_the_upload_folder_holds_descriptions_and_registries_only(spark, owner):
 
 def test_another_site_scores_its_test_split_with_the_shipped_bundles(spark, owner):
     guest = replace(owner, name="Guest")
-    assert run(guest, "prepare", *TWO_TASKS, "--holdout-only", "--reuse") == 0
-    assert run(guest, "infer", "--models", owner.workspace.models) == 0
+    validate_models(spark, guest, owner.workspace.models, ["mortality", "readmission"])
+    assert run(guest, "infer", "--models", owner.workspace.models, "--no-report") == 0
+    assert run(guest, "infer", "--models", f"{owner.workspace.models}_misspelt") == 1
     scored, trained = prediction_store(spark, guest.workspace), prediction_store(spark, owner.workspace)
     assert scored.tasks() == ["mortality"]
     assert tuples(scored.read(["mortality"])) == tuples(trained.read(["mortality"]).where("split = 'test'"))
@@ -87,6 +89,7 @@ def test_stores_are_kept_until_something_that_they_depend_on_changes(spark, odd_
     n_rows = build_cohorts(spark, site, "readmission").count()
     assert not build_event_store(spark, site, reuse=True)
 
+    featurize(spark, site.workspace)
     before = file_times(site.workspace.private)
     encounter_index(spark, site)
     assert build_event_store(spark, replace(site, domains={"PA": ["gcs_total", "rass"], "VITAL": None}), reuse=True)
@@ -97,6 +100,8 @@ def test_stores_are_kept_until_something_that_they_depend_on_changes(spark, odd_
     pq.write_table(pq.read_table(data / "vitals.parquet").slice(0, 0), data / "vitals.parquet")
     assert not build_event_store(spark, site, reuse=True)
     assert read_events(spark, site.workspace).where("code LIKE 'VITAL%'").isEmpty()
+    with pytest.raises(StaleCountsError):
+        count_store(spark, site.workspace).load(*read_cohorts(spark, site.workspace))
 
     cutoffs = ["--train-end", "2023-11-02", "--test-start", "2023-11-06"]
     assert run(site, "build_cohorts", "--task", "readmission", *cutoffs) == 0
