@@ -26,6 +26,7 @@ DEFAULT_REPLICATES = 200
 _RANK_CELLS = 256
 _MAX_WEIGHT = 15
 _UNWEIGHTED = 0
+_AREAS = ("auroc", "auprc")
 _AMOUNTS = ("pos", "neg", "risk", "squared_error")
 
 
@@ -92,6 +93,8 @@ def bootstrap_measures(
 
     def interval(name: str) -> Column:
         low, high = (f"ends_{name}[{side}] + ({name} - pooled_{name})" for side in (0, 1))
+        if name in _AREAS:
+            low, high = (f"CASE WHEN {end} < 0 THEN 0 WHEN {end} > 1 THEN 1 ELSE {end} END" for end in (low, high))
         return F.expr(f"named_struct('estimate', {name}, 'ci_low', {low}, 'ci_high', {high}) AS {name}")
 
     return exact.join(ends, list(by)).select(*by, *map(interval, names))

@@ -63,7 +63,11 @@ def pairwise_auroc(labels, scores) -> float | None:
     return float((np.sign(margins).mean() + 1) / 2) if margins.size else None
 
 
+def final_plan(frame: DataFrame) -> str:
+    """The plan of a collected result as it was finally run, after adaptive execution has had its say."""
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def physical_plan(frame: DataFrame) -> str:
-    """The plan as it was finally run, after adaptive execution has had its say."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return final_plan(frame)

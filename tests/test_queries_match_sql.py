@@ -22,7 +22,7 @@ from staycast.queries import (
     workflows,
     workflows_sql,
 )
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, final_plan, run_sql
 
 SQL_OF = {
     workflows.build_cohorts: workflows_sql.TASK_COHORTS,
@@ -115,7 +115,8 @@ def results(request, spark, folders):
     """The selected analyses, run a few at a time in the background, since each alone leaves most cores idle."""
 
     def run(query, tables):
-        return query(spark, folders[tables]).toArrow()
+        result = query(spark, folders[tables])
+        return result.toArrow(), final_plan(result)
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(4) as pool:
@@ -125,7 +126,9 @@ def results(request, spark, folders):
 
 @pytest.mark.parametrize("tables", ["sample", "odd"])
 @pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(results, folders, query, tables):
+def test_query_matches_its_sql_without_pairing_all_rows(results, folders, query, tables):
     expected = run_sql(SQL_OF[query], folders[tables])
     assert expected.num_rows > 0
-    assert_same_table(results[query, tables].result(), expected)
+    rows, plan = results[query, tables].result()
+    assert_same_table(rows, expected)
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
