@@ -55,6 +55,13 @@ def make_transient_folder(spark: SparkSession, path: str) -> None:
     system.deleteOnExit(location)
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has named and made itself. Never pass a path that came from outside."""
+    system, location = _locate(spark, path)
+    system.cancelDeleteOnExit(location)
+    system.delete(location, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write or replace a UTF-8 file, creating its folders."""
     system, location = _locate(spark, path)

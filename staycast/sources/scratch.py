@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -13,6 +15,9 @@ from staycast.errors import StaycastError, TooLargeError
 from staycast.session import is_single_machine
 from staycast.sources import files
 
+# The folders that were made inside the innermost ``temporary_results`` block.
+_temporary: ContextVar[list[str]] = ContextVar("temporary_results")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a single-machine session may go without one, and gets a temporary one."""
@@ -35,7 +40,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def checkpointed(table: DataFrame) -> DataFrame:
     """Compute a table once and cut its lineage. Best for aggregates, whose readers need all their columns."""
     shared_folder(table.sparkSession)
-    return table.checkpoint()
+    table = table.checkpoint()
+    _temporary.get([]).append(table._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return table
 
 
 def staged(table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -43,10 +50,33 @@ def staged(table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     spark = table.sparkSession
     folder = new_folder(spark, "stage")
     files.make_transient_folder(spark, folder)
+    _temporary.get([]).append(folder)
     table.write.partitionBy(*partition_by).parquet(f"{folder}/rows")
     return spark.read.schema(table.schema).parquet(f"{folder}/rows").select(*table.columns)
 
 
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the tables that were staged or checkpointed inside it."""
+    made: list[str] = []
+    outer = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for folder in made:
+            files.remove_own_folder(spark, folder)
+
+
+def staged_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage the outcome of a computation of many steps, and remove the intermediate results that it needed."""
+    with temporary_results(spark):
+        result = staged(compute())
+        folder = _temporary.get().pop()
+    _temporary.get([]).append(folder)
+    return result
+
+
 def collect_bounded(table: DataFrame, max_rows: int, what: str) -> list[Row]:
     """All rows of a table that is small by design. A larger one is an error, never cut short."""
     rows = table.take(max_rows + 1)
