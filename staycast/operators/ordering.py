@@ -66,8 +66,8 @@ def earlier_max(rows: DataFrame, by: Sequence[str], order: str, bucket: Column,
 
 
 def _ranked(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], bucket: Column) -> DataFrame:
-    counted = running_totals(rows.withColumn("row", F.lit(1)), by, order, bucket, ["row"])
-    return counted.withColumnsRenamed({"cum_row": "rank", "total_row": "group_size"}).drop("row")
+    counted = running_totals(rows.withColumn("_one", F.lit(1)), by, order, bucket, ["_one"])
+    return counted.withColumnsRenamed({"cum__one": "rank", "total__one": "group_size"}).drop("_one")
 
 
 def sorted_ranks(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
