@@ -1,7 +1,8 @@
 """Finding toxic spans with a conditional random field, and scoring documents by them.
 
 The field is fitted on labelled tokens of a bounded sample, and then tags every token of every document without a
-shuffle. Its marginals add up to a document's expected number of toxic tokens, which a logistic map turns into a score.
+shuffle. Its marginals add up to the expected toxic tokens of a document and of its worst passage, which a logistic map
+turns into a score.
 """
 
 from itertools import pairwise
@@ -36,8 +37,8 @@ _IN_TOKEN = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)
 _TOXIC_SHARE = 0.95
 _MIN_EVIDENCE = 9.0
 
-# A text's toxic share is taken as if it had this many more clean tokens, so one stray word cannot condemn a short one.
-_PADDING_TOKENS = 100
+# A text's toxic share is taken as if it had one more clean passage, so that a stray word weighs less in a short one.
+_PASSAGE_TOKENS = 100
 
 _FINDINGS = "toxicity double, toxic_spans array<struct<start: long, end: long, probability: double>>"
 
@@ -105,10 +106,16 @@ def _independent(texts: Texts) -> np.ndarray:
 
 
 def _evidence(tagged: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Per document: a constant, its expected number of toxic tokens and their share, on scales that suit a line."""
-    expected = row_sums(tagged, bounds)
-    share = expected / (np.diff(bounds) + _PADDING_TOKENS)
-    return np.column_stack([np.ones(len(expected)), np.log1p(expected), 40 * np.sqrt(share)])
+    """Per document: a constant, the expected toxic tokens of its worst passage, and their share of the whole text.
+
+    Neither grows with the length of a clean text, as the plain sum of its tiny marginals would.
+    """
+    so_far, filled = np.append(0, np.cumsum(tagged)), np.flatnonzero(np.diff(bounds))
+    passage_ends = np.minimum(np.arange(len(tagged)) + _PASSAGE_TOKENS, bounds[owners(bounds) + 1])
+    worst = np.zeros(len(bounds) - 1)
+    worst[filled] = np.maximum.reduceat(so_far[passage_ends] - so_far[:-1], bounds[filled])
+    share = row_sums(tagged, bounds) / (np.diff(bounds) + _PASSAGE_TOKENS)
+    return np.column_stack([np.ones(len(share)), np.log1p(worst), 40 * np.sqrt(share)])
 
 
 def _fit_logistic(inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray, penalty: float = 0.5) -> np.ndarray:
