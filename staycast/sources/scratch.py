@@ -52,7 +52,8 @@ def staged(table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     files.make_transient_folder(spark, folder)
     _temporary.get([]).append(folder)
     table.write.partitionBy(*partition_by).parquet(f"{folder}/rows")
-    return spark.read.schema(table.schema).parquet(f"{folder}/rows").select(*table.columns)
+    rows = spark.read.schema(table.schema).parquet(f"{folder}/rows")
+    return rows.select(*table.columns) if partition_by else rows
 
 
 @contextmanager
