@@ -3,9 +3,8 @@
 No resample is ever drawn. In each replicate a stay counts a Poisson(1) number of times (Hanley and MacGibbon, 2006),
 decided by a hash of its id, so all replicates come out of one aggregate.
 
-That aggregate stays small because neighbouring scores are pooled into a bounded number of cells per group. With few
-positives each has a cell of its own, and the replicates are exact. With many, a cell holds under 1% of them; the slight
-offset that this gives all replicates alike is measured on the unweighted data and taken out again.
+Every replicate is exact, at any size. Scores are pooled only where no measure can tell them apart: negatives that lie
+between the same two positives, in the same calibration bin and on the same side of the threshold.
 """
 
 import math
@@ -18,16 +17,17 @@ from pyspark.sql import functions as F
 from staycast.columns import STAY
 from staycast.functions.hashing import draw
 from staycast.operators.joins import join_skewed, spread
-from staycast.operators.metrics import at_threshold, bounded_curve, measure, score_curve, score_histogram, with_errors
+from staycast.operators.metrics import at_threshold, measure, score_curve, score_histogram, with_errors
+from staycast.operators.ordering import running_totals
+from staycast.sources.scratch import checkpointed
 from staycast.tasks import ABOVE
 
 DEFAULT_REPLICATES = 200
 
-_RANK_CELLS = 256
 _MAX_WEIGHT = 15
-_UNWEIGHTED = 0
-_AREAS = ("auroc", "auprc")
+_CELLS_PER_TASK = 4096
 _AMOUNTS = ("pos", "neg", "risk", "squared_error")
+_ENDS = [0.025, 0.975]
 
 
 def _poisson_weight(uniform: str) -> Column:
@@ -37,13 +37,12 @@ def _poisson_weight(uniform: str) -> Column:
     return F.expr(f"CASE {' '.join(cases)} ELSE {_MAX_WEIGHT} END")
 
 
-def _replicate_histograms(
+def _replicate_curves(
     scores: DataFrame, curve: DataFrame, by: Sequence[str], threshold: Column, replicates: int, seed: int
 ) -> DataFrame:
-    """A pooled histogram per group and ``replicate``. No cell straddles a calibration bin or the threshold."""
-    half_steps = "2 * cum_pos - pos"
-    cell = f"IF(2 * total_pos <= {_RANK_CELLS}, {half_steps}, ({half_steps}) * {_RANK_CELLS} DIV (2 * total_pos))"
-    cells = curve.selectExpr(*by, "y_prob", f"{cell} AS cell")
+    """A score curve per group and ``replicate``. A stay has the same weight in every group of one replicate."""
+    # Each score that a positive has is a cell with an odd number, and the gaps between them have the even ones.
+    cells = curve.selectExpr(*by, "y_prob", "2 * cum_pos - least(pos, 1) AS cell")
     keys = [*by, "cell", "bin", "high"]
     stay_cells = (
         with_errors(join_skewed(score_histogram(scores, [*by, STAY]), cells, [*by, "y_prob"]))
@@ -51,15 +50,17 @@ def _replicate_histograms(
         .groupBy(*keys, draw(seed, STAY).alias("stay"))
         .agg(F.max("y_prob").alias("y_prob"), *[F.sum(name).alias(name) for name in _AMOUNTS])
     )
-    return (
-        spread(stay_cells)
-        .sortWithinPartitions(*keys)
-        .withColumn("replicate", F.expr(f"explode(sequence({_UNWEIGHTED}, {replicates}))"))
+    histograms = (
+        spread(stay_cells, in_order_of=[*by, "cell", "stay"])
+        .withColumn("replicate", F.expr(f"explode(sequence(1, {replicates}))"))
         .withColumn("uniform", F.xxhash64("stay", "replicate"))
-        .withColumn("weight", F.when(F.col("replicate") == _UNWEIGHTED, 1).otherwise(_poisson_weight("uniform")))
+        .withColumn("weight", _poisson_weight("uniform"))
+        .where("weight > 0")
         .groupBy(*keys, "replicate")
         .agg(F.max("y_prob").alias("y_prob"), *[F.expr(f"sum(weight * {name}) AS {name}") for name in _AMOUNTS])
     )
+    bucket = F.expr(f"cell DIV {_CELLS_PER_TASK}")
+    return running_totals(checkpointed(histograms), [*by, "replicate"], [F.desc("y_prob")], bucket, ["pos", "neg"])
 
 
 def bootstrap_measures(
@@ -77,27 +78,13 @@ def bootstrap_measures(
     The ends are the 2.5th and 97.5th percentiles over the replicates in which the measure is defined. A caller that
     already has the score curve of these rows can pass it.
     """
-    curve = score_curve(scores, by) if curve is None else curve
+    curve = checkpointed(score_curve(scores, by)) if curve is None else curve
     exact = measure(at_threshold(with_errors(curve), threshold, direction), by, names)
-
-    groups = [*by, "replicate"]
-    pooled = _replicate_histograms(scores, curve, by, F.lit(threshold), replicates, seed)
-    values = measure(at_threshold(bounded_curve(pooled, groups), threshold, direction), groups, names)
-    ends = values.groupBy(*by).agg(
-        *[F.expr(f"max(IF(replicate = {_UNWEIGHTED}, {name}, NULL)) AS pooled_{name}") for name in names],
-        *[
-            F.expr(f"percentile(IF(replicate = {_UNWEIGHTED}, NULL, {name}), array(0.025, 0.975)) AS ends_{name}")
-            for name in names
-        ],
-    )
-
-    def interval(name: str) -> Column:
-        low, high = (f"ends_{name}[{side}] + ({name} - pooled_{name})" for side in (0, 1))
-        if name in _AREAS:
-            low, high = (f"CASE WHEN {end} < 0 THEN 0 WHEN {end} > 1 THEN 1 ELSE {end} END" for end in (low, high))
-        return F.expr(f"named_struct('estimate', {name}, 'ci_low', {low}, 'ci_high', {high}) AS {name}")
-
-    return exact.join(ends, list(by)).select(*by, *map(interval, names))
+    resampled = _replicate_curves(scores, curve, by, F.lit(threshold), replicates, seed)
+    values = measure(at_threshold(resampled, threshold, direction), [*by, "replicate"], names)
+    ends = values.groupBy(*by).agg(*[F.percentile(name, _ENDS).alias(f"ends_{name}") for name in names])
+    interval = "named_struct('estimate', {0}, 'ci_low', ends_{0}[0], 'ci_high', ends_{0}[1]) AS {0}"
+    return exact.join(ends, list(by), "left").selectExpr(*by, *map(interval.format, names))
 
 
 def bootstrap_intervals(
@@ -106,3 +93,25 @@ def bootstrap_intervals(
     """:func:`bootstrap_measures` as one row per group and ``metric``."""
     wide = bootstrap_measures(scores, by, names, replicates=replicates, seed=seed)
     return wide.unpivot(list(by), list(names), "metric", "interval").select(*by, "metric", "interval.*")
+
+
+def auroc_gain(
+    pairs: DataFrame, by: Sequence[str], baseline: str, rival: str, replicates: int = DEFAULT_REPLICATES, seed: int = 0
+) -> DataFrame:
+    """Compare two columns of risks for the same rows: each one's ``<column>_auroc``, and the rival's ``gain``.
+
+    Each resample of stays serves both models, so ``gain_low`` and ``gain_high`` hold none of the noise that they share.
+    """
+    models = [*by, "model"]
+    scores = pairs.unpivot([*by, STAY, "label"], [baseline, rival], "model", "y_prob")
+    curve = checkpointed(score_curve(scores, models))
+
+    def side_by_side(curves: DataFrame, keys: Sequence[str]) -> DataFrame:
+        aurocs = measure(curves, [*keys, "model"], ["auroc"]).groupBy(*keys).pivot("model", [baseline, rival])
+        gains = aurocs.max("auroc").withColumn("gain", F.col(rival) - F.col(baseline))
+        return gains.withColumnsRenamed({name: f"{name}_auroc" for name in (baseline, rival)})
+
+    gains = side_by_side(_replicate_curves(scores, curve, models, F.lit(0.0), replicates, seed), [*by, "replicate"])
+    ends = gains.groupBy(*by).agg(F.percentile("gain", _ENDS).alias("ends"))
+    ends = ends.selectExpr(*by, "ends[0] AS gain_low", "ends[1] AS gain_high")
+    return side_by_side(curve, by).join(ends, list(by), "left")

@@ -13,7 +13,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from staycast.errors import StaycastError
+from staycast.errors import StaycastError, TooLargeError
 from staycast.operators.joins import join_skewed
 from staycast.operators.metrics import as_histogram, measure, score_histogram, with_errors
 from staycast.session import run_together
@@ -25,6 +25,7 @@ LOG_ODDS = f"ln({_HELD} / (1 - {_HELD}))"
 
 # A fitted map, like any model, is held in memory; there is one per group.
 MAX_FITTED_GROUPS = 1_000_000
+MAX_KNOTS = 1_000_000
 
 _MAX_NEWTON_PASSES = 200
 _STEP_TOLERANCE = 1e-7
@@ -143,6 +144,8 @@ def _isotonic_steps(points: DataFrame, group: Row) -> list[tuple]:
     for name, value in group.asDict().items():
         points = points.where(F.col(name) == value)
     model = IsotonicRegression(featuresCol="y_prob", labelCol="rate", weightCol="weight").fit(points)
+    if model._java_obj.boundaries().size() > MAX_KNOTS:
+        raise TooLargeError(f"more than {MAX_KNOTS:,} knots in the isotonic map of {group}")
     knots = zip(model.boundaries.toArray().tolist(), model.predictions.toArray().tolist())
     starts, values = zip(*[next(level) for _, level in groupby(knots, key=lambda knot: knot[1])])
     return [(*group, *bounds, value) for bounds, value in zip(pairwise([-math.inf, *starts[1:], math.inf]), values)]

@@ -43,9 +43,15 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows to all cores before a step that multiplies them. Spark sizes partitions by what goes in, not out."""
+def spread(rows: DataFrame, in_order_of: Sequence[str] = ()) -> DataFrame:
+    """Deal rows to all cores before a step that multiplies them. Spark sizes partitions by what goes in, not out.
+
+    Dealt ``in_order_of`` some columns, rows that are aggregated afterwards mostly meet before the next shuffle.
+    """
     spark = rows.sparkSession
     cores, planned = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
     # A cluster may not have started its executors yet, so its present cores are only a lower bound.
-    return rows.repartition(cores if is_single_machine(spark) else max(cores, planned))
+    n_partitions = cores if is_single_machine(spark) else max(cores, planned)
+    if in_order_of:
+        return rows.repartitionByRange(n_partitions, *in_order_of).sortWithinPartitions(*in_order_of)
+    return rows.repartition(n_partitions)

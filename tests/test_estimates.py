@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from staycast.columns import STAY
-from staycast.operators.bootstrap import bootstrap_intervals
+from staycast.operators.bootstrap import auroc_gain, bootstrap_intervals
 from staycast.operators.codes import code_profile
 from staycast.operators.stays import lead_time, risk_trajectory_intervals
 from staycast.queries import evaluation, events
@@ -45,7 +45,7 @@ def test_bootstrap_intervals_agree_with_resampling_stays(spark, medium_dir):
         assert_like_resampled_stays([interval for interval in intervals if interval.task == task], rows)
 
 
-def test_pooling_many_positives_into_cells_does_not_move_the_intervals(spark):
+def test_many_positives_give_the_intervals_of_resampling_however_rows_are_divided(spark):
     chance = np.random.default_rng(1)
     stay = chance.integers(0, 1500, 6000)
     label = (stay % 3 == 0).astype("int32")
@@ -58,6 +58,34 @@ def test_pooling_many_positives_into_cells_does_not_move_the_intervals(spark):
     np.testing.assert_allclose([row[2:] for row in again], [row[2:] for row in intervals], rtol=1e-12)
 
 
+def test_an_interval_that_rests_on_three_misranked_stays_among_many(spark):
+    n = 20_000
+    scores = spark.range(2 * n).selectExpr(
+        "'t' AS task", f"string(id) AS {STAY}", f"int(id < 3 OR id >= {n + 3}) AS label", f"id / {20 * n} AS y_prob"
+    )
+    [interval] = bootstrap_intervals(scores, ["task"], ["auroc"]).collect()
+    # The AUROC falls by 1 / n for each time that one of the three is drawn, which happens 0 to 7 times.
+    assert [interval.ci_low, interval.ci_high] == pytest.approx([1 - 7 / n, 1], abs=7 / n / 4)
+
+
+def test_a_gain_has_the_interval_of_resampling_both_models_together(spark):
+    chance = np.random.default_rng(2)
+    stay = chance.integers(0, 300, 900)
+    label = (stay % 3 == 0).astype("int32")
+    shared = label + chance.normal(size=300)[stay]
+    old, new = (1 / (1 + np.exp(-shared - noise * chance.normal(size=900))) for noise in (1.0, 0.3))
+    rows = zip(["t"] * 900, stay.astype(str), label, old, new, old / 2)
+    pairs = table(spark, f"task string, {STAY} string, label int, old double, new double, halved double", rows)
+
+    weights = chance.multinomial(300, np.full(300, 1 / 300), size=2000)[:, stay]
+    before, after = (weighted_metrics(pd.DataFrame({"label": label, "y_prob": own}), weights) for own in (old, new))
+    ends = np.percentile(after["auroc"] - before["auroc"], [2.5, 97.5])
+    [found] = auroc_gain(pairs, ["task"], "old", "new").collect()
+    assert found.gain == pytest.approx(pairwise_auroc(label, new) - pairwise_auroc(label, old))
+    assert [found.gain_low, found.gain_high] == pytest.approx(ends, abs=(ends[1] - ends[0]) / 4)
+    assert tuples(auroc_gain(pairs, ["task"], "old", "halved"), "gain", "gain_low", "gain_high") == [(0, 0, 0)]
+
+
 def test_an_undefined_metric_has_no_interval(spark):
     scores = table(
         spark, f"task string, {STAY} string, label int, y_prob double", [("t", "a", None, 0.5), ("t", "b", 0, 0.5)]
