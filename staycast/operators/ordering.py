@@ -82,10 +82,15 @@ def sorted_ranks(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Da
     return _ranked(sliced, by, order, F.col("_slice")).drop("_slice")
 
 
-def shuffled_ranks(rows: DataFrame, by: Sequence[str], key: str, seed: int) -> DataFrame:
-    """Add ``rank``, from 1 in a random order that only the seed and the rows' keys decide, and ``group_size``."""
+def shuffled_ranks(
+    rows: DataFrame, by: Sequence[str], key: str, seed: int, bucket_bits: int = _SHUFFLE_BUCKET_BITS
+) -> DataFrame:
+    """Add ``rank``, from 1 in a random order that only the seed and the rows' keys decide, and ``group_size``.
+
+    A group is split into ``2 ** bucket_bits`` buckets, which changes no rank.
+    """
     drawn = rows.withColumn("_draw", draw(seed, key))
-    return _ranked(drawn, by, ["_draw", key], F.shiftright("_draw", 64 - _SHUFFLE_BUCKET_BITS)).drop("_draw")
+    return _ranked(drawn, by, ["_draw", key], F.shiftright("_draw", 64 - bucket_bits)).drop("_draw")
 
 
 def value_distribution(histogram: DataFrame, by: Sequence[str]) -> DataFrame:
