@@ -19,13 +19,18 @@ from staycast.site import Site
 from staycast.sources import files
 from staycast.sources.schemas import COHORT, RISK_SCORES
 from staycast.sources.tables import TableFolder
-from staycast.tasks import TASKS, task_names
+from staycast.tasks import KNOWN_TASKS, task_names
 
 log = logging.getLogger("staycast")
 
 _OPTIONS = {
     "--site": {"required": True, "metavar": "FILE", "help": "the site's settings as JSON"},
-    "--task": {"action": "append", "dest": "tasks", "choices": task_names(TASKS), "help": "may repeat; default: all"},
+    "--task": {
+        "action": "append",
+        "dest": "tasks",
+        "choices": task_names(KNOWN_TASKS),
+        "help": "may repeat; by default, cohorts are built for all but sepsis_surveillance",
+    },
     "--train-end": {"type": date.fromisoformat, "metavar": "DATE", "help": "last day on which a train stay begins"},
     "--test-start": {"type": date.fromisoformat, "metavar": "DATE", "help": "first day on which a test stay begins"},
     "--holdout-only": {"action": "store_true", "help": "cover the test split alone"},

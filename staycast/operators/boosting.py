@@ -4,7 +4,9 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +14,14 @@ from pyspark.sql import functions as F
 from staycast.functions.labels import TRAIN, binary_label, in_split, is_positive, predicted_class
 from staycast.operators.joins import broadcast_if_small, join_skewed
 from staycast.operators.summaries import class_sizes
-from staycast.sources.scratch import collect_bounded, shared_folder
+from staycast.operators.vectors import MAX_VOCABULARY_SIZE
+from staycast.sources.scratch import checkpointed, collect_bounded, temporary_results
 
 MAX_MODELS = 100_000
 
 _ROWS_OF_ONE_PARTITION = 5_000
 _ROWS_PER_FULL_PARTITION = 250_000
+_TREES_PER_CHECKPOINT = 5
 
 
 @dataclass(frozen=True)
@@ -30,7 +34,7 @@ class TreeParams:
     row_share: float = 0.8
     column_share: float = 0.8
     min_leaf_weight: float = 1.0
-    max_bins: int = 32
+    max_bins: int = 256
     seed: int = 0
 
 
@@ -78,39 +82,68 @@ def _partitions(rows: int) -> int:
     return 2 ** round(math.log2(wanted))
 
 
-def fit_trees(vectors: DataFrame, balance: ClassBalance, params: TreeParams) -> GBTClassificationModel | None:
-    """Fit class-weighted trees to all the given rows, whose ``balance`` the caller knows. None if a class is missing.
-
-    Equal rows, such as those of the hours in which nothing was charted, are fitted as one row of their summed weight.
-    MLlib samples rows by their place in a partition, so they are laid out by value: the model then depends on the rows
-    and the seed alone, and not on how they arrived or on which tasks were retried.
+@dataclass(frozen=True)
+class TrainingSet:
+    """Class-weighted rows, laid out once for any number of fits."""
+
+    rows: DataFrame
+    slicer: VectorSlicer
+    balance: ClassBalance
+
+    @classmethod
+    def of(cls, vectors: DataFrame, balance: ClassBalance) -> "TrainingSet":
+        """Shuffle the rows once, without the columns that are empty in all of them, which MLlib would bin all the same.
+
+        MLlib samples rows by their place in a partition, so they are laid out by ``prediction_id``: a model then
+        depends on the rows and the seed alone, and not on how they arrived or on which tasks were retried. The
+        checkpoint keeps the rows' lineage out of the thousands of jobs that a fit runs.
+        """
+        filled = vectors.select(F.explode(F.unwrap_udt("features")["indices"])).distinct()
+        columns = sorted(column for (column,) in collect_bounded(filled, MAX_VOCABULARY_SIZE, "columns"))
+        slicer = VectorSlicer(inputCol="features", outputCol="filled_columns", indices=columns or [0])
+        rows = (
+            slicer.transform(vectors)
+            .repartition(_partitions(balance.rows), "prediction_id")
+            .sortWithinPartitions(F.xxhash64("prediction_id"), "prediction_id")
+            .select(
+                "filled_columns",
+                binary_label().alias("target"),
+                F.when(is_positive(), balance.positive_weight).otherwise(1.0).alias("weight"),
+            )
+        )
+        return cls(checkpointed(rows), slicer, balance)
+
+    def fit(self, params: TreeParams) -> PipelineModel:
+        """Fit trees, as a model that takes whole vectors."""
+        trees = GBTClassifier(
+            featuresCol="filled_columns",
+            labelCol="target",
+            weightCol="weight",
+            maxIter=params.trees,
+            maxDepth=params.max_depth,
+            stepSize=params.learning_rate,
+            subsamplingRate=params.row_share,
+            featureSubsetStrategy=repr(float(params.column_share)),
+            minWeightFractionPerNode=min(params.min_leaf_weight / (2 * self.balance.negatives), 0.49),
+            maxBins=params.max_bins,
+            checkpointInterval=_TREES_PER_CHECKPOINT,
+            seed=params.seed,
+        ).fit(self.rows)
+        return PipelineModel([self.slicer, trees])
+
+
+def fit_trees(vectors: DataFrame, balance: ClassBalance, params: TreeParams) -> PipelineModel | None:
+    """Fit class-weighted trees to all the given sparse rows, whose ``balance`` the caller knows.
+
+    The result is None if a class is missing.
     """
     if not balance.rarer_class:
         return None
-    # Boosting checkpoints its running predictions there, every ten trees.
-    shared_folder(vectors.sparkSession)
-    rows = (
-        vectors.groupBy("features", binary_label().alias("target"))
-        .count()
-        .withColumn("weight", F.col("count") * F.when(F.col("target") == 1, balance.positive_weight).otherwise(1.0))
-        .repartition(_partitions(balance.rows), F.xxhash64("features"))
-        .sortWithinPartitions(F.xxhash64("features"), "features", "target")
-    )
-    return GBTClassifier(
-        labelCol="target",
-        weightCol="weight",
-        maxIter=params.trees,
-        maxDepth=params.max_depth,
-        stepSize=params.learning_rate,
-        subsamplingRate=params.row_share,
-        featureSubsetStrategy=repr(float(params.column_share)),
-        minWeightFractionPerNode=min(params.min_leaf_weight / (2 * balance.negatives), 0.49),
-        maxBins=params.max_bins,
-        seed=params.seed,
-    ).fit(rows)
-
-
-def score(vectors: DataFrame, model: GBTClassificationModel | None, base_rate: float = 0.0) -> DataFrame:
+    with temporary_results(vectors.sparkSession):
+        return TrainingSet.of(vectors, balance).fit(params)
+
+
+def score(vectors: DataFrame, model: PipelineModel | None, base_rate: float = 0.0) -> DataFrame:
     """Replace ``features`` by the risk ``y_prob`` and the class ``y_pred``. Without a model, all get the base rate."""
     kept = [name for name in vectors.columns if name != "features"]
     if model is None:

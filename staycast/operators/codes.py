@@ -44,20 +44,39 @@ def type_codes(events: DataFrame) -> DataFrame:
     return _with_feature(_coded(events).groupBy("code").agg(*_tallies(events)))
 
 
-def type_codes_by(events: DataFrame, cohort: DataFrame, by: str = "task") -> DataFrame:
-    """As :func:`type_codes`, for each task or site over the events of its own stays, whatever their time.
+def _merged_tallies() -> list[Column]:
+    return [F.sum("n_events").alias("n_events"), *[F.bool_or(flag).alias(flag) for flag in ("is_numeric", "is_text")]]
+
+
+def _in_groups(events: DataFrame, cohort: DataFrame, by: str) -> tuple[DataFrame, list[Column]]:
+    """The coded events of the cohort's stays, each with the list of groups that its stay is in, and how to tally them.
 
-    An event is tallied once, under the set of groups that its stay is in. If those sets can be broadcast, no event is
-    shuffled; if not, events shrink to one row per stay and code first.
+    If those lists can be broadcast, no event is shuffled; if not, events shrink to one row per stay and code first.
     """
     stays = checkpointed(_memberships(cohort, by))
-    merged = [F.sum("n_events").alias("n_events"), *[F.bool_or(flag).alias(flag) for flag in ("is_numeric", "is_text")]]
     if fits_broadcast(stays):
-        tallied = _coded(events).join(F.broadcast(stays), STAY).groupBy(by, "code").agg(*_tallies(events))
-    else:
-        per_stay = _coded(events).groupBy(STAY, "code").agg(*_tallies(events))
-        tallied = join_skewed(per_stay, stays, STAY).groupBy(by, "code").agg(*merged)
-    return _with_feature(tallied.withColumn(by, F.explode(by)).groupBy(by, "code").agg(*merged))
+        return _coded(events).join(F.broadcast(stays), STAY), _tallies(events)
+    return join_skewed(_coded(events).groupBy(STAY, "code").agg(*_tallies(events)), stays, STAY), _merged_tallies()
+
+
+def _per_group(tallied: DataFrame, by: str) -> DataFrame:
+    return _with_feature(tallied.withColumn(by, F.explode(by)).groupBy(by, "code").agg(*_merged_tallies()))
+
+
+def type_codes_by(events: DataFrame, cohort: DataFrame, by: str = "task") -> DataFrame:
+    """As :func:`type_codes`, for each task or site over the events of its own stays, whatever their time.
+
+    An event is tallied once, under the set of groups that its stay is in.
+    """
+    rows, tallies = _in_groups(events, cohort, by)
+    return _per_group(rows.groupBy(by, "code").agg(*tallies), by)
+
+
+def tally_events(events: DataFrame, cohort: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From one pass over the events: :func:`type_codes_by` task, and each stay's ``n_events``."""
+    rows, tallies = _in_groups(events, cohort, "task")
+    tallied = checkpointed(rows.groupingSets([["task", "code"], [STAY]], "task", "code", STAY).agg(*tallies))
+    return _per_group(_coded(tallied), "task"), tallied.where("code IS NULL").select(STAY, "n_events")
 
 
 def domain_versions(catalog: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 Every builder takes the encounter index and one source table, and returns predictions with their ``label``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,53 +23,51 @@ from staycast.operators.grids import (
 )
 from staycast.operators.joins import join_skewed
 from staycast.operators.ordering import earlier_max
+from staycast.tasks import ICU, INVASIVE_VENTILATION
 
-# Categories of the source tables that the rules look for.
-ICU = "icu"
-INVASIVE_VENTILATION = "imv"
-DIED = "expired"
-LONG_TERM_ACUTE_CARE = "ltach"
-SEPSIS_ANTIBIOTIC = "sepsis_antibiotic"
 GIVEN = "given"
 
 # Scopes of an extract: every cohort row, or the test split alone.
 ALL, HOLDOUT = "all", "holdout"
 
 
-def icu_beds(adt: DataFrame) -> DataFrame:
+def icu_beds(adt: DataFrame, units: Sequence[str] = (ICU,)) -> DataFrame:
     """The bed records that lie in an intensive care unit."""
-    return adt.where(folded("location_category") == ICU)
+    return adt.where(folded("location_category").isin(*units))
 
 
-def antibiotic_doses(medications: DataFrame) -> DataFrame:
-    """The sepsis antibiotics that were given at a known time."""
+def given_doses(medications: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """The doses of some groups of drugs that were given at a known time."""
     return medications.where(
-        F.col("admin_dttm").isNotNull()
-        & (token("med_group") == SEPSIS_ANTIBIOTIC)
-        & (token("mar_action_category") == GIVEN)
+        F.col("admin_dttm").isNotNull() & token("med_group").isin(*groups) & (token("mar_action_category") == GIVEN)
     )
 
 
-def discharge_outcome_cohort(index: DataFrame, adt: DataFrame, outcome: str) -> DataFrame:
-    """Each morning in the ICU, labelled by whether the stay's last hospitalization ends in a discharge category."""
+def discharge_outcome_cohort(index: DataFrame, adt: DataFrame, outcomes: Sequence[str]) -> DataFrame:
+    """Each morning in the ICU, labelled by whether the stay's last hospitalization ends in one of some discharges."""
     beds = in_stays(icu_beds(adt).dropna(subset=["in_dttm", "out_dttm"]), index, "patient_id")
     last_member = F.max(F.struct("end_dttm", "hospitalization_id", "discharge_category"))
     discharges = index.groupBy(STAY).agg(folded(last_member["discharge_category"]).alias("discharge"))
     return (
         predictions_during(beds, index, DAILY)
         .join(discharges, STAY)
-        .select(*PREDICTION_COLUMNS, F.col("discharge").eqNullSafe(outcome).cast("int").alias("label"))
+        .select(*PREDICTION_COLUMNS, F.when(F.col("discharge").isin(*outcomes), 1).otherwise(0).alias("label"))
     )
 
 
-def extubation_cohort(index: DataFrame, respiratory_support: DataFrame, horizon_hours: float = 24) -> DataFrame:
+def extubation_cohort(
+    index: DataFrame,
+    respiratory_support: DataFrame,
+    ventilators: Sequence[str] = (INVASIVE_VENTILATION,),
+    horizon_hours: float = 24,
+) -> DataFrame:
     """A stay's first reading off the ventilator after one on it, labelled by a return to it within the horizon.
 
-    Where several devices are charted at one time, the patient counts as ventilated if any of them is invasive. The
-    rule needs only minima per stay, so no stay's readings are ever sorted in one task.
+    Where several devices are charted at one time, the patient counts as ventilated if any of them is a ventilator.
+    The rule needs only minima per stay, so no stay's readings are ever sorted in one task.
     """
     charted = respiratory_support.where(F.col("recorded_dttm").isNotNull() & has_text("device_category")).select(
-        "hospitalization_id", "recorded_dttm", (folded("device_category") == INVASIVE_VENTILATION).alias("ventilated")
+        "hospitalization_id", "recorded_dttm", folded("device_category").isin(*ventilators).alias("ventilated")
     )
     readings = in_stays(charted, index).groupBy(STAY, "recorded_dttm").agg(F.max("ventilated").alias("ventilated"))
     intubations = readings.where("ventilated").groupBy(STAY).agg(F.min("recorded_dttm").alias("intubated"))
@@ -88,9 +88,9 @@ def extubation_cohort(index: DataFrame, respiratory_support: DataFrame, horizon_
     return single_predictions(moments, index)
 
 
-def antibiotic_onsets(index: DataFrame, medications: DataFrame) -> DataFrame:
-    """Each stay's first sepsis antibiotic, as ``onset_dttm``."""
-    doses = antibiotic_doses(medications).select("hospitalization_id", "admin_dttm")
+def antibiotic_onsets(index: DataFrame, medications: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Each stay's first dose of these groups of antibiotics, as ``onset_dttm``."""
+    doses = given_doses(medications, groups).select("hospitalization_id", "admin_dttm")
     return in_stays(doses, index).groupBy(STAY).agg(F.min("admin_dttm").alias("onset_dttm"))
 
 
@@ -106,13 +106,13 @@ def onset_cohort(index: DataFrame, onsets: DataFrame, horizon_hours: float = 6)
     )
 
 
-def icu_readmission_cohort(index: DataFrame, adt: DataFrame) -> DataFrame:
+def icu_readmission_cohort(index: DataFrame, adt: DataFrame, units: Sequence[str] = (ICU,)) -> DataFrame:
     """The end of a stay's first ICU episode, if the stay goes on, labelled by whether another episode follows.
 
     Bed records that overlap or touch are one episode, so a move between beds is no readmission.
     """
     beds = (
-        in_stays(icu_beds(adt).where("in_dttm < out_dttm"), index, "stay_end")
+        in_stays(icu_beds(adt, units).where("in_dttm < out_dttm"), index, "stay_end")
         .groupBy(STAY, "stay_end", "in_dttm")
         .agg(F.max("out_dttm").alias("out_dttm"))
     )

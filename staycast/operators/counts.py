@@ -4,10 +4,11 @@ Joining every event to every prediction of its stay is quadratic in the length o
 and its predictions of all tasks are laid on one *timeline*, with a single shuffle, and swept once in time order. The
 result has one row per prediction, with its counts as a map.
 
-A stay too long for one task is cut into segments of time. Each segment is a timeline of its own that opens with the
-totals of the segments before it, and those come from a second, much shorter sweep over the segments.
+A stay too long for one task is cut into segments of equally many rows. Each is a timeline of its own that opens with
+the totals of the segments before it, and those come from a second, much shorter sweep over the segments.
 """
 
+import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -16,9 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, MapType, StringType, StructField, StructType
 
 from staycast.columns import PREDICTION, STAY
-from staycast.functions.clock import MICROS_PER_HOUR
 from staycast.operators import kernels
-from staycast.operators.codes import type_codes_by
+from staycast.operators.codes import tally_events
 from staycast.operators.joins import broadcast_if_small, join_skewed, union_all
 from staycast.session import run_together
 from staycast.sources.scratch import checkpointed
@@ -26,8 +26,10 @@ from staycast.sources.scratch import checkpointed
 # A stay with more events and predictions than this is cut into segments.
 MAX_TIMELINE_ROWS = 65_536
 
-# Segments are at most a day long, and shorter where a stay's rows call for up to this many.
-_TARGET_SEGMENTS = 4096
+# Beyond this many segments of all long stays together, they grow longer instead.
+_MAX_SEGMENTS = 65_536
+
+_HORIZON_SLOTS = 2**21
 
 
 def _swept(events: DataFrame, questions: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -47,64 +49,45 @@ def _swept(events: DataFrame, questions: DataFrame, keep: Sequence[str]) -> Data
     return in_order.mapInArrow(kernels.sweep, StructType([*marks.select(*keep).schema, counts]))
 
 
-def _micros_after(time: str) -> str:
-    """SQL for the microseconds from a stay's ``first`` prediction to a time."""
-    return f"({time} - first) DIV INTERVAL 1 MICROSECOND"
+def _long_stays(stay_sizes: DataFrame, cohort: DataFrame, max_rows: int) -> DataFrame:
+    """The stays to cut up, each with ``n``, the number of its events and predictions."""
+    rows = union_all([stay_sizes, cohort.select(STAY, F.lit(1).alias("n_events"))])
+    return rows.groupBy(STAY).agg(F.sum("n_events").alias("n")).where(F.col("n") > max_rows)
 
 
-def _long_stays(events: DataFrame, cohort: DataFrame, max_rows: int) -> DataFrame:
-    """The stays to cut up, with their ``first`` and ``last`` prediction and a segment ``width`` in microseconds."""
-    segments = f"least(4 * ceil(n / {max_rows}), {_TARGET_SEGMENTS})"
-    width = f"least({_micros_after('last')} / {segments} + 1, {24 * MICROS_PER_HOUR})"
-    return (
-        union_all([events.select(STAY), cohort.select(STAY, "prediction_dttm")])
-        .groupBy(STAY)
-        .agg(F.count("*").alias("n"), F.min("prediction_dttm").alias("first"), F.max("prediction_dttm").alias("last"))
-        .where(F.col("n") > max_rows)
-        .selectExpr(STAY, "first", "last", f"{width} AS width")
-    )
+def _visible(events: DataFrame, cohort: DataFrame) -> DataFrame:
+    """The events without those at or after their stay's last prediction, which need not be shuffled at all.
+
+    Stays share a bounded number of slots, so that their horizons can always be broadcast. Where two meet in a slot, the
+    later horizon holds for both, which only lets more events through.
+    """
+    slot = F.xxhash64(STAY).bitwiseAND(_HORIZON_SLOTS - 1).alias("slot")
+    horizons = cohort.select(slot, "prediction_dttm").groupBy("slot").agg(F.max("prediction_dttm").alias("horizon"))
+    return events.select("*", slot).join(F.broadcast(horizons), "slot").where("time < horizon").drop("slot", "horizon")
 
 
-def _in_segments(
-    events: DataFrame, questions: DataFrame, long_stays: DataFrame, max_rows: int
-) -> tuple[DataFrame, DataFrame]:
-    """The events and questions of the long stays, with a ``timeline`` per segment.
+def _in_segments(events: DataFrame, questions: DataFrame, n_segments: int) -> tuple[DataFrame, DataFrame]:
+    """The events and questions of some long stays, with a ``timeline`` per segment.
 
-    Equal events collapse before they are shuffled. A segment that is still crowded with questions, as when many fall
-    on one instant, is copied, and its questions are dealt to the copies.
+    Equal events collapse first. The segments are then Spark's sampled ranges of the time order, so they hold about as
+    many rows each, however the times cluster. Ranges differ from one evaluation to the next, hence the checkpoint.
     """
-    # Whatever precedes the first prediction is seen by all of them, so it needs no time, and is put in segment -1.
-    segment = F.expr(f"IF(time < first, -1, floor({_micros_after('time')} / width))")
-    keys = [STAY, "segment"]
-    timed = (
-        join_skewed(events, long_stays, STAY)
-        .where("time < last")
-        .groupBy(STAY, segment.alias("segment"), F.expr("greatest(time, first) AS time"), "task", "feature")
-        .agg(F.count("*").alias("n"))
-    )
-    asked = join_skewed(questions, long_stays, STAY).withColumn("segment", segment)
-    demand = asked.groupBy(*keys).agg(
-        F.collect_set("task").alias("tasks"), F.ceil(F.count("*") / max_rows).alias("copies")
-    )
-    timed, demand = run_together(
-        events.sparkSession, [partial(checkpointed, timed), partial(broadcast_if_small, demand)]
-    )
+    collapsed = events.groupBy(STAY, "time", "task", "feature").agg(F.count("*").alias("n"))
+    order = [STAY, "time", F.isnotnull("feature"), F.xxhash64(*PREDICTION, "feature")]
+    ranged = union_all([questions, collapsed]).repartitionByRange(n_segments, *order)
+    marks, keys = checkpointed(ranged.withColumn("segment", F.spark_partition_id())), [STAY, "segment"]
+    asked = marks.where("feature IS NULL")
+    timed = marks.where("feature IS NOT NULL").select("segment", *collapsed.columns)
 
     by_segment = {"timeline": F.col(STAY), "time": F.col("segment")}
     openings = _swept(
         timed.groupBy(*keys, "task", "feature").agg(F.sum("n").alias("n")).withColumns(by_segment),
-        demand.withColumn("task", F.explode("tasks")).withColumns(by_segment),
+        asked.select(*keys, "task").distinct().withColumns(by_segment),
         keep=[*keys, "task"],
     )
     # The openings have a null time, which sorts first.
-    marks = join_skewed(union_all([count_cells(openings), timed]), demand, keys)
-    timeline = F.concat_ws(" ", "segment", "copy", STAY)
-    return (
-        marks.withColumn("copy", F.expr("explode(sequence(0, copies - 1))")).withColumn("timeline", timeline),
-        join_skewed(asked, demand, keys)
-        .withColumn("copy", F.expr("pmod(xxhash64(prediction_id), copies)"))
-        .withColumn("timeline", timeline),
-    )
+    timeline = {"timeline": F.concat_ws(" ", "segment", STAY)}
+    return union_all([count_cells(openings), timed]).withColumns(timeline), asked.withColumns(timeline)
 
 
 def _event_features(code_map: DataFrame) -> DataFrame:
@@ -123,6 +106,7 @@ def point_in_time_counts(
     vocabulary: DataFrame | None = None,
     keep: Sequence[str] = (),
     max_timeline_rows: int = MAX_TIMELINE_ROWS,
+    stay_sizes: DataFrame | None = None,
 ) -> DataFrame:
     """One row per task and prediction with ``counts``: per feature, the stay's events strictly before the prediction.
 
@@ -130,22 +114,30 @@ def point_in_time_counts(
     so it is empty for a prediction without earlier events. ``keep`` names further cohort columns to return.
 
     ``code_map`` gives each ``code`` its ``feature``, per ``task`` if it has that column. By default each task types
-    the codes over the events of its own stays. With a ``vocabulary``, only its features are counted.
+    the codes over the events of its own stays. With a ``vocabulary``, only its features are counted. A caller who
+    has the ``stay_sizes`` of :func:`tally_events` along with the code map saves a pass over the events.
     """
+    if code_map is None:
+        code_map, stay_sizes = tally_events(events.drop("text_value"), cohort)
+    elif stay_sizes is None:
+        stay_sizes = events.select(STAY, F.lit(1).alias("n_events"))
 
     def features() -> DataFrame:
-        mapped = _event_features(type_codes_by(events, cohort) if code_map is None else code_map)
+        mapped = _event_features(code_map)
         return broadcast_if_small(
             mapped if vocabulary is None else join_skewed(mapped, vocabulary, "feature", "left_semi")
         )
 
-    def long_stays() -> DataFrame | None:
-        found = checkpointed(_long_stays(events, cohort, max_timeline_rows))
-        return None if found.isEmpty() else broadcast_if_small(found)
+    def long_stays() -> tuple[DataFrame | None, int]:
+        found = checkpointed(_long_stays(stay_sizes, cohort, max_timeline_rows))
+        n_rows = found.agg(F.sum("n")).first()[0]
+        return (broadcast_if_small(found.select(STAY)), n_rows) if n_rows else (None, 0)
 
-    feature_of_code, too_long = run_together(events.sparkSession, [features, long_stays])
-    timed = events.selectExpr(STAY, "event_time AS time", "code").dropna(subset="time")
-    marks, questions = join_skewed(timed, feature_of_code, "code"), cohort.withColumn("time", F.col("prediction_dttm"))
+    feature_of_code, (too_long, n_long_rows) = run_together(events.sparkSession, [features, long_stays])
+    timed = _visible(events.selectExpr(STAY, "event_time AS time", "code"), cohort)
+    answers = [*PREDICTION, *keep]
+    marks = join_skewed(timed, feature_of_code, "code")
+    questions = cohort.select(*dict.fromkeys([STAY, *answers]), F.col("prediction_dttm").alias("time"))
 
     def of_short_stays(rows: DataFrame) -> DataFrame:
         rows = rows if too_long is None else join_skewed(rows, too_long, STAY, "left_anti")
@@ -153,12 +145,15 @@ def point_in_time_counts(
         return rows.withColumn("timeline", F.concat(F.lit(" "), STAY))
 
     if too_long is None:
-        return _swept(of_short_stays(marks), of_short_stays(questions), [*PREDICTION, *keep])
-    long_marks, long_questions = _in_segments(marks, questions, too_long, max_timeline_rows)
+        return _swept(of_short_stays(marks), of_short_stays(questions), answers)
+    long_marks, long_questions = _in_segments(
+        *[join_skewed(rows, too_long, STAY, "left_semi") for rows in (marks, questions)],
+        n_segments=min(math.ceil(n_long_rows / max_timeline_rows), _MAX_SEGMENTS),
+    )
     return _swept(
         union_all([of_short_stays(marks).withColumn("n", F.lit(1)), long_marks]),
         union_all([of_short_stays(questions), long_questions]),
-        [*PREDICTION, *keep],
+        answers,
     )
 
 

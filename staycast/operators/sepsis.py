@@ -2,183 +2,224 @@
 
 The definition counts calendar days. Around the day of a blood culture, two days either way, it wants
 
-* *presumed infection*: a new antibiotic, one not given on the two days before, that opens four days of treatment in a
-  row. One day without a dose between doses of the same drug counts, and so does a change to another new drug. Fewer
-  days do if treatment lasts until the patient dies or leaves for a hospice or another hospital, or the day before;
+* *presumed infection*: a new antibiotic, begun by injection, that opens four days of treatment in a row. Fewer days do
+  if treatment lasts until the patient dies or leaves for a hospice or another hospital, or the day before;
 * *acute organ dysfunction*: a new vasopressor, new invasive ventilation, lactate of 2 or more, creatinine doubled,
   bilirubin doubled to 2 or more, or platelets halved from 100 or more to under 100.
 
-Baselines are the stay's best values for an infection of the first two days, and the window's best values for a later
-one. The tables record neither the route of a dose nor end-stage kidney disease, so those two conditions are not
-applied, and results are taken to be in mmol/L (lactate), mg/dL (creatinine, bilirubin) and 10^3/uL (platelets).
-
-Every table is first reduced to one row per stay and day, so each window is bounded by the calendar.
+Windows only ever run over a stay's days, which the calendar bounds, and never over its records.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staycast.columns import STAY
-from staycast.functions.text import folded, token, token_or_unknown
-from staycast.operators.cohorts import DIED, GIVEN, INVASIVE_VENTILATION, antibiotic_doses
+from staycast.functions.text import has_text, token
+from staycast.operators.cohorts import given_doses
 from staycast.operators.encounters import in_stays
-from staycast.operators.joins import union_all
-
-WINDOW_DAYS = 2
-TREATMENT_DAYS = 4
+from staycast.operators.joins import join_skewed, union_all
+from staycast.operators.ordering import earlier_max
+from staycast.sources.scratch import staged
+from staycast.tasks import INVASIVE_VENTILATION, SEPSIS_ANTIBIOTIC, SepsisCriteria
 
 # Categories of the source tables that the definition looks for.
 BLOOD_CULTURE = "blood_culture"
-ORGAN_LABS = {
-    "lactate": "serum_lactate",
-    "creatinine": "serum_creatinine",
-    "bilirubin": "serum_bilirubin",
-    "platelets": "platelets",
-}
 VASOPRESSOR = "vasopressor"
-RUNNING_ACTIONS = ("start", "dose_change", GIVEN)
-TREATMENT_CUT_SHORT = (DIED, "hospice", "other_hospital", "acute_care_hospital")
-
-# Each kind of dysfunction, as a test of one day ``d`` against the baselines.
-_DYSFUNCTIONS = {
-    "vasopressor": "d.new_vasopressor",
-    "ventilation": "d.new_ventilation",
-    "lactate": "d.max_lactate >= 2",
-    "creatinine": "d.max_creatinine >= 2 * base_creatinine",
-    "bilirubin": "d.max_bilirubin >= 2 AND d.max_bilirubin >= 2 * base_bilirubin",
-    "platelets": "d.min_platelets < 100 AND base_platelets >= 100 AND d.min_platelets <= base_platelets / 2",
-}
-_DAY_FINDINGS = [
-    "new_vasopressor", "new_ventilation", "max_lactate", "max_creatinine", "max_bilirubin", "min_platelets"
-]
-
-
-def _day(time: Column | str) -> Column:
-    return F.unix_date(F.to_date(time))
-
-
-def _courses(uses: DataFrame, index: DataFrame, pause_days: int) -> DataFrame:
-    """Runs of one ``agent`` with at most ``pause_days`` off: per stay and first ``day``, their start and end."""
-    days = in_stays(uses.dropna(subset="time"), index).groupBy(STAY, "agent", _day("time").alias("day")).agg(
-        F.min("time").alias("time")
-    )
-    in_order = Window.partitionBy(STAY, "agent").orderBy("day")
-    goes_on = F.col("day") - F.lag("day").over(in_order) <= pause_days + 1
-    return (
-        days.withColumn("opened", F.when(goes_on, None).otherwise(F.col("day")))
-        .withColumn("opened", F.max("opened").over(in_order))
-        .groupBy(STAY, "opened")
-        .agg(F.min("time").alias("started"), F.max("day").alias("last_day"))
-        .withColumnRenamed("opened", "day")
-    )
+STOP = "stop"
+LACTATE, CREATININE, BILIRUBIN, PLATELETS = "serum_lactate", "serum_creatinine", "serum_bilirubin", "platelets"
 
+VENTILATION = "ventilation"
+CRITERIA = (VASOPRESSOR, VENTILATION, LACTATE, CREATININE, BILIRUBIN, PLATELETS)
 
-def _lab_days(labs: DataFrame, index: DataFrame) -> DataFrame:
-    """Per stay and day of collection: the first blood culture, and the extremes of each organ's test."""
-    number = F.col("lab_value_numeric")
-    results = (
-        labs.select(
-            "hospitalization_id",
-            F.coalesce("lab_collect_dttm", "lab_result_dttm").alias("time"),
-            token("lab_category").alias("test"),
-            F.when((number > 0) & (number < float("inf")), number).alias("value"),
-        )
-        .where(F.col("time").isNotNull() & F.col("test").isin(BLOOD_CULTURE, *ORGAN_LABS.values()))
+
+def _healthiest() -> Column:
+    """Aggregate the values of one ``test`` to the best of them."""
+    return F.when(F.col("test") == PLATELETS, F.max("value")).otherwise(F.min("value"))
+
+
+def organ_lab_values(index: DataFrame, organ_labs: DataFrame, unit_factors: DataFrame) -> DataFrame:
+    """Each timed, positive result as a ``value`` in its ``test``'s standard unit, with the stay's best as its baseline.
+
+    A result whose unit has no factor is left out, since a guessed unit could pass for organ failure.
+    """
+    measured = F.col("collect_dttm").isNotNull() & (F.col("lab_value") > 0) & (F.col("lab_value") < float("inf"))
+    results = organ_labs.where(measured).withColumns({"test": token("lab_category"), "unit": token("unit")})
+    factors = unit_factors.select(F.col("lab_category").alias("test"), "unit", "factor")
+    values = in_stays(join_skewed(results, factors, ["test", "unit"]), index).select(
+        "result_id", STAY, "collect_dttm", "test", F.expr("lab_value * factor AS value")
     )
-    extremes = [
-        F.expr(f"{extreme}(IF(test = '{test}', value, NULL)) AS {extreme}_{name}")
-        for name, test in ORGAN_LABS.items()
-        for extreme in ("min", "max")
-    ]
-    return in_stays(results, index).groupBy(STAY, _day("time").alias("day")).agg(
-        F.expr(f"min(IF(test = '{BLOOD_CULTURE}', time, NULL)) AS culture_dttm"), *extremes
+    baselines = values.groupBy(STAY, "test").agg(_healthiest().alias("stay_baseline"))
+    return join_skewed(values, baselines, [STAY, "test"]).select(*values.columns, "stay_baseline")
+
+
+def _with_routes(doses: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each distinct dose with the ``route`` of the latest order for its drug, at or before its ``time``."""
+    keys = ["hospitalization_id", "drug"]
+    orders = orders.where(F.col("ordered_dttm").isNotNull() & has_text("med_category")).select(
+        "hospitalization_id",
+        token("med_category").alias("drug"),
+        F.col("ordered_dttm").alias("time"),
+        F.struct("ordered_dttm", "order_id", token("route").alias("route")).alias("placed"),
     )
+    moments = union_all([doses.withColumn("dosed", F.lit(True)), orders]).groupBy(*keys, "time").agg(
+        F.max("placed").alias("placed"), F.max("dosed").alias("dosed")
+    )
+    in_force = earlier_max(moments, keys, "time", F.to_date("time"), "placed").where("dosed")
+    return in_force.select(*keys, "time", F.coalesce("placed", "earlier_placed")["route"].alias("route"))
 
 
-def _stay_days(index: DataFrame, labs: DataFrame, medications: DataFrame, respiratory_support: DataFrame) -> DataFrame:
-    """One row per stay and day on which something that the definition looks at happened."""
-    dose = ["hospitalization_id", F.col("admin_dttm").alias("time"), token_or_unknown("med_category").alias("agent")]
-    infusions = medications.where(
-        (token("med_group") == VASOPRESSOR) & token("mar_action_category").isin(*RUNNING_ACTIONS)
-    )
-    ventilation = respiratory_support.where(folded("device_category") == INVASIVE_VENTILATION).selectExpr(
-        "hospitalization_id", "recorded_dttm AS time", "'ventilator' AS agent"
+def antibiotic_courses(
+    index: DataFrame, medications: DataFrame, orders: DataFrame, criteria: SepsisCriteria = SepsisCriteria()
+) -> DataFrame:
+    """One row per course: a stay's doses of one ``drug`` with never more than a day off.
+
+    A course is ``parenteral`` if a dose of its first day was injected. ``qualifying_days`` counts the days in a row, up
+    to ``treated_until``, that it covers together with the courses that begin no earlier.
+    """
+    doses = given_doses(medications, [SEPSIS_ANTIBIOTIC]).where(has_text("med_category"))
+    doses = doses.select("hospitalization_id", token("med_category").alias("drug"), F.col("admin_dttm").alias("time"))
+    injected = F.coalesce(F.bool_or(F.col("route").isin(*criteria.parenteral_routes)), F.lit(False))
+    days = in_stays(_with_routes(doses, orders), index).groupBy(STAY, "drug", F.to_date("time").alias("day")).agg(
+        F.struct(F.min("time").alias("start_dttm"), injected.alias("parenteral")).alias("opening")
     )
-    findings = union_all(
-        [
-            _lab_days(labs, index),
-            _courses(antibiotic_doses(medications).select(*dose), index, pause_days=1),
-            _courses(infusions.select(*dose), index, pause_days=0).selectExpr(STAY, "day", "true AS new_vasopressor"),
-            _courses(ventilation, index, pause_days=0).selectExpr(STAY, "day", "true AS new_ventilation"),
-        ]
+
+    of_drug = Window.partitionBy(STAY, "drug").orderBy("day")
+    goes_on = F.datediff("day", F.lag("day").over(of_drug)) <= 2
+    courses = (
+        days.repartition(STAY)
+        .withColumn("first_day", F.when(goes_on, None).otherwise(F.col("day")))
+        .withColumn("first_day", F.max("first_day").over(of_drug))
+        .groupBy(STAY, "drug", "first_day")
+        .agg(F.min("opening").alias("opening"), F.max("day").alias("last_day"))
     )
-    names = [name for name in findings.columns if name not in (STAY, "day")]
-    last_member = F.max(F.struct("end_dttm", "hospitalization_id", "discharge_category"))
-    stays = index.groupBy(STAY, "patient_id").agg(
-        _day(F.min("stay_start")).alias("first_day"),
-        F.when(token(last_member["discharge_category"]).isin(*TREATMENT_CUT_SHORT), _day(last_member["end_dttm"]))
-        .alias("cut_short_day"),
+
+    from_here_on = Window.partitionBy(STAY).orderBy(F.desc("first_day"))
+    extend = "(reach, next) -> IF(next.first_day <= reach + 1, greatest(reach, next.last_day), reach)"
+    return (
+        courses.withColumn("later", F.collect_set(F.struct("first_day", "last_day")).over(from_here_on))
+        .withColumn("treated_until", F.expr(f"aggregate(sort_array(later), first_day, {extend})"))
+        .select(
+            STAY,
+            "drug",
+            "opening.start_dttm",
+            "last_day",
+            "opening.parenteral",
+            (F.datediff("treated_until", "first_day") + 1).alias("qualifying_days"),
+            "treated_until",
+        )
     )
-    days = findings.repartition(STAY).groupBy(STAY, "day").agg(*[F.max(name).alias(name) for name in names])
-    return days.join(stays, STAY)
 
 
-def _presumed_infections(days: DataFrame) -> DataFrame:
-    """The culture days with sustained new antibiotics, each with the days of its window and its baselines."""
-    calendar = Window.partitionBy(STAY).orderBy("day")
-    window = calendar.rangeBetween(-WINDOW_DAYS, WINDOW_DAYS)
-    whole_stay = calendar.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def blood_cultures(index: DataFrame, labs: DataFrame) -> DataFrame:
+    """Each stay's distinct ``culture_dttm``, with its ``culture_day`` and the ``stay_start``."""
+    drawn = labs.where((token("lab_category") == BLOOD_CULTURE) & F.col("lab_collect_dttm").isNotNull())
+    cultures = in_stays(drawn.selectExpr("hospitalization_id", "lab_collect_dttm AS culture_dttm"), index, "stay_start")
+    return cultures.drop("hospitalization_id").distinct().withColumn("culture_day", F.to_date("culture_dttm"))
+
+
+def _for_each_window(rows: DataFrame, time: str, criteria: SepsisCriteria) -> DataFrame:
+    """Each row once for every ``culture_day`` in whose window its time would lie."""
+    day = F.to_date(time)
+    return rows.withColumn("culture_day", F.explode(F.sequence(day - criteria.window_days, day + criteria.window_days)))
 
-    # Treatment that opens today reaches a later day if some course that opens between the two lasts until then.
-    untreated = [
-        F.when(F.max("last_day").over(calendar.rangeBetween(0, ahead)) < F.col("day") + ahead, F.col("day") + ahead)
-        for ahead in range(1, TREATMENT_DAYS)
-    ]
-    sustained = "first_untreated IS NULL OR (day <= cut_short_day AND first_untreated >= cut_short_day)"
-    early = F.least("day", _day("antibiotic_dttm")) - F.col("first_day") < 2
 
-    def baseline(best: Column) -> Column:
-        return F.when(early, best.over(whole_stay)).otherwise(best.over(window))
+def new_organ_support(index: DataFrame, medications: DataFrame, respiratory_support: DataFrame) -> DataFrame:
+    """The first ``time`` on each day with a vasopressor or invasive ventilation that the day before did not have."""
+    is_running = F.col("is_continuous") & (F.col("med_dose") > 0) & ~token("mar_action_category").eqNullSafe(STOP)
+    infusions = medications.where(is_running & (token("med_group") == VASOPRESSOR) & has_text("med_category")).select(
+        "hospitalization_id", F.lit(VASOPRESSOR), token("med_category"), "admin_dttm"
+    )
+    ventilation = respiratory_support.where(token("device_category") == INVASIVE_VENTILATION).select(
+        "hospitalization_id", F.lit(VENTILATION), F.lit(INVASIVE_VENTILATION), "recorded_dttm"
+    )
+    uses = infusions.union(ventilation).toDF("hospitalization_id", "criterion", "agent", "time").dropna(subset="time")
+    keys = [STAY, "criterion", "agent"]
+    days = in_stays(uses, index).groupBy(*keys, F.to_date("time").alias("day")).agg(F.min("time").alias("time"))
+    goes_on = F.lag("day").over(Window.partitionBy(*keys).orderBy("day")).eqNullSafe(F.col("day") - 1)
+    return days.withColumn("goes_on", goes_on).where("NOT goes_on").select(STAY, "criterion", "time")
+
 
+def _is_failing(criteria: SepsisCriteria) -> Column:
+    """Whether a result of a ``test`` shows acute dysfunction against its ``baseline``."""
+    test, value, baseline = F.col("test"), F.col("value"), F.col("baseline")
+    risen, fallen = value >= criteria.fold_change * baseline, value <= baseline / criteria.fold_change
     return (
-        days.withColumn("first_untreated", F.coalesce(*untreated))
-        .withColumn("antibiotic_dttm", F.min(F.expr(f"IF({sustained}, started, NULL)")).over(window))
-        .withColumns(
-            {
-                "around": F.collect_list(F.struct("day", *_DAY_FINDINGS)).over(window),
-                "base_creatinine": baseline(F.min("min_creatinine")),
-                "base_bilirubin": baseline(F.min("min_bilirubin")),
-                "base_platelets": baseline(F.max("max_platelets")),
-            }
-        )
-        .dropna(subset=["culture_dttm", "antibiotic_dttm"])
+        F.when(test == LACTATE, value >= criteria.lactate_mmol_l)
+        .when(test == CREATININE, risen & F.col("end_stage").isNull())
+        .when(test == BILIRUBIN, risen & (value >= criteria.bilirubin_mg_dl))
+        .when(test == PLATELETS, fallen & (value < criteria.platelets_per_nl) & (baseline >= criteria.platelets_per_nl))
+    )
+
+
+def organ_dysfunction(
+    index: DataFrame,
+    cultures: DataFrame,
+    support: DataFrame,
+    lab_values: DataFrame,
+    kidney_status: DataFrame,
+    criteria: SepsisCriteria = SepsisCriteria(),
+) -> DataFrame:
+    """One row per culture and ``criterion`` that is met in its window, first at ``dysfunction_dttm``.
+
+    The inputs are :func:`blood_cultures`, :func:`new_organ_support` and :func:`organ_lab_values`. Results are judged
+    against the stay's best value if the culture is of its first two days, and else against the window's. Creatinine
+    says nothing in end-stage kidney disease.
+    """
+    cultures, window = staged(cultures), [STAY, "culture_day"]
+    is_early = F.datediff("culture_day", "stay_start") < criteria.community_days
+    end_stage = in_stays(kidney_status.where("end_stage"), index).select(STAY, "end_stage").distinct()
+    days = cultures.select(*window, is_early.alias("early")).distinct().join(end_stage, STAY, "left")
+
+    results = staged(join_skewed(_for_each_window(lab_values, "collect_dttm", criteria), days, window))
+    best = results.groupBy(*window, "test").agg(_healthiest().alias("window_baseline"))
+    failing = (
+        join_skewed(results, best, [*window, "test"])
+        .withColumn("baseline", F.expr("IF(early, stay_baseline, window_baseline)"))
+        .where(_is_failing(criteria))
+        .selectExpr(*window, "test AS criterion", "collect_dttm AS time")
     )
+    signs = failing.unionByName(_for_each_window(support, "time", criteria))
+    earliest = signs.groupBy(*window, "criterion").agg(F.min("time").alias("dysfunction_dttm"))
+    return join_skewed(cultures, earliest, window).select(STAY, "culture_dttm", "criterion", "dysfunction_dttm")
 
 
 def surveillance_onsets(
-    index: DataFrame, labs: DataFrame, medications: DataFrame, respiratory_support: DataFrame
+    index: DataFrame, courses: DataFrame, dysfunctions: DataFrame, criteria: SepsisCriteria = SepsisCriteria()
 ) -> DataFrame:
     """One row per stay that meets the definition, for its first event.
 
-    ``onset_date`` is the earliest day of culture, antibiotic and dysfunction; ``onset_type`` is ``community`` on the
-    first two days of the stay and ``hospital`` after. ``onset_dttm`` is the moment of suspicion, the earlier of culture
-    and first dose, and can label a cohort. One flag per organ says which dysfunctions the window holds.
+    ``onset_dttm`` is the earliest of the culture, the qualifying antibiotic and the first dysfunction, so no sign of
+    the event precedes it. ``onset_type`` is ``community`` on the first two days of the stay and ``hospital`` after.
+    One flag per organ says which dysfunctions the window holds.
     """
-    infections = _presumed_infections(_stay_days(index, labs, medications, respiratory_support))
-    first_days = {name: F.expr(f"array_min(filter(around, d -> {test}).day)") for name, test in _DYSFUNCTIONS.items()}
-    events = (
-        infections.withColumns(first_days)
-        .dropna(how="all", subset=list(_DYSFUNCTIONS))
-        .withColumn("onset_day", F.least("day", _day("antibiotic_dttm"), *_DYSFUNCTIONS))
+    last_member = F.max(F.struct("end_dttm", "hospitalization_id", "discharge_category"))
+    is_excused = token(last_member["discharge_category"]).isin(*criteria.excusing_discharges)
+    stays = index.groupBy(STAY, "patient_id").agg(
+        F.min("stay_start").alias("stay_start"), F.when(is_excused, F.to_date(last_member["end_dttm"])).alias("left_on")
     )
-    earliest = F.row_number().over(Window.partitionBy(STAY).orderBy("onset_day", "day")) == 1
-    return events.withColumn("earliest", earliest).where("earliest").selectExpr(
-        STAY,
-        "patient_id",
-        "date_from_unix_date(onset_day) AS onset_date",
-        "IF(onset_day - first_day < 2, 'community', 'hospital') AS onset_type",
-        "least(culture_dttm, antibiotic_dttm) AS onset_dttm",
-        "culture_dttm",
-        "antibiotic_dttm",
-        *[f"{name} IS NOT NULL AS {name}" for name in _DYSFUNCTIONS],
+    cut_short = F.col("left_on").between(F.to_date("start_dttm"), F.col("treated_until") + 1)
+    sustained = (F.col("qualifying_days") >= criteria.treatment_days) | cut_short
+    treatments = (
+        _for_each_window(join_skewed(courses.where("parenteral"), stays, STAY).where(sustained), "start_dttm", criteria)
+        .groupBy(STAY, "patient_id", "stay_start", "culture_day")
+        .agg(F.min("start_dttm").alias("antibiotic_dttm"))
+    )
+
+    organs = {criterion.removeprefix("serum_"): F.bool_or(F.col("criterion") == criterion) for criterion in CRITERIA}
+    failing = dysfunctions.groupBy(STAY, "culture_dttm", F.to_date("culture_dttm").alias("culture_day")).agg(
+        F.min("dysfunction_dttm").alias("dysfunction_dttm"), *[met.alias(organ) for organ, met in organs.items()]
+    )
+    signs = ["culture_dttm", "antibiotic_dttm", "dysfunction_dttm"]
+    is_early = F.datediff("first.onset_dttm", "stay_start") < criteria.community_days
+    return (
+        join_skewed(failing, treatments, [STAY, "culture_day"])
+        .groupBy(STAY, "patient_id", "stay_start")
+        .agg(F.min(F.struct(F.least(*signs).alias("onset_dttm"), *signs, *organs)).alias("first"))
+        .select(
+            STAY,
+            "patient_id",
+            F.to_date("first.onset_dttm").alias("onset_date"),
+            F.when(is_early, "community").otherwise("hospital").alias("onset_type"),
+            "first.*",
+        )
     )

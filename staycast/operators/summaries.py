@@ -13,7 +13,6 @@ from staycast.functions.text import folded, has_text
 from staycast.operators.counts import total_count
 from staycast.operators.ordering import quantile, value_distribution
 
-_TABLE_ONE_GROUP = ["task", "split", "label_group"]
 _CATEGORY_VARIABLES = {"sex": "sex_category", "race": "race_category", "ethnicity": "ethnicity_category"}
 
 
@@ -50,24 +49,25 @@ def cohort_fingerprints(cohort: DataFrame, by: Sequence[str] = ("task",)) -> Dat
     )
 
 
-def _with_margins(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Count rows per task, split, label and keys, and add the margins ``total`` and ``all`` from those counts."""
-    counted = rows.groupBy("task", "split", binary_label().alias("label"), *keys).agg(F.count("*").alias("n"))
+def _with_margins(rows: DataFrame, by: Sequence[str], *keys: Column | str) -> DataFrame:
+    """Count rows per group, split, label and keys, and add the margins ``total`` and ``all`` from those counts."""
+    counted = rows.groupBy(*by, "split", binary_label().alias("label"), *keys).agg(F.count("*").alias("n"))
     return counted.withColumn("split", F.explode(F.array("split", F.lit("total")))).withColumn(
         "label_group", F.explode(F.array(F.col("label").cast("string"), F.lit("all")))
     )
 
 
-def _size_and_age(cohort: DataFrame) -> DataFrame:
+def _size_and_age(cohort: DataFrame, by: Sequence[str]) -> DataFrame:
+    group = [*by, "split", "label_group"]
     ages = (
-        _with_margins(cohort, F.col("age_at_admission").alias("value"))
-        .groupBy(*_TABLE_ONE_GROUP, "value")
+        _with_margins(cohort, by, F.col("age_at_admission").alias("value"))
+        .groupBy(*group, "value")
         .agg(F.sum("n").alias("n"), F.expr("sum(n * label) AS positives"))
         .withColumn("weight", F.expr("IF(value IS NULL, 0, n)"))
     )
     squares = "sum(weight * value * value) - try_divide(pow(sum(weight * value), 2), sum(weight))"
     spread = f"try_divide({squares}, sum(weight) - 1)"
-    groups = value_distribution(ages, _TABLE_ONE_GROUP).groupBy(*_TABLE_ONE_GROUP).agg(
+    groups = value_distribution(ages, group).groupBy(*group).agg(
         F.expr("sum(n) AS n_rows"),
         F.expr("sum(positives) / sum(n) AS prevalence"),
         F.expr("sum(weight) AS n_ages"),
@@ -79,29 +79,30 @@ def _size_and_age(cohort: DataFrame) -> DataFrame:
     )
     age_lines = ", ".join(f"'age', '{name}', n_ages, {name}" for name in ("mean", "sd", "q1", "median", "q3"))
     return groups.selectExpr(
-        *_TABLE_ONE_GROUP,
+        *group,
         f"stack(6, 'rows', 'prevalence', n_rows, prevalence, {age_lines}) AS (variable, statistic, n, value)",
     )
 
 
-def _category_shares(cohort: DataFrame) -> DataFrame:
-    written = _with_margins(cohort, *_CATEGORY_VARIABLES.values()).unpivot(
-        [*_TABLE_ONE_GROUP, "n"],
+def _category_shares(cohort: DataFrame, by: Sequence[str]) -> DataFrame:
+    group = [*by, "split", "label_group"]
+    written = _with_margins(cohort, by, *_CATEGORY_VARIABLES.values()).unpivot(
+        [*group, "n"],
         [F.col(column).alias(variable) for variable, column in _CATEGORY_VARIABLES.items()],
         "variable",
         "written",
     )
     category = F.when(has_text("written"), folded("written")).otherwise("missing")
-    cells = written.groupBy(*_TABLE_ONE_GROUP, "variable", category.alias("statistic")).agg(F.sum("n").alias("n"))
-    return cells.withColumn("value", F.col("n") / F.sum("n").over(Window.partitionBy(*_TABLE_ONE_GROUP, "variable")))
+    cells = written.groupBy(*group, "variable", category.alias("statistic")).agg(F.sum("n").alias("n"))
+    return cells.withColumn("value", F.col("n") / F.sum("n").over(Window.partitionBy(*group, "variable")))
 
 
-def table_one(cohort: DataFrame) -> DataFrame:
+def table_one(cohort: DataFrame, by: Sequence[str] = ("task",)) -> DataFrame:
     """The descriptive table of a study: prevalence, age and demographic shares by split and label, small cells masked.
 
-    One row per task, ``split`` (also ``total``), ``label_group`` (also ``all``), ``variable`` and ``statistic``.
+    One row per group, ``split`` (also ``total``), ``label_group`` (also ``all``), ``variable`` and ``statistic``.
     """
-    return mask_small_cells(_size_and_age(cohort).unionByName(_category_shares(cohort)), ["value"])
+    return mask_small_cells(_size_and_age(cohort, by).unionByName(_category_shares(cohort, by)), ["value"])
 
 
 def feature_summary(counts: DataFrame, width: Column | int) -> DataFrame:

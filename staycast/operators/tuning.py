@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from staycast.columns import PREDICTION, STAY
 from staycast.functions.labels import binary_label
-from staycast.operators.boosting import ClassBalance, TreeParams, class_balances, fit_trees, score
+from staycast.operators.boosting import ClassBalance, TrainingSet, TreeParams, class_balances, score
 from staycast.operators.sampling import MAX_FOLDS, MAX_TUNING_ROWS, grouped_folds, mark_sample, stratified_folds
 from staycast.session import run_together
-from staycast.sources.scratch import checkpointed, staged
+from staycast.sources.scratch import checkpointed, staged, temporary_results
+
+_OPENING_TRIALS = 8
 
 
 @dataclass(frozen=True)
@@ -44,19 +46,27 @@ class Search:
             raise ValueError("a search needs at least one trial")
 
     def candidates(self, base: TreeParams = TreeParams()) -> list[TreeParams]:
-        """The settings to try. A longer search begins with the trials of a shorter one."""
+        """The settings to try. A longer search begins with the trials of a shorter one.
+
+        A fit's time grows with its trees and their depth, so these two ranges open up from below over the first
+        trials. A short search then spends its time on several small models, and not on one huge one.
+        """
         chance = random.Random(self.seed)
+
+        def size(trial: int, low: int, high: int) -> int:
+            return chance.randint(low, low + (high - low) * min(trial, _OPENING_TRIALS) // _OPENING_TRIALS)
+
         return [
             replace(
                 base,
-                trees=chance.randint(*self.trees),
-                max_depth=chance.randint(*self.max_depth),
+                trees=size(trial, *self.trees),
+                max_depth=size(trial, *self.max_depth),
                 learning_rate=math.exp(chance.uniform(*map(math.log, self.learning_rate))),
                 row_share=chance.uniform(*self.row_share),
                 column_share=chance.uniform(*self.column_share),
                 min_leaf_weight=chance.uniform(*self.min_leaf_weight),
             )
-            for _ in range(self.n_trials)
+            for trial in range(self.n_trials)
         ]
 
 
@@ -80,10 +90,15 @@ def _folded_sample(vectors: DataFrame, search: Search) -> DataFrame:
     return staged(rows, partition_by=["task"])
 
 
-def _left_out_auroc(rows: DataFrame, folds: dict[int, ClassBalance], left_out: int, params: TreeParams) -> float:
+def _without_fold(rows: DataFrame, folds: dict[int, ClassBalance], left_out: int) -> tuple[TrainingSet, DataFrame]:
+    """The rows to fit and the rows to score, laid out once for all trials."""
     balance = sum((sizes for fold, sizes in folds.items() if fold != left_out), ClassBalance())
-    model = fit_trees(rows.where(F.col("fold") != left_out), balance, params)
-    scored = score(rows.where(F.col("fold") == left_out), model).withColumn("label", binary_label())
+    validation = rows.where(F.col("fold") == left_out).select("features", binary_label().alias("label"))
+    return TrainingSet.of(rows.where(F.col("fold") != left_out), balance), validation
+
+
+def _left_out_auroc(training: TrainingSet, validation: DataFrame, params: TreeParams) -> float:
+    scored = score(validation, training.fit(params))
     return BinaryClassificationEvaluator(rawPredictionCol="y_prob", numBins=0).evaluate(scored)
 
 
@@ -104,14 +119,20 @@ def tune_trees(
         if len(folds) > 1 and all(balance.rarer_class for balance in folds.values())
     }
 
-    candidates = search.candidates(base)
-    fits = {
-        (task, params, fold): partial(_left_out_auroc, rows.where(F.col("task") == task), folds, fold, params)
-        for params in candidates
+    spark, candidates = vectors.sparkSession, search.candidates(base)
+    layouts = {
+        (task, fold): partial(_without_fold, rows.where(F.col("task") == task), folds, fold)
         for task, folds in folds_of.items()
         for fold in folds
     }
-    aurocs = dict(zip(fits, run_together(vectors.sparkSession, fits.values(), search.concurrent_fits)))
+    with temporary_results(spark):
+        prepared = dict(zip(layouts, run_together(spark, layouts.values(), search.concurrent_fits)))
+        fits = {
+            (task, params, fold): partial(_left_out_auroc, *halves, params)
+            for params in candidates
+            for (task, fold), halves in prepared.items()
+        }
+        aurocs = dict(zip(fits, run_together(spark, fits.values(), search.concurrent_fits)))
 
     results = {}
     for task, folds in folds_of.items():

@@ -1,45 +1,52 @@
 """Stage 1: from a site's source tables to labelled cohorts with a leak-free split, and their descriptive tables."""
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staycast.columns import STAY
+from staycast.columns import PREDICTION, STAY
 from staycast.functions.disclosure import MASK
 from staycast.operators import cohorts
 from staycast.operators.encounters import stitch_encounters
 from staycast.operators.joins import broadcast_if_small, join_skewed, union_all
 from staycast.operators.splits import DateCutoffs, split_stays
 from staycast.operators.summaries import table_one
+from staycast.plans import surveillance
 from staycast.session import run_together
 from staycast.site import Site
 from staycast.sources import files
 from staycast.sources.layout import Workspace
 from staycast.sources.schemas import ADT, HOSPITALIZATION, MEDICATION_ADMIN, PATIENT, RESPIRATORY_SUPPORT
-from staycast.sources.scratch import collect_bounded, staged
+from staycast.sources.scratch import collect_bounded, small_table, staged
 from staycast.sources.stores import cohort_store, index_store
 from staycast.sources.tables import TableFolder
-from staycast.tasks import select_tasks, task_names
+from staycast.tasks import Task, select_tasks, task_names
 
 log = logging.getLogger(__name__)
 
 MAX_DESCRIPTIVE_LINES = 1_000_000
 
-# How each task's labelled predictions follow from the encounter index and the site's tables.
-COHORT_RULES: dict[str, Callable[[DataFrame, TableFolder], DataFrame]] = {
-    "mortality": lambda index, tables: cohorts.discharge_outcome_cohort(index, tables.read(ADT), cohorts.DIED),
-    "ltach": lambda index, tables: cohorts.discharge_outcome_cohort(
-        index, tables.read(ADT), cohorts.LONG_TERM_ACUTE_CARE
-    ),
-    "extubation": lambda index, tables: cohorts.extubation_cohort(index, tables.read(RESPIRATORY_SUPPORT)),
-    "sepsis": lambda index, tables: cohorts.onset_cohort(
-        index, cohorts.antibiotic_onsets(index, tables.read(MEDICATION_ADMIN))
-    ),
-    "readmission": lambda index, tables: cohorts.icu_readmission_cohort(index, tables.read(ADT)),
-}
+
+def labelled_cohort(task: Task, index: DataFrame, tables: TableFolder) -> DataFrame:
+    """A task's labelled predictions, from the encounter index and the site's tables."""
+    match task.name:
+        case "mortality" | "ltach":
+            return cohorts.discharge_outcome_cohort(index, tables.read(ADT), task.categories)
+        case "extubation":
+            readings = tables.read(RESPIRATORY_SUPPORT)
+            return cohorts.extubation_cohort(index, readings, task.categories, task.horizon_hours)
+        case "sepsis":
+            onsets = cohorts.antibiotic_onsets(index, tables.read(MEDICATION_ADMIN), task.categories)
+            return cohorts.onset_cohort(index, onsets, task.horizon_hours)
+        case "sepsis_surveillance":
+            return cohorts.onset_cohort(index, surveillance.onsets(index, tables, task.sepsis), task.horizon_hours)
+        case "readmission":
+            return cohorts.icu_readmission_cohort(index, tables.read(ADT), task.categories)
+    raise ValueError(f"there is no cohort rule for the task '{task.name}'")
 
 
 def index_settings(spark: SparkSession, site: Site) -> dict:
@@ -61,32 +68,42 @@ def encounter_index(spark: SparkSession, site: Site) -> DataFrame:
     return store.read()
 
 
+def write_site_descriptions(cohort: DataFrame, paths: Mapping[tuple[str, str], str]) -> None:
+    """Write the descriptive table of each ``site`` and ``task`` of a cohort to its path, as JSON."""
+    spark, lines_of = cohort.sparkSession, {key: [] for key in paths}
+    described = table_one(cohort, ["site", "task"])
+    for row in sorted(collect_bounded(described, MAX_DESCRIPTIVE_LINES, "lines of descriptive tables")):
+        line = {**row.asDict(), "n": row.n or MASK}
+        lines_of[line.pop("site"), line.pop("task")].append(line)
+
+    def write(site: str, task: str) -> None:
+        files.write_json(spark, paths[site, task], {"site": site, "task": task, "rows": lines_of[site, task]})
+
+    run_together(spark, [partial(write, *key) for key in paths])
+
+
 def write_descriptive_tables(workspace: Workspace, cohort: DataFrame, tasks: Sequence[str]) -> None:
     """Write each task's descriptive table to the upload folder."""
-    lines_of: dict[str, list[dict]] = {task: [] for task in tasks}
-    for row in sorted(collect_bounded(table_one(cohort), MAX_DESCRIPTIVE_LINES, "lines of descriptive tables")):
-        line = {**row.asDict(), "n": row.n or MASK}
-        lines_of[line.pop("task")].append(line)
-    for task, lines in lines_of.items():
-        document = {"site": workspace.site, "task": task, "rows": lines}
-        files.write_json(cohort.sparkSession, workspace.table_one(task), document)
+    paths = {(workspace.site, task): workspace.table_one(task) for task in tasks}
+    write_site_descriptions(cohort.withColumn("site", F.lit(workspace.site)), paths)
 
 
 def write_cohorts(
     spark: SparkSession, site: Site, tasks: Sequence[str], cutoffs: DateCutoffs | None = None
 ) -> DataFrame:
-    """Write the tasks' cohorts to the private folder, and return them as written."""
-    tables, index = site.tables(spark), encounter_index(spark, site)
+    """Write the tasks' cohorts to the private folder, each with the rules of its labels, and return them as written."""
+    tables, index, chosen = site.tables(spark), encounter_index(spark, site), site.tasks(tasks)
     members = cohorts.member_demographics(index, tables.read(PATIENT))
 
-    def labelled(task: str) -> DataFrame:
-        return staged(COHORT_RULES[task](index, tables)).withColumn("task", F.lit(task))
+    def labelled(task: Task) -> DataFrame:
+        return staged(labelled_cohort(task, index, tables)).withColumn("task", F.lit(task.name))
 
-    rows = union_all(run_together(spark, [partial(labelled, task) for task in tasks]))
+    rows = union_all(run_together(spark, [partial(labelled, task) for task in chosen]))
     # Split and demographics are put together per hospitalization, so the far more numerous predictions join only once.
     details = join_skewed(members, split_stays(rows, ["task"], cutoffs), STAY).drop(STAY)
     store = cohort_store(spark, site.workspace)
-    store.write(join_skewed(rows, broadcast_if_small(details), ["task", "hospitalization_id"]), tasks)
+    store.replace_rows(join_skewed(rows, broadcast_if_small(details), ["task", "hospitalization_id"]), tasks)
+    store.seal({task.name: {"task_hash": task.digest, "rules": task.rules} for task in chosen})
     log.info("wrote the cohorts %s to %s", tasks, store.path)
     return store.read(tasks)
 
@@ -102,3 +119,31 @@ def build_cohorts(
     written = write_cohorts(spark, site, names, cutoffs)
     write_descriptive_tables(site.workspace, written, names)
     return written
+
+
+def audit_label_change(spark: SparkSession, site: Site, changes: Mapping[str, Mapping], new_out_dir: str) -> DataFrame:
+    """Build the cohorts under the site's label rules and, in ``new_out_dir``, under changed ones, and compare them.
+
+    One row per task says how many labels and stays the change touches, and whether reports from before and after it
+    are ``comparable``, which only their task hashes decide.
+    """
+    rules = {task: {**site.label_rules.get(task, {}), **own} for task, own in changes.items()}
+    sites = [site, replace(site, out_dir=new_out_dir, label_rules={**site.label_rules, **rules})]
+    names = task_names(select_tasks({*task_names(select_tasks()), *changes}))
+    old, new = run_together(spark, [partial(write_cohorts, spark, version, names) for version in sites])
+
+    keys = [*PREDICTION, STAY]
+    labels = old.selectExpr(*keys, "label AS old").join(new.selectExpr(*keys, "label AS new"), keys, "full")
+    effects = labels.groupBy("task").agg(
+        F.count("*").alias("n_predictions"),
+        F.expr("count_if(old = 1) AS old_positives"),
+        F.expr("count_if(new = 1) AS new_positives"),
+        F.expr(f"count(DISTINCT IF(old <=> new, NULL, {STAY})) AS changed_stays"),
+    )
+    before, after = (cohort_store(spark, version.workspace) for version in sites)
+    stamps = [
+        {"task": name, "old_hash": before.record(name)["task_hash"], "new_hash": after.record(name)["task_hash"]}
+        for name in names
+    ]
+    audited = small_table(spark, stamps, "task string, old_hash string, new_hash string").join(effects, "task", "left")
+    return audited.fillna(0).selectExpr(*effects.columns, "old_hash", "new_hash", "old_hash = new_hash AS comparable")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.columns import PREDICTION, STAY
-from staycast.operators.codes import code_registry, type_codes, type_codes_by
+from staycast.operators.codes import code_registry, tally_events, type_codes
 from staycast.operators.cohorts import scoped
 from staycast.operators.counts import count_cells, point_in_time_counts, summed_counts
 from staycast.operators.events import scope_events
@@ -19,7 +19,7 @@ from staycast.sources.bundles import read_vocabulary, write_vocabulary
 from staycast.sources.layout import Workspace
 from staycast.sources.schemas import COUNTS
 from staycast.sources.scratch import checkpointed
-from staycast.sources.stores import count_store, read_cohorts, read_events
+from staycast.sources.stores import check_events_cover, count_store, read_cohorts, read_events
 from staycast.sources.upserts import UpsertTable
 
 log = logging.getLogger(__name__)
@@ -27,10 +27,13 @@ log = logging.getLogger(__name__)
 
 def _write_registries(workspace: Workspace, codes: DataFrame, catalog: DataFrame, tasks: Sequence[str]) -> None:
     registry = checkpointed(code_registry(codes, catalog))
-    for task in tasks:
+
+    def write(task: str) -> None:
         rows = registry.where(F.col("task") == task).drop("task")
         rows.write.mode("overwrite").parquet(workspace.code_registry(task))
 
+    run_together(codes.sparkSession, [partial(write, task) for task in tasks])
+
 
 def featurize(
     spark: SparkSession,
@@ -42,17 +45,18 @@ def featurize(
     """Store the point-in-time counts of the named tasks, or of all, and return them as stored.
 
     The counts are tied to no vocabulary, so any model can use them. With a ``catalog``, each task's registry of raw
-    codes is written to the upload folder as well.
+    codes is written to the upload folder as well. An event store that lacks some of the stays is refused.
     """
     events = read_events(spark, workspace)
     cohort, names = read_cohorts(spark, workspace, tasks)
     if holdout_only:
         cohort = scoped(cohort, holdout_only)
         events = scope_events(events, cohort)
+    check_events_cover(workspace, cohort)
 
-    codes = checkpointed(type_codes_by(events if catalog is not None else events.drop("text_value"), cohort))
+    codes, sizes = tally_events(events if catalog is not None else events.drop("text_value"), cohort)
     store = count_store(spark, workspace)
-    writes = [lambda: store.save(point_in_time_counts(events, cohort, codes), codes, cohort, names)]
+    writes = [lambda: store.save(point_in_time_counts(events, cohort, codes, stay_sizes=sizes), codes, cohort, names)]
     if catalog is not None:
         writes.append(partial(_write_registries, workspace, codes, catalog, names))
     run_together(spark, writes)

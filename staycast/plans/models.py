@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from staycast.columns import PREDICTION, STAY
 from staycast.functions.labels import TEST, TRAIN, in_split
-from staycast.operators.boosting import ClassBalance, TreeParams, class_balances, fit_trees, score
+from staycast.operators.boosting import MAX_MODELS, ClassBalance, TreeParams, class_balances, fit_trees, score
 from staycast.operators.cohorts import scoped
 from staycast.operators.joins import join_skewed, union_all
 from staycast.operators.metrics import auroc
@@ -19,12 +19,12 @@ from staycast.operators.vectors import Vocabulary, assemble_vectors
 from staycast.plans.privacy import check_no_identifiers
 from staycast.plans.reports import write_reports
 from staycast.session import run_together
+from staycast.sources import files
 from staycast.sources.bundles import Bundle, BundleFolder, read_vocabulary
 from staycast.sources.layout import Workspace
 from staycast.sources.schemas import PREDICTIONS
-from staycast.sources.scratch import small_table, staged
-from staycast.sources.stores import count_store, index_store, prediction_store, read_cohorts
-from staycast.tasks import TASKS
+from staycast.sources.scratch import collect_bounded, small_table, staged
+from staycast.sources.stores import count_store, index_store, labelling_tasks, prediction_store, read_cohorts
 
 log = logging.getLogger(__name__)
 
@@ -86,6 +86,14 @@ def fit_and_score(
     return _stacked(spark, run_together(spark, [partial(fit_task, task) for task in tasks]))
 
 
+def _note_aurocs(workspace: Workspace, predictions: DataFrame) -> None:
+    """Log the row-level AUROC of each scored split, and keep it in the private folder."""
+    figures = sorted(collect_bounded(auroc(predictions, ["task", "split"]), MAX_MODELS, "scored splits"))
+    for row in figures:
+        log.info("%s, %s split: AUROC %s on %d rows", row.task, row.split, row.auroc and round(row.auroc, 4), row.n)
+    files.write_json(predictions.sparkSession, workspace.split_aurocs, [row.asDict() for row in figures])
+
+
 def _deliver(
     workspace: Workspace, predictions: DataFrame, cohort: DataFrame, names: list[str], report: bool
 ) -> DataFrame:
@@ -94,7 +102,8 @@ def _deliver(
     store = prediction_store(spark, workspace)
     store.write(predictions, names)
     written = store.read(names)
-    reported = [task for task in TASKS if task.name in names]
+    _note_aurocs(workspace, written)
+    reported = labelling_tasks(spark, workspace, names)
     if report and reported:
         write_reports(written.withColumn("site", F.lit(workspace.site)), cohort, {workspace.site: workspace}, reported)
     index = index_store(spark, workspace)

@@ -9,8 +9,9 @@ import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from staycast import __version__
@@ -33,6 +34,7 @@ from staycast.tasks import EPISODIC, LANDMARK, PEAK, TASKS, Task, in_mode, of_ta
 log = logging.getLogger(__name__)
 
 MAX_REPORTS = 100_000
+_REPORTS_AT_ONCE = 100
 
 # The highest of many risks is bound to be too high, so peak reports say nothing on calibration or net benefit.
 SECTIONS = {
@@ -239,10 +241,16 @@ def write_reports(
     """
     sections = sorted({section for task in tasks for section in SECTIONS[task.report_mode]})
     reports, entries = _evaluate(_Evaluation.of(scores, cohort, tasks), sections, replicates)
-    for report in _documents(reports, entries, _stamps(scores, workspaces, tasks), sections).toLocalIterator():
+    documents = _documents(reports, entries, _stamps(scores, workspaces, tasks), sections)
+
+    def write(report: Row) -> None:
         for section in SECTIONS[report.report_mode]:
             files.write_text(scores.sparkSession, workspaces[report.site].report(report.task, section), report[section])
         log.info("wrote the %s report of %s", report.task, report.site)
+
+    waiting = documents.toLocalIterator(prefetchPartitions=True)
+    while batch := list(islice(waiting, _REPORTS_AT_ONCE)):
+        run_together(scores.sparkSession, [partial(write, report) for report in batch])
     return entries
 
 
@@ -264,8 +272,11 @@ def publish_site_reports(scores: DataFrame, cohort: DataFrame, root: str, tasks:
     def hand_out_predictions() -> None:
         # Dividing the scores once lets each site's write read that site's rows only.
         divided = staged(scores.withColumn("y_pred", predicted_class()), partition_by=["site"])
-        for site, workspace in workspaces.items():
-            prediction_store(spark, workspace).write(divided.where(F.col("site") == site), site_tasks[site])
+
+        def write(site: str) -> None:
+            prediction_store(spark, workspaces[site]).write(divided.where(F.col("site") == site), site_tasks[site])
+
+        run_together(spark, [partial(write, site) for site in workspaces])
 
     run_together(spark, [partial(write_reports, scores, cohort, workspaces, tasks), hand_out_predictions])
     check_no_identifiers([workspace.upload for workspace in workspaces.values()], scores)

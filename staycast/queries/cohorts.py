@@ -7,25 +7,21 @@ from pyspark.sql import functions as F
 
 from staycast.columns import PREDICTION, STAY
 from staycast.functions.labels import TRAIN, in_split
-from staycast.operators import audits, cohorts, encounters, grids, sampling, sepsis, splits, summaries
+from staycast.operators import audits, cohorts, encounters, grids, sampling, splits, summaries
 from staycast.operators.joins import union_all
-from staycast.plans.cohorts import COHORT_RULES
-from staycast.queries.inputs import read, read_index
-from staycast.sources.schemas import ADT, COHORT, ENCOUNTER_INDEX, LABS, MEDICATION_ADMIN, RESPIRATORY_SUPPORT
-from staycast.sources.scratch import staged
+from staycast.plans.cohorts import labelled_cohort
+from staycast.queries.inputs import read, read_index, shared_index
+from staycast.sources.schemas import ADT, COHORT
 from staycast.sources.tables import TableFolder
+from staycast.tasks import select_tasks
 
 # A month lies between the two, so that few train stays are still running when the test period begins.
 SUMMER_2024 = splits.DateCutoffs(train_end=date(2024, 5, 31), test_start=date(2024, 7, 1))
 
 
-def _shared_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The encounter index, stitched once for rules that consult it several times."""
-    return staged(read_index(spark, data_dir).select(*ENCOUNTER_INDEX.columns))
-
-
-def _cohort(spark: SparkSession, data_dir: str, task: str) -> DataFrame:
-    return COHORT_RULES[task](_shared_index(spark, data_dir), TableFolder(spark, data_dir))
+def labelled_predictions(spark: SparkSession, data_dir: str, task: str) -> DataFrame:
+    """The cohort of one task under its default rules, before it is split."""
+    return labelled_cohort(*select_tasks(task), shared_index(spark, data_dir), TableFolder(spark, data_dir))
 
 
 def _train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +35,7 @@ def stitch_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expand_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """All hospitalizations of the stays that saw an ICU, also those that did not see it themselves."""
-    index = _shared_index(spark, data_dir)
+    index = shared_index(spark, data_dir)
     in_icu = cohorts.icu_beds(read(spark, data_dir, ADT)).select("hospitalization_id").distinct()
     members = encounters.expand_members(encounters.attach_encounter(in_icu, index), index)
     return members.select("hospitalization_id", STAY, "in_index")
@@ -67,43 +63,27 @@ def date_split(spark: SparkSession, data_dir: str, cutoffs: splits.DateCutoffs =
 
 def cohort_daily_mortality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each morning in the ICU, labelled by death in hospital."""
-    return _cohort(spark, data_dir, "mortality")
+    return labelled_predictions(spark, data_dir, "mortality")
 
 
 def cohort_daily_ltach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each morning in the ICU, labelled by discharge to long-term acute care."""
-    return _cohort(spark, data_dir, "ltach")
+    return labelled_predictions(spark, data_dir, "ltach")
 
 
 def cohort_extubation_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stay's first extubation, labelled by a return to the ventilator within 24 hours."""
-    return _cohort(spark, data_dir, "extubation")
+    return labelled_predictions(spark, data_dir, "extubation")
 
 
 def cohort_sepsis_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour of every stay, labelled by a first sepsis antibiotic within six hours."""
-    return _cohort(spark, data_dir, "sepsis")
+    return labelled_predictions(spark, data_dir, "sepsis")
 
 
 def cohort_icu_readmission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stay's first exit from the ICU, labelled by a return to it."""
-    return _cohort(spark, data_dir, "readmission")
-
-
-def _surveillance_onsets(spark: SparkSession, data_dir: str, index: DataFrame) -> DataFrame:
-    sources = [read(spark, data_dir, table) for table in (LABS, MEDICATION_ADMIN, RESPIRATORY_SUPPORT)]
-    return sepsis.surveillance_onsets(index, *sources)
-
-
-def sepsis_surveillance_onset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stay's first sepsis event by the surveillance definition: culture, sustained antibiotics, organ failure."""
-    return _surveillance_onsets(spark, data_dir, _shared_index(spark, data_dir))
-
-
-def cohort_sepsis_surveillance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hour of every stay, labelled by an onset within six hours that meets the surveillance definition."""
-    index = _shared_index(spark, data_dir)
-    return cohorts.onset_cohort(index, _surveillance_onsets(spark, data_dir, index))
+    return labelled_predictions(spark, data_dir, "readmission")
 
 
 def union_cohort_encounters(spark: SparkSession, data_dir: str) -> DataFrame:

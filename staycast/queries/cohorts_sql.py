@@ -112,9 +112,10 @@ _ICU_BEDS = f"""(
 )"""
 
 
-def _icu_mornings(outcome: str) -> str:
+def icu_mornings(*outcomes: str) -> str:
+    """The daily ICU cohort, labelled by some discharge categories."""
     return _predictions(f"""
-    SELECT DISTINCT stay, prediction_dttm, discharge IS NOT DISTINCT FROM '{outcome}' AS label
+    SELECT DISTINCT stay, prediction_dttm, coalesce(discharge IN {list(outcomes)}, false) AS label
     FROM ({_full_hours(_ICU_BEDS, 'bed_in', 'bed_out')}) JOIN (
         SELECT hospitalization_join_id AS stay,
                first({folded('discharge_category')} ORDER BY ended DESC, hospitalization_id DESC) AS discharge
@@ -124,34 +125,47 @@ def _icu_mornings(outcome: str) -> str:
     """)
 
 
-MORTALITY_COHORT = _icu_mornings("expired")
-LTACH_COHORT = _icu_mornings("ltach")
+MORTALITY_COHORT = icu_mornings("expired")
+LTACH_COHORT = icu_mornings("ltach")
 
-EXTUBATION_COHORT = _predictions(f"""
-WITH readings AS (
-    SELECT hospitalization_join_id AS stay, {local('recorded_dttm')} AS time,
-           bool_or({folded('device_category')} = 'imv') AS ventilated
-    FROM respiratory_support JOIN members USING (hospitalization_id)
-    WHERE recorded_dttm IS NOT NULL AND trim(device_category, ' ') != '' GROUP BY ALL
-), extubations AS (
-    SELECT stay, min(time) AS prediction_dttm
-    FROM (SELECT *, lag(ventilated) OVER (PARTITION BY stay ORDER BY time) AS was_ventilated FROM readings)
-    WHERE was_ventilated AND NOT ventilated GROUP BY ALL
-)
-SELECT stay, prediction_dttm,
-       bool_or(ventilated AND time > prediction_dttm AND time <= prediction_dttm + INTERVAL 24 HOUR) AS label
-FROM extubations JOIN readings USING (stay) GROUP BY ALL
-""")
 
-SEPSIS_COHORT = _predictions(f"""
-SELECT stay, prediction_dttm, coalesce(onset <= prediction_dttm + INTERVAL 6 HOUR, false) AS label
-FROM ({_STAY_HOURS}) LEFT JOIN (
-    SELECT hospitalization_join_id AS stay, min({local('admin_dttm')}) AS onset
-    FROM medication_admin JOIN members USING (hospitalization_id)
-    WHERE {token('med_group')} = 'sepsis_antibiotic' AND {token('mar_action_category')} = 'given' GROUP BY ALL
-) USING (stay)
-WHERE onset IS NULL OR prediction_dttm < onset
-""")
+def first_extubations(hours: int) -> str:
+    """The extubation cohort with a horizon of so many hours."""
+    return _predictions(f"""
+    WITH readings AS (
+        SELECT hospitalization_join_id AS stay, {local('recorded_dttm')} AS time,
+               bool_or({folded('device_category')} = 'imv') AS ventilated
+        FROM respiratory_support JOIN members USING (hospitalization_id)
+        WHERE recorded_dttm IS NOT NULL AND trim(device_category, ' ') != '' GROUP BY ALL
+    ), extubations AS (
+        SELECT stay, min(time) AS prediction_dttm
+        FROM (SELECT *, lag(ventilated) OVER (PARTITION BY stay ORDER BY time) AS was_ventilated FROM readings)
+        WHERE was_ventilated AND NOT ventilated GROUP BY ALL
+    )
+    SELECT stay, prediction_dttm,
+           bool_or(ventilated AND time > prediction_dttm AND time <= prediction_dttm + INTERVAL {hours} HOUR) AS label
+    FROM extubations JOIN readings USING (stay) GROUP BY ALL
+    """)
+
+
+EXTUBATION_COHORT = first_extubations(24)
+
+FIRST_ANTIBIOTICS = f"""
+SELECT hospitalization_join_id AS stay, min({local('admin_dttm')}) AS onset
+FROM medication_admin JOIN members USING (hospitalization_id)
+WHERE {token('med_group')} = 'sepsis_antibiotic' AND {token('mar_action_category')} = 'given' GROUP BY ALL
+"""
+
+
+def hours_before_onset(onsets: str, horizon_hours: int = 6) -> str:
+    """The hourly cohort for rows of ``stay`` and ``onset``."""
+    return _predictions(f"""
+    SELECT stay, prediction_dttm, coalesce(onset <= prediction_dttm + INTERVAL {horizon_hours} HOUR, false) AS label
+    FROM ({_STAY_HOURS}) LEFT JOIN ({onsets}) USING (stay) WHERE onset IS NULL OR prediction_dttm < onset
+    """)
+
+
+SEPSIS_COHORT = hours_before_onset(FIRST_ANTIBIOTICS)
 
 READMISSION_COHORT = _predictions(f"""
 WITH beds AS {_ICU_BEDS}, exits AS (

@@ -6,8 +6,8 @@ from staycast.functions.labels import TEST, in_split
 from staycast.operators.encounters import stitch_encounters
 from staycast.site import Site
 from staycast.sources.layout import Workspace
-from staycast.sources.schemas import COHORT, EVENTS, HOSPITALIZATION, RISK_SCORES, Table
-from staycast.sources.scratch import new_folder
+from staycast.sources.schemas import COHORT, ENCOUNTER_INDEX, EVENTS, HOSPITALIZATION, RISK_SCORES, Table
+from staycast.sources.scratch import new_folder, staged
 from staycast.sources.tables import TableFolder
 
 
@@ -21,6 +21,11 @@ def read_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return stitch_encounters(read(spark, data_dir, HOSPITALIZATION))
 
 
+def shared_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The encounter index, stitched once for rules that consult it several times."""
+    return staged(read_index(spark, data_dir).select(*ENCOUNTER_INDEX.columns))
+
+
 def read_test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder's risk scores of the test split."""
     return read(spark, data_dir, RISK_SCORES).where(in_split(TEST))

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from staycast.operators import calibration, metrics, pooling, stays
 from staycast.plans import pooling as coordinator
 from staycast.plans import reports
+from staycast.plans.cohorts import write_site_descriptions
 from staycast.queries.evaluation import landmark_risk_sets
 from staycast.queries.inputs import out_folder, read, read_test_scores
 from staycast.sources.layout import site_workspaces
-from staycast.sources.schemas import COHORT, RISK_SCORES
+from staycast.sources.schemas import COHORT, RISK_SCORES, SITE_COHORTS
 from staycast.tasks import EPISODIC, LANDMARK, PEAK, in_mode, of_tasks, task_setting
 
 
@@ -89,3 +90,33 @@ def publish_site_reports(spark: SparkSession, data_dir: str, out_dir: str | None
 def pool_site_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish every site's reports, then pool their headlines from the uploaded files alone."""
     return coordinator.pool_headlines(spark, _published(spark, data_dir, out_dir)).drop("task_hash")
+
+
+def _by_task(pooled: DataFrame) -> DataFrame:
+    """A pool of reports that were all published under the same rules, without the columns that tell rules apart."""
+    return pooled.drop("task_hash", "report_mode", "threshold")
+
+
+def pool_uploaded_curves(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish every site's reports, then pool their ROC, precision and net-benefit curves from the files alone."""
+    return _by_task(coordinator.pool_curves(spark, _published(spark, data_dir, out_dir)))
+
+
+def pool_uploaded_calibration(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish every site's reports, then pool their reliability tables from the files alone."""
+    return _by_task(coordinator.pool_calibration(spark, _published(spark, data_dir, out_dir)))
+
+
+def pool_uploaded_landmarks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish every site's reports, then pool what they say about each lead time from the files alone."""
+    return _by_task(coordinator.pool_landmarks(spark, _published(spark, data_dir, out_dir)))
+
+
+def pool_uploaded_cohorts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every site's descriptive tables, then describe the whole network's cohorts from the files alone."""
+    cohort, root = read(spark, data_dir, SITE_COHORTS), out_folder(spark, out_dir)
+    site_tasks = reports.tasks_by_site(cohort)
+    folders = site_workspaces(root, site_tasks)
+    paths = {(site, task): folders[site].table_one(task) for site, tasks in site_tasks.items() for task in tasks}
+    write_site_descriptions(cohort, paths)
+    return coordinator.pool_cohorts(spark, root)

@@ -1,5 +1,6 @@
 """The results of :mod:`staycast.queries.sharing` in DuckDB SQL, straight from the scores and without any files."""
 
+from staycast.queries.cohorts_sql import TABLE_ONE
 from staycast.queries.evaluation_sql import (
     AVERAGE_PRECISION,
     LANDMARK_RISK_SETS,
@@ -106,3 +107,72 @@ SELECT task, report_mode, threshold, count(size) AS sites_pooled, count(*) - cou
 FROM (SELECT *, n AS size, prevalence AS site_prevalence FROM ({REPORT_HEADLINES}))
 GROUP BY task, report_mode, threshold
 """
+
+_UNITS = f"""(
+    SELECT site, task, lead, y, y_prob FROM {_LANDMARK_ROWS}
+    UNION ALL SELECT site, task, 0, y, y_prob FROM {TEST_SCORES} WHERE task IN ('extubation', 'readmission')
+    UNION ALL SELECT site, task, 0, y, y_prob FROM {STAY_PEAKS} WHERE task = 'sepsis'
+)"""
+_TALLIES = """count(size) AS sites_pooled, count(*) - count(size) AS sites_suppressed,
+    coalesce(sum(size), 0)::BIGINT AS n"""
+
+POOLED_CURVES_BY_LEAD = f"""
+SELECT task, lead, threshold_pct, {_TALLIES}, {_weighted('site_tpr')} AS tpr, {_weighted('site_fpr')} AS fpr,
+       {_weighted('site_ppv')} AS ppv, IF(task = 'sepsis', NULL, round({_weighted('benefit')}, 10)) AS net_benefit
+FROM (
+    SELECT site, task, lead, threshold_pct, IF(count(*) >= 10, count(*), NULL) AS size,
+           avg(acted) FILTER (y = 1) AS site_tpr, avg(acted) FILTER (y = 0) AS site_fpr,
+           avg(y) FILTER (acted = 1) AS site_ppv, favg(acted * IF(y = 1, 1, -cut / (1 - cut))) AS benefit
+    FROM (
+        SELECT *, percent::INT AS threshold_pct, percent / 100 AS cut, (y_prob >= cut)::INT AS acted
+        FROM {_UNITS}, range(1, 100) grid(percent)
+    ) GROUP BY site, task, lead, threshold_pct
+) GROUP BY task, lead, threshold_pct
+"""
+
+POOLED_CALIBRATION_BY_LEAD = f"""
+SELECT *, observed / n AS observed_rate, expected / n AS mean_risk,
+       sum(abs(observed - expected)) OVER own / sum(n) OVER own AS pooled_ece,
+       sum(observed) OVER own / nullif(sum(expected) OVER own, 0) AS oe_ratio
+FROM (
+    SELECT task, lead, bin, count(DISTINCT site) AS sites, count(*) AS n, sum(y)::BIGINT AS observed,
+           sum(y_prob) AS expected
+    FROM (
+        SELECT *, least(floor(10 * y_prob), 9)::INT AS bin FROM {_UNITS} WHERE task != 'sepsis'
+        QUALIFY count(*) OVER (PARTITION BY site, task, lead, bin) >= 10
+    ) GROUP BY ALL
+) WINDOW own AS (PARTITION BY task, lead)
+"""
+
+POOLED_LANDMARK_FIGURES = f"""
+FROM (
+    SELECT task, lead, {_TALLIES}, {_weighted('site_auroc')} AS auroc, {_weighted('site_lift')} AS lift
+    FROM (
+        SELECT task, lead, n AS size, auroc AS site_auroc, auprc / prevalence AS site_lift FROM ({LANDMARK_FIGURES})
+    ) GROUP BY task, lead
+) JOIN (
+    SELECT task, lead, sum(IF(ever_positive, n, 0))::BIGINT AS positive_stays,
+           max(mean_risk) FILTER (ever_positive) AS positive_risk,
+           max(alarm_rate) FILTER (ever_positive) AS sensitivity,
+           sum(IF(ever_positive, 0, n))::BIGINT AS negative_stays,
+           max(mean_risk) FILTER (NOT ever_positive) AS negative_risk
+    FROM ({POOLED_LANDMARKS}) GROUP BY task, lead
+) USING (task, lead)
+"""
+
+# Each site's own table comes from treating the pair of site and task as the task.
+POOLED_TABLE_ONE = f"""
+WITH by_site AS (SELECT * REPLACE ([site, task] AS task) FROM task_cohort), cells AS (
+    SELECT task[2] AS name, split, label_group, variable, statistic, n AS size, value AS shown,
+           max(value) FILTER (statistic = 'mean') OVER (PARTITION BY task, split, label_group, variable) AS centre
+    FROM ({TABLE_ONE.replace('FROM task_cohort', 'FROM by_site')})
+    WHERE variable != 'age' OR statistic IN ('mean', 'sd')
+)
+SELECT name AS task, split, label_group, variable, statistic, {_TALLIES}, CASE
+    WHEN variable = 'age' AND statistic = 'sd' THEN sqrt(abs(
+        sum((size - 1) * shown ** 2 + size * centre ** 2) - sum(size * centre) ** 2 / sum(size)
+    ) / (sum(size) - 1))
+    WHEN variable IN ('rows', 'age') THEN {_weighted('shown')}
+    ELSE sum(size) / max(sum(size)) FILTER (variable = 'rows') OVER (PARTITION BY name, split, label_group) END AS value
+FROM cells GROUP BY name, split, label_group, variable, statistic
+"""

@@ -7,8 +7,6 @@ resumes from its checkpoint and takes in only the files that are new.
 from pyspark.sql import DataFrame, SparkSession
 
 from staycast.functions.labels import TEST, in_split
-from staycast.operators.codes import type_codes
-from staycast.operators.counts import count_cells
 from staycast.operators.events import lab_events, vital_events
 from staycast.queries.inputs import out_folder, read_index
 from staycast.sources.schemas import COHORT, CONCEPT_CATALOG, EVENTS, HOSPITALIZATION, LABS, RISK_SCORES, VITALS
@@ -39,9 +37,7 @@ def stream_code_registry(spark: SparkSession, data_dir: str, out_dir: str | None
 def stream_point_in_time_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each prediction's counts, kept current as events arrive, late ones included."""
     tables = TableFolder(spark, data_dir)
-    code_map = type_codes(tables.read(EVENTS))
-    live = records.live_counts(tables.stream(EVENTS), tables.read(COHORT), code_map, out_folder(spark, out_dir))
-    return count_cells(live.catch_up())
+    return records.live_counts(tables.stream(EVENTS), tables.read(COHORT), out_folder(spark, out_dir)).catch_up()
 
 
 def stream_stay_alarms(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

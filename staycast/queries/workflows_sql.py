@@ -23,6 +23,20 @@ FROM labelled JOIN splits USING (task, hospitalization_join_id) JOIN hospitaliza
 LEFT JOIN patient USING (patient_id)
 """
 
+LABEL_CHANGES = f"""
+SELECT task, count(*) AS n_predictions,
+       sum(old.label)::BIGINT AS old_positives, sum(new.label)::BIGINT AS new_positives,
+       count(DISTINCT old.hospitalization_join_id) FILTER (old.label != new.label) AS changed_stays,
+       task IN ('ltach', 'readmission') AS comparable
+FROM ({TASK_COHORTS}) old JOIN (
+    SELECT 'mortality' AS task, * FROM ({cohorts_sql.icu_mornings('expired', 'hospice')})
+    UNION ALL SELECT 'ltach', * FROM ({cohorts_sql.LTACH_COHORT})
+    UNION ALL SELECT 'extubation', * FROM ({cohorts_sql.first_extubations(48)})
+    UNION ALL SELECT 'sepsis', * FROM ({cohorts_sql.hours_before_onset(cohorts_sql.FIRST_ANTIBIOTICS, 12)})
+    UNION ALL SELECT 'readmission', * FROM ({cohorts_sql.READMISSION_COHORT})
+) new USING (task, prediction_id) GROUP BY task
+"""
+
 _EXTRACTED = " UNION ALL ".join(
     [
         events_sql.VITAL_EVENTS,

@@ -6,6 +6,9 @@ from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from staycast.functions.hashing import fingerprint, set_hash
 
 
 def _locate(spark: SparkSession, path: str):
@@ -40,10 +43,19 @@ def count_matching(spark: SparkSession, pattern: str) -> int:
 
 
 def signature(spark: SparkSession, path: str) -> str:
-    """Size, file count and modification time of a table: enough to notice a new extract without reading it."""
+    """A hash of the name, size and modification time of each of a table's files, which no file is opened for."""
     system, location = _locate(spark, path)
-    content = system.getContentSummary(location)
-    return f"{content.getLength()}:{content.getFileCount()}:{system.getFileStatus(location).getModificationTime()}"
+    status = system.getFileStatus(location)
+    if status.isFile():
+        return f"{status.getLen()}:{status.getModificationTime()}"
+    listing = spark.read.load(literally(str(path)), "binaryFile", recursiveFileLookup=True)
+    within = F.expr(f"slice(filter(split(path, '/'), part -> part != ''), {_depth(status) + 1}, 1000)")
+    return listing.agg(fingerprint(F.count("*"), set_hash(within, "length", "modificationTime"))).first()[0]
+
+
+def _depth(status) -> int:
+    """The number of parts of a full path, scheme and host included."""
+    return len(list(filter(None, status.getPath().toString().split("/"))))
 
 
 def make_transient_folder(spark: SparkSession, path: str) -> None:

@@ -55,6 +55,10 @@ class Workspace:
     def vocabulary(self) -> str:
         return f"{self.models}/vocabulary.json"
 
+    @property
+    def split_aurocs(self) -> str:
+        return f"{self.private}/split_aurocs.json"
+
     def table_one(self, task: str) -> str:
         return f"{self.upload}/{folder_name(task)}/table_one.json"
 
@@ -70,6 +74,11 @@ def uploaded_reports(root: str, section: str) -> str:
     return f"{str(root).rstrip('/')}/*_upload/*/report/{section}.json"
 
 
+def uploaded_descriptions(root: str) -> str:
+    """A pattern for the descriptive tables of all sites and tasks under ``root``."""
+    return f"{str(root).rstrip('/')}/*_upload/*/table_one.json"
+
+
 def site_workspaces(root: str, sites: Iterable[str]) -> dict[str, Workspace]:
     """A workspace per site. Two sites with one slug would overwrite each other's files, so that is an error."""
     owners: dict[str, str] = {}

@@ -87,6 +87,20 @@ SOURCE_TABLES = (
     PATIENT, HOSPITALIZATION, ADT, VITALS, LABS, RESPIRATORY_SUPPORT, PATIENT_ASSESSMENTS, MEDICATION_ADMIN
 )
 
+# What only the surveillance definition of sepsis needs from a hospital.
+
+MEDICATION_ORDERS = Table(
+    "medication_orders",
+    "order_id bigint, hospitalization_id string, ordered_dttm timestamp, med_category string, route string",
+)
+KIDNEY_STATUS = Table("kidney_status", "hospitalization_id string, end_stage boolean")
+ORGAN_LABS = Table(
+    "organ_labs",
+    """result_id bigint, hospitalization_id string, collect_dttm timestamp, lab_category string, lab_value double,
+    unit string""",
+)
+LAB_UNIT_FACTORS = Table("lab_unit_factors", "lab_category string, unit string, factor double")
+
 # What all sites share.
 
 CONCEPT_CATALOG = Table(
@@ -108,6 +122,7 @@ EVENTS = Table(
     """subject_id string, event_time timestamp_ntz, code string, numeric_value double, text_value string,
     hospitalization_id string, hospitalization_join_id string""",
 )
+COVERED_STAYS = Table("covered_stays", "hospitalization_join_id string")
 LOADED_EVENTS = Table(EVENTS.name, f"{EVENTS.ddl}, loaded_at timestamp_ntz")
 COHORT = Table(
     "task_cohort",
@@ -117,7 +132,7 @@ COHORT = Table(
     optional=("age_at_admission", "sex_category", "race_category", "ethnicity_category"),
 )
 SITE_COHORTS = Table(COHORT.name, f"site string, {COHORT.ddl}", COHORT.optional)
-CODE_MAP = Table("code_map", "code string, feature string")
+CODE_TYPES = Table("code_types", "code string, is_numeric boolean")
 COUNTS = Table("counts", "task string, prediction_id string, counts map<string, bigint>")
 FEATURE_NAMES = Table("feature_names", "task string, feature string")
 PREDICTIONS = Table(

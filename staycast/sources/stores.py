@@ -18,9 +18,19 @@ from staycast.functions.hashing import fingerprint, set_hash
 from staycast.session import run_together
 from staycast.sources import files
 from staycast.sources.layout import Workspace
-from staycast.sources.schemas import COHORT, COUNTS, ENCOUNTER_INDEX, EVENTS, FEATURE_NAMES, PREDICTIONS, Table
+from staycast.sources.schemas import (
+    COHORT,
+    COUNTS,
+    COVERED_STAYS,
+    ENCOUNTER_INDEX,
+    EVENTS,
+    FEATURE_NAMES,
+    PREDICTIONS,
+    Table,
+)
 from staycast.sources.scratch import collect_bounded, small_table
 from staycast.sources.tables import TableFolder
+from staycast.tasks import KNOWN_TASKS, Task
 
 MAX_TASKS = 1_000
 
@@ -215,6 +225,11 @@ def event_store(spark: SparkSession, workspace: Workspace) -> SealedTable:
     return SealedTable(spark, f"{workspace.private}/events", EVENTS)
 
 
+def coverage_store(spark: SparkSession, workspace: Workspace) -> SealedTable:
+    """The stays that the site's event store was extracted for, those without any event included."""
+    return SealedTable(spark, f"{workspace.private}/covered_stays", COVERED_STAYS)
+
+
 def cohort_store(spark: SparkSession, workspace: Workspace) -> TaskTables:
     """The site's cohorts."""
     return TaskTables(spark, f"{workspace.private}/cohorts", COHORT)
@@ -240,6 +255,28 @@ def read_events(spark: SparkSession, workspace: Workspace) -> DataFrame:
     return store.read()
 
 
+def check_events_cover(workspace: Workspace, cohort: DataFrame) -> None:
+    """Refuse an event store that was extracted for other stays, whose counts would be empty without being so.
+
+    Events that were made elsewhere come without a list of stays, and are taken to be complete.
+    """
+    if workspace.events_from:
+        return
+    covered = coverage_store(cohort.sparkSession, workspace)
+    if not covered.is_finished():
+        raise MissingStageError(f"no list of the event store's stays at {covered.path}", "build_event_store")
+    lacking = cohort.select(STAY).distinct().join(covered.read(), STAY, "left_anti").count()
+    if lacking:
+        raise MissingStageError(f"the event store lacks {lacking:,} of the cohorts' stays", "build_event_store")
+
+
+def labelling_tasks(spark: SparkSession, workspace: Workspace, names: Sequence[str]) -> list[Task]:
+    """The known tasks among the named ones, each under the rules that made the labels of its stored cohort."""
+    store = cohort_store(spark, workspace)
+    records = {name: store.record(name) or {} for name in names if not workspace.cohorts_from}
+    return [task.with_rules(records.get(task.name, {}).get("rules", {})) for task in KNOWN_TASKS if task.name in names]
+
+
 def tasks_of(rows: DataFrame) -> list[str]:
     """The tasks that occur in a table."""
     return sorted(row.task for row in collect_bounded(rows.select("task").distinct(), MAX_TASKS, "tasks"))

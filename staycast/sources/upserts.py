@@ -2,10 +2,14 @@
 
 A batch writes only the keys that it touches, into a folder of its own, and readers merge the folders. The folder counts
 once its marker exists, so a batch that is delivered again after a stop is recognised and changes nothing.
+
+Keys are hashed into buckets. A lookup opens only the buckets of its keys, and a bucket is compacted only when it has
+itself been changed often, so the work of a batch follows the batch and not the table.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,9 +17,19 @@ from pyspark.sql.types import StructType
 
 from staycast.operators.joins import union_all
 from staycast.sources import files
+from staycast.sources.buckets import BUCKET, bucket_of, buckets_of
 from staycast.sources.scratch import small_table
 
 _CHANGES, _SNAPSHOTS = "changes", "snapshots"
+_MARKER = "_COMMITTED"
+
+
+class _Commit(NamedTuple):
+    """One written folder. They sort in the order of writing: a batch's snapshot follows its changes."""
+
+    batch: int
+    kind: str
+    buckets: frozenset[int]
 
 
 @dataclass(frozen=True)
@@ -23,8 +37,11 @@ class UpsertTable:
     """A table that numbered batches update. A batch's rows replace all earlier rows of their ``keys``.
 
     With ``merge``, an aggregate for each column besides the keys, they are combined with the earlier rows instead.
-    Every ``snapshot_every`` batches the merged rows are written out, so a reader opens a bounded number of folders;
-    folders numbered below the latest snapshot are no longer read.
+    A bucket that is spread over more than ``snapshot_every`` folders is merged into a snapshot. ``n_buckets`` must not
+    change during the table's life.
+
+    Without ``keep_history``, the folders that this run wrote are removed one snapshot after they were superseded, which
+    leaves readers time to finish. Folders of earlier runs are never removed; :meth:`superseded` lists them.
     """
 
     spark: SparkSession
@@ -33,53 +50,91 @@ class UpsertTable:
     keys: Sequence[str]
     merge: Sequence[Column] = ()
     snapshot_every: int = 16
+    n_buckets: int = 16
+    keep_history: bool = True
+    _written: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
+
+    def _folder(self, kind: str, batch: int) -> str:
+        return f"{self.path}/{kind}/{batch}"
+
+    def _commits(self, up_to: float = float("inf")) -> list[_Commit]:
+        found = []
+        for marker in files.matching(self.spark, f"{self.path}/*/*/{_MARKER}"):
+            kind, batch = marker.split("/")[-3:-1]
+            if int(batch) <= up_to and (buckets := files.read_json(self.spark, marker)) is not None:
+                found.append(_Commit(int(batch), kind, frozenset(buckets)))
+        return sorted(found)
+
+    def _live(self, up_to: float = float("inf")) -> list[_Commit]:
+        """The commits that make up the table as of a batch, each with the buckets that no later snapshot holds."""
+        live, settled = [], set()
+        for commit in reversed(self._commits(up_to)):
+            if commit.buckets - settled:
+                live.append(commit._replace(buckets=commit.buckets - settled))
+            if commit.kind == _SNAPSHOTS:
+                settled |= commit.buckets
+        return live
+
+    def _commit(self, kind: str, batch: int, rows: DataFrame) -> None:
+        folder = self._folder(kind, batch)
+        bucketed = rows.select(*self.schema.names, bucket_of(self.keys, self.n_buckets)).hint("rebalance", BUCKET)
+        bucketed.write.mode("overwrite").partitionBy(BUCKET).parquet(folder)
+        filled = [int(path.rpartition("=")[2]) for path in files.matching(self.spark, f"{folder}/{BUCKET}=*")]
+        files.write_json(self.spark, f"{folder}/{_MARKER}", filled)
+        self._written.add(folder)
+
+    def _rows(self, commit: _Commit) -> DataFrame:
+        folders = [f"{self._folder(commit.kind, commit.batch)}/{BUCKET}={bucket}" for bucket in commit.buckets]
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def _merged(self, commits: Iterable[_Commit], buckets: Iterable[int], only: DataFrame | None = None) -> DataFrame:
+        wanted = frozenset(buckets)
+        commits = [commit._replace(buckets=commit.buckets & wanted) for commit in commits if commit.buckets & wanted]
+        if not commits:
+            return small_table(self.spark, [], self.schema)
+        versions = union_all(self._rows(commit).withColumn("_batch", F.lit(commit.batch)) for commit in commits)
+        if only is not None:
+            versions = versions.join(only.select(*self.keys).distinct(), list(self.keys), "left_semi")
+        if len(commits) > 1 and self.merge:
+            versions = versions.groupBy(*self.keys).agg(*self.merge)
+        elif len(commits) > 1:
+            age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_batch")))
+            versions = versions.withColumn("_age", age).where("_age = 1")
+        return versions.select(*self.schema.names)
 
-    def _numbers(self, kind: str) -> list[int]:
-        markers = files.matching(self.spark, f"{self.path}/{kind}/*/_COMMITTED")
-        return sorted(int(marker.split("/")[-2]) for marker in markers)
-
-    def _live(self, up_to: float = float("inf")) -> list[tuple[str, int]]:
-        """The folders that make up the table as of a batch: the latest snapshot, and the changes since."""
-        snapshot = max((number for number in self._numbers(_SNAPSHOTS) if number <= up_to), default=-1)
-        since = [(_CHANGES, number) for number in self._numbers(_CHANGES) if snapshot < number <= up_to]
-        return [(_SNAPSHOTS, snapshot), *since] if snapshot >= 0 else since
-
-    def _commit(self, kind: str, number: int, rows: DataFrame) -> None:
-        folder = f"{self.path}/{kind}/{number}"
-        rows.select(*self.schema.names).write.mode("overwrite").parquet(folder)
-        files.write_text(self.spark, f"{folder}/_COMMITTED", "")
-
-    def _rows(self, kind: str, number: int) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{kind}/{number}")
+    def _compact(self, batch: int) -> None:
+        live = self._live()
+        crowded = [at for at in range(self.n_buckets) if sum(at in own.buckets for own in live) > self.snapshot_every]
+        if not crowded:
+            return
+        if not self.keep_history:
+            for folder in self._written.intersection(self.superseded()):
+                files.remove_own_folder(self.spark, folder)
+                self._written.remove(folder)
+        self._commit(_SNAPSHOTS, batch, self._merged(live, crowded))
+
+    def superseded(self) -> list[str]:
+        """The folders that a reader of the latest state does not open. The last one is never among them."""
+        needed = {(commit.batch, commit.kind) for commit in self._live()}
+        return [self._folder(kind, batch) for batch, kind, _ in self._commits()[:-1] if (batch, kind) not in needed]
 
     def has(self, batch: int) -> bool:
         """Whether a batch has been applied. Batches are applied in rising order."""
-        return any(number >= batch for _, number in self._live())
+        return any(commit.batch >= batch for commit in self._commits())
 
     def upsert(self, batch: int, rows: DataFrame) -> bool:
         """Apply a batch unless it has been applied before, and say whether it was applied now."""
         if self.has(batch):
             return False
         self._commit(_CHANGES, batch, rows)
-        if len(self._live()) > self.snapshot_every:
-            self._commit(_SNAPSHOTS, batch, self.read())
+        self._compact(batch)
         return True
 
     def batch_rows(self, batch: int) -> DataFrame:
         """The rows that one batch brought."""
-        return self._rows(_CHANGES, batch)
+        return self._merged([own for own in self._commits() if own[:2] == (batch, _CHANGES)], range(self.n_buckets))
 
     def read(self, up_to: float = float("inf"), only: DataFrame | None = None) -> DataFrame:
         """The table as of a batch, by default the latest. ``only`` holds the keys wanted; no others are merged."""
-        live = self._live(up_to)
-        if not live:
-            return small_table(self.spark, [], self.schema)
-        versions = union_all(self._rows(kind, number).withColumn("_batch", F.lit(number)) for kind, number in live)
-        if only is not None:
-            versions = versions.join(only.select(*self.keys).distinct(), list(self.keys), "left_semi")
-        if len(live) > 1 and self.merge:
-            versions = versions.groupBy(*self.keys).agg(*self.merge)
-        elif len(live) > 1:
-            age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_batch")))
-            versions = versions.withColumn("_age", age).where("_age = 1")
-        return versions.select(*self.schema.names)
+        buckets = range(self.n_buckets) if only is None else buckets_of(only, self.keys, self.n_buckets)
+        return self._merged(self._live(up_to), buckets, only)

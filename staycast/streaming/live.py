@@ -4,13 +4,17 @@ None of the streams sets a watermark: hospital records arrive weeks late, and mu
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
+from staycast.sources.scratch import temporary_results
 from staycast.sources.upserts import UpsertTable
 
+SNAPSHOT_EVERY = 16
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -32,15 +36,45 @@ class LiveTable:
         self._start(availableNow=True).awaitTermination()
         return self.read()
 
+    def shown_as(self, view: Callable[[DataFrame], DataFrame]) -> "LiveTable":
+        """The same stream, whose table is read through a view."""
+        return replace(self, read=lambda: view(self.read()))
+
 
 def table_path(folder: str) -> str:
     """Where the table of a stream's folder lies."""
     return f"{folder}/table"
 
 
+def stream_table(
+    stream: DataFrame, path: str, schema: StructType, keys: Sequence[str], merge: Sequence[Column] = ()
+) -> UpsertTable:
+    """A table for a stream to write, which does not keep its history."""
+    return UpsertTable(stream.sparkSession, path, schema, keys, merge, SNAPSHOT_EVERY, keep_history=False)
+
+
+def live_upserts(
+    stream: DataFrame,
+    changes: Callable[[DataFrame, UpsertTable], DataFrame],
+    schema: StructType,
+    keys: Sequence[str],
+    folder: str,
+    merge: Sequence[Column] = (),
+) -> LiveTable:
+    """Upsert the ``changes`` that each batch makes to the table. A batch leaves no intermediate results behind."""
+    table = stream_table(stream, table_path(folder), schema, keys, merge)
+
+    def upsert(new: DataFrame, batch: int) -> None:
+        if not table.has(batch):
+            with temporary_results(new.sparkSession):
+                table.upsert(batch, changes(new, table))
+
+    return LiveTable(stream.writeStream.foreachBatch(upsert), folder, table.read)
+
+
 def live_aggregate(aggregate: DataFrame, keys: Sequence[str], folder: str) -> LiveTable:
     """Upsert the groups of a streaming aggregate as they change. A batch writes only the groups that it touched."""
-    table = UpsertTable(aggregate.sparkSession, table_path(folder), aggregate.schema, keys)
+    table = stream_table(aggregate, table_path(folder), aggregate.schema, keys)
 
     def upsert(changed: DataFrame, batch: int) -> None:
         if not table.upsert(batch, changed):

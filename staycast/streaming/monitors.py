@@ -1,28 +1,55 @@
-"""Watching a deployed model as its scores arrive. Scores that match no cohort row have no time, and are dropped."""
+"""Watching a deployed model as its scores arrive. Scores that match no cohort row have no time, and are dropped.
 
-from collections.abc import Sequence
+Each batch is summed up by itself and merged into the table, so these streams keep no state besides that table.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staycast.columns import PREDICTION
 from staycast.functions.disclosure import mask_small_cells
 from staycast.operators.metrics import as_histogram, measure, with_errors
 from staycast.operators.stays import SCORED_STAY, stay_alarms, with_cohort_columns
-from staycast.streaming.live import LiveTable, live_aggregate
+from staycast.sources.buckets import BucketedLookup
+from staycast.streaming.live import LiveTable, live_upserts
 from staycast.tasks import TASKS, Task, task_setting
 
 
+def _live_summary(
+    scores: DataFrame,
+    cohort: DataFrame,
+    summarise: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+    merge: Sequence[Column],
+    folder: str,
+) -> LiveTable:
+    times = BucketedLookup(cohort.select(*PREDICTION, "prediction_dttm"), PREDICTION)
+
+    def changes(new: DataFrame, _) -> DataFrame:
+        return summarise(with_cohort_columns(new, times.around(new), ["prediction_dttm"]))
+
+    schema = summarise(with_cohort_columns(scores, cohort, ["prediction_dttm"])).schema
+    return live_upserts(scores, changes, schema, keys, folder, merge)
+
+
 def live_stay_alarms(scores: DataFrame, cohort: DataFrame, folder: str, tasks: Sequence[Task] = TASKS) -> LiveTable:
     """One record per stay that reached its task's threshold, with its earliest alarm, not the first to arrive."""
     alarms = scores.where(F.col("y_prob") >= task_setting("threshold", tasks))
-    return live_aggregate(stay_alarms(with_cohort_columns(alarms, cohort, ["prediction_dttm"])), SCORED_STAY, folder)
+    combined_by = {"first_alarm": F.min, "n_alarms": F.sum, "peak_prob": F.max}
+    merge = [combine(name).alias(name) for name, combine in combined_by.items()]
+    return _live_summary(alarms, cohort, stay_alarms, SCORED_STAY, merge, folder)
 
 
 def live_calibration(scores: DataFrame, cohort: DataFrame, folder: str) -> LiveTable:
     """Observed against expected outcomes per site, task and month. A month is masked until it has enough rows."""
     keys, figures = ["site", "task", "month_start"], ["observed", "expected", "brier"]
-    dated = with_cohort_columns(scores, cohort, ["prediction_dttm"]).withColumn(
-        "month_start", F.trunc(F.to_date("prediction_dttm"), "month")
-    )
-    months = measure(with_errors(as_histogram(dated)), keys, ["n", *figures])
-    return live_aggregate(mask_small_cells(months, figures), keys, folder)
+    sums = [F.sum(name).alias(name) for name in ("pos", "neg", "risk", "squared_error")]
+
+    def by_month(timed: DataFrame) -> DataFrame:
+        dated = timed.withColumn("month_start", F.trunc(F.to_date("prediction_dttm"), "month"))
+        return with_errors(as_histogram(dated)).groupBy(*keys).agg(*sums)
+
+    months = _live_summary(scores, cohort, by_month, keys, sums, folder)
+    return months.shown_as(lambda totals: mask_small_cells(measure(totals, keys, ["n", *figures]), figures))

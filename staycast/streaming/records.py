@@ -4,15 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycast.columns import PREDICTION, STAY
+from staycast.functions.codes import feature_of
 from staycast.functions.disclosure import raised_count
 from staycast.operators.codes import type_codes
+from staycast.operators.counts import count_cells, summed_counts
 from staycast.operators.encounters import DEFAULT_GAP_HOURS, as_stays, attach_encounter, merge_stays
-from staycast.plans.features import merge_events, running_counts
-from staycast.sources.schemas import CODE_MAP, EVENTS
-from staycast.sources.scratch import staged
-from staycast.sources.stores import SealedTable
+from staycast.operators.joins import join_skewed
+from staycast.plans.features import merge_events
+from staycast.sources.buckets import BucketedLookup
+from staycast.sources.schemas import CODE_TYPES, COUNTS, EVENTS
+from staycast.sources.scratch import checkpointed, staged, temporary_results
 from staycast.sources.upserts import UpsertTable
-from staycast.streaming.live import LiveTable, live_aggregate, table_path
+from staycast.streaming.live import LiveTable, live_aggregate, live_upserts, stream_table, table_path
 
 
 def live_stays(hospitalizations: DataFrame, folder: str, gap_hours: float = DEFAULT_GAP_HOURS) -> LiveTable:
@@ -22,12 +25,11 @@ def live_stays(hospitalizations: DataFrame, folder: str, gap_hours: float = DEFA
     replaces all of those patients' rows.
     """
     arriving = as_stays(hospitalizations)
-    table = UpsertTable(arriving.sparkSession, table_path(folder), arriving.schema, ["patient_id"])
 
-    def restitch(new: DataFrame, batch: int) -> None:
-        table.upsert(batch, merge_stays(table.read(only=new).unionByName(new), gap_hours))
+    def restitched(new: DataFrame, table: UpsertTable) -> DataFrame:
+        return merge_stays(table.read(only=new).unionByName(new), gap_hours)
 
-    return LiveTable(arriving.writeStream.foreachBatch(restitch), folder, table.read)
+    return live_upserts(arriving, restitched, arriving.schema, ["patient_id"], folder)
 
 
 def live_event_store(events: DataFrame, index: DataFrame, folder: str) -> LiveTable:
@@ -53,19 +55,27 @@ def live_code_registry(events: DataFrame, vocabulary: DataFrame, folder: str) ->
     return live_aggregate(registry, ["code"], folder)
 
 
-def live_counts(events: DataFrame, cohort: DataFrame, code_map: DataFrame, folder: str) -> LiveTable:
-    """Point-in-time counts. An event counts for every later prediction of its stay, however late it arrives.
+def live_counts(events: DataFrame, cohort: DataFrame, folder: str) -> LiveTable:
+    """Point-in-time counts, one row per prediction and ``feature``. An event counts however late it arrives.
 
-    The code map of the first start is saved with the stream and used from then on, since counts cannot be retyped.
+    A new code may arrive at any time, and a late number changes a code's feature. So the stream counts raw codes and
+    notes which of them are numeric, and the two are put together only when the table is read.
     """
-    table = running_counts(events.sparkSession, table_path(folder))
-    saved_map = SealedTable(events.sparkSession, f"{folder}/code_map", CODE_MAP)
-    if not saved_map.is_finished():
-        saved_map.replace_rows(code_map)
-        saved_map.seal({})
-    predictions = cohort.select(*PREDICTION, STAY, "prediction_dttm")
+    counts = stream_table(events, table_path(folder), COUNTS.schema, PREDICTION, [summed_counts()])
+    is_numeric = F.bool_or("is_numeric").alias("is_numeric")
+    code_types = stream_table(events, f"{folder}/code_types", CODE_TYPES.schema, ["code"], [is_numeric])
+    predictions = BucketedLookup(cohort.select(*PREDICTION, STAY, "prediction_dttm"), [STAY])
 
     def count(new: DataFrame, batch: int) -> None:
-        merge_events(table, batch, new, predictions, saved_map.read())
-
-    return LiveTable(events.select(STAY, "event_time", "code").writeStream.foreachBatch(count), folder, table.read)
+        with temporary_results(new.sparkSession):
+            codes = checkpointed(type_codes(new))
+            code_types.upsert(batch, codes)
+            merge_events(counts, batch, new, predictions.around(new), codes.withColumn("feature", F.col("code")))
+
+    def read() -> DataFrame:
+        cells = count_cells(counts.read()).withColumnRenamed("feature", "code")
+        features = code_types.read().select("code", feature_of("code", F.col("is_numeric")).alias("feature"))
+        return join_skewed(cells, features, "code").groupBy(*PREDICTION, "feature").agg(F.sum("n").alias("n"))
+
+    arriving = events.select(STAY, "event_time", "code", "numeric_value")
+    return LiveTable(arriving.writeStream.foreachBatch(count), folder, read)

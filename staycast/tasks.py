@@ -1,9 +1,9 @@
-"""The prediction tasks, and how each is judged."""
+"""The prediction tasks: how each is labelled, and how it is judged."""
 
 import hashlib
 import json
-from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,13 +14,44 @@ EPISODIC, LANDMARK, PEAK = "episodic", "landmark", "peak"
 # Clinical directions: act on a risk at or above the threshold, or on one below it.
 ABOVE, BELOW = "above", "below"
 
+# Categories of the source tables that the label rules look for.
+ICU = "icu"
+INVASIVE_VENTILATION = "imv"
+DIED = "expired"
+LONG_TERM_ACUTE_CARE = "ltach"
+SEPSIS_ANTIBIOTIC = "sepsis_antibiotic"
+
+
+@dataclass(frozen=True)
+class SepsisCriteria:
+    """The figures of the Adult Sepsis Event definition; :mod:`staycast.operators.sepsis` says how they are used."""
+
+    window_days: int = 2
+    treatment_days: int = 4
+    community_days: int = 2
+    fold_change: float = 2.0
+    lactate_mmol_l: float = 2.0
+    bilirubin_mg_dl: float = 2.0
+    platelets_per_nl: float = 100.0
+    parenteral_routes: Sequence[str] = ("iv", "im")
+    excusing_discharges: Sequence[str] = (DIED, "hospice", "other_hospital", "acute_care_hospital")
+
+
+def _canonical(value: object) -> object:
+    """Settings in one spelling, in which neither the order of categories nor 6 against 6.0 makes a difference."""
+    if isinstance(value, dict):
+        return {name: _canonical(own) for name, own in value.items()}
+    if isinstance(value, (list, tuple)):
+        return sorted(set(value))
+    return float(value) if isinstance(value, int) else value
+
 
 @dataclass(frozen=True)
 class Task:
     """A question that is asked of every eligible stay, once or repeatedly.
 
-    Raise ``rules_version`` whenever the cohort or label rules change: it changes the digest, and with that keeps
-    reports made under different rules from being pooled.
+    Its label rules are the ``categories`` that count as the outcome, the ``horizon_hours`` within which that has to
+    follow, and the ``sepsis`` criteria; those that a task has no use for are None.
     """
 
     name: str
@@ -28,32 +59,79 @@ class Task:
     threshold: float
     report_mode: str = EPISODIC
     direction: str = ABOVE
-    rules_version: int = 1
+    categories: Sequence[str] | None = None
+    horizon_hours: float | None = None
+    sepsis: SepsisCriteria | None = None
+
+    @property
+    def rules(self) -> dict:
+        """The label rules as JSON settings."""
+        own = asdict(self)
+        return {name: own[name] for name in ("categories", "horizon_hours", "sepsis") if own[name] is not None}
+
+    def with_rules(self, changes: Mapping) -> "Task":
+        """The task with some of its :attr:`rules` changed. A rule that it does not have is an error."""
+        if not set(changes) <= set(self.rules) or isinstance(changes.get("categories"), str):
+            raise ValueError(f"the label rules {dict(changes)} do not fit those of '{self.name}', {self.rules}")
+        nested = {"sepsis": replace(self.sepsis, **changes["sepsis"])} if "sepsis" in changes else {}
+        return replace(self, **{**changes, **nested})
 
     @property
     def digest(self) -> str:
-        """A hash of the whole definition, stamped on reports."""
-        return hashlib.sha256(json.dumps(asdict(self), sort_keys=True).encode()).hexdigest()
+        """A hash of the definition, label rules included. Reports carry it, and are pooled only if it agrees."""
+        definition = _canonical(asdict(replace(self, question="")))
+        return hashlib.sha256(json.dumps(definition, sort_keys=True).encode()).hexdigest()
 
 
+# The tasks that run unless others are named.
 TASKS = (
-    Task("mortality", "Each morning in the ICU: will the patient die in hospital?", 0.95, LANDMARK),
-    Task("ltach", "Each morning in the ICU: will the patient leave for long-term acute care?", 0.5, LANDMARK),
-    Task("extubation", "At the first extubation: will the patient be ventilated again within 24 hours?", 0.15),
-    Task("sepsis", "Each hour, on any ward: will the first sepsis antibiotic follow within 6 hours?", 0.1, PEAK),
-    Task("readmission", "On first leaving the ICU: will the patient return to it during this stay?", 0.2),
+    Task("mortality", "Each morning in the ICU: will the patient die in hospital?", 0.95, LANDMARK, categories=(DIED,)),
+    Task(
+        "ltach",
+        "Each morning in the ICU: will the patient leave for long-term acute care?",
+        0.5,
+        LANDMARK,
+        categories=(LONG_TERM_ACUTE_CARE,),
+    ),
+    Task(
+        "extubation",
+        "At the first extubation: will the patient soon be ventilated again?",
+        0.15,
+        categories=(INVASIVE_VENTILATION,),
+        horizon_hours=24,
+    ),
+    Task(
+        "sepsis",
+        "Each hour, on any ward: is the first sepsis antibiotic imminent?",
+        0.1,
+        PEAK,
+        categories=(SEPSIS_ANTIBIOTIC,),
+        horizon_hours=6,
+    ),
+    Task("readmission", "On first leaving the ICU: will the patient return in this stay?", 0.2, categories=(ICU,)),
+)
+
+# This one needs four more source tables, so it runs only when it is named.
+SEPSIS_SURVEILLANCE = Task(
+    "sepsis_surveillance",
+    "Each hour, on any ward: is sepsis by the surveillance definition imminent?",
+    0.1,
+    PEAK,
+    horizon_hours=6,
+    sepsis=SepsisCriteria(),
 )
+KNOWN_TASKS = (*TASKS, SEPSIS_SURVEILLANCE)
 
 
 def select_tasks(names: str | Iterable[str] | None = None) -> list[Task]:
-    """The named tasks, or all of them. An unknown name is an error."""
+    """The named tasks, or the default ones. An unknown name is an error."""
     if names is None:
         return list(TASKS)
     wanted = {names} if isinstance(names, str) else set(names)
-    known = task_names(TASKS)
+    known = task_names(KNOWN_TASKS)
     if not wanted or not wanted <= set(known):
         raise ValueError(f"unknown task {sorted(wanted - set(known))}; choose from {known}")
-    return [task for task in TASKS if task.name in wanted]
+    return [task for task in KNOWN_TASKS if task.name in wanted]
 
 
 def in_mode(*modes: str, among: Sequence[Task] = TASKS) -> list[Task]:

@@ -143,9 +143,27 @@ def _network_tables(make: _Maker) -> dict[schemas.Table, list[tuple]]:
     }
 
 
+def _surveillance_tables(make: _Maker) -> dict[schemas.Table, list[tuple]]:
+    tests = ["serum_lactate", "serum_creatinine", "serum_bilirubin", "platelets"]
+
+    def order() -> tuple:
+        return make.time(), make.written("drug_a", "drug_b", "drüg_c"), make.written("iv", "im", "enteral")
+
+    def result() -> tuple:
+        value = make.choice([float("nan"), float("inf"), *[make.number() for _ in range(8)]])
+        return make.time(), make.written(*tests), value, make.written("own_unit", "µmol/l", "drops")
+
+    return {
+        schemas.MEDICATION_ORDERS: [(-key, *row) for key, row in enumerate(make.repeated(900, order))],
+        schemas.KIDNEY_STATUS: [(f"h{number}", make.choice([None, False, False, True])) for number in range(5, 95)],
+        schemas.ORGAN_LABS: [(key, *row) for key, row in enumerate(make.repeated(2500, result))],
+        schemas.LAB_UNIT_FACTORS: [(test, *unit) for test in tests for unit in (("own_unit", 1.0), ("µmol/l", 0.5))],
+    }
+
+
 def write_odd_tables(folder: Path, seed: int = 0) -> str:
     make = _Maker(seed)
-    for table, rows in {**_source_tables(make), **_network_tables(make)}.items():
+    for table, rows in {**_source_tables(make), **_network_tables(make), **_surveillance_tables(make)}.items():
         records = [dict(zip(table.columns, row, strict=True)) for row in rows]
         pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(table.schema)), folder / f"{table.name}.parquet")
     return str(folder)

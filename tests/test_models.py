@@ -8,6 +8,7 @@ from staycast.operators.boosting import TreeParams, class_balances, fit_trees, s
 from staycast.operators.tuning import Search, tune_trees
 from staycast.operators.vectors import Vocabulary
 from staycast.plans.models import fit_and_score, model_input
+from staycast.queries import models
 from staycast.sources.bundles import BundleFolder
 from tests.support import pairwise_auroc, table, tuples
 
@@ -76,6 +77,8 @@ def test_the_default_search_spans_its_ranges():
     for name in ("trees", "max_depth", "learning_rate", "row_share", "column_share", "min_leaf_weight"):
         low, high = getattr(Search(), name)
         assert all(low <= getattr(params, name) <= high for params in candidates)
+    assert max(params.trees for params in candidates) > 500 and max(params.max_depth for params in candidates) > 8
+    assert models.FIRST_TRIALS.candidates() == candidates[: models.FIRST_TRIALS.n_trials]
     assert 8 < sum(params.learning_rate < 0.017 for params in candidates) < 22
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staycast.columns import STAY
+from staycast.operators import counts as counting
 from staycast.operators.counts import point_in_time_counts
 from staycast.operators.encounters import attach_encounter
 from staycast.operators.events import scope_events
@@ -66,9 +67,32 @@ def test_predictions_of_one_instant_are_shared_out_too(spark, nothing_is_small):
     assert [row.counts for row in hot] == [{"A//b": 300}] * 300
 
 
+def test_a_burst_of_distinct_events_on_one_day_is_swept_by_many_tasks(spark, nothing_is_small, monkeypatch):
+    swept, sweep = [], counting._swept
+
+    def noting(marks, questions, keep):
+        swept.append(marks)
+        return sweep(marks, questions, keep)
+
+    monkeypatch.setattr(counting, "_swept", noting)
+    time, stay = "timestampadd({}, id, TIMESTAMP_NTZ '{}')", f"'s' AS {STAY}"
+    burst = f"{time.format('SECOND', '2020-06-15')} AS event_time"
+    rows = spark.range(20_000).selectExpr(stay, burst, "'A//b' AS code", "1D AS numeric_value")
+    unseen = rows.withColumn("event_time", F.expr("TIMESTAMP_NTZ '2030'"))
+    monthly = f"{time.format('MONTH', '2020-01-01')} AS prediction_dttm"
+    cohort = spark.range(12).selectExpr(stay, "'t' AS task", "hex(id) AS prediction_id", monthly)
+
+    counts = point_in_time_counts(rows.union(unseen), cohort, max_timeline_rows=1000)
+    assert [row.counts for row in counts.sort("prediction_id").collect()] == [{}] * 6 + [{"A//b": 20_000}] * 6
+    timelines = swept[-1].where("time IS NOT NULL").groupBy("timeline").agg(F.sum("n").alias("n"))
+    longest, total = timelines.agg(F.max("n"), F.sum("n")).first()
+    assert longest < 2000 and total == 20_000
+
+
 def test_events_are_shuffled_once_and_their_counts_never(spark, small_dir):
     plan = physical_plan(features.count_features(spark, small_dir))
-    assert len(re.findall(r"\bExchange ", plan)) == 1
+    # The other exchange holds one row per stay: the time of its last prediction.
+    assert sorted(re.findall(r"\bExchange (\w+\(?\w*)", plan)) == ["hashpartitioning(slot", "hashpartitioning(timeline"]
     assert "text_value" not in plan and "numeric_value" not in plan
 
 

@@ -19,6 +19,8 @@ from staycast.queries import (
     sharing_sql,
     streams,
     streams_sql,
+    surveillance,
+    surveillance_sql,
     workflows,
     workflows_sql,
 )
@@ -39,6 +41,11 @@ SQL_OF = {
     cohorts.cohort_extubation_failure: cohorts_sql.EXTUBATION_COHORT,
     cohorts.cohort_sepsis_horizon: cohorts_sql.SEPSIS_COHORT,
     cohorts.cohort_icu_readmission: cohorts_sql.READMISSION_COHORT,
+    surveillance.organ_lab_values: surveillance_sql.ORGAN_LAB_VALUES,
+    surveillance.antibiotic_courses: surveillance_sql.ANTIBIOTIC_COURSES,
+    surveillance.organ_dysfunction: surveillance_sql.ORGAN_DYSFUNCTIONS,
+    surveillance.sepsis_surveillance_onset: surveillance_sql.SEPSIS_ONSETS,
+    surveillance.cohort_sepsis_surveillance: surveillance_sql.SURVEILLANCE_COHORT,
     cohorts.union_cohort_encounters: cohorts_sql.STAYS_IN_SCOPE,
     cohorts.cohort_summary: cohorts_sql.COHORT_SUMMARY,
     cohorts.table_one: cohorts_sql.TABLE_ONE,
@@ -97,6 +104,10 @@ SQL_OF = {
     sharing.report_peak: sharing_sql.PEAK_FIGURES,
     sharing.publish_site_reports: sharing_sql.REPORT_HEADLINES,
     sharing.pool_site_reports: sharing_sql.POOLED_HEADLINES,
+    sharing.pool_uploaded_curves: sharing_sql.POOLED_CURVES_BY_LEAD,
+    sharing.pool_uploaded_calibration: sharing_sql.POOLED_CALIBRATION_BY_LEAD,
+    sharing.pool_uploaded_landmarks: sharing_sql.POOLED_LANDMARK_FIGURES,
+    sharing.pool_uploaded_cohorts: sharing_sql.POOLED_TABLE_ONE,
     streams.stream_event_ingest: streams_sql.INGESTED_EVENTS,
     streams.stream_code_registry: streams_sql.CODES_SO_FAR,
     streams.stream_point_in_time_counts: streams_sql.COUNTS_SO_FAR,

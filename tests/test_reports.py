@@ -79,14 +79,19 @@ def test_predictions_go_to_their_own_sites_private_folder_only(spark, published,
     ("pool", "sql", "tasks"),
     [
         (pooling.pool_calibration, sharing_sql.POOLED_CALIBRATION, EPISODIC),
-        (pooling.pool_curves, sharing_sql.POOLED_CURVES, EPISODIC),
-        (pooling.pool_landmarks, sharing_sql.POOLED_LANDMARKS, "sites > 0"),
+        (pooling.pool_calibration, sharing_sql.POOLED_CALIBRATION_BY_LEAD, "true"),
+        (pooling.pool_curves, sharing_sql.POOLED_CURVES_BY_LEAD, "true"),
+        (pooling.pool_trajectories, sharing_sql.POOLED_LANDMARKS, "sites > 0"),
+        (pooling.pool_landmarks, sharing_sql.POOLED_LANDMARK_FIGURES, "true"),
     ],
-    ids=["calibration", "curves", "landmarks"],
+    ids=["episodic calibration", "calibration", "curves", "trajectories", "landmarks"],
 )
-def test_pooling_the_files_equals_pooling_the_rows(spark, published, medium_dir, pool, sql, tasks):
+def test_pooling_the_files_equals_pooling_the_rows(spark, published, medium_dir, tmp_path, pool, sql, tasks):
+    uploads = shutil.copytree(published, tmp_path / "uploads", ignore=shutil.ignore_patterns("*_private"))
     expected = run_sql(f"FROM ({sql}) WHERE {tasks}", medium_dir)
-    assert_same_table(pool(spark, published).where(tasks).select(*expected.column_names).toArrow(), expected)
+    assert_same_table(pool(spark, uploads).where(tasks).select(*expected.column_names).toArrow(), expected)
+    if "sites_suppressed" in expected.column_names:
+        assert any(expected["sites_suppressed"].to_pylist())
 
 
 def test_a_report_made_under_other_rules_is_not_pooled_with_the_rest(spark, published, tmp_path):

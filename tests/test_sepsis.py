@@ -1,28 +1,33 @@
-from collections import defaultdict
-from datetime import date, timedelta
+from datetime import date
 
 import pytest
 
 from staycast.columns import STAY
+from staycast.operators import sepsis
 from staycast.operators.encounters import stitch_encounters
-from staycast.operators.sepsis import surveillance_onsets
-from staycast.queries import cohorts
-from staycast.queries.cohorts_sql import MEMBERS, PREDICTION_GRIDS, local, token
-from tests.support import at, run_sql, table, tuples
+from staycast.queries import surveillance, surveillance_sql
+from tests.support import assert_same_table, at, run_sql, table
 
 ORGANS = ["vasopressor", "ventilation", "lactate", "creatinine", "bilirubin", "platelets"]
 
-# Made-up stays that begin on day 0, each as (day, what, value) records. A capital letter is a dose of that antibiotic.
+# Made-up stays that begin on day 0, each as (day, what, value) records. A capital letter is a dose of that antibiotic,
+# which is injected unless it is P.
 INFECTED = [(5, "blood_culture", None), *[(day, "A", None) for day in (5, 6, 7, 8)]]
 FAILING = [(5, "blood_culture", None), (5, "serum_lactate", 2.0)]
+KIDNEYS = INFECTED + [(4, "serum_creatinine", 1.0), (6, "serum_creatinine", 2.0)]
 CASES = {
     "no organ fails": (INFECTED + [(5, "serum_lactate", 1.9)], None),
     "fails outside the window": (INFECTED + [(8, "serum_lactate", 9.0)], None),
     "fails before the culture": (INFECTED + [(3, "serum_lactate", 9.0)], (3, "hospital", ["lactate"])),
+    "normal in mg/dl": (INFECTED + [(5, "serum_lactate", 9.0)], None),
+    "raised in mg/dl": (INFECTED + [(5, "serum_lactate", 19.0)], (5, "hospital", ["lactate"])),
+    "raised in unknown": (INFECTED + [(5, "serum_lactate", 99.0)], None),
     "new pressor and ventilator": (INFECTED + [(7, "pressor", None), (6, "imv", None)], (5, "hospital", ORGANS[:2])),
     "old pressor and ventilator": (
         INFECTED + [(day, what, None) for day in range(9) for what in ("pressor", "imv")], None
     ),
+    "kidneys": (KIDNEYS, (5, "hospital", ["creatinine"])),
+    "kidneys at end stage": (KIDNEYS, None),
     "late, judged by the window": (INFECTED + [(0, "serum_creatinine", 0.5), (5, "serum_creatinine", 3.0)], None),
     "early, judged by the stay": (
         [(day - 4, what, None) for day, what, _ in INFECTED] + [
@@ -40,9 +45,10 @@ CASES = {
     "three days, then died": (FAILING + [(day, "A", None) for day in (5, 6, 7)], (5, "hospital", ["lactate"])),
     "one day, much later died": (FAILING + [(5, "A", None)], None),
     "every other day": (FAILING + [(day, "A", None) for day in (7, 9, 11)], (5, "hospital", ["lactate"])),
-    "change of drug": (
-        FAILING + [(day, drug, None) for day, drug in enumerate("AABB", 4)], (4, "hospital", ["lactate"])
+    "change to pills": (
+        FAILING + [(day, drug, None) for day, drug in enumerate("AAPP", 4)], (4, "hospital", ["lactate"])
     ),
+    "pills only": (FAILING + [(day, "P", None) for day in (5, 6, 7, 8)], None),
     "gap between drugs": (FAILING + [(4, "A", None), (5, "A", None), (7, "B", None), (8, "B", None)], None),
     "drug is not new": (FAILING + [(day, "A", None) for day in range(12)], None),
 }
@@ -50,6 +56,7 @@ CASES = {
 
 def test_each_clause_of_the_definition(spark):
     records = [(name, at(24 * day + 12), what, value) for name, (rows, _) in CASES.items() for day, what, value in rows]
+    records = table(spark, "hospitalization_id string, time timestamp_ntz, what string, value double", records)
     stays = table(
         spark,
         """hospitalization_id string, patient_id string, admission_dttm timestamp_ntz, discharge_dttm timestamp_ntz,
@@ -59,107 +66,54 @@ def test_each_clause_of_the_definition(spark):
             for name in CASES
         ],
     )
-    labs = table(
-        spark,
-        """hospitalization_id string, lab_collect_dttm timestamp_ntz, lab_category string, lab_value_numeric double,
-        lab_result_dttm timestamp_ntz""",
-        [(*record, None) for record in records],
-    )
-    groups = {"A": "sepsis_antibiotic", "B": "Sepsis Antibiotic", "pressor": "vasopressor"}
-    medications = table(
-        spark,
-        """hospitalization_id string, admin_dttm timestamp_ntz, med_category string, med_group string,
-        mar_action_category string""",
-        [(name, time, what, groups.get(what), "given") for name, time, what, _ in records],
+
+    def view(*columns: str):
+        return records.selectExpr("hospitalization_id", *columns)
+
+    medications = view(
+        "time AS admin_dttm",
+        "what AS med_category",
+        "CASE WHEN what = 'pressor' THEN 'vasopressor' WHEN length(what) = 1 THEN 'Sepsis Antibiotic' END AS med_group",
+        "'given' AS mar_action_category",
+        "what = 'pressor' AS is_continuous",
+        "1D AS med_dose",
     )
-    breathing = table(
-        spark, "hospitalization_id string, recorded_dttm timestamp_ntz, device_category string", [
-            row[:3] for row in records
-        ]
+    route = "IF(what = 'P', 'enteral', 'IV') AS route"
+    orders = view("1L AS order_id", "time AS ordered_dttm", "what AS med_category", route)
+    unit = "IF(hospitalization_id LIKE '% in %', substring_index(hospitalization_id, ' ', -1), 'standard') AS unit"
+    results = view("1L AS result_id", "time AS collect_dttm", "what AS lab_category", "value AS lab_value", unit)
+    factors = [*[(test, "standard", 1.0) for test in sepsis.CRITERIA[2:]], (sepsis.LACTATE, "mg/dl", 0.111)]
+    factors = table(spark, "lab_category string, unit string, factor double", factors)
+
+    index = stitch_encounters(stays)
+    dysfunctions = sepsis.organ_dysfunction(
+        index,
+        sepsis.blood_cultures(index, view("time AS lab_collect_dttm", "what AS lab_category")),
+        sepsis.new_organ_support(index, medications, view("time AS recorded_dttm", "what AS device_category")),
+        sepsis.organ_lab_values(index, results, factors),
+        view("hospitalization_id LIKE '%end stage' AS end_stage"),
     )
+    onsets = sepsis.surveillance_onsets(index, sepsis.antibiotic_courses(index, medications, orders), dysfunctions)
     found = {
         row[STAY]: ((row.onset_date - date(2020, 1, 1)).days, row.onset_type, [organ for organ in ORGANS if row[organ]])
-        for row in surveillance_onsets(stitch_encounters(stays), labs, medications, breathing).collect()
+        for row in onsets.collect()
     }
     assert found == {name: expected for name, (_, expected) in CASES.items() if expected}
 
 
-RECORDS = f"""
-WITH members AS ({MEMBERS})
-SELECT hospitalization_join_id AS stay, time::DATE - DATE '1970-01-01' AS day, kind, drug, value FROM (
-    SELECT hospitalization_id, {local('coalesce(lab_collect_dttm, lab_result_dttm)')} AS time,
-           {token('lab_category')} AS kind, NULL AS drug, lab_value_numeric AS value FROM labs
-    UNION ALL SELECT hospitalization_id, {local('admin_dttm')}, {token('med_group')},
-        nullif({token('med_category')}, ''), NULL
-    FROM medication_admin WHERE {token('mar_action_category')} = 'given'
-        OR ({token('med_group')} = 'vasopressor' AND {token('mar_action_category')} IN ('start', 'dose_change'))
-    UNION ALL SELECT hospitalization_id, {local('recorded_dttm')}, {token('device_category')}, NULL, NULL
-    FROM respiratory_support
-    UNION ALL SELECT hospitalization_id, stay_start, 'admitted', NULL, NULL FROM members
-    UNION ALL SELECT hospitalization_id, ended, {token('discharge_category')}, NULL, NULL FROM members
-    QUALIFY row_number() OVER (PARTITION BY hospitalization_join_id ORDER BY ended DESC, hospitalization_id DESC) = 1
-) JOIN members USING (hospitalization_id) WHERE time IS NOT NULL
-"""
-
+@pytest.fixture(scope="module")
+def onsets(spark, medium_dir):
+    return surveillance.sepsis_surveillance_onset(spark, medium_dir)
 
-def onset_day(records: dict[str, list[tuple]]) -> int | None:
-    """One stay's first onset, by trying every culture against every day."""
-    uses = {
-        kind: {(day, drug) for day, drug, _ in records[kind]} for kind in ("sepsis_antibiotic", "vasopressor", "imv")
-    }
-    doses = uses.pop("sepsis_antibiotic")
-    new = {(day, drug) for day, drug in doses if not {(day - 1, drug), (day - 2, drug)} & doses}
-    left = min((day for kind in ("expired", "hospice", "other_hospital") for day, *_ in records[kind]), default=None)
 
-    def treated_days(day, drug):
-        following = [later for later in (day + 1, day + 2) if (later, drug) in doses]
-        return set(range(day, following[0])) | treated_days(following[0], drug) if following else {day}
+def test_the_onsets_of_a_larger_sample_match_their_sql(onsets, medium_dir):
+    assert_same_table(onsets.toArrow(), run_sql(surveillance_sql.SEPSIS_ONSETS, medium_dir))
 
-    def sustained(start):
-        treated = set().union(*[treated_days(day, drug) for day, drug in new if day >= start])
-        return set(range(start, start + 4)) <= treated or (
-            left and start <= left and set(range(start, left)) <= treated
-        )
 
-    onsets = []
-    for culture, *_ in records["blood_culture"]:
-        window = range(culture - 2, culture + 3)
-        starts = [day for day, _ in new if day in window and sustained(day)]
-        early = min([culture, *starts]) - records["admitted"][0][0] < 2
-        failures = [day for given in uses.values() for day, drug in given if (day - 1, drug) not in given]
-        for test, best, fails in [
-            ("serum_lactate", min, lambda value, _: value >= 2),
-            ("serum_creatinine", min, lambda value, base: value >= 2 * base),
-            ("serum_bilirubin", min, lambda value, base: value >= max(2, 2 * base)),
-            ("platelets", max, lambda value, base: value < 100 <= base and value <= base / 2),
-        ]:
-            results = [(day, value) for day, _, value in records[test] if (value or 0) > 0 and (early or day in window)]
-            failures += [
-                day for day, value in results if day in window and fails(value, best(one for _, one in results))
-            ]
-        failures = [day for day in failures if day in window]
-        if starts and failures:
-            onsets.append(min(culture, *starts, *failures))
-    return min(onsets, default=None)
-
-
-@pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
-def test_onsets_equal_a_search_stay_by_stay(spark, request, tables):
-    folder = request.getfixturevalue(tables)
-    stays = defaultdict(lambda: defaultdict(list))
-    for row in run_sql(RECORDS, folder).to_pylist():
-        stays[row["stay"]][row["kind"]].append((row["day"], row["drug"], row["value"]))
-    expected = {
-        stay: date(1970, 1, 1) + timedelta(day) for stay, records in stays.items() if (day := onset_day(records))
-    }
-    assert expected
-    assert dict(tuples(cohorts.sepsis_surveillance_onset(spark, folder), STAY, "onset_date")) == expected
-
-
-def test_the_surveillance_cohort_is_the_hourly_grid_cut_at_the_onsets(spark, medium_dir):
-    onsets = dict(tuples(cohorts.sepsis_surveillance_onset(spark, medium_dir), STAY, "onset_dttm"))
-    hours = run_sql(f"FROM ({PREDICTION_GRIDS}) WHERE grid = 'hourly'", medium_dir).to_pylist()
-    ahead = {row["prediction_id"]: onsets.get(row[STAY], at(10**6)) - row["prediction_dttm"] for row in hours}
-    assert dict(tuples(cohorts.cohort_sepsis_surveillance(spark, medium_dir), "prediction_id", "label")) == {
-        prediction: int(wait <= timedelta(hours=6)) for prediction, wait in ahead.items() if wait > timedelta(0)
-    }
+def test_no_prediction_is_made_once_any_sign_of_the_event_has_shown(spark, onsets, medium_dir):
+    assert onsets.where("to_date(onset_dttm) != onset_date").isEmpty()
+    assert not onsets.where("dysfunction_dttm < least(culture_dttm, antibiotic_dttm)").isEmpty()
+    septic = surveillance.cohort_sepsis_surveillance(spark, medium_dir).join(onsets, STAY)
+    too_late = "count_if(prediction_dttm >= least(culture_dttm, antibiotic_dttm, dysfunction_dttm))"
+    positives, late = septic.selectExpr("sum(label)", too_late).first()
+    assert positives > 0 and late == 0

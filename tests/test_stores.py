@@ -1,13 +1,17 @@
 import json
+import os
+import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from staycast.errors import MissingStageError, StaleCountsError
 from staycast.operators.vectors import Vocabulary
+from staycast.sources import files
 from staycast.sources.bundles import read_vocabulary, write_vocabulary
 from staycast.sources.schemas import COUNTS, Table
+from staycast.sources.scratch import checkpointed, shared_folder, staged, staged_result
 from staycast.sources.stores import CountStore, SealedTable, TaskTables
 from staycast.sources.upserts import UpsertTable
 from tests.support import at, table, tuples
@@ -89,7 +93,7 @@ def test_vocabulary_files(spark, tmp_path):
 )
 def test_upserts_survive_stops_repeats_and_snapshots(spark, tmp_path, adding, final):
     merge = [F.sum("n").alias("n")] if adding else ()
-    target = UpsertTable(spark, str(tmp_path), StructType.fromDDL(PAIRS.ddl), ["task"], merge, snapshot_every=2)
+    target = UpsertTable(spark, str(tmp_path), PAIRS.schema, ["task"], merge, snapshot_every=2, n_buckets=1)
     assert tuples(target.read()) == []
     for batch, key in enumerate("cabab"):
         with pytest.raises(Exception, match="stopped"):
@@ -100,3 +104,31 @@ def test_upserts_survive_stops_repeats_and_snapshots(spark, tmp_path, adding, fi
     assert tuples(target.read(up_to=1)) == [("a", 1), ("c", 0)]
     assert tuples(target.read(only=pairs(spark, ("b", 0), ("b", 1)))) == [final[1]]
     assert sorted(path.name for path in (tmp_path / "snapshots").iterdir()) == ["2", "4"]
+
+
+def test_a_batch_opens_and_compacts_only_the_buckets_that_it_touches(spark, tmp_path):
+    target = UpsertTable(spark, str(tmp_path), PAIRS.schema, ["task"], snapshot_every=2)
+    everything = [(f"key {number}", 0) for number in range(100)]
+    for batch, rows in enumerate([everything, [("key 0", 1)], [], [("key 0", 2)]]):
+        target.upsert(batch, pairs(spark, *rows))
+    assert len(list(tmp_path.glob("snapshots/*/*=*"))) == 1
+    assert len(target.read(only=pairs(spark, ("key 0", 0))).inputFiles()) == 1
+    assert tuples(target.read()) == sorted([("key 0", 2), *everything[1:]])
+
+
+def test_a_signature_notices_a_nested_file_that_changed_but_kept_its_size(spark, tmp_path):
+    nested = tmp_path / "a table" / "day=1" / "part-0.csv"
+    nested.parent.mkdir(parents=True)
+    nested.write_text("1.0")
+    before = files.signature(spark, str(tmp_path / "a table"))
+    assert files.signature(spark, str(shutil.copytree(tmp_path / "a table", tmp_path / "moved" / "t"))) == before
+    nested.write_text("2.0")
+    os.utime(nested, (0, nested.stat().st_mtime + 1))
+    assert files.signature(spark, str(tmp_path / "a table")) != before
+
+
+def test_intermediate_results_go_once_the_outcome_is_staged(spark):
+    before = set(Path(shared_folder(spark)).glob("*/*"))
+    result = staged_result(spark, lambda: staged(checkpointed(pairs(spark, ("a", 1)))))
+    assert tuples(result) == [("a", 1)]
+    assert len(set(Path(shared_folder(spark)).glob("*/*")) - before) == 1

@@ -4,15 +4,16 @@ import shutil
 from pathlib import Path
 
 import numpy as np
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from staycast.operators.codes import type_codes
-from staycast.operators.counts import count_cells
 from staycast.queries import cohorts_sql, streams, streams_sql
+from staycast.sources import buckets
 from staycast.sources.schemas import COHORT, EVENTS, HOSPITALIZATION
+from staycast.sources.scratch import shared_folder
 from staycast.sources.tables import TableFolder
-from staycast.streaming import records
+from staycast.streaming import live, records
 from tests.support import assert_same_table, run_sql
 
 DELIVERIES = 3
@@ -25,10 +26,10 @@ class Inbox:
         self.source, self.folder, self.streamed = Path(source), folder, [f"{name}.parquet" for name in streamed]
         shutil.copytree(source, folder, ignore=shutil.ignore_patterns(*self.streamed))
 
-    def deliver(self, number: int) -> None:
+    def deliver(self, number: int, out_of: int = DELIVERIES) -> None:
         for name in self.streamed:
             rows = pq.read_table(self.source / name)
-            share = np.random.default_rng(0).permutation(len(rows))[number::DELIVERIES]
+            share = np.random.default_rng(0).permutation(len(rows))[number::out_of]
             (self.folder / name).mkdir(exist_ok=True)
             pq.write_table(rows.take(share), self.folder / name / f"{number}.parquet")
 
@@ -48,6 +49,7 @@ def forget_last_commit(out: Path) -> None:
             (streams.stream_stitch_encounters, ["hospitalization"], cohorts_sql.STAYS),
             (streams.stream_event_ingest, ["vitals", "labs"], streams_sql.INGESTED_EVENTS),
             (streams.stream_code_registry, ["coded_events"], streams_sql.CODES_SO_FAR),
+            (streams.stream_point_in_time_counts, ["coded_events"], streams_sql.COUNTS_SO_FAR),
             (streams.stream_stay_alarms, ["risk_scores"], streams_sql.STAY_ALARMS),
             (streams.stream_calibration_monitor, ["risk_scores"], streams_sql.MONTHLY_CALIBRATION),
         ]
@@ -62,26 +64,40 @@ def test_a_stream_resumes_without_losing_or_doubling(spark, odd_dir, tmp_path, q
     assert_same_table(result.toArrow(), run_sql(sql, odd_dir))
 
 
-def test_counts_take_in_late_events_and_replayed_batches(spark, odd_dir, tmp_path):
-    inbox, out, whole = Inbox(odd_dir, tmp_path / "in", "coded_events"), tmp_path / "out", TableFolder(spark, odd_dir)
+def test_counts_take_in_new_codes_and_numbers_that_change_a_feature(spark, odd_dir, tmp_path):
+    inbox, out = Inbox(odd_dir, tmp_path / "in", "coded_events"), tmp_path / "out"
+    events = pq.read_table(inbox.source / "coded_events.parquet")
+    # The first delivery lacks most codes, and has no number for those that it has.
+    first = pc.and_(pc.starts_with(events["code"], "LAB").fill_null(False), events["numeric_value"].is_null())
+    (inbox.folder / "coded_events.parquet").mkdir()
+    for number, chosen in enumerate([first, pc.invert(first)]):
+        pq.write_table(events.filter(chosen), inbox.folder / "coded_events.parquet" / f"{number}.parquet")
+        result = streams.stream_point_in_time_counts(spark, str(inbox.folder), str(out))
+        assert_same_table(result.toArrow(), run_sql(streams_sql.COUNTS_SO_FAR, str(inbox.folder)))
 
-    def catch_up():
-        events = TableFolder(spark, inbox.folder).stream(EVENTS, files_per_batch=1)
-        return records.live_counts(events, whole.read(COHORT), type_codes(whole.read(EVENTS)), str(out)).catch_up()
 
-    inbox.deliver(2)
-    catch_up()
-    forget_last_commit(out)
-    inbox.deliver(0)
-    inbox.deliver(1)
-    assert_same_table(count_cells(catch_up()).toArrow(), run_sql(streams_sql.COUNTS_SO_FAR, odd_dir))
+def test_a_long_run_keeps_a_bounded_number_of_folders(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(live, "SNAPSHOT_EVERY", 1)
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 300)
+    inbox, out = Inbox(odd_dir, tmp_path / "in", "coded_events"), tmp_path / "out"
+    for number in range(7):
+        inbox.deliver(number, out_of=7)
+    tables = TableFolder(spark, inbox.folder)
+    counts = records.live_counts(tables.stream(EVENTS, files_per_batch=1), tables.read(COHORT), str(out))
+
+    scratch_before = set(Path(shared_folder(spark)).glob("*/*"))
+    assert_same_table(counts.catch_up().toArrow(), run_sql(streams_sql.COUNTS_SO_FAR, odd_dir))
+    assert sorted(str(path.relative_to(out / "table")) for path in out.glob("table/*/*")) == [
+        "changes/6", "snapshots/5", "snapshots/6"
+    ]
+    assert set(Path(shared_folder(spark)).glob("*/*")) <= scratch_before
 
 
 def test_a_running_stream_follows_new_files(spark, odd_dir, tmp_path):
     inbox = Inbox(odd_dir, tmp_path / "in", "hospitalization")
     inbox.deliver(0)
-    live = records.live_stays(TableFolder(spark, inbox.folder).stream(HOSPITALIZATION), str(tmp_path / "out"))
-    running = live.follow(every="1 second")
+    stays = records.live_stays(TableFolder(spark, inbox.folder).stream(HOSPITALIZATION), str(tmp_path / "out"))
+    running = stays.follow(every="1 second")
     try:
         for number in range(1, DELIVERIES):
             running.processAllAvailable()
@@ -89,4 +105,4 @@ def test_a_running_stream_follows_new_files(spark, odd_dir, tmp_path):
         running.processAllAvailable()
     finally:
         running.stop()
-    assert_same_table(live.read().toArrow(), run_sql(cohorts_sql.STAYS, odd_dir))
+    assert_same_table(stays.read().toArrow(), run_sql(cohorts_sql.STAYS, odd_dir))

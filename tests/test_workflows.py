@@ -10,14 +10,18 @@ import pytest
 
 from staycast.cli import main
 from staycast.errors import MissingStageError, StaleCountsError
-from staycast.plans.cohorts import build_cohorts, encounter_index
+from staycast.plans.cohorts import build_cohorts, encounter_index, write_cohorts
 from staycast.plans.events import build_event_store
 from staycast.plans.features import build_vocabulary, featurize
 from staycast.plans.models import infer, train
 from staycast.plans.workflows import validate_models
+from staycast.queries.workflows import audit_label_change
+from staycast.queries.workflows_sql import LABEL_CHANGES
 from staycast.site import Site
-from staycast.sources.stores import count_store, prediction_store, read_cohorts, read_events
-from tests.support import tuples
+from staycast.sources.layout import Workspace
+from staycast.sources.stores import count_store, labelling_tasks, prediction_store, read_cohorts, read_events
+from staycast.tasks import KNOWN_TASKS, TASKS, task_names
+from tests.support import assert_same_table, run_sql, tuples
 
 TWO_TASKS = ["--task", "mortality", "--task", "readmission"]
 
@@ -108,6 +112,38 @@ def test_stores_are_kept_until_something_that_they_depend_on_changes(spark, odd_
     assert 0 < read_cohorts(spark, site.workspace)[0].count() < n_rows
 
 
+@pytest.mark.parametrize("narrowing", [{"holdout_only": True}, {"tasks": "readmission"}], ids=["holdout", "one task"])
+def test_counting_refuses_an_event_store_that_lacks_some_stays(spark, odd_dir, tmp_path, narrowing):
+    site = Site("s", odd_dir, str(tmp_path), domains={"VITAL": None})
+    write_cohorts(spark, site, ["readmission", "sepsis"])
+    build_event_store(spark, site, **narrowing)
+    with pytest.raises(MissingStageError, match="lacks .* stays.*build_event_store"):
+        featurize(spark, site.workspace)
+    assert not featurize(spark, site.workspace, **narrowing).isEmpty()
+
+
+def test_training_without_a_report_still_gives_the_auroc_of_each_split(owner):
+    figures = json.loads(Path(owner.workspace.split_aurocs).read_text())
+    assert [(row["task"], row["split"]) for row in figures] == [("mortality", "test"), ("mortality", "train")]
+    assert figures[1]["auroc"] > 0.5
+
+
+def test_changed_label_rules_are_measured_and_change_only_their_own_hashes(spark, odd_dir, tmp_path):
+    audit, expected = audit_label_change(spark, odd_dir, str(tmp_path)), run_sql(LABEL_CHANGES, odd_dir)
+    assert_same_table(audit.select(*expected.column_names).toArrow(), expected)
+    assert dict(tuples(audit, "task", "old_hash")) == {task.name: task.digest for task in TASKS}
+    stamped = labelling_tasks(spark, Workspace(str(tmp_path / "new"), "hospital"), task_names(TASKS))
+    assert dict(tuples(audit, "task", "new_hash")) == {task.name: task.digest for task in stamped}
+
+
+def test_a_task_hash_follows_the_rules_and_not_their_spelling():
+    mortality, *_, sepsis = KNOWN_TASKS
+    assert len({task.digest for task in KNOWN_TASKS}) == len(KNOWN_TASKS)
+    assert len({mortality.with_rules({"categories": own}).digest for own in (["a", "b"], ("b", "a", "b"))}) == 1
+    assert sepsis.with_rules(json.loads(json.dumps(sepsis.rules)) | {"horizon_hours": 6.0}).digest == sepsis.digest
+    assert sepsis.with_rules({"sepsis": {"lactate_mmol_l": 4}}).digest != sepsis.digest
+
+
 def test_a_stage_names_the_one_that_has_to_run_first(spark, owner, tmp_path):
     fresh = replace(owner, out_dir=str(tmp_path))
     for missing, stage in [
@@ -131,6 +167,8 @@ def test_bad_settings_are_rejected_before_any_work(spark, owner):
         Site.from_settings({"name": "a", "data_dir": "b", "out_dir": "c", "timezone": "UTC"})
     with pytest.raises(ValueError, match="time zone"):
         replace(owner, time_zone="Middle/Earth")
+    with pytest.raises(ValueError, match="label rules"):
+        replace(owner, label_rules={"mortality": {"horizon_hours": 3}})
 
 
 def test_the_example_settings_are_the_defaults():
