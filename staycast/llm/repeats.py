@@ -123,7 +123,9 @@ def _repeated_runs(texts: DataFrame, units: Units) -> DataFrame:
         lists = struct_lists(np.append(firsts, len(runs)), first=first, end=first + runs["n_words"])
         yield pa.record_batch({"key": runs["key"][firsts], "runs": lists})
 
-    by_digest = to_digest.deliver(texts.mapInArrow(lambda batches: to_digest.pack(digested(batches)), PARCELS))
+    # What a load knows depends on its rows, so a task that is run again has to meet them in the same order.
+    in_order = texts.sortWithinPartitions("key")
+    by_digest = to_digest.deliver(in_order.mapInArrow(lambda batches: to_digest.pack(digested(batches)), PARCELS))
     by_document = to_document.deliver(by_digest.applyInArrow(rank_bucket, PARCELS))
     return by_document.applyInArrow(gather_runs, f"key long, runs {_RUNS}")
 
@@ -176,7 +178,8 @@ def cut_repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
     last, and of repeated rows one keeps its text. Other columns pass through, but for one named ``removed``. An empty
     table stays empty.
     """
-    return _trimmed(docs, units).select(F.col("row").withField("removed", F.col("removed")).alias("row")).select("row.*")
+    row = F.col("row").withField("removed", F.col("removed"))
+    return _trimmed(docs, units).select(row.alias("row")).select("row.*")
 
 
 def drop_repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
