@@ -4,8 +4,9 @@ The first pass counts how many documents hit each cell of a Bloom filter, and ke
 the second pass, a document with any cell outside those is certainly unique and passes straight through. Only the rest
 are shuffled and compared, by SHA-256.
 
-The filter's size is bounded, because it is broadcast. Beyond some hundred million documents it fills up and lets more
-of the unique ones into the shuffle; the result is the same.
+The counts are a table that grows with the corpus, in several layers. Only the cells that were hit twice are broadcast,
+with the layers folded into one of bounded size. Beyond some hundred million *repeated* texts that one fills up and
+lets more unique ones into the shuffle; the result is the same.
 """
 
 import math
@@ -21,6 +22,7 @@ from staycast.sources.scratch import staged
 MAX_FILTER_BYTES = 256 * 2**20
 
 _CELLS_PER_DOCUMENT = 16
+_COUNTED_LAYERS = 16
 _PROBES = 3
 # All probes of a document fall into one block, which is one of Spark's bitmaps.
 _BLOCK_BYTES = 4096
@@ -39,13 +41,15 @@ class RepeatFilter:
     """A Bloom filter that holds every value that occurs more than once in the column ``digest`` of a staged table."""
 
     def __init__(self, digests: DataFrame, max_bytes: int = MAX_FILTER_BYTES):
-        wanted = math.ceil(digests.count() * _CELLS_PER_DOCUMENT / _BLOCK_CELLS)
+        wanted = max(1, math.ceil(digests.count() * _CELLS_PER_DOCUMENT / _BLOCK_CELLS))
         n_blocks = max(1, min(wanted, max_bytes // _BLOCK_BYTES))
+        n_layers = math.ceil(_COUNTED_LAYERS * wanted / n_blocks)
         # Never null, or the join would test for that with a second evaluation of the digest.
         self._block = F.coalesce(F.pmod(F.xxhash64("digest"), F.lit(n_blocks)), F.lit(0))
         self._cells = [F.xxhash64("digest", F.lit(probe)).bitwiseAND(_BLOCK_CELLS - 1) for probe in range(_PROBES)]
-        hits = digests.select(self._block.alias("block"), F.explode(F.array(self._cells)).alias("cell"))
-        hit_twice = hits.groupBy("block", "cell").count().where("count > 1")
+        layer = F.pmod(F.xxhash64("digest", F.lit(_PROBES)), F.lit(n_layers)).alias("layer")
+        hits = digests.select(layer, self._block.alias("block"), F.explode(F.array(self._cells)).alias("cell"))
+        hit_twice = hits.groupBy("layer", "block", "cell").count().where("count > 1")
         self._bitmaps = staged(hit_twice.groupBy("block").agg(F.bitmap_construct_agg("cell").alias("bitmap")))
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
