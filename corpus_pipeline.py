@@ -28,12 +28,12 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in the case of A to Z, keep one, with the largest id. Empty texts are one such group."""
+    """Of texts that differ only in the case of A to Z, keep one, with the largest id. Empty texts are one group."""
     return exact_dedup.drop_exact_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of similar documents keep one, with the least id. A text without words is in no group, and stays."""
+    """Of each group of similar documents keep one, with the least id. Texts without words all stay."""
     return jaccard.drop_near_copies(docs)
 
 

@@ -47,7 +47,8 @@ def _definition_from_ranks(rank_file: bytes, pattern: str) -> str:
     splits = (_last_merge(token, ranks) for token in sorted(ranks, key=ranks.get))
     merges = [(spelling[parts[0]], spelling[parts[1]]) for parts in splits if len(parts) == 2]
 
-    tokenizer = Tokenizer(models.BPE({spelling[token]: rank for token, rank in ranks.items()}, merges, ignore_merges=True))
+    vocabulary = {spelling[token]: rank for token, rank in ranks.items()}
+    tokenizer = Tokenizer(models.BPE(vocabulary, merges, ignore_merges=True))
     to_characters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
     tokenizer.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.Split(Regex(pattern), "isolated"), to_characters])
     tokenizer.decoder = decoders.ByteLevel()
@@ -86,7 +87,7 @@ def _joined(tokens: Texts, bounds: np.ndarray) -> pa.Array:
 def encode(docs: DataFrame, tokenizer: Tokenizer, offsets: bool = True, round_trip: bool = False) -> DataFrame:
     """Add the token ``ids`` of each whole text, by a byte-level tokenizer that does not normalise.
 
-    ``offsets`` adds the ``start`` and ``end`` of each token in code points; tokens that share a character each cover it.
+    ``offsets`` adds the ``start`` and ``end`` of each token in code points; a split character counts for both.
     ``round_trip`` adds ``decoded``, as :func:`decode` would, without sending the ids to Python a second time.
 
     A null or empty text has no ids. Every row is encoded by itself, whatever its id or length, and keeps its other
@@ -106,8 +107,9 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, offsets: bool = True, round_tr
             added.append(_joined(tokens, bounds))
         return added
 
-    wanted = {"ids array<int>": True, "offsets array<struct<start: int, end: int>>": offsets, "decoded binary": round_trip}
-    return with_computed(docs, compute, ", ".join(filter(wanted.get, wanted)), F.make_valid_utf8("text"))
+    optional = {"offsets array<struct<start: int, end: int>>": offsets, "decoded binary": round_trip}
+    schema = ", ".join(["ids array<int>", *filter(optional.get, optional)])
+    return with_computed(docs, compute, schema, F.make_valid_utf8("text"))
 
 
 def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:

@@ -1,7 +1,7 @@
 """A linear-chain conditional random field with the tags 0 and 1, over many sequences at once.
 
-A tagging's probability is proportional to ``exp(sum of the scores of its 1s + coupling * number of adjacent 1s)``, where
-a token's score is the sum of the weights of its features. With two tags, that one number is the whole transition table.
+A tagging's probability is proportional to ``exp(sum of the scores of its 1s + coupling * number of adjacent 1s)``.
+A token's score is the sum of the weights of its features. With two tags, the coupling is the whole transition table.
 """
 
 from typing import NamedTuple

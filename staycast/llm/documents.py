@@ -33,7 +33,7 @@ def texts_of(corpus: DataFrame) -> DataFrame:
 
 
 def look_up(rows: DataFrame, findings: DataFrame, on: str, how: str = "left") -> DataFrame:
-    """Join a staged table to the rows: by broadcast if it measures small, and else by a shuffle that splits hot keys."""
+    """Join a staged table to the rows: by broadcast if it measures small, else by a shuffle that splits hot keys."""
     if fits_broadcast(findings):
         return rows.join(F.broadcast(findings), on, how)
     return join_skewed(rows, findings, on, how)

@@ -91,7 +91,8 @@ class CachingEncoder:
             # Frequent pre-tokens are met early, so the older half is the one worth keeping.
             self._cache = dict(islice(self._cache.items(), MAX_CACHED_PRE_TOKENS // 2))
         unseen = [keys[at].decode(errors="replace") for at in misses]
-        for at, encoding in zip(misses, self.tokenizer.encode_batch_fast(unseen, add_special_tokens=False), strict=True):
+        encodings = self.tokenizer.encode_batch_fast(unseen, add_special_tokens=False)
+        for at, encoding in zip(misses, encodings, strict=True):
             found[at] = np.array(encoding.ids, ID).tobytes()
             if len(keys[at]) <= MAX_CACHED_BYTES:
                 self._cache[keys[at]] = found[at]

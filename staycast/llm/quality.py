@@ -105,7 +105,7 @@ def _with_statistics(docs: DataFrame) -> DataFrame:
 def fit_quality(
     docs: DataFrame, labels: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS, settings: Boosting = Boosting()
 ) -> Forest:
-    """Fit on the statistics of at most ``max_documents`` of the documents that ``labels`` gives a ``quality`` of 0 or 1.
+    """Fit on the statistics of at most ``max_documents`` documents that ``labels`` gives a ``quality`` of 0 or 1.
 
     The texts stay on the executors. Null ids and labels are ignored. Without any label, every text scores 0.5.
     """

@@ -47,7 +47,7 @@ def _lines(text: Column) -> Column:
 
 
 def _passages(lines: Column) -> Column:
-    """The ``depth``, ``digest`` and ``size`` of each line, and of each paragraph, which matches however it is wrapped."""
+    """The ``depth``, ``digest`` and ``size`` of each line, and of each paragraph, however it is wrapped."""
 
     def level(at: Column) -> Column:
         return F.when(F.get(lines, at)["body"] != "", F.get(lines, at)["depth"]).otherwise(-1)
@@ -95,7 +95,7 @@ def _quoted_parents(parsed: DataFrame) -> DataFrame:
 
 
 def _totals_along(steps: DataFrame) -> DataFrame:
-    """For linked lists, each ``step`` with the ``total`` of all weights up to it, by doubling the ``previous`` links."""
+    """For linked lists, each ``step`` with the ``total`` of the weights up to it, by pointer doubling."""
     steps = staged(steps)
     while (waiting := steps.where("previous IS NOT NULL")).count():
         earlier = steps.toDF("conversation", "previous", "further", "gained")
@@ -195,5 +195,6 @@ def format_chats(
         F.sort_array(F.collect_list(message)).alias("messages")
     )
     spoken = F.filter("messages", lambda own: own["content"] != "")
-    turns = F.transform(spoken, lambda own: F.format_string(template, F.nvl(own["role"], F.lit("unknown")), own["content"]))
+    unknown = F.lit("unknown")
+    turns = F.transform(spoken, lambda own: F.format_string(template, F.nvl(own["role"], unknown), own["content"]))
     return chats.withColumn("text", F.array_join(turns, ""))

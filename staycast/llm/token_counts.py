@@ -1,6 +1,6 @@
 """Exact token counts in one pass without a shuffle, by looking up the length of each pre-token in two tiers.
 
-The first tier is a broadcast hash table of frequent pre-tokens. What it lacks is encoded through the worker's own cache.
+The first tier is a broadcast hash table of frequent pre-tokens. What it lacks is encoded through the worker's cache.
 """
 
 from typing import NamedTuple

@@ -197,7 +197,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     stays empty.
     """
     shared = PerWorker(docs.sparkSession, ToxicityModel, *model)
-    return with_computed(docs, lambda texts: _findings(Texts.of(texts), shared.get()), _FINDINGS, F.make_valid_utf8("text"))
+    text = F.make_valid_utf8("text")
+    return with_computed(docs, lambda texts: _findings(Texts.of(texts), shared.get()), _FINDINGS, text)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:

@@ -27,9 +27,12 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def labelled_sample(
-    docs: DataFrame, labels: DataFrame, max_documents: int, describe: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    docs: DataFrame,
+    labels: DataFrame,
+    max_documents: int,
+    describe: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """At most ``max_documents`` documents, about half of them per class where there are enough, with their labels' rows.
+    """At most ``max_documents`` documents, about half per class where there are enough, with their labels.
 
     ``labels`` has a ``doc_id`` and a ``label``; rows without an id, or with another label than 0 or 1, are ignored. An
     id counts once, with its greatest label. ``weight`` says how many labelled rows a document stands for. ``describe``

@@ -43,7 +43,7 @@ class Forest(NamedTuple):
 
 
 def _bin_edges(values: np.ndarray, n_bins: int) -> np.ndarray:
-    """The upper edges of about equally filled bins, each halfway between two values that occur. The last is infinite."""
+    """The upper edges of about equally filled bins, each halfway between two values. The last is infinite."""
     distinct, counts = np.unique(values, return_counts=True)
     last_of_bin = np.unique(np.searchsorted(np.cumsum(counts), np.arange(1, n_bins) * len(values) / n_bins))
     last_of_bin = last_of_bin[last_of_bin < len(distinct) - 1]
