@@ -18,8 +18,8 @@ from staycast.llm.words import hash_ranges
 
 TABLE_SLOTS = 2**19
 MAX_TABLE_ENTRIES = 2**17
-SURVEYED_DOCUMENTS = 4096
-_SURVEYED_CHARACTERS = 4096
+SAMPLE_DOCUMENTS = 4096
+_MAX_SAMPLED_BYTES = 8192
 
 
 def _slots(pre_tokens: pa.Array) -> np.ndarray:
@@ -48,13 +48,13 @@ class LengthTable(NamedTuple):
         return np.where(found, self.lengths[entries].astype(np.int64), -1)
 
 
-def frequent_lengths(docs: DataFrame, tokenizer: Tokenizer, surveyed: int = SURVEYED_DOCUMENTS) -> LengthTable:
-    """The table of the pre-tokens that are most frequent in excerpts of at most ``surveyed`` random documents.
+def frequent_lengths(docs: DataFrame, tokenizer: Tokenizer, n_sampled: int = SAMPLE_DOCUMENTS) -> LengthTable:
+    """The table of the pre-tokens that are most frequent in at most ``n_sampled`` random documents of up to 8 kB.
 
     The choice only decides how often the first tier answers. No count depends on it.
     """
-    excerpts = docs.select(F.substring(F.make_valid_utf8("text"), 1, _SURVEYED_CHARACTERS))
-    drawn = excerpts.sample(min(1.0, surveyed / max(docs.count(), 1)), seed=0).take(surveyed)
+    sample = docs.select("text").sample(min(1.0, n_sampled / max(docs.count(), 1)), seed=0)
+    drawn = sample.where(F.octet_length("text") <= _MAX_SAMPLED_BYTES).take(n_sampled)
     encoder = CachingEncoder(tokenizer.to_str())
     seen = encoder.split(Texts.of(pa.array([row[0] for row in drawn], pa.large_string())))
 

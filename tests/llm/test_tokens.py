@@ -99,8 +99,8 @@ def test_counts_are_exact_whichever_tier_answers(spark):
     tokenizer = queries.load_tokenizer(queries.BYTE_TOKENIZER)
     docs = with_clashes(documents(spark, [*enumerate(ODD_TEXTS), (None, "no id"), (3, "one")]), "n_tokens")
     expected = {text: len(whole(tokenizer, text)) for text in [*ODD_TEXTS, "no id"]}
-    for surveyed in (docs, docs.limit(0)):
-        counted = token_counts.count_tokens(docs, tokenizer, token_counts.frequent_lengths(surveyed, tokenizer))
+    for sampled in (docs, docs.limit(0)):
+        counted = token_counts.count_tokens(docs, tokenizer, token_counts.frequent_lengths(sampled, tokenizer))
         assert dict(counted.select("text", "n_tokens").collect()) == expected
     assert_clashes_kept(counted)
 
