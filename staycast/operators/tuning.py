@@ -21,8 +21,6 @@ from staycast.operators.sampling import MAX_FOLDS, MAX_TUNING_ROWS, grouped_fold
 from staycast.session import run_together
 from staycast.sources.scratch import checkpointed, staged, temporary_results
 
-_OPENING_TRIALS = 8
-
 
 @dataclass(frozen=True)
 class Search:
@@ -35,6 +33,7 @@ class Search:
     row_share: tuple[float, float] = (0.5, 1.0)
     column_share: tuple[float, float] = (0.5, 1.0)
     min_leaf_weight: tuple[float, float] = (1.0, 10.0)
+    opening_trials: int = 8
     max_rows: int = MAX_TUNING_ROWS
     max_folds: int = MAX_FOLDS
     keep_stays_whole: bool = False
@@ -48,13 +47,14 @@ class Search:
     def candidates(self, base: TreeParams = TreeParams()) -> list[TreeParams]:
         """The settings to try. A longer search begins with the trials of a shorter one.
 
-        A fit's time grows with its trees and their depth, so these two ranges open up from below over the first
-        trials. A short search then spends its time on several small models, and not on one huge one.
+        A fit's time grows with its trees and their depth, so these two ranges open up from below over the
+        ``opening_trials``. A short search then spends its time on several small models, and not on one huge one.
         """
         chance = random.Random(self.seed)
 
         def size(trial: int, low: int, high: int) -> int:
-            return chance.randint(low, low + (high - low) * min(trial, _OPENING_TRIALS) // _OPENING_TRIALS)
+            is_open = trial >= self.opening_trials
+            return chance.randint(low, high if is_open else low + (high - low) * trial // self.opening_trials)
 
         return [
             replace(

@@ -1,5 +1,7 @@
 """Intermediate results. They lie in the shared folder that ``spark.checkpoint.dir`` names, and outlive executors."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -27,6 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_single_machine(spark):
             raise StaycastError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="staycast-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -89,6 +89,7 @@ def test_the_search_prefers_trees_deep_enough_for_the_signal(vectors, keep_stays
         trees=(1, 1),
         max_depth=(1, 2),
         column_share=(1, 1),
+        opening_trials=0,
         max_rows=300,
         max_folds=3,
         keep_stays_whole=keep_stays_whole,

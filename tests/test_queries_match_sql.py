@@ -115,6 +115,12 @@ SQL_OF = {
     streams.stream_calibration_monitor: streams_sql.MONTHLY_CALIBRATION,
 }
 
+# The smallest sample has hardly a cell that may leave its site, so the report tests compare these on a larger one.
+POOLS_OF_REPORTS = {sharing.pool_uploaded_curves, sharing.pool_uploaded_calibration, sharing.pool_uploaded_landmarks}
+CASES = [
+    (query, tables) for query in SQL_OF for tables in (["odd"] if query in POOLS_OF_REPORTS else ["sample", "odd"])
+]
+
 
 @pytest.fixture(scope="module")
 def folders(small_dir, odd_dir):
@@ -135,8 +141,7 @@ def results(request, spark, folders):
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["sample", "odd"])
-@pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
+@pytest.mark.parametrize(("query", "tables"), CASES, ids=lambda part: getattr(part, "__name__", part))
 def test_query_matches_its_sql_without_pairing_all_rows(results, folders, query, tables):
     expected = run_sql(SQL_OF[query], folders[tables])
     assert expected.num_rows > 0
