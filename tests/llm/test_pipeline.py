@@ -11,9 +11,9 @@ PIECE_COLUMNS = ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id
 
 
 def toxic_text(folder: str) -> str:
-    """The longest English sample text that is labelled toxic."""
+    """The longest sample text that is labelled toxic, leaving out junk, which may have lost its offending words."""
     docs = pq.read_table(f"{folder}/documents.parquet").join(pq.read_table(f"{folder}/labels.parquet"), "doc_id")
-    return max((doc["text"] for doc in docs.to_pylist() if doc["toxic"] and doc["lang"] == "en"), key=len)
+    return max((doc["text"] for doc in docs.to_pylist() if doc["toxic"] and doc["quality"]), key=len)
 
 
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, medium_dir):
