@@ -1,9 +1,10 @@
 """Connected components of a graph of any size, by alternating large and small stars (Kiveris et al., 2014).
 
-An edge leads from a ``node`` to a smaller ``parent``. The rounds only aggregate and join, so a node with very many
+An edge leads from a ``node`` to a smaller ``parent``. The steps only aggregate and join, so a node with very many
 neighbours is never gathered in one task.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -11,13 +12,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staycast.llm.parcels import loads
+from staycast.llm.parcels import RECORDS_PER_LOAD, loads
 from staycast.operators.joins import join_skewed
 from staycast.sources.scratch import staged
 
 
 def _local_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each load of edges by one star per component of that load, which saves the cluster many rounds."""
+    """Replace each load of edges by one star per component of that load, which saves the cluster many steps."""
     for edges in loads(np.column_stack([batch["node"], batch["parent"]]) for batch in batches):
         nodes, ends = np.unique(edges.ravel(), return_inverse=True)
         ends, root = ends.reshape(-1, 2), np.arange(len(nodes))
@@ -32,7 +33,9 @@ def _local_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _contracted(edges: DataFrame) -> DataFrame:
-    return staged(edges.where("node != parent").distinct().mapInArrow(_local_stars, "node long, parent long"))
+    """The local stars of a staged table, with about one full load for each task, since fuller loads contract better."""
+    n_loads = max(1, math.ceil(edges.count() / RECORDS_PER_LOAD))
+    return staged(edges.coalesce(n_loads).mapInArrow(_local_stars, "node long, parent long"))
 
 
 def _least_parents(edges: DataFrame) -> DataFrame:
@@ -59,12 +62,12 @@ def _are_stars(edges: DataFrame) -> bool:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For a table of two columns of integers, each ``node`` with its ``component``: the least node that it can reach.
+    """For a staged table of two integer columns, each ``node`` with its ``component``, the least node it can reach.
 
     The least node of a component has no row of its own.
     """
     ends = [F.col(name).cast("long") for name in links.columns]
     edges = _contracted(links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent")))
     while not _are_stars(edges):
-        edges = _contracted(_small_star(_large_star(edges)))
+        edges = _contracted(staged(_small_star(_large_star(edges)).distinct()))
     return edges.withColumnRenamed("parent", "component")

@@ -26,8 +26,9 @@ from staycast.operators.joins import join_skewed
 from staycast.session import shuffles_released
 from staycast.sources.scratch import staged, staged_result
 
-# Pivots are drawn anew for as long as the full join would meet more pairs than this per prefix shingle.
-MAX_PAIRS_PER_ENTRY = 8
+# Pivots are drawn anew for as long as the full join would meet more pairs than this per prefix shingle. Below
+# it, testing the filters on all those pairs costs less than shuffling the prefixes once more.
+MAX_PAIRS_PER_ENTRY = 128
 _SUFFIX_PARTS = 16
 
 
@@ -56,7 +57,7 @@ class Similarity:
 
 
 def suffix_bound(left: np.ndarray, right: np.ndarray) -> int:
-    """An upper bound on the overlap of two sorted sets: cut at the same pivots, each part gives at most its smaller side."""
+    """An upper bound on the overlap of two sorted sets: the smaller side of each part between common pivots."""
     cuts = np.arange(1, _SUFFIX_PARTS) * len(left) // _SUFFIX_PARTS
     left_parts = np.diff(cuts, prepend=0, append=len(left))
     right_parts = np.diff(np.searchsorted(right, left[cuts]), prepend=0, append=len(right))
