@@ -129,7 +129,10 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         raise ValueError(f"every piece needs a length from 1 to {capacity}")
     places = broadcast_if_small(small_table(pieces.sparkSession, list(_places(histogram, capacity)), _PLACES))
 
-    ranked = shuffled_ranks(rows.withColumn("identity", F.xxhash64(F.to_json("row"))), ["length"], "identity", seed=0)
+    # The commonest length is ranked in about as many buckets as each of them has pieces, so neither level is large.
+    bucket_bits = max(histogram.values(), default=0).bit_length() // 2 + 1
+    identified = rows.withColumn("identity", F.xxhash64(F.to_json("row")))
+    ranked = shuffled_ranks(identified, ["length"], "identity", seed=0, bucket_bits=bucket_bits)
     placed = ranked.join(places, "length").where("rank BETWEEN first_rank AND last_rank")
     sequence = F.expr("first_sequence + (rank - first_rank) div per_sequence")
     offset = F.expr("first_offset + (rank - first_rank) % per_sequence * length")
@@ -138,7 +141,7 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence of placed pieces: ``sequence_id``, ``n_tokens``, its ``tokens`` and its ``pieces`` in order."""
+    """One row per sequence of placed pieces: ``sequence_id``, ``n_tokens``, ``tokens`` and ``pieces`` in order."""
     piece = F.struct("offset", "doc_id", "piece", "length", "tokens")
     gathered = placed.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"), F.sort_array(F.collect_list(piece)).alias("pieces")
