@@ -1,6 +1,8 @@
 import os
+import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from staycast.session import build_session
@@ -24,7 +26,7 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 and sf0.01", pytrace=False)
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -38,6 +40,17 @@ def medium_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def one_task_dir(data_root, tmp_path_factory) -> str:
+    """One task of the largest sample, for fits at full size. It has enough positive stays to measure them closely."""
+    folder, source = tmp_path_factory.mktemp("readmission"), data_root / "sf0.1"
+    for name in ("coded_events.parquet", "concept_catalog.parquet"):
+        shutil.copyfile(source / name, folder / name)
+    cohort = pq.read_table(source / "task_cohort.parquet", filters=[("task", "=", "readmission")])
+    pq.write_table(cohort, folder / "task_cohort.parquet")
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def odd_dir(spark, tmp_path_factory) -> str:
     return write_odd_tables(tmp_path_factory.mktemp("odd"))
