@@ -75,13 +75,12 @@ def _parts(lines: Column) -> Column:
     )
 
 
-def _quoted_parents(parsed: DataFrame) -> DataFrame:
+def _quoted_parents(passages: DataFrame) -> DataFrame:
     """The ``parent`` of each message that quotations place.
 
     A message answers the one that it quotes most at its outermost level. That one in turn answered the next level's,
     which places it if its own text does not.
     """
-    passages = parsed.select("conversation", "number", F.inline("passages"))
     originals = passages.where("depth = 0").groupBy("conversation", "digest").agg(F.min("number").alias("source"))
     quotes = join_skewed(passages.where("depth > 0"), originals, ["conversation", "digest"]).where("source < number")
     sources = quotes.groupBy("conversation", "number", "depth", "source").agg(F.sum("size").alias("size"))
@@ -161,22 +160,28 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     """
 
     def compute() -> DataFrame:
-        order = F.struct(F.col("turn").isNull(), "turn", "role", F.xxhash64("text"))
-        rows = messages.select("conv_id", "turn", "role", "text").withColumns(
-            {"conversation": F.to_json(F.struct("conv_id")), "order": order}
+        order = F.struct(F.isnull("turn").alias("last"), "turn", "role", F.xxhash64("text").alias("text"))
+        # Once written, the row numbers survive a lost executor. The texts stay behind until the end.
+        parsed = staged(
+            messages.select(
+                F.monotonically_increasing_id().alias("row"),
+                F.to_json(F.struct("conv_id")).alias("conversation"),
+                order.alias("order"),
+                "conv_id",
+                F.inline(F.transform(F.array(_lines(F.col("text"))), _parts)),
+            )
         )
-        numbered = sorted_ranks(rows, ["conversation"], ["order"]).withColumnRenamed("rank", "number")
-        own = ["conversation", "number"]
-        parts = F.inline(F.transform(F.array(_lines(F.col("text"))), _parts))
-        parsed = staged(numbered.select(*own, "conv_id", "turn", "role", parts))
+        ranked = sorted_ranks(parsed.drop("content"), ["conversation"], ["order", "row"])
+        numbered, own = staged(ranked.withColumnRenamed("rank", "number").drop("order")), ["conversation", "number"]
 
-        replies = parsed.select(*own).join(_quoted_parents(parsed), own, "left")
+        quoted = _quoted_parents(numbered.select(*own, F.inline("passages")))
         parent = F.coalesce("parent", F.nullif(F.col("number") - 1, F.lit(0)))
-        replies = replies.select(*own, F.col("parent").isNotNull().alias("linked_by_quote"), parent.alias("parent"))
+        replies = numbered.select(*own, "row").join(quoted, own, "left")
+        replies = replies.withColumns({"linked_by_quote": F.isnotnull("parent"), "parent": parent})
         placed = _in_reply_order(staged(replies))
         answered = placed.select("conversation", F.col("number").alias("parent"), F.col("position").alias("reply_to"))
-        return parsed.join(join_skewed(placed, answered, ["conversation", "parent"], "left"), own).select(
-            "conv_id", "turn", "role", "position", "reply_to", "linked_by_quote", "quote_depth", "content"
+        return parsed.join(join_skewed(placed, answered, ["conversation", "parent"], "left"), "row").select(
+            "conv_id", "order.turn", "order.role", "position", "reply_to", "linked_by_quote", "quote_depth", "content"
         )
 
     return staged_result(messages.sparkSession, compute)
