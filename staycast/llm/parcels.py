@@ -19,7 +19,7 @@ from staycast.llm.words import mix, opens_run
 
 PARCELS = "bucket long, parcel binary"
 RECORDS_PER_BUCKET = 2**20
-RECORDS_PER_LOAD = 2**19
+RECORDS_PER_LOAD = 2**18
 
 # With more buckets than this, parcels would hold too few records, so they reach their buckets in two hops.
 MAX_FAN_OUT = 4096
@@ -30,13 +30,13 @@ def bucket_count(spark: SparkSession, n_records: int) -> int:
     return max(math.ceil(n_records / RECORDS_PER_BUCKET), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def loads(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-    """Join arrays of records until they make a load that is worth sorting."""
+def loads(arrays: Iterable[np.ndarray], at_once: int = 1) -> Iterator[np.ndarray]:
+    """Join arrays of records until they make a load that is worth sorting, or several loads ``at_once``."""
     waiting, size = [], 0
     for records in arrays:
         waiting.append(records)
         size += len(records)
-        if size >= RECORDS_PER_LOAD:
+        if size >= at_once * RECORDS_PER_LOAD:
             load, waiting, size = np.concatenate(waiting), [], 0
             yield load
     if size:

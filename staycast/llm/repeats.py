@@ -107,7 +107,7 @@ def _repeated_runs(texts: DataFrame, units: Units) -> DataFrame:
 
     def repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         earliest = np.empty(0, to_digest.record)
-        for load in loads(to_digest.unpack(batches)):
+        for load in loads(to_digest.unpack(batches), at_once=2):
             found = np.concatenate([earliest, load])
             is_repeat = _is_repeat(found) | (found["digest"] == 0)
             earliest, later = found[~is_repeat], found[is_repeat]
