@@ -7,21 +7,25 @@ further splits, so the ids are exactly those of the whole text.
 
 import os
 import string
-from itertools import islice
+from collections.abc import Iterable
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from staycast.llm.batches import Texts
+from staycast.llm.id_cache import MAX_CACHED_PRE_TOKENS, IdCache
 from staycast.llm.words import lower_ascii
 
 ID = np.dtype("<u4")
-MAX_CACHED_PRE_TOKENS = 400_000
-MAX_CACHED_BYTES = 64
 
+# The library's results take about a kilobyte for each pre-token, so it is given only this many at a time.
+_PRE_TOKENS_PER_CALL = 512
+_PLAIN_WORD = r"^ \pL+$"
 _PROBE = "It's  a probe,\tof CUTS: x1.5 (y)\n\nnaïve café; Σ's 語 end!?\n  next  one "
 
 
@@ -41,19 +45,34 @@ class PreTokens(NamedTuple):
     bounds: np.ndarray
 
 
+def _in_latin_letter(data: np.ndarray) -> np.ndarray:
+    """Which bytes belong to a letter of ASCII or Latin-1. The latter start with C3, as do only × and ÷ besides."""
+    lowered = lower_ascii(data)
+    inside = (lowered >= ord("a")) & (lowered <= ord("z"))
+    leads = np.flatnonzero(data[:-1] == 0xC3)
+    second = data[leads + 1]
+    leads = leads[(second & 0xC0 == 0x80) & (second != 0x97) & (second != 0xB7)]
+    inside[leads] = inside[leads + 1] = True
+    return inside
+
+
+def _packed(ids: Iterable[int], bounds: np.ndarray) -> pa.Array:
+    return Texts(np.fromiter(ids, ID).view(np.uint8), bounds * ID.itemsize).to_arrow()
+
+
 class CachingEncoder:
     """A tokenizer that remembers the ids of a bounded number of pre-tokens. It adds no special tokens and cuts nothing.
 
     A tokenizer that reads across the cuts, as a probe text shows, is given whole texts instead.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, max_cached: int = MAX_CACHED_PRE_TOKENS):
         # Spark gives a task one core, and the library would otherwise take all of the machine's.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._cache: dict[bytes, bytes] = {}
+        self._cache = IdCache(max_cached)
 
         special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         stops = set(string.punctuation + "\n").difference("'", *special)
@@ -64,7 +83,11 @@ class CachingEncoder:
         self._may_cut = in_parts == self.tokenizer.encode(probe, add_special_tokens=False).ids
 
     def split(self, texts: Texts) -> PreTokens:
-        """Cut before each space that follows a visible character, and between a letter and the punctuation after it."""
+        """Cut the texts where their pre-tokens certainly part.
+
+        That is before a space that follows a visible character, between a letter and the punctuation after it, and
+        between a lone line break and the letter after it.
+        """
         data = texts.data
         cut = np.zeros(len(data) + 1, bool)
         if self._may_cut:
@@ -73,33 +96,50 @@ class CachingEncoder:
             visible[1:] &= data[:-1] != 0xC2
             visible[2:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
             cut[1:-1] = visible[:-1] & (data[1:] == 0x20)
-            lowered = lower_ascii(data)
-            letter = (lowered >= ord("a")) & (lowered <= ord("z"))
+            letter = _in_latin_letter(data)
             after_letters = np.flatnonzero(letter[:-1] & ~letter[1:] & ~cut[1:-1]) + 1
             cut[after_letters] = self._ends_word[data[after_letters]]
+            after_breaks = np.flatnonzero(data[1:-1] == ord("\n")) + 2
+            cut[after_breaks] = visible[after_breaks - 2] & letter[after_breaks]
         cut[texts.bounds] = True
         cuts = np.flatnonzero(cut)
         encoded = Texts(data, cuts).to_arrow().dictionary_encode()
         return PreTokens(encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(cuts, texts.bounds))
 
-    def packed_ids(self, pre_tokens: pa.Array) -> list[bytes]:
+    def packed_ids(self, pre_tokens: pa.Array) -> pa.Array:
         """The ids of each pre-token, as the bytes of an array of :data:`ID`."""
-        keys = pre_tokens.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._cache.get, keys))
-        misses = [at for at, ids in enumerate(found) if ids is None]
-        if len(self._cache) > MAX_CACHED_PRE_TOKENS:
-            # Frequent pre-tokens are met early, so the older half is the one worth keeping.
-            self._cache = dict(islice(self._cache.items(), MAX_CACHED_PRE_TOKENS // 2))
-        unseen = [keys[at].decode(errors="replace") for at in misses]
-        encodings = self.tokenizer.encode_batch_fast(unseen, add_special_tokens=False)
-        for at, encoding in zip(misses, encodings, strict=True):
-            found[at] = np.array(encoding.ids, ID).tobytes()
-            if len(keys[at]) <= MAX_CACHED_BYTES:
-                self._cache[keys[at]] = found[at]
-        return found
+        known = self._cache.find(pre_tokens)
+        if not known.null_count:
+            return known
+        unseen = pre_tokens.filter(known.is_null())
+        encoded = self._from_library(unseen)
+        self._cache.add(unseen, encoded)
+        return pc.replace_with_mask(known, known.is_null(), encoded)
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts, one text after another, and the bounds between the texts."""
         pre_tokens = self.split(texts)
-        packed = Texts.of(pa.array(self.packed_ids(pre_tokens.distinct), pa.large_binary()).take(pre_tokens.sequence))
+        packed = Texts.of(self.packed_ids(pre_tokens.distinct).take(pre_tokens.sequence))
         return packed.data.view(ID), packed.bounds[pre_tokens.bounds] // ID.itemsize
+
+    def _from_library(self, pre_tokens: pa.Array) -> pa.Array:
+        plain = pc.match_substring_regex(pre_tokens.view(pa.large_string()), _PLAIN_WORD)
+        packed = pa.nulls(len(pre_tokens), pa.large_binary())
+        for chosen, encode in ((plain, self._as_one_text), (pc.invert(plain), self._one_by_one)):
+            texts = [own.decode(errors="replace") for own in pre_tokens.filter(chosen).to_numpy(zero_copy_only=False)]
+            parts = [encode(texts[at : at + _PRE_TOKENS_PER_CALL]) for at in range(0, len(texts), _PRE_TOKENS_PER_CALL)]
+            if parts:
+                packed = pc.replace_with_mask(packed, chosen, pa.concat_arrays(parts))
+        return packed
+
+    def _as_one_text(self, words: list[str]) -> pa.Array:
+        """Encode plain words in one call, which halves their cost, unless the library parts them in other places."""
+        encoding = self.tokenizer.encode("".join(words), add_special_tokens=False)
+        word_of_token = encoding.word_ids
+        if not self._may_cut or word_of_token[-1:] != [len(words) - 1]:
+            return self._one_by_one(words)
+        return _packed(encoding.ids, np.searchsorted(word_of_token, np.arange(len(words) + 1)))
+
+    def _one_by_one(self, texts: list[str]) -> pa.Array:
+        ids = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return _packed(chain.from_iterable(ids), np.cumsum([0, *map(len, ids)], dtype=np.int64))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from staycast.llm.batches import PerWorker, Texts, row_sums, with_computed
-from staycast.llm.pretokens import ID, MAX_CACHED_BYTES, CachingEncoder
+from staycast.llm.id_cache import MAX_CACHED_BYTES
+from staycast.llm.pretokens import ID, CachingEncoder
 from staycast.llm.words import hash_ranges
 
 TABLE_SLOTS = 2**19
@@ -28,7 +29,7 @@ def _slots(pre_tokens: pa.Array) -> np.ndarray:
 
 
 def _encoded_lengths(encoder: CachingEncoder, pre_tokens: pa.Array) -> np.ndarray:
-    return np.fromiter(map(len, encoder.packed_ids(pre_tokens)), np.int64) // ID.itemsize
+    return pc.binary_length(encoder.packed_ids(pre_tokens)).to_numpy() // ID.itemsize
 
 
 class LengthTable(NamedTuple):

@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+from itertools import product
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,8 +12,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import pre_tokenizers
 
-from staycast.llm import byte_bpe, pretokens, queries, token_counts
+from staycast.llm import byte_bpe, queries, token_counts
 from staycast.llm.batches import Texts
+from staycast.llm.id_cache import MAX_CACHED_BYTES, IdCache
 from staycast.llm.pretokens import CachingEncoder, tokenizer_path
 from tests.llm.corpus import ODD_TEXTS, assert_clashes_kept, documents, prose, with_clashes
 from tests.support import table, tuples
@@ -69,10 +71,45 @@ def test_a_tokenizer_that_reads_across_cuts_gets_whole_texts():
     assert encoded(CachingEncoder(tokenizer.to_str()), ["so, so"]) == [whole(tokenizer, "so, so")]
 
 
-def test_a_full_cache_changes_no_ids(encoder, monkeypatch):
-    monkeypatch.setattr(pretokens, "MAX_CACHED_PRE_TOKENS", 20)
-    for seed in range(4):
-        assert encoded(encoder, [prose(seed, 50)]) == [whole(encoder.tokenizer, prose(seed, 50))]
+def test_a_word_that_opens_a_line_is_encoded_once(encoder):
+    assert encoder.split(Texts.of(pa.array(["zé.\nzé.\nzé"]))).distinct.to_pylist() == ["zé".encode(), b".\n"]
+
+
+def test_every_short_text_around_a_line_break_keeps_its_ids(encoder):
+    texts = ["".join(characters) for characters in product("\n .aé×'\u00a0\u2028", repeat=5)]
+    expected = encoder.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    assert encoded(encoder, texts) == [encoding.ids for encoding in expected]
+
+
+def test_words_that_the_library_splits_further_keep_their_ids():
+    tokenizer = queries.load_tokenizer(queries.BYTE_TOKENIZER)
+    tokenizer.add_tokens(["kale"])
+    texts = [" bakalemi one", " one two", " two fikale"]
+    assert encoded(CachingEncoder(tokenizer.to_str()), texts) == [whole(tokenizer, text) for text in texts]
+
+
+def test_a_full_cache_changes_no_ids(encoder):
+    cramped = CachingEncoder(encoder.tokenizer.to_str(), max_cached=20)
+    for seed in [0, 1, 2, 3] * 2:
+        assert encoded(cramped, [prose(seed, 50)]) == [whole(encoder.tokenizer, prose(seed, 50))]
+
+
+def test_the_cache_remembers_short_pre_tokens_only():
+    cache, pre_tokens = IdCache(), pa.array([b" a", b"b", b"x" * (MAX_CACHED_BYTES + 1)], pa.large_binary())
+    assert cache.find(pre_tokens).null_count == 3
+    cache.add(pre_tokens, pa.array([b"1234", b"", b"5678"], pa.large_binary()))
+    assert cache.find(pre_tokens).to_pylist() == [b"1234", b"", None]
+
+
+@settings(deadline=None, max_examples=200, database=None, derandomize=True)
+@given(st.lists(st.lists(st.binary(max_size=70), unique=True)), st.integers(1, 12))
+def test_the_cache_may_forget_but_never_confuses(batches, capacity):
+    cache, seen = IdCache(capacity), []
+    for batch in batches:
+        cache.add(pa.array(batch, pa.large_binary()), pa.array([key * 2 for key in batch], pa.large_binary()))
+        seen += batch
+        found = cache.find(pa.array(seen, pa.large_binary())).to_pylist()
+        assert all(ids in (None, key * 2) for key, ids in zip(seen, found, strict=True))
 
 
 def test_odd_rows_are_encoded_with_offsets_and_decoded_again(spark, converted, by_ranks):
