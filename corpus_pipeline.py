@@ -3,21 +3,25 @@
     spark-submit --py-files staycast.zip corpus_pipeline.py TABLES_FOLDER OUTPUT_FOLDER
 
 Each stage takes what the one before it kept, and all but the last return the columns that they were given. Their
-results are written to the cluster's shared folder, so a lost executor costs part of one stage at most.
+results are written as Parquet, so a lost executor costs part of one stage at most. :func:`run` plans the packing in the
+cluster's shared folder. :func:`build_corpus`, behind the command line, keeps every stage and the sequences' tokens.
 
 In every stage a null text counts as empty, rows with null or repeated ids are documents like any other, texts are
 read whole, other columns play no part whatever their names, and an empty table gives an empty result.
 """
 
 import argparse
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.llm import exact_dedup, jaccard, repeats, toxicity
-from staycast.llm.queries import pack_documents, read_table, training_labels
+from staycast.llm.queries import pack_documents, read_table, table_path, training_labels, training_sequences
+from staycast.llm.runs import FinishedStage, run_stages
 from staycast.session import build_session
+from staycast.sources import files
 from staycast.sources.scratch import staged_result
 
 
@@ -67,13 +71,29 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def build_corpus(
+    spark: SparkSession, sf_dir: str, output: str, tokenizer_dir: str | None = None
+) -> dict[str, FinishedStage]:
+    """Write to ``output`` the documents that each stage keeps, and last the ``sequences`` with their token ids.
+
+    Called again with the same folders, it runs only the stages that are unfinished, or all if a table has changed.
+    """
+    stages = [(name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in STAGES[:-1]]
+    stages.append(("sequences", partial(training_sequences, tokenizer_dir=tokenizer_dir)))
+    source = " ".join(files.signature(spark, table_path(sf_dir, name)) for name in ("documents", "labels"))
+    return run_stages(read_table(spark, sf_dir, "documents"), stages, output, source)
+
+
 def main() -> None:
-    """Run the pipeline from the command line."""
+    """Build a corpus from the command line."""
     parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a folder's documents.")
     parser.add_argument("tables", help="the folder that holds documents.parquet and labels.parquet")
-    parser.add_argument("output", help="a new folder for the placed pieces")
+    parser.add_argument("output", help="a folder for the kept documents and the sequences; a stopped run goes on there")
+    parser.add_argument("--tokenizers", help="the folder of tokenizer files, if it is not TOKENIZER_DIR")
     arguments = parser.parse_args()
-    run(build_session(), arguments.tables).write.parquet(arguments.output)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("staycast").setLevel(logging.INFO)
+    build_corpus(build_session(), arguments.tables, arguments.output, arguments.tokenizers)
 
 
 if __name__ == "__main__":

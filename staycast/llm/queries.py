@@ -17,9 +17,14 @@ TOKEN_LIMIT = 512
 QUALITY_THRESHOLD = 0.3
 
 
+def table_path(sf_dir: str, name: str) -> str:
+    """Where a folder keeps one of its tables."""
+    return f"{str(sf_dir).rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     """One of the Parquet tables of a folder."""
-    return spark.read.parquet(f"{str(sf_dir).rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(sf_dir, name))
 
 
 def training_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -74,10 +79,18 @@ def token_counts(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = N
     )
 
 
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    return packing.cut_pieces(docs, load_tokenizer(WORD_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT)
+
+
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents as sequences of at most 4,096 token ids, each with the list of its pieces."""
+    return packing.assemble_sequences(packing.place_pieces(_pieces(docs, tokenizer_dir)))
+
+
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of every piece of the documents in sequences of 4,096 tokens, with a checksum in place of its ids."""
-    pieces = packing.cut_pieces(docs, load_tokenizer(WORD_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT)
-    return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"))
+    return packing.place_pieces(_pieces(docs, tokenizer_dir).withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"))
 
 
 def packed_pieces(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

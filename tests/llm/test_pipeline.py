@@ -1,7 +1,9 @@
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from staycast.llm import queries
 from staycast.sources.scratch import staged
 from tests.llm.corpus import edited, prose, with_clashes
 from tests.support import table, tuples
@@ -50,3 +52,23 @@ def test_a_whole_run_packs_most_of_a_folder(spark, small_dir, tmp_path, n_rows):
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert packed.columns == PIECE_COLUMNS
     assert 0.6 * n_rows <= packed.where("piece = 0").count() <= 0.95 * n_rows
+
+
+def test_a_built_corpus_holds_the_tokens_of_exactly_the_kept_texts(spark, small_dir, tmp_path):
+    built = corpus_pipeline.build_corpus(spark, small_dir, str(tmp_path))
+    pieces = []
+    for sequence in built["sequences"].rows.collect():
+        ids = np.frombuffer(sequence.tokens, "<u4").tolist()
+        assert len(ids) == sum(piece.length for piece in sequence.pieces) <= 4096
+        pieces += [(own.doc_id, own.piece, ids[own.offset : own.offset + own.length]) for own in sequence.pieces]
+    unpacked = {}
+    for doc_id, _, ids in sorted(pieces):
+        unpacked.setdefault(doc_id, []).extend(ids)
+
+    tokenizer = queries.load_tokenizer(queries.WORD_TOKENIZER)
+    assert len(unpacked) > 100
+    assert unpacked == {
+        doc.doc_id: [*tokenizer.encode(doc.text, add_special_tokens=False).ids, queries.END_OF_DOCUMENT]
+        for doc in built["substring_dedup"].rows.collect()
+    }
+    assert all(stage.reused for stage in corpus_pipeline.build_corpus(spark, small_dir, str(tmp_path)).values())
