@@ -42,7 +42,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the long lines and passages that came before, and drop the documents that had nothing else."""
+    """Cut the lines and passages that came before, and drop the documents that had nothing else."""
     kept = repeats.drop_repeats(docs)
     if "n_chars" not in docs.columns:
         return kept

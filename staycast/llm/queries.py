@@ -123,7 +123,7 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def texts_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's text without the long lines and passages that came before, and where those were."""
+    """Every document's text without the lines and passages that came before, and where those were."""
     cut = repeats.cut_repeats(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
     n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     return cut.select("doc_id", "text", n_removed.alias("n_removed_chars"), "removed")

@@ -1,7 +1,8 @@
 """Removing text that the corpus has already had, by hashing lines or paragraphs.
 
 Every unit is normalised and digested, and the digests of the whole corpus are grouped. The occurrence in the lowest
-ranked document, and there the earliest, stays; the others are cut out, and their original offsets are reported.
+ranked document, and there the earliest, stays; the others are cut out, and their original offsets are reported. A few
+words can recur by chance, so a very short unit is a repeat only if the whole corpus has it several times.
 
 A passage that was pasted into the middle of a line is in no repeated line. To catch those as well, every window of
 some dozens of words is a further unit, which goes the same way.
@@ -26,8 +27,9 @@ from staycast.session import shuffles_released
 from staycast.sources.scratch import staged
 
 # A run of words in a document, and one with its digest. The bucket of the latter stems from a second, independent hash.
+# Its quorum is the number of equal units that have to meet for the later ones to be repeats.
 _RUN = (("key", "<i8"), ("first", "<i4"), ("n_words", "<i4"))
-_UNIT = (("digest", "<u8"), *_RUN)
+_UNIT = (("digest", "<u8"), *_RUN, ("quorum", "u1"))
 _RUNS = "array<struct<first: long, end: long>>"
 _BYTES_PER_WORD = 6
 
@@ -36,43 +38,57 @@ _BYTES_PER_WORD = 6
 class Units:
     """What is compared. Units are equal if their words are, whatever the white space and the case of A to Z.
 
-    A unit is a line, or with ``paragraphs`` a block between blank lines, of at least ``min_words``; shorter ones recur
-    by chance. Every ``passage_words`` consecutive words are one too, unless that is None.
+    A unit is a line of any length, or with ``paragraphs`` a block between blank lines. With ``min_words`` or more it is
+    cut whenever it recurs. A shorter one is cut, from its second occurrence on, if the corpus has ``min_occurrences``
+    of it. Every ``passage_words`` consecutive words are a unit too, cut whenever they recur, unless that is None.
     """
 
     paragraphs: bool = False
-    min_words: int = 20
+    min_words: int = 5
     passage_words: int | None = 50
+    min_occurrences: int = 5
+
+    def __post_init__(self):
+        if not 2 <= self.min_occurrences <= 255:
+            raise ValueError("min_occurrences must be from 2 to 255")
 
 
 def _units(keys: np.ndarray, texts: Texts, units: Units, route: Route) -> Iterator[np.ndarray]:
     words = split_words(texts)
     hashes, text = hash_words(texts, words), owners(words.bounds)
 
-    def records(first: np.ndarray, n_words: np.ndarray | int, digest: np.ndarray, second: np.ndarray) -> np.ndarray:
+    def records(first: np.ndarray, digest: np.ndarray, second: np.ndarray, **fields: np.ndarray | int) -> np.ndarray:
         own = text[first]
-        return route.records(second, digest=digest, key=keys[own], first=first - words.bounds[own], n_words=n_words)
+        return route.records(second, digest=digest, key=keys[own], first=first - words.bounds[own], **fields)
 
     first = line_openers(texts, words, 2 if units.paragraphs else 1)
     n_words = np.diff(first, append=len(hashes))
-    first, n_words = first[n_words >= units.min_words], n_words[n_words >= units.min_words]
+    quorum = np.where(n_words >= units.min_words, 2, units.min_occurrences)
     digests = b"".join(xxhash.xxh3_128_digest(hashes[at : at + n]) for at, n in zip(first, n_words, strict=True))
-    yield records(first, n_words, *np.frombuffer(digests, "<u8").reshape(-1, 2).T)
+    yield records(first, *np.frombuffer(digests, "<u8").reshape(-1, 2).T, n_words=n_words, quorum=quorum)
 
     if width := units.passage_words:
         first = np.flatnonzero(np.arange(len(hashes)) + width <= words.bounds[text + 1])
-        yield records(first, width, hash_windows(hashes, width)[first], hash_windows(~hashes, width)[first])
+        yield records(first, *(hash_windows(own, width)[first] for own in (hashes, ~hashes)), n_words=width, quorum=2)
+
 
+def _settle_repeats(found: np.ndarray) -> np.ndarray:
+    """Which units have an equal one of lower rank among these, in a group that reaches its quorum.
 
-def _is_repeat(found: np.ndarray) -> np.ndarray:
-    """Which units have an equal one of lower rank among these."""
+    The first unit of such a group has its quorum lowered in place, so that it can go on without the others.
+    """
     by_digest = np.argsort(found["digest"])
     opens = opens_run(found["digest"][by_digest])
     tied = by_digest[~(opens & np.roll(opens, -1))]
     rivals = found.take(tied)
     by_rank = np.lexsort([rivals[name] for name in ("first", "key", "bucket", "digest")])
+    leads = opens_run(rivals["digest"][by_rank]) | opens_run(rivals["bucket"][by_rank])
+    ranked, firsts = tied[by_rank], np.flatnonzero(leads)
+    sizes = np.diff(firsts, append=len(ranked))
+    reached = sizes >= np.minimum.reduceat(rivals["quorum"][by_rank], firsts)
+    found["quorum"][ranked[firsts[reached]]] = 2
     is_repeat = np.zeros(len(found), bool)
-    is_repeat[tied[by_rank]] = ~opens_run(rivals["digest"][by_rank]) & ~opens_run(rivals["bucket"][by_rank])
+    is_repeat[ranked] = ~leads & np.repeat(reached, sizes)
     return is_repeat
 
 
@@ -92,24 +108,23 @@ def _merged(runs: np.ndarray) -> np.ndarray:
 def _repeated_runs(texts: DataFrame, units: Units) -> DataFrame:
     """The ``key`` of every document that repeats something, and the ``runs`` of words in which it does."""
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_units = n_bytes // _BYTES_PER_WORD // (1 if units.passage_words else max(units.min_words, 1))
-    n_buckets = bucket_count(texts.sparkSession, n_units)
+    n_buckets = bucket_count(texts.sparkSession, n_bytes // _BYTES_PER_WORD)
     to_digest, to_document = Route(_UNIT, n_buckets), Route(_RUN, n_buckets)
 
     def digested(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         # Of the units that a load repeats, only the first meets the others. The rest are known to be repeats, so they
-        # travel as merged runs, marked by the digest 0, and no digest is ever more frequent than the loads are many.
+        # travel as merged runs, marked by the digest 0, and no load sends a digest as often as its quorum.
         for found in loads(part for chunk in keyed_texts(batches) for part in _units(*chunk, units, to_digest)):
-            is_repeat = _is_repeat(found)
+            is_repeat = _settle_repeats(found)
             known = _merged(found[is_repeat])
             yield found[~is_repeat]
-            yield to_digest.records(known["key"], digest=0, **{name: known[name] for name, _ in _RUN})
+            yield to_digest.records(known["key"], digest=0, quorum=2, **{name: known[name] for name, _ in _RUN})
 
     def repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         earliest = np.empty(0, to_digest.record)
         for load in loads(to_digest.unpack(batches), at_once=2):
             found = np.concatenate([earliest, load])
-            is_repeat = _is_repeat(found) | (found["digest"] == 0)
+            is_repeat = _settle_repeats(found) | (found["digest"] == 0)
             earliest, later = found[~is_repeat], found[is_repeat]
             yield to_document.records(later["key"], **{name: later[name] for name, _ in _RUN})
 
@@ -172,7 +187,7 @@ def cut_repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
     """Every row, with all units cut from its ``text`` that a lower ``doc_id``, or the same text, has had before.
 
     ``removed`` lists the ``start`` and ``end`` of each cut, in code points of the original text. A cut takes the white
-    space on one of its sides along.
+    space on one of its sides along. Units that are both very short and rare stay; see :class:`Units`.
 
     Texts are searched whole, and those without repeats, null and empty ones included, are unchanged. Null ids rank
     last, and of repeated rows one keeps its text. Other columns pass through, but for one named ``removed``. An empty

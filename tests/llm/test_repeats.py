@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,12 +14,17 @@ from tests.support import tuples
 
 
 def surviving_words(texts: list[str], units: Units) -> list[list[bytes]]:
+    def blocks(text: str) -> list[tuple[bytes, ...]]:
+        parts = re.split(rb"\n\s*\n" if units.paragraphs else b"\n", text.encode())
+        return [tuple(part.lower().split()) for part in parts]
+
+    occurrences = Counter(block for text in texts for block in blocks(text))
     seen, survivors = set(), []
     for text in texts:
         words, spans, first = text.encode().split(), [], 0
-        for block in re.split(rb"\n\s*\n" if units.paragraphs else b"\n", text.encode()):
-            n = len(block.split())
-            if n >= units.min_words:
+        for block in blocks(text):
+            n = len(block)
+            if n >= units.min_words or occurrences[block] >= units.min_occurrences:
                 spans.append(("block", first, first + n))
             first += n
         if width := units.passage_words:
@@ -75,6 +81,21 @@ def test_lines_and_pasted_passages_go_but_short_lines_stay(spark):
     ]
 
 
+def test_a_short_line_that_many_documents_share_stays_once_and_clean_ones_are_unchanged(spark):
+    lines = ["Advertisement", "All rights reserved.", prose(100, 9)]
+    shared = [(n, f"{prose(n, 12)}\n{lines[n % 3]}") for n in range(30)]
+    clean = [(n, f"{prose(n, 12)}\n{prose(n + 100, 3)}\n") for n in range(30, 40)]
+    cut = repeats.cut_repeats(documents(spark, shared + clean).repartition(5))
+    assert tuples(cut, "doc_id", "text") == shared[:3] + [(n, prose(n, 12)) for n in range(3, 30)] + clean
+
+
+def test_short_lines_are_counted_over_the_whole_corpus(spark):
+    five = prose(0, 5)
+    texts = [f"Menu\nShare\nYes.\n{five}", "Share\nYes.", "Share\nYes.", "Share\nYes.", f"Share\n{five}", "Menu\n" * 9]
+    cut = repeats.cut_repeats(documents(spark, enumerate(texts)).repartitionByRange(6, "doc_id"))
+    assert tuples(cut, "doc_id", "text") == list(enumerate([texts[0], "Yes.", "Yes.", "Yes.", "", ""]))
+
+
 def test_odd_rows_keep_their_text_once(spark):
     long, twice = prose(1, 200_000), prose(2, 30)
     rows = [(1, None), (2, ""), (3, " "), (4, long), (5, f"{long} more"), (6, twice), (6, twice), (None, twice)]
