@@ -33,7 +33,6 @@ class Search:
     row_share: tuple[float, float] = (0.5, 1.0)
     column_share: tuple[float, float] = (0.5, 1.0)
     min_leaf_weight: tuple[float, float] = (1.0, 10.0)
-    opening_trials: int = 8
     max_rows: int = MAX_TUNING_ROWS
     max_folds: int = MAX_FOLDS
     keep_stays_whole: bool = False
@@ -45,22 +44,13 @@ class Search:
             raise ValueError("a search needs at least one trial")
 
     def candidates(self, base: TreeParams = TreeParams()) -> list[TreeParams]:
-        """The settings to try. A longer search begins with the trials of a shorter one.
-
-        A fit's time grows with its trees and their depth, so these two ranges open up from below over the
-        ``opening_trials``. A short search then spends its time on several small models, and not on one huge one.
-        """
+        """The settings to try, each from the whole ranges. A longer search begins with the trials of a shorter one."""
         chance = random.Random(self.seed)
-
-        def size(trial: int, low: int, high: int) -> int:
-            is_open = trial >= self.opening_trials
-            return chance.randint(low, high if is_open else low + (high - low) * trial // self.opening_trials)
-
         return [
             replace(
                 base,
-                trees=size(trial, *self.trees),
-                max_depth=size(trial, *self.max_depth),
+                trees=chance.randint(*self.trees),
+                max_depth=chance.randint(*self.max_depth),
                 learning_rate=math.exp(chance.uniform(*map(math.log, self.learning_rate))),
                 row_share=chance.uniform(*self.row_share),
                 column_share=chance.uniform(*self.column_share),

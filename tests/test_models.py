@@ -1,4 +1,5 @@
 import random
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,6 +83,13 @@ def test_the_default_search_spans_its_ranges():
     assert 8 < sum(params.learning_rate < 0.017 for params in candidates) < 22
 
 
+@pytest.mark.parametrize("search", [models.FIRST_TRIALS, Search()])
+def test_every_trial_draws_trees_and_depth_from_the_whole_ranges(search):
+    for draws in zip(*(replace(search, seed=seed).candidates() for seed in range(200))):
+        assert {params.max_depth for params in draws} == set(range(3, 11))
+        assert min(params.trees for params in draws) < 150 and max(params.trees for params in draws) > 550
+
+
 @pytest.mark.parametrize("keep_stays_whole", [False, True])
 def test_the_search_prefers_trees_deep_enough_for_the_signal(vectors, keep_stays_whole):
     search = Search(
@@ -89,7 +97,6 @@ def test_the_search_prefers_trees_deep_enough_for_the_signal(vectors, keep_stays
         trees=(1, 1),
         max_depth=(1, 2),
         column_share=(1, 1),
-        opening_trials=0,
         max_rows=300,
         max_folds=3,
         keep_stays_whole=keep_stays_whole,
