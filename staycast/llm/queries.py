@@ -45,14 +45,15 @@ def _verdicts(scored: DataFrame, score: str, threshold: float, *details: str) ->
 
 
 def byte_bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Encode and decode every document: its number of tokens, and digests of the ids and of the decoded bytes."""
+    """Encode and decode every document: its number of tokens, and digests of the ids, decoded bytes and offsets."""
     tokenizer = byte_bpe.tokenizer_from_ranks(tokenizer_path(BYTE_RANKS, tokenizer_dir))
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    return byte_bpe.encode(docs, tokenizer, offsets=False, round_trip=True).select(
+    return byte_bpe.encode(docs, tokenizer, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.xxhash64("offsets").alias("offsets_xxhash64"),
     )
 
 

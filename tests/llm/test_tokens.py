@@ -155,14 +155,17 @@ def test_an_empty_table_has_no_tokens(spark, converted):
     assert token_counts.count_tokens(empty, converted).collect() == []
 
 
-def test_the_analyses_digest_and_count_every_document(spark, small_dir, by_ranks):
+def test_the_analyses_digest_and_count_every_document(spark, small_dir, by_ranks, converted):
     def digest(text: str) -> str:
         return hashlib.sha256(text.encode()).hexdigest()
 
     docs = pq.read_table(f"{small_dir}/documents.parquet").sort_by("doc_id").to_pylist()
     rows = [(doc["doc_id"], doc["text"], by_ranks.encode_ordinary(doc["text"])) for doc in docs]
+    spans = [(doc_id, converted.encode(text).offsets) for doc_id, text, _ in rows]
+    offsets = table(spark, "doc_id long, offsets array<struct<start: int, end: int>>", spans)
+    hashes = dict(offsets.selectExpr("doc_id", "xxhash64(offsets)").collect())
     assert tuples(queries.byte_bpe_round_trip(spark, small_dir)) == [
-        (doc_id, len(ids), digest(" ".join(map(str, ids))), digest(text)) for doc_id, text, ids in rows
+        (doc_id, len(ids), digest(" ".join(map(str, ids))), digest(text), hashes[doc_id]) for doc_id, text, ids in rows
     ]
     assert tuples(queries.token_counts(spark, small_dir)) == [
         (doc_id, len(text.encode()), len(ids), len(ids) > 512) for doc_id, text, ids in rows
