@@ -6,6 +6,9 @@ and positional filters are conditions of that join. The suffix filter and the ex
 
 To find groups, most pairs need not be looked at: each prefix shingle first pairs its sets with one pivot, which
 connects a large group of near copies in linear work. The full join then covers only sets that are still apart.
+
+Counting each document's links does take every pair within a group. The group is dealt into blocks, and each two blocks
+are compared by a matrix product, so that the work is spread over tasks and no pair becomes a row.
 """
 
 from collections.abc import Sequence
@@ -15,6 +18,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +26,7 @@ from staycast.llm.batches import with_computed
 from staycast.llm.components import connected_components
 from staycast.llm.documents import keyed, look_up, texts_of
 from staycast.llm.shingles import describe_sets, rare_first_sets
+from staycast.llm.words import sorted_distinct
 from staycast.operators.joins import join_skewed
 from staycast.session import shuffles_released
 from staycast.sources.scratch import staged, staged_result
@@ -31,6 +36,11 @@ from staycast.sources.scratch import staged, staged_result
 MAX_PAIRS_PER_ENTRY = 128
 _SUFFIX_PARTS = 16
 
+# A group has as many blocks as it takes to keep them to about this size.
+SETS_PER_BLOCK = 512
+SHINGLES_PER_BLOCK = 2**19
+MATRIX_CELLS = 2**22
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -205,24 +215,91 @@ def _classes_and_sets(corpus: DataFrame, similarity: Similarity) -> tuple[DataFr
     return described.select("key", "doc_id", "size"), copies, sets
 
 
-def _followers(copies: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _incidence(sets: pa.Array, shingles: np.ndarray) -> np.ndarray:
+    """A row for each set, with ones for those of the sorted ``shingles`` that it holds."""
+    held, row = sets.flatten().to_numpy(), pc.list_parent_indices(sets).to_numpy()
+    column = np.searchsorted(shingles, held, "right") - 1
+    listed = shingles[column] == held
+    matrix = np.zeros((len(sets), len(shingles)), np.float32)
+    matrix[row[listed], column[listed]] = 1
+    return matrix
+
+
+def _overlaps(lefts: pa.Array, rights: pa.Array) -> np.ndarray:
+    """How many shingles each left set shares with each right one. The products are short enough to be exact."""
+    common = np.intersect1d(*(sorted_distinct(own.flatten().to_numpy()) for own in (lefts, rights)), assume_unique=True)
+    overlaps = np.zeros((len(lefts), len(rights)), np.int64)
+    step = MATRIX_CELLS // max(overlaps.shape)
+    for at in range(0, len(common), step):
+        left, right = (_incidence(own, common[at : at + step]) for own in (lefts, rights))
+        overlaps += (left @ right.T).astype(np.int64)
+    return overlaps
+
+
+def _block_pairs(sets: DataFrame, components: DataFrame, n_copies: DataFrame) -> DataFrame:
+    """Each linked set, with its ``block`` and ``n_members``, once per pair of blocks, ``low`` and ``high``, it is in."""
+    followers = components.toDF("key", "component")
+    linked = staged(followers.union(followers.select(F.col("component").alias("key"), "component").distinct()))
+    sizes = look_up(sets.select("key", "size"), linked, "key", "inner").groupBy("component")
+    n_blocks = F.ceil(F.greatest(F.count("*") / SETS_PER_BLOCK, F.sum("size") / SHINGLES_PER_BLOCK))
+    grouped = look_up(linked, staged(sizes.agg(n_blocks.alias("n_blocks"))), "component")
+    dealt = look_up(sets, staged(look_up(grouped, n_copies, "key")), "key", "inner").select(
+        *sets.columns,
+        "component",
+        F.expr("1 + zeroifnull(n_copies)").alias("n_members"),
+        F.pmod(F.xxhash64("key"), "n_blocks").alias("block"),
+        F.explode(F.expr("sequence(0, n_blocks - 1)")).alias("other"),
+    )
+    return dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
+
+
+def _link_counts(copies: DataFrame, sets: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``key`` and ``n_links`` of every linked document: the rest of its class, and all of each linked class."""
+
+    def counted(left: pa.Table, right: pa.Table) -> list[np.ndarray]:
+        def values(name: str) -> list[np.ndarray]:
+            return [left[name].to_numpy(), right[name].to_numpy()]
+
+        overlaps = _overlaps(left["shared"].combine_chunks(), right["shared"].combine_chunks())
+        linked = similarity.suffices(overlaps, np.add.outer(*values("size"))) & np.not_equal.outer(*values("key"))
+        left_members, right_members = values("n_members")
+        return [linked @ right_members, left_members @ linked]
+
+    def count_pair(blocks: pa.Table) -> pa.Table:
+        low, high = blocks["low"][0], blocks["high"][0]
+        if low == high:
+            return pa.table({"key": blocks["key"], "n": counted(blocks, blocks)[0]})
+        sides = [blocks.filter(pc.equal(blocks["block"], block)) for block in (low, high)]
+        return pa.table({"key": pa.concat_tables(sides)["key"], "n": np.concatenate(counted(*sides))})
+
+    n_copies = staged(copies.groupBy("first").count().toDF("key", "n_copies"))
+    pairs = _block_pairs(sets, components, n_copies).groupBy("component", "low", "high")
+    parts = pairs.applyInArrow(count_pair, "key long, n long").union(n_copies)
+    of_classes = staged(parts.groupBy("key").agg(F.sum("n").alias("n_links")))
+    of_copies = look_up(copies, of_classes.toDF("first", "n_links"), "first")
+    return staged(of_classes.union(of_copies.select("key", "n_links")))
+
+
+def _followers(copies: DataFrame, components: DataFrame) -> DataFrame:
     """The ``key`` of every document that is not the ``first`` of its group."""
-    components = _link_components(sets, similarity)
     linked_copies = look_up(copies, components.toDF("first", "component"), "first")
     return components.toDF("key", "first").union(linked_copies.select("key", F.coalesce("component", "first")))
 
 
-def _with_first_id(members: DataFrame, followers: DataFrame, name: str) -> DataFrame:
+def _with_first_id(members: DataFrame, followers: DataFrame, name: str, *more: Column) -> DataFrame:
     """``doc_id``, ``n_shingles`` and, under ``name``, the id of the first document of each member's group."""
     named = join_skewed(followers, members.select(F.col("key").alias("first"), F.col("doc_id").alias(name)), "first")
     return look_up(members, staged(named), "key").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce(name, "doc_id").alias(name)
+        "doc_id", F.col("size").alias("n_shingles"), F.coalesce(name, "doc_id").alias(name), *more
     )
 
 
-def similarity_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def similarity_groups(docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = False) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``, the least id that its links lead to.
 
+    ``count_links`` adds ``n_links``, the exact number of other documents that reach the threshold with this one. That
+    takes work quadratic in the number of different sets in a group.
+
     Texts are compared whole. One without words, null included, has no shingles and no links. Rows with null or
     repeated ids take part like any other; a group's id is null only if all its ids are. Other columns are left out,
     and an empty table stays empty.
@@ -230,7 +307,11 @@ def similarity_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
     def compute() -> DataFrame:
         members, copies, sets = _classes_and_sets(keyed(docs), similarity)
-        return _with_first_id(members, _followers(copies, sets, similarity), "component_id")
+        components, more = _link_components(sets, similarity), []
+        if count_links:
+            members = look_up(members, _link_counts(copies, sets, components, similarity), "key")
+            more.append(F.zeroifnull("n_links").alias("n_links"))
+        return _with_first_id(members, _followers(copies, components), "component_id", *more)
 
     return staged_result(docs.sparkSession, compute)
 
@@ -241,7 +322,7 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
     def compute() -> DataFrame:
         _, copies, sets = _classes_and_sets(corpus, similarity)
-        return _followers(copies, sets, similarity).select("key")
+        return _followers(copies, _link_components(sets, similarity)).select("key")
 
     return look_up(corpus, staged_result(docs.sparkSession, compute), "key", "left_anti").select("row.*")
 

@@ -58,8 +58,8 @@ def byte_bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | N
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's number of five-word shingles, and its group under a Jaccard similarity of 0.75."""
-    return jaccard.similarity_groups(read_table(spark, sf_dir, "documents"))
+    """Every document's number of five-word shingles, and its group and number of links at a Jaccard of 0.75."""
+    return jaccard.similarity_groups(read_table(spark, sf_dir, "documents"), count_links=True)
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -29,8 +29,10 @@ links AS (
 ),
 reached AS (
     SELECT doc_id, doc_id AS other FROM documents UNION SELECT doc_id, b FROM reached JOIN links ON a = other
-)
-SELECT doc_id, n AS n_shingles, min(other) AS component_id FROM reached JOIN sizes USING (doc_id) GROUP BY ALL
+),
+degrees AS (SELECT doc_id, count(b) AS n_links FROM documents LEFT JOIN links ON a = doc_id GROUP BY doc_id)
+SELECT doc_id, n AS n_shingles, min(other) AS component_id, n_links
+FROM reached JOIN sizes USING (doc_id) JOIN degrees USING (doc_id) GROUP BY ALL
 """
 
 RULE_MEASURES = f"""

@@ -1,10 +1,12 @@
 """The filtered join finds exactly what comparing every pair finds."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -63,6 +65,22 @@ def test_groups_and_links_are_those_of_all_pairs(spark, monkeypatch, similarity)
     assert tuples(pairs) == [(*pair, score) for pair, score in links.items() if set(pair) <= set(first.values())]
 
 
+def test_links_are_counted_across_blocks_and_copies(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "SETS_PER_BLOCK", 2)
+    rows = [*families().items(), (600, None), (601, ""), *[(None, prose(50, 60))] * 2, *[(602, "twice")] * 2]
+    sets = {at: shingles_of(text) for at, (_, text) in enumerate(rows)}
+    n_links = Counter(end for link in all_links(sets, Similarity().ratio) for end in link)
+    found = jaccard.similarity_groups(documents(spark, rows), count_links=True)
+    assert Counter(tuples(found, "doc_id", "n_links")) == Counter((n, n_links[at]) for at, (n, _) in enumerate(rows))
+
+
+def test_overlaps_add_up_over_several_products(monkeypatch):
+    monkeypatch.setattr(jaccard, "MATRIX_CELLS", 20)
+    sets = [random.Random(n).sample(range(40), 3 * n) for n in range(9)]
+    found = jaccard._overlaps(pa.array(sets[:4]), pa.array(sets[4:]))
+    assert found.tolist() == [[len({*left} & {*right}) for right in sets[4:]] for left in sets[:4]]
+
+
 def test_the_analysis_matches_its_sql(spark, medium_dir):
     expected = run_sql(queries_sql.NEAR_DUPLICATE_GROUPS, medium_dir)
     assert_same_table(queries.near_duplicate_groups(spark, medium_dir).toArrow(), expected)
@@ -103,6 +121,10 @@ def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
     assert_clashes_kept(kept)
 
 
+def test_an_empty_table_has_no_links(spark):
+    assert jaccard.similarity_groups(documents(spark, []), count_links=True).collect() == []
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert jaccard.similarity_groups(documents(spark, [])).collect() == []
 
