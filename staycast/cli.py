@@ -10,7 +10,6 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from staycast.errors import StaycastError
-from staycast.operators.boosting import TreeParams
 from staycast.operators.splits import DateCutoffs
 from staycast.operators.tuning import Search
 from staycast.plans import cohorts, events, features, models, pooling, reports, validation, workflows
@@ -20,6 +19,7 @@ from staycast.sources import files
 from staycast.sources.schemas import COHORT, RISK_SCORES
 from staycast.sources.tables import TableFolder
 from staycast.tasks import KNOWN_TASKS, task_names
+from staycast.trees.settings import TreeParams
 
 log = logging.getLogger("staycast")
 
@@ -39,6 +39,10 @@ _OPTIONS = {
     "--trials": {"type": int, "default": Search.n_trials, "help": "settings to try; 0 fits with fixed settings"},
     "--trees": {"type": int, "default": TreeParams.trees, "help": "for tasks that are not tuned"},
     "--max-depth": {"type": int, "default": TreeParams.max_depth, "help": "for tasks that are not tuned"},
+    "--min-leaf-weight": {"type": float, "default": TreeParams.min_leaf_weight, "help": "for tasks that are not tuned"},
+    "--l1-penalty": {"type": float, "default": TreeParams.l1_penalty, "help": "for tasks that are not tuned"},
+    "--l2-penalty": {"type": float, "default": TreeParams.l2_penalty, "help": "for tasks that are not tuned"},
+    "--resume": {"action": "store_true", "help": "keep the trials that a stopped search had finished"},
     "--whole-stays": {"action": "store_true", "help": "keep each stay in one cross-validation fold"},
     "--no-report": {"action": "store_false", "dest": "report", "help": "write predictions only"},
     "--models": {"required": True, "metavar": "FOLDER", "help": "the shipped models folder"},
@@ -91,9 +95,9 @@ def build_vocabulary(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stage 4, for the site that trains: tune, fit, save, score and report."""
-    params = TreeParams(trees=args.trees, max_depth=args.max_depth)
+    params = TreeParams(**{name: value for name, value in vars(args).items() if hasattr(TreeParams, name)})
     search = Search(args.trials, keep_stays_whole=args.whole_stays) if args.trials else None
-    models.train(spark, _site(args).workspace, args.tasks, args.vocabulary, params, search, args.report)
+    models.train(spark, _site(args).workspace, args.tasks, args.vocabulary, params, search, args.report, args.resume)
 
 
 def infer(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -115,6 +119,7 @@ def pool(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 _SPLIT = ("--train-end", "--test-start")
+_TREES = ("--trees", "--max-depth", "--min-leaf-weight", "--l1-penalty", "--l2-penalty")
 _COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], None], tuple[str, ...]] = {
     validate: ("--site",),
     build_cohorts: ("--site", "--task", *_SPLIT),
@@ -122,7 +127,7 @@ _COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], None], tuple[str, .
     featurize: ("--site", "--task", "--holdout-only"),
     prepare: ("--site", "--task", *_SPLIT, "--holdout-only", "--reuse"),
     build_vocabulary: ("--site", "--vocabulary"),
-    train: ("--site", "--task", "--vocabulary", "--trials", "--trees", "--max-depth", "--whole-stays", "--no-report"),
+    train: ("--site", "--task", "--vocabulary", "--trials", "--resume", *_TREES, "--whole-stays", "--no-report"),
     infer: ("--site", "--task", "--models", "--no-report"),
     publish: ("--data", "--out"),
     pool: ("--uploads", "--out"),

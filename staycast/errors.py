@@ -21,6 +21,10 @@ class StaleCountsError(StaycastError):
     """The stored counts were made for another cohort than the one at hand."""
 
 
+class StaleTrialsError(StaycastError):
+    """The stored trials belong to another search, or to other rows or labels, than the one that is to be resumed."""
+
+
 class DisclosureError(StaycastError):
     """A folder that may leave the site holds an identifier."""
 

@@ -1,42 +1,21 @@
-"""Fitting and applying gradient-boosted trees with MLlib."""
+"""Class-weighted risk models: fitting one per task, applying them, and what stands in where none can be fitted."""
 
-import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorSlicer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staycast.functions.labels import TRAIN, binary_label, in_split, is_positive, predicted_class
+from staycast.functions.labels import TRAIN, in_split, is_positive, predicted_class
 from staycast.operators.joins import broadcast_if_small, join_skewed
 from staycast.operators.summaries import class_sizes
-from staycast.operators.vectors import MAX_VOCABULARY_SIZE
-from staycast.sources.scratch import checkpointed, collect_bounded, temporary_results
+from staycast.sources.scratch import collect_bounded
+from staycast.trees.forest import Forest
+from staycast.trees.settings import Fit, TreeParams
+from staycast.trees.training import fit_forests
 
 MAX_MODELS = 100_000
 
-_ROWS_OF_ONE_PARTITION = 5_000
-_ROWS_PER_FULL_PARTITION = 250_000
-_TREES_PER_CHECKPOINT = 5
-
-
-@dataclass(frozen=True)
-class TreeParams:
-    """The settings of one model. Rows are sampled per tree and columns per split; a negative row weighs 1."""
-
-    trees: int = 300
-    max_depth: int = 6
-    learning_rate: float = 0.1
-    row_share: float = 0.8
-    column_share: float = 0.8
-    min_leaf_weight: float = 1.0
-    max_bins: int = 256
-    seed: int = 0
-
 
 @dataclass(frozen=True)
 class ClassBalance:
@@ -73,84 +52,21 @@ def class_balances(rows: DataFrame, by: Sequence[str]) -> dict[tuple, ClassBalan
     return {row[: len(by)]: ClassBalance(row.positives, row.negatives) for row in sizes}
 
 
-def _partitions(rows: int) -> int:
-    """Each level of each tree is a pass with a fixed cost per partition, so partitions grow slower than rows.
+def fit_tasks(
+    vectors: DataFrame, width: int, balances: Mapping[str, ClassBalance], params: Mapping[str, TreeParams]
+) -> dict[str, Forest]:
+    """Fit class-weighted trees to all the given rows of each task, whose balance the caller knows, in shared passes.
 
-    A power of two fills the usual numbers of cores evenly, yet does not make the model depend on the cluster's size.
-    """
-    wanted = max(1, math.sqrt(rows / _ROWS_OF_ONE_PARTITION), rows / _ROWS_PER_FULL_PARTITION)
-    return 2 ** round(math.log2(wanted))
-
-
-@dataclass(frozen=True)
-class TrainingSet:
-    """Class-weighted rows, laid out once for any number of fits."""
-
-    rows: DataFrame
-    slicer: VectorSlicer
-    balance: ClassBalance
-
-    @classmethod
-    def of(cls, vectors: DataFrame, balance: ClassBalance) -> "TrainingSet":
-        """Shuffle the rows once, without the columns that are empty in all of them, which MLlib would bin all the same.
-
-        MLlib samples rows by their place in a partition, so they are laid out by ``prediction_id``: a model then
-        depends on the rows and the seed alone, and not on how they arrived or on which tasks were retried. The
-        checkpoint keeps the rows' lineage out of the thousands of jobs that a fit runs.
-        """
-        filled = vectors.select(F.explode(F.unwrap_udt("features")["indices"])).distinct()
-        columns = sorted(column for (column,) in collect_bounded(filled, MAX_VOCABULARY_SIZE, "columns"))
-        slicer = VectorSlicer(inputCol="features", outputCol="filled_columns", indices=columns or [0])
-        rows = (
-            slicer.transform(vectors)
-            .repartition(_partitions(balance.rows), "prediction_id")
-            .sortWithinPartitions(F.xxhash64("prediction_id"), "prediction_id")
-            .select(
-                "filled_columns",
-                binary_label().alias("target"),
-                F.when(is_positive(), balance.positive_weight).otherwise(1.0).alias("weight"),
-            )
-        )
-        return cls(checkpointed(rows), slicer, balance)
-
-    def fit(self, params: TreeParams) -> PipelineModel:
-        """Fit trees, as a model that takes whole vectors."""
-        trees = GBTClassifier(
-            featuresCol="filled_columns",
-            labelCol="target",
-            weightCol="weight",
-            maxIter=params.trees,
-            maxDepth=params.max_depth,
-            stepSize=params.learning_rate,
-            subsamplingRate=params.row_share,
-            featureSubsetStrategy=repr(float(params.column_share)),
-            minWeightFractionPerNode=min(params.min_leaf_weight / (2 * self.balance.negatives), 0.49),
-            maxBins=params.max_bins,
-            checkpointInterval=_TREES_PER_CHECKPOINT,
-            seed=params.seed,
-        ).fit(self.rows)
-        return PipelineModel([self.slicer, trees])
-
-
-def fit_trees(vectors: DataFrame, balance: ClassBalance, params: TreeParams) -> PipelineModel | None:
-    """Fit class-weighted trees to all the given sparse rows, whose ``balance`` the caller knows.
-
-    The result is None if a class is missing.
+    A task that lacks a class gets no model, and neither does any if the vectors have no columns.
     """
-    if not balance.rarer_class:
-        return None
-    with temporary_results(vectors.sparkSession):
-        return TrainingSet.of(vectors, balance).fit(params)
+    fits = [Fit(task, params[task], own.positive_weight) for task, own in balances.items() if own.rarer_class and width]
+    return {fit.task: forest for fit, forest in zip(fits, fit_forests(vectors, fits, width))}
 
 
-def score(vectors: DataFrame, model: PipelineModel | None, base_rate: float = 0.0) -> DataFrame:
+def score(vectors: DataFrame, model: Forest | None, base_rate: float = 0.0) -> DataFrame:
     """Replace ``features`` by the risk ``y_prob`` and the class ``y_pred``. Without a model, all get the base rate."""
-    kept = [name for name in vectors.columns if name != "features"]
-    if model is None:
-        scored = vectors.select(*kept, F.lit(base_rate).alias("y_prob"))
-    else:
-        scored = model.transform(vectors).select(*kept, vector_to_array("probability")[1].alias("y_prob"))
-    return scored.withColumn("y_pred", predicted_class())
+    risk = F.lit(base_rate) if model is None else model.risk("features")
+    return vectors.withColumn("y_prob", risk).drop("features").withColumn("y_pred", predicted_class())
 
 
 def base_rate_fallback(cohort: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -1,30 +1,38 @@
 """Random search (Bergstra and Bengio, 2012) for the tree settings with the best cross-validated AUROC.
 
 Random trials, unlike guided ones, do not wait for each other, so the fits of all tasks, trials and folds share the
-cluster at once.
+cluster at once. A fit routes the fold that it leaves out along with its own rows, and is so scored after every tree.
 """
 
+import hashlib
+import json
 import math
 import random
-from dataclasses import dataclass, replace
-from functools import partial
-from statistics import fmean
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycast.columns import PREDICTION, STAY
-from staycast.functions.labels import binary_label
-from staycast.operators.boosting import ClassBalance, TrainingSet, TreeParams, class_balances, score
+from staycast.functions.hashing import set_hash
+from staycast.functions.labels import is_positive
+from staycast.operators.boosting import MAX_MODELS, ClassBalance
 from staycast.operators.sampling import MAX_FOLDS, MAX_TUNING_ROWS, grouped_folds, mark_sample, stratified_folds
-from staycast.session import run_together
-from staycast.sources.scratch import checkpointed, staged, temporary_results
+from staycast.sources.scratch import checkpointed, collect_bounded, small_table, staged
+from staycast.sources.trials import TrialFolder
+from staycast.trees.settings import Fit, TreeParams
+from staycast.trees.training import BinnedRows
 
 
 @dataclass(frozen=True)
 class Search:
-    """How many settings to try, their ranges, and how to cross-validate. Learning rates are drawn on a log scale."""
+    """How many settings to try, their ranges, and how to cross-validate.
+
+    Learning rates and penalties are drawn on a log scale. Trials are fitted and stored ``trials_at_once``, so a search
+    that is stopped loses at most that many.
+    """
 
     n_trials: int = 30
     trees: tuple[int, int] = (100, 600)
@@ -33,100 +41,187 @@ class Search:
     row_share: tuple[float, float] = (0.5, 1.0)
     column_share: tuple[float, float] = (0.5, 1.0)
     min_leaf_weight: tuple[float, float] = (1.0, 10.0)
+    l1_penalty: tuple[float, float] = (0.001, 10.0)
+    l2_penalty: tuple[float, float] = (0.001, 10.0)
     max_rows: int = MAX_TUNING_ROWS
     max_folds: int = MAX_FOLDS
     keep_stays_whole: bool = False
-    concurrent_fits: int = 16
+    trials_at_once: int = 10
     seed: int = 0
 
     def __post_init__(self):
-        if self.n_trials < 1:
+        if min(self.n_trials, self.trials_at_once) < 1:
             raise ValueError("a search needs at least one trial")
 
     def candidates(self, base: TreeParams = TreeParams()) -> list[TreeParams]:
         """The settings to try, each from the whole ranges. A longer search begins with the trials of a shorter one."""
         chance = random.Random(self.seed)
+
+        def on_log_scale(low: float, high: float) -> float:
+            return low * math.exp(chance.random() * math.log(high / low))
+
         return [
             replace(
                 base,
                 trees=chance.randint(*self.trees),
                 max_depth=chance.randint(*self.max_depth),
-                learning_rate=math.exp(chance.uniform(*map(math.log, self.learning_rate))),
+                learning_rate=on_log_scale(*self.learning_rate),
                 row_share=chance.uniform(*self.row_share),
                 column_share=chance.uniform(*self.column_share),
                 min_leaf_weight=chance.uniform(*self.min_leaf_weight),
+                l1_penalty=on_log_scale(*self.l1_penalty),
+                l2_penalty=on_log_scale(*self.l2_penalty),
             )
-            for trial in range(self.n_trials)
+            for _ in range(self.n_trials)
         ]
 
 
 @dataclass(frozen=True)
-class SearchResult:
-    """A task's best settings, their mean AUROC on the folds left out, and what they were tried on."""
+class TuningRows:
+    """A bounded sample of each task's train rows, dealt to folds and binned once for all trials.
+
+    A task is left out unless every fold gets both classes, which takes two rows, or stays, of each. A task's
+    ``digest`` changes with any id, label, fold or value of its sample.
+    """
+
+    binned: BinnedRows
+    folds: Mapping[str, Sequence[ClassBalance]]
+    digests: Mapping[str, int]
+
+    @classmethod
+    def of(cls, vectors: DataFrame, width: int, search: Search = Search()) -> "TuningRows":
+        """Draw and deal the train vectors by their keys, so that only the chosen vectors move."""
+        keys = vectors.select(*PREDICTION, STAY, "label")
+        drawn = mark_sample(keys, [search.max_rows], seed=search.seed).where("sampled").select(*keys.columns)
+        deal = grouped_folds if search.keep_stays_whole else stratified_folds
+        dealt = deal(checkpointed(drawn), max_folds=search.max_folds, seed=search.seed).select(*PREDICTION, "fold")
+        rows = vectors.join(staged(dealt), PREDICTION).select(*PREDICTION, "fold", "label", "features")
+        rows = staged(rows, partition_by=["task"])
+
+        sizes = rows.groupBy("task", "fold").agg(
+            F.count_if(is_positive()).alias("positives"),
+            F.count_if(~is_positive()).alias("negatives"),
+            set_hash("prediction_id", "fold", is_positive(), F.unwrap_udt("features")).alias("digest"),
+        )
+        folds, digests = {}, {}
+        for row in sorted(collect_bounded(sizes, MAX_MODELS, "folds")):
+            folds.setdefault(row.task, []).append(ClassBalance(row.positives, row.negatives))
+            digests[row.task] = digests.get(row.task, 0) ^ row.digest
+        folds = {task: own for task, own in folds.items() if len(own) > 1 and all(fold.rarer_class for fold in own)}
+        return cls(BinnedRows.of(rows.where(F.col("task").isin(list(folds))), width), folds, digests)
+
+    def balance(self, task: str) -> ClassBalance:
+        return sum(self.folds[task], ClassBalance())
+
+    def cross_validate(self, settings: Sequence[tuple[str, TreeParams]]) -> list[np.ndarray]:
+        """For each task and settings, a row per fold: the AUROC on it, after each tree, of a fit to the other folds."""
+        fits = [
+            Fit(task, params, self.balance(task).positive_weight, held_out=fold)
+            for task, params in settings
+            for fold in range(len(self.folds[task]))
+        ]
+        curves = iter(self.binned.held_out_curves(fits))
+        return [np.array([next(curves) for _ in self.folds[task]]) for task, _ in settings]
+
+
+@dataclass(frozen=True)
+class Trial:
+    """Settings that were tried: their highest mean AUROC, and the fewest trees, ``best_round``, that reach it."""
 
+    number: int
     params: TreeParams
+    best_round: int
     cv_auroc: float
+    reused: bool = False
+
+
+@dataclass(frozen=True)
+class SearchResult:
+    """A task's trials in order, and what they were tried on."""
+
+    trials: tuple[Trial, ...]
     n_folds: int
     balance: ClassBalance
 
+    @property
+    def best(self) -> Trial:
+        """Of equally good trials the earliest wins."""
+        return max(self.trials, key=lambda trial: trial.cv_auroc)
+
+    @property
+    def params(self) -> TreeParams:
+        return self.best.params
 
-def _folded_sample(vectors: DataFrame, search: Search) -> DataFrame:
-    """The tuning rows with their ``fold``. Rows are drawn and dealt by their keys; only the chosen vectors move."""
-    keys = vectors.select(*PREDICTION, STAY, "label")
-    drawn = checkpointed(mark_sample(keys, [search.max_rows], seed=search.seed).where("sampled").select(*keys.columns))
-    deal = grouped_folds if search.keep_stays_whole else stratified_folds
-    folds = deal(drawn, max_folds=search.max_folds, seed=search.seed).select(*PREDICTION, "fold")
-    rows = vectors.join(staged(folds), PREDICTION).select(*PREDICTION, "fold", "label", "features")
-    return staged(rows, partition_by=["task"])
+    @property
+    def cv_auroc(self) -> float:
+        return self.best.cv_auroc
 
 
-def _without_fold(rows: DataFrame, folds: dict[int, ClassBalance], left_out: int) -> tuple[TrainingSet, DataFrame]:
-    """The rows to fit and the rows to score, laid out once for all trials."""
-    balance = sum((sizes for fold, sizes in folds.items() if fold != left_out), ClassBalance())
-    validation = rows.where(F.col("fold") == left_out).select("features", binary_label().alias("label"))
-    return TrainingSet.of(rows.where(F.col("fold") != left_out), balance), validation
+def _mean_curve(curves: np.ndarray) -> np.ndarray:
+    """The mean over the folds, rounded so that the order of its additions cannot tell equal means apart."""
+    return curves.mean(axis=0).round(12)
 
 
-def _left_out_auroc(training: TrainingSet, validation: DataFrame, params: TreeParams) -> float:
-    scored = score(validation, training.fit(params))
-    return BinaryClassificationEvaluator(rawPredictionCol="y_prob", numBins=0).evaluate(scored)
+def _stamp(digest: int, search: Search, params: TreeParams) -> str:
+    """A hash of all that a trial's score depends on. How many trials are run, and how many at once, is not part of it."""
+    rules = asdict(replace(search, n_trials=1, trials_at_once=1))
+    return hashlib.sha256(json.dumps([digest, rules, asdict(params)]).encode()).hexdigest()
 
 
 def tune_trees(
-    vectors: DataFrame, search: Search = Search(), base: TreeParams = TreeParams()
+    rows: TuningRows,
+    search: Search = Search(),
+    base: TreeParams = TreeParams(),
+    store: TrialFolder | None = None,
+    resume: bool = True,
 ) -> dict[str, SearchResult]:
-    """Search each task's settings on the given train vectors; of equally good trials the earliest wins.
+    """Try the search's settings on each task, and keep every finished trial in the ``store``, if there is one.
 
-    A task is skipped unless every fold gets both classes, which takes two rows, or stays, of each.
+    With ``resume``, trials that are stored already are not fitted again, and the result is that of a search that never
+    stopped. Stored trials of other rows, labels, ranges or seed are refused.
     """
-    rows = _folded_sample(vectors, search)
-    folds_of: dict[str, dict[int, ClassBalance]] = {}
-    for (task, fold), balance in class_balances(rows, ["task", "fold"]).items():
-        folds_of.setdefault(task, {})[fold] = balance
-    folds_of = {
-        task: folds
-        for task, folds in sorted(folds_of.items())
-        if len(folds) > 1 and all(balance.rarer_class for balance in folds.values())
+    candidates = dict(enumerate(search.candidates(base), 1))
+    stamps = {
+        (task, number): _stamp(rows.digests[task], search, params)
+        for number, params in candidates.items()
+        for task in rows.folds
     }
-
-    spark, candidates = vectors.sparkSession, search.candidates(base)
-    layouts = {
-        (task, fold): partial(_without_fold, rows.where(F.col("task") == task), folds, fold)
-        for task, folds in folds_of.items()
-        for fold in folds
+    trials = {}
+    for (task, number), stamp in stamps.items() if store and resume else ():
+        if record := store.read(task, number, stamp):
+            trials[task, number] = Trial(number, candidates[number], record["best_round"], record["cv_auroc"], True)
+
+    missing, at_once = [key for key in stamps if key not in trials], search.trials_at_once * len(rows.folds)
+    while missing:
+        keys, missing = missing[:at_once], missing[at_once:]
+        for (task, number), curves in zip(keys, rows.cross_validate([(task, candidates[n]) for task, n in keys])):
+            means = _mean_curve(curves)
+            outcome = {"best_round": int(means.argmax()) + 1, "cv_auroc": float(means.max())}
+            trials[task, number] = Trial(number, candidates[number], **outcome)
+            if store:
+                store.write(task, number, stamps[task, number], asdict(candidates[number]) | outcome)
+
+    return {
+        task: SearchResult(tuple(trials[task, number] for number in candidates), len(folds), rows.balance(task))
+        for task, folds in rows.folds.items()
     }
-    with temporary_results(spark):
-        prepared = dict(zip(layouts, run_together(spark, layouts.values(), search.concurrent_fits)))
-        fits = {
-            (task, params, fold): partial(_left_out_auroc, *halves, params)
-            for params in candidates
-            for (task, fold), halves in prepared.items()
-        }
-        aurocs = dict(zip(fits, run_together(spark, fits.values(), search.concurrent_fits)))
-
-    results = {}
-    for task, folds in folds_of.items():
-        means = {params: fmean(aurocs[task, params, fold] for fold in folds) for params in candidates}
-        best = max(means, key=means.get)
-        results[task] = SearchResult(best, means[best], len(folds), sum(folds.values(), ClassBalance()))
-    return results
+
+
+def learning_curves(rows: TuningRows, params: TreeParams = TreeParams()) -> DataFrame:
+    """Per task, ``fold`` and ``round``: the AUROC on that fold of the first so many trees of a fit to the other folds.
+
+    ``cv_auroc`` is the mean over the folds, and ``best_round`` the earliest round at which the task's mean is highest.
+    """
+    figures = []
+    for (task, folds), curves in zip(rows.folds.items(), rows.cross_validate([(task, params) for task in rows.folds])):
+        means = _mean_curve(curves)
+        of_task = {"task": task, "n_folds": len(folds), "best_round": int(means.argmax()) + 1}
+        for (fold, tree), auroc in np.ndenumerate(curves):
+            of_fold = {"fold": fold, "n": folds[fold].rows, "positives": folds[fold].positives}
+            figures.append(of_task | of_fold | {"round": tree + 1, "fold_auroc": auroc, "cv_auroc": means[tree]})
+    return small_table(
+        rows.binned.rows.sparkSession,
+        figures,
+        """task string, fold int, round int, n_folds int, n bigint, positives bigint, fold_auroc double,
+        cv_auroc double, best_round int""",
+    )

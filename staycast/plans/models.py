@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from staycast.columns import PREDICTION, STAY
 from staycast.functions.labels import TEST, TRAIN, in_split
-from staycast.operators.boosting import MAX_MODELS, ClassBalance, TreeParams, class_balances, fit_trees, score
+from staycast.operators.boosting import MAX_MODELS, ClassBalance, class_balances, fit_tasks, score
 from staycast.operators.cohorts import scoped
 from staycast.operators.joins import join_skewed, union_all
 from staycast.operators.metrics import auroc
-from staycast.operators.tuning import Search, SearchResult, tune_trees
+from staycast.operators.tuning import Search, SearchResult, TuningRows, tune_trees
 from staycast.operators.vectors import Vocabulary, assemble_vectors
 from staycast.plans.privacy import check_no_identifiers
 from staycast.plans.reports import write_reports
@@ -25,6 +25,8 @@ from staycast.sources.layout import Workspace
 from staycast.sources.schemas import PREDICTIONS
 from staycast.sources.scratch import collect_bounded, small_table, staged
 from staycast.sources.stores import count_store, index_store, labelling_tasks, prediction_store, read_cohorts
+from staycast.sources.trials import TrialFolder
+from staycast.trees.settings import TreeParams
 
 log = logging.getLogger(__name__)
 
@@ -67,23 +69,22 @@ def fit_and_score(
     A task that is not among the ``tuned`` uses ``params``. One whose train rows lack a class gets no bundle, and its
     base rate as the risk of every row.
     """
-    spark = vectors.sparkSession
-    balances = class_balances(vectors, ["task", "split"])
-
-    def fit_task(task: str) -> DataFrame:
-        rows, balance = vectors.where(F.col("task") == task), balances.get((task, TRAIN), ClassBalance())
-        found = (tuned or {}).get(task)
-        chosen = found.params if found else params
-        model = fit_trees(rows.where(in_split(TRAIN)), balance, chosen) if vocabulary.width else None
-        if model is None:
+    spark, tuned = vectors.sparkSession, tuned or {}
+    sizes = class_balances(vectors, ["task", "split"])
+    balances = {task: sizes.get((task, TRAIN), ClassBalance()) for task, _ in sorted(sizes)}
+    chosen = {task: tuned[task].params if task in tuned else params for task in balances}
+    models = fit_tasks(vectors.where(in_split(TRAIN)), vocabulary.width, balances, chosen)
+
+    def ship(task: str) -> DataFrame:
+        rows = vectors.where(F.col("task") == task)
+        if task not in models:
             log.warning("%s lacks a class or columns to learn from, so it gets its base rate and no model", task)
             bundles.withdraw(task)
-            return score(rows, None, balance.base_rate)
-        bundles.save(task, Bundle(model, vocabulary), describe_fit(chosen, balance, found))
+            return score(rows, None, balances[task].base_rate)
+        bundles.save(task, Bundle(models[task], vocabulary), describe_fit(chosen[task], balances[task], tuned.get(task)))
         return score(rows, bundles.load(task).model)
 
-    tasks = sorted({task for task, _ in balances})
-    return _stacked(spark, run_together(spark, [partial(fit_task, task) for task in tasks]))
+    return _stacked(spark, run_together(spark, [partial(ship, task) for task in balances]))
 
 
 def _note_aurocs(workspace: Workspace, predictions: DataFrame) -> None:
@@ -119,15 +120,21 @@ def train(
     params: TreeParams = TreeParams(),
     search: Search | None = Search(),
     report: bool = True,
+    resume: bool = False,
 ) -> DataFrame:
     """Tune and fit the named tasks, or all, on their whole cohorts' stored counts; return the written predictions.
 
     Without a ``search``, every task is fitted with ``params``. Test labels reach neither the search nor a fit.
+    Finished trials are kept in the private folder. ``resume`` takes up a stopped search from them, and fails if they
+    were made for other rows or settings; without it, they are fitted again.
     """
     vocabulary = read_vocabulary(spark, vocabulary_path or workspace.vocabulary)
     cohort, names = read_cohorts(spark, workspace, tasks)
     vectors = _stored_input(workspace, cohort, names, vocabulary)
-    tuned = tune_trees(vectors.where(in_split(TRAIN)), search, params) if search else None
+    tuned = None
+    if search:
+        rows = TuningRows.of(vectors.where(in_split(TRAIN)), vocabulary.width, search)
+        tuned = tune_trees(rows, search, params, TrialFolder(spark, workspace.trials), resume)
     predictions = fit_and_score(vectors, vocabulary, BundleFolder(spark, workspace.models), params, tuned)
     return _deliver(workspace, predictions, cohort, names, report)
 

@@ -74,16 +74,33 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     system.delete(location, True)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write or replace a UTF-8 file, creating its folders."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write or replace a file, creating its folders."""
     system, location = _locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes | None:
+    """The content of a file, or None if it is absent."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return None
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write or replace a UTF-8 file."""
+    write_bytes(spark, path, text.encode())
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write or replace a JSON file."""
     write_text(spark, path, json.dumps(document, indent=1, ensure_ascii=False))
@@ -91,16 +108,10 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of a JSON file, or None if it is absent or its writer was stopped halfway."""
-    system, location = _locate(spark, path)
-    if not system.exists(location):
-        return None
-    stream = system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return json.loads(read_bytes(spark, path) or b"")
     except ValueError:
         return None
-    finally:
-        stream.close()
 
 
 def folder_name(value: str) -> str:

@@ -59,6 +59,10 @@ class Workspace:
     def split_aurocs(self) -> str:
         return f"{self.private}/split_aurocs.json"
 
+    @property
+    def trials(self) -> str:
+        return f"{self.private}/trials"
+
     def table_one(self, task: str) -> str:
         return f"{self.upload}/{folder_name(task)}/table_one.json"
 

@@ -1,20 +1,28 @@
 import random
 from dataclasses import replace
+from inspect import signature
 
 import pytest
 from pyspark.sql import functions as F
 
 from staycast.columns import STAY
-from staycast.operators.boosting import TreeParams, class_balances, fit_trees, score
-from staycast.operators.tuning import Search, tune_trees
+from staycast.errors import StaleTrialsError
+from staycast.operators.boosting import class_balances, fit_tasks, score
+from staycast.operators.tuning import Search, TuningRows, learning_curves, tune_trees
 from staycast.operators.vectors import Vocabulary
 from staycast.plans.models import fit_and_score, model_input
 from staycast.queries import models
 from staycast.sources.bundles import BundleFolder
+from staycast.sources.trials import TrialFolder
+from staycast.trees.settings import TreeParams
 from tests.support import pairwise_auroc, table, tuples
 
 VOCABULARY = Vocabulary(("noise", "left", "right"))
 FEW_TREES = TreeParams(trees=5, max_depth=3)
+SHORT_SEARCH = Search(n_trials=5, trees=(3, 9), trials_at_once=2)
+SEARCHED = (
+    "trees", "max_depth", "learning_rate", "row_share", "column_share", "min_leaf_weight", "l1_penalty", "l2_penalty"
+)
 
 
 @pytest.fixture(scope="module")
@@ -58,7 +66,9 @@ def test_a_task_without_both_classes_gets_its_base_rate_and_no_bundle(fitted):
 def test_a_reloaded_bundle_gives_the_risks_of_the_model_before_it_was_saved(fitted, vectors):
     bundles, planted = fitted[0], vectors.where("task = 'planted'")
     bundle, train = bundles.load("planted"), planted.where("split = 'train'")
-    unsaved = fit_trees(train, class_balances(train, ["task"])["planted",], FEW_TREES)
+    balance = class_balances(train, ["task"])["planted",]
+    unsaved = fit_tasks(train, VOCABULARY.width, {"planted": balance}, {"planted": FEW_TREES})["planted"]
+    assert bundle.model == unsaved and bundles.nodes(["planted", "never trained"]).count() == len(unsaved.nodes)
     assert tuples(score(planted, bundle.model)) == tuples(score(planted, unsaved))
     assert bundle.vocabulary == VOCABULARY
     positives = train.where("label = 1").count()
@@ -75,17 +85,17 @@ def test_risks_depend_on_neither_test_labels_nor_row_layout(spark, fitted, vecto
 def test_the_default_search_spans_its_ranges():
     candidates = Search().candidates()
     assert len(set(candidates)) == 30 and candidates[:3] == Search(n_trials=3).candidates()
-    for name in ("trees", "max_depth", "learning_rate", "row_share", "column_share", "min_leaf_weight"):
+    for name in SEARCHED:
         low, high = getattr(Search(), name)
         assert all(low <= getattr(params, name) <= high for params in candidates)
     assert max(params.trees for params in candidates) > 500 and max(params.max_depth for params in candidates) > 8
-    assert models.FIRST_TRIALS.candidates() == candidates[: models.FIRST_TRIALS.n_trials]
+    for query in (models.tune_hyperparameters, models.resume_tuning, models.train_task_models):
+        assert signature(query).parameters["search"].default == Search()
     assert 8 < sum(params.learning_rate < 0.017 for params in candidates) < 22
 
 
-@pytest.mark.parametrize("search", [models.FIRST_TRIALS, Search()])
-def test_every_trial_draws_trees_and_depth_from_the_whole_ranges(search):
-    for draws in zip(*(replace(search, seed=seed).candidates() for seed in range(200))):
+def test_every_trial_draws_trees_and_depth_from_the_whole_ranges():
+    for draws in zip(*(Search(seed=seed).candidates() for seed in range(200))):
         assert {params.max_depth for params in draws} == set(range(3, 11))
         assert min(params.trees for params in draws) < 150 and max(params.trees for params in draws) > 550
 
@@ -93,7 +103,7 @@ def test_every_trial_draws_trees_and_depth_from_the_whole_ranges(search):
 @pytest.mark.parametrize("keep_stays_whole", [False, True])
 def test_the_search_prefers_trees_deep_enough_for_the_signal(vectors, keep_stays_whole):
     search = Search(
-        n_trials=3,
+        n_trials=6,
         trees=(1, 1),
         max_depth=(1, 2),
         column_share=(1, 1),
@@ -102,6 +112,58 @@ def test_the_search_prefers_trees_deep_enough_for_the_signal(vectors, keep_stays
         keep_stays_whole=keep_stays_whole,
     )
     assert {params.max_depth for params in search.candidates()} == {1, 2}
-    [(task, found)] = tune_trees(vectors.where("split = 'train'"), search).items()
+    rows = TuningRows.of(vectors.where("split = 'train'"), VOCABULARY.width, search)
+    [(task, found)] = tune_trees(rows, search).items()
     assert (task, found.params.max_depth, found.n_folds, found.balance.rows) == ("planted", 2, 3, 300)
     assert 0.85 < found.cv_auroc < 1
+
+
+@pytest.fixture(scope="module")
+def tuning_rows(vectors):
+    return TuningRows.of(vectors.where("split = 'train'"), VOCABULARY.width)
+
+
+def test_a_trial_is_scored_at_the_best_round_of_its_learning_curve(tuning_rows):
+    search = Search(n_trials=1, trees=(80, 80), learning_rate=(0.3, 0.3), min_leaf_weight=(1, 1))
+    trial = tune_trees(tuning_rows, search)["planted"].best
+    curves = learning_curves(tuning_rows, trial.params).toPandas()
+    means = curves.groupby("round").fold_auroc.mean()
+    assert len(curves) == 5 * 80 and curves.groupby("fold").n.first().sum() == 400
+    assert trial.best_round == means.idxmax() == curves.best_round.min() < 80
+    assert trial.cv_auroc == pytest.approx(means.max()) == curves.cv_auroc.max()
+
+
+def test_a_stopped_search_fits_only_the_missing_and_half_written_trials(spark, tuning_rows, tmp_path, monkeypatch):
+    def counted(rows, settings):
+        if len(fitted) == stop_at:
+            raise InterruptedError
+        fitted.extend(params for _, params in settings)
+        return cross_validate(rows, settings)
+
+    never_stopped = tune_trees(tuning_rows, SHORT_SEARCH)["planted"]
+    store, cross_validate = TrialFolder(spark, tmp_path), TuningRows.cross_validate
+    monkeypatch.setattr(TuningRows, "cross_validate", counted)
+    fitted, stop_at = [], 4
+    with pytest.raises(InterruptedError):
+        tune_trees(tuning_rows, SHORT_SEARCH, store=store)
+    second = tmp_path / "planted" / "trial_002.json"
+    second.write_text(second.read_text()[:40])
+
+    fitted, stop_at = [], None
+    resumed = tune_trees(tuning_rows, SHORT_SEARCH, store=store)["planted"]
+    assert fitted == [SHORT_SEARCH.candidates()[at] for at in (1, 4)]
+    assert [trial.reused for trial in resumed.trials] == [True, False, True, True, False]
+    assert tuple(replace(trial, reused=False) for trial in resumed.trials) == never_stopped.trials
+
+
+def test_trials_of_other_rows_labels_ranges_or_seed_are_refused(spark, vectors, tuning_rows, tmp_path):
+    store, search = TrialFolder(spark, tmp_path), replace(SHORT_SEARCH, n_trials=1)
+    tune_trees(tuning_rows, search, store=store)
+    train = vectors.where("split = 'train' AND task = 'planted'")
+    relabelled = train.withColumn("label", F.expr("IF(prediction_id = 'p0', 1 - zeroifnull(label), label)"))
+    other_rows = [TuningRows.of(rows, VOCABULARY.width) for rows in (train.where("prediction_id != 'p0'"), relabelled)]
+    other_searches = [replace(search, seed=1), replace(search, l2_penalty=(0.001, 9.0))]
+    for rows, other in [(rows, search) for rows in other_rows] + [(tuning_rows, other) for other in other_searches]:
+        with pytest.raises(StaleTrialsError):
+            tune_trees(rows, other, store=store)
+    assert not tune_trees(tuning_rows, other_searches[0], store=store, resume=False)["planted"].best.reused
