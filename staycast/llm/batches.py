@@ -68,7 +68,7 @@ def struct_lists(bounds: np.ndarray, **fields: np.ndarray) -> pa.Array:
     return list_column(pa.StructArray.from_arrays(list(fields.values()), list(fields)), bounds)
 
 
-def _chunks(column: pa.Array) -> Iterator[slice]:
+def chunks(column: pa.Array) -> Iterator[slice]:
     """Runs of rows that hold about ``CHUNK_BYTES`` bytes or list elements. A longer row is never split."""
     sizes = pc.list_value_length(column) if pa.types.is_list(column.type) else pc.binary_length(column)
     chunk = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64) // CHUNK_BYTES
@@ -78,7 +78,7 @@ def _chunks(column: pa.Array) -> Iterator[slice]:
 def keyed_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Texts]]:
     """The columns ``key`` and ``text`` of a task's batches, chunk by chunk."""
     for batch in batches:
-        for rows in _chunks(batch["text"]):
+        for rows in chunks(batch["text"]):
             yield batch["key"][rows].to_numpy(), Texts.of(batch["text"][rows])
 
 
@@ -100,7 +100,7 @@ def with_computed(
     fields = list(to_arrow_schema(added))
 
     def in_chunks(*columns: pa.Array) -> pa.Array:
-        parts = [compute(*[column[chunk] for column in columns]) for chunk in _chunks(columns[0])]
+        parts = [compute(*[column[chunk] for column in columns]) for chunk in chunks(columns[0])]
         return pa.concat_arrays(
             [pa.StructArray.from_arrays(list(part), added.names).cast(pa.struct(fields)) for part in parts]
         )

@@ -45,6 +45,15 @@ class PreTokens(NamedTuple):
     bounds: np.ndarray
 
 
+def is_visible(data: np.ndarray) -> np.ndarray:
+    """For the last byte of each character, whether that is certainly no white space."""
+    visible = data > 0x20
+    # Every white space beyond ASCII has two bytes that start with C2, or three that start with E1 to E3.
+    visible[1:] &= data[:-1] != 0xC2
+    visible[2:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+    return visible
+
+
 def _in_latin_letter(data: np.ndarray) -> np.ndarray:
     """Which bytes belong to a letter of ASCII or Latin-1. The latter start with C3, as do only × and ÷ besides."""
     lowered = lower_ascii(data)
@@ -91,10 +100,7 @@ class CachingEncoder:
         data = texts.data
         cut = np.zeros(len(data) + 1, bool)
         if self._may_cut:
-            visible = data > 0x20
-            # Every white space beyond ASCII has two bytes that start with C2, or three that start with E1 to E3.
-            visible[1:] &= data[:-1] != 0xC2
-            visible[2:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+            visible = is_visible(data)
             cut[1:-1] = visible[:-1] & (data[1:] == 0x20)
             letter = _in_latin_letter(data)
             after_letters = np.flatnonzero(letter[:-1] & ~letter[1:] & ~cut[1:-1]) + 1

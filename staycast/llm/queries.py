@@ -4,17 +4,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from staycast.llm import byte_bpe, exact_dedup, host_rules, jaccard, packing, quality, repeats, threads, toxicity
+from staycast.llm import (
+    alignment,
+    byte_bpe,
+    exact_dedup,
+    host_rules,
+    jaccard,
+    minhash,
+    packing,
+    quality,
+    repeats,
+    threads,
+    toxicity,
+    whitening,
+)
 from staycast.llm.pretokens import tokenizer_path
 from staycast.llm.token_counts import count_tokens
 from staycast.llm.training import is_held_out
+from staycast.sources.scratch import staged, temporary_results
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 1
 TOKEN_LIMIT = 512
 QUALITY_THRESHOLD = 0.3
+SKETCHED_SIMILARITY = jaccard.Similarity(width=4, threshold=0.8)
+STEPS_PER_UNIT = 256
+LEADING_COMPONENTS = 4
 
 
 def table_path(sf_dir: str, name: str) -> str:
@@ -128,3 +146,48 @@ def texts_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     cut = repeats.cut_repeats(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
     n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     return cut.select("doc_id", "text", n_removed.alias("n_removed_chars"), "removed")
+
+
+def minhash_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's number of four-word shingles, its group at a Jaccard of 0.8, and whether it stays."""
+    return minhash.minhash_groups(read_table(spark, sf_dir, "documents"), SKETCHED_SIMILARITY)
+
+
+def token_alignments(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How two tokenizers line up on every document: its tokens, its groups and their digest, and its links' counts."""
+    a, b = load_tokenizer(BYTE_TOKENIZER, tokenizer_dir), tokenizer_path(PIECE_MODEL, tokenizer_dir).read_bytes()
+    sizes = ["n_a", "n_b", "n_groups"]
+    aligned = alignment.align_tokens(read_table(spark, sf_dir, "documents"), a, b, [*sizes, "links", "notation"])
+    digest = F.when(F.col("n_groups") > 0, F.sha2("notation", 256)).otherwise("")
+    rated = alignment.rate_links(aligned.withColumn("groups_sha256", digest).drop("notation"))
+    return rated.select("doc_id", *sizes, "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The four leading whitened coordinates of every finite embedding, in steps of 1/256, fitted to the distinct ones.
+
+    ``deviation`` is the exact squared distance from the mean, times the square of ``n``; null if a long cannot hold it.
+    """
+    in_steps = F.transform("embedding", lambda entry: F.floor(entry.cast("double") * STEPS_PER_UNIT))
+    rows = read_table(spark, sf_dir, "embeddings").where(whitening.is_finite_vector("embedding"))
+    rows = rows.select("vec_id", in_steps.alias("x"))
+    with temporary_results(spark):
+        distinct = staged(rows.select("x").distinct())
+        fitted = whitening.fit_whitening(distinct, "x", LEADING_COMPONENTS)
+        error = whitening.identity_error(distinct, fitted, "x")
+        entries = distinct.where(F.size("x") == len(fitted.mean)).select(F.posexplode("x"))
+        sums = [total for _, total in sorted(entries.groupBy("pos").agg(F.try_sum("col")).collect())]
+
+    n, totals = F.lit(fitted.n).cast("long"), F.lit(sums).cast("array<long>")
+    gaps = F.zip_with("x", totals, lambda entry, total: F.try_subtract(F.try_multiply(n, entry), total))
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    whitened = whitening.whiten(rows.withColumn("deviation", deviation), fitted, "x")
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(fitted.explained.tolist()).cast("array<double>"), "pos").alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
