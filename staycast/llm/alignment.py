@@ -41,7 +41,6 @@ OUTPUTS = {
 
 _MARK = np.dtype("<i4")
 _BYTES_PER_CALL = 2**13
-_SPACE_AFTER_WORD = r"[^\x00-\x20] "
 # What follows an id in the notation: within its side of a group, after A, after B, and at the end of the text.
 _SEPARATORS = (",", "|", ";", "")
 
@@ -53,14 +52,22 @@ def _after_a_space(texts: Texts) -> Texts:
     return Texts(data, texts.bounds + np.append(0, np.cumsum(filled)))
 
 
+def _follows_word(data: np.ndarray) -> np.ndarray:
+    """For each byte but the first, whether it is a space after a visible character."""
+    return is_visible(data)[:-1] & (data[1:] == ord(" "))
+
+
 class Aligner:
-    """Both tokenizers, and a bounded memory of the segments that they have aligned."""
+    """Both tokenizers, and a bounded memory of the segments that they have aligned.
+
+    If some token does reach across a cut, ``may_cut`` is false, and the tokenizers are given whole texts.
+    """
 
     def __init__(self, definition: str, model: bytes):
         self._sides = ByteLevelTokens(definition), PieceTokens(model)
         self._cache = IdCache()
-        crossing = (pc.match_substring_regex(side.spellings, _SPACE_AFTER_WORD) for side in self._sides)
-        self._may_cut = not any(tokens.true_count for tokens in crossing)
+        tokens = b"\n\n".join(token for side in self._sides for token in side.spellings.to_pylist())
+        self.may_cut = not _follows_word(np.frombuffer(tokens, np.uint8)).any()
         self.a_lengths = self._sides[0].lengths
 
     @cached_property
@@ -73,7 +80,7 @@ class Aligner:
         """The marks of all texts, and the bounds between them. A text has none unless both sides spell it exactly."""
         spaced = _after_a_space(Texts.of(texts))
         cut = np.zeros(len(spaced.data) + 1, bool)
-        cut[1:-1] = is_visible(spaced.data)[:-1] & (spaced.data[1:] == ord(" ")) & self._may_cut
+        cut[1:-1] = _follows_word(spaced.data) & self.may_cut
         # B would make nothing of a space by itself.
         cut[spaced.bounds - 1] = False
         cut[spaced.bounds] = True
@@ -93,7 +100,7 @@ class Aligner:
         unseen = segments.filter(known.is_null())
         joined = Texts.of(unseen)
         # Segments share a call of the libraries where a cut would part them again.
-        ends_call = ~(is_visible(joined.data)[joined.bounds[1:] - 1] & self._may_cut)
+        ends_call = ~(is_visible(joined.data)[joined.bounds[1:] - 1] & self.may_cut)
         ends_call |= np.diff(joined.bounds // _BYTES_PER_CALL) > 0
         calls = pairwise([0, *(np.flatnonzero(ends_call[:-1]) + 1), len(unseen)])
         aligned = pa.concat_arrays([self._from_spans(unseen[first:end]) for first, end in calls])

@@ -82,6 +82,11 @@ def test_any_texts_are_grouped_as_their_whole_tokenizations_are(texts):
     assert found.notation().to_pylist() == [written(plain_groups(text)) for text in texts]
 
 
+def test_tokens_that_mix_kinds_of_white_space_do_not_prevent_cutting():
+    assert len(libraries()[0].encode(" \xa0 \xa0").ids) == 1
+    assert aligner().may_cut
+
+
 def test_every_output_on_odd_rows(spark):
     rows = [*enumerate([*ODD_TEXTS, "B reads ▁ as a space", " ", "ends with a space "]), (None, "no id"), (3, "one")]
     docs = with_clashes(documents(spark, rows).coalesce(1), "links", "n_a")
