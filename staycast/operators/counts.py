@@ -11,8 +11,9 @@ the totals of the segments before it, and those come from a second, much shorter
 import math
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, MapType, StringType, StructField, StructType
 
@@ -32,21 +33,35 @@ _MAX_SEGMENTS = 65_536
 _HORIZON_SLOTS = 2**21
 
 
-def _swept(events: DataFrame, questions: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Columns of each question, ``task`` among them, with the ``counts`` of the earlier events on its ``timeline``."""
+class ShortStays(NamedTuple):
+    """All the events of the stays that have at most ``max_events`` coded ones, in Spark's buckets by stay."""
+
+    rows: DataFrame
+    n_buckets: int
+    max_events: int
+
+
+def _swept(events: DataFrame, questions: DataFrame, keep: Sequence[str], n_buckets: int | None = None) -> DataFrame:
+    """Columns of each question, ``task`` among them, with the ``counts`` of the earlier events on its ``timeline``.
+
+    If the events lie in ``n_buckets`` by their timeline, only the questions move.
+    """
     weight = ["n"] if "n" in events.columns else []
     asked = questions.select("timeline", "time", *keep)
-    marks = union_all([asked, events.select("timeline", "time", "task", "feature", *weight)])
+    timed = events.select("timeline", "time", "task", "feature", *weight)
     # Questions sort ahead of the events of the same instant, and so do not see them. The hash leads because Spark
     # sorts by a prefix of the first key, and ids tend to share theirs.
-    in_order = (
-        marks.repartition("timeline")
-        .withColumn("hash", F.xxhash64("timeline"))
-        .sortWithinPartitions("hash", "timeline", "time", F.isnotnull("feature"))
-        .drop("hash", "time")
-    )
+    hashed, timeline, order = {"hash": F.xxhash64("timeline")}, ["hash", "timeline"], ["time", F.isnotnull("feature")]
+    if n_buckets:
+        # A window needs whole timelines in order. Unlike a repartition, it gets a shuffle only if they are not so yet.
+        so_far = Window.partitionBy(*timeline).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        marks = union_all([asked.repartition(n_buckets, "timeline"), timed]).withColumns(hashed)
+        marks = marks.withColumn("timeline", F.first("timeline").over(so_far))
+    else:
+        marks = union_all([asked, timed]).repartition("timeline").withColumns(hashed)
+        marks = marks.sortWithinPartitions(*timeline, *order)
     counts = StructField("counts", MapType(StringType(), LongType()))
-    return in_order.mapInArrow(kernels.sweep, StructType([*marks.select(*keep).schema, counts]))
+    return marks.drop("hash", "time").mapInArrow(kernels.sweep, StructType([*marks.select(*keep).schema, counts]))
 
 
 def _long_stays(stay_sizes: DataFrame, cohort: DataFrame, max_rows: int) -> DataFrame:
@@ -107,6 +122,7 @@ def point_in_time_counts(
     keep: Sequence[str] = (),
     max_timeline_rows: int = MAX_TIMELINE_ROWS,
     stay_sizes: DataFrame | None = None,
+    short_stays: ShortStays | None = None,
 ) -> DataFrame:
     """One row per task and prediction with ``counts``: per feature, the stay's events strictly before the prediction.
 
@@ -115,8 +131,11 @@ def point_in_time_counts(
 
     ``code_map`` gives each ``code`` its ``feature``, per ``task`` if it has that column. By default each task types
     the codes over the events of its own stays. With a ``vocabulary``, only its features are counted. A caller who
-    has the ``stay_sizes`` of :func:`tally_events` along with the code map saves a pass over the events.
+    has the ``stay_sizes`` of :func:`tally_events` along with the code map saves a pass over the events. One who has
+    the events of the ``short_stays`` in buckets, as the event store does, saves their shuffle.
     """
+    if short_stays:
+        max_timeline_rows = min(max_timeline_rows, short_stays.max_events)
     if code_map is None:
         code_map, stay_sizes = tally_events(events.drop("text_value"), cohort)
     elif stay_sizes is None:
@@ -134,27 +153,26 @@ def point_in_time_counts(
         return (broadcast_if_small(found.select(STAY)), n_rows) if n_rows else (None, 0)
 
     feature_of_code, (too_long, n_long_rows) = run_together(events.sparkSession, [features, long_stays])
-    timed = _visible(events.selectExpr(STAY, "event_time AS time", "code"), cohort)
     answers = [*PREDICTION, *keep]
-    marks = join_skewed(timed, feature_of_code, "code")
     questions = cohort.select(*dict.fromkeys([STAY, *answers]), F.col("prediction_dttm").alias("time"))
 
+    def marks_of(rows: DataFrame) -> DataFrame:
+        timed = _visible(rows.selectExpr(STAY, "event_time AS time", "code"), cohort)
+        return join_skewed(timed, feature_of_code, "code")
+
     def of_short_stays(rows: DataFrame) -> DataFrame:
         rows = rows if too_long is None else join_skewed(rows, too_long, STAY, "left_anti")
-        # No segment's timeline begins with a space.
-        return rows.withColumn("timeline", F.concat(F.lit(" "), STAY))
+        return rows.withColumn("timeline", F.col(STAY))
 
+    whole, n_buckets = short_stays[:2] if short_stays else (events, None)
+    counts = _swept(of_short_stays(marks_of(whole)), of_short_stays(questions), answers, n_buckets)
     if too_long is None:
-        return _swept(of_short_stays(marks), of_short_stays(questions), answers)
-    long_marks, long_questions = _in_segments(
-        *[join_skewed(rows, too_long, STAY, "left_semi") for rows in (marks, questions)],
+        return counts
+    segments = _in_segments(
+        *[join_skewed(rows, too_long, STAY, "left_semi") for rows in (marks_of(events), questions)],
         n_segments=min(math.ceil(n_long_rows / max_timeline_rows), _MAX_SEGMENTS),
     )
-    return _swept(
-        union_all([of_short_stays(marks).withColumn("n", F.lit(1)), long_marks]),
-        union_all([of_short_stays(questions), long_questions]),
-        answers,
-    )
+    return counts.union(_swept(*segments, answers))
 
 
 def count_cells(counts: DataFrame) -> DataFrame:

@@ -4,12 +4,15 @@ import json
 import re
 from collections.abc import Iterator
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from staycast.functions.hashing import fingerprint, set_hash
 
+_NAMELESS = "__HIVE_DEFAULT_PARTITION__"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -24,6 +27,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with its scheme."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether a path is a single file."""
     system, location = _locate(spark, path)
@@ -117,7 +126,12 @@ def read_json(spark: SparkSession, path: str) -> Any:
 def folder_name(value: str) -> str:
     """A value as Spark spells it in the name of a partition folder."""
     escaped = re.sub(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""", lambda found: f"%{ord(found.group()):02X}", value)
-    return escaped or "__HIVE_DEFAULT_PARTITION__"
+    return escaped or _NAMELESS
+
+
+def folder_value(name: str) -> str:
+    """The value that has this :func:`folder_name`."""
+    return "" if name == _NAMELESS else unquote(name)
 
 
 def literally(path: str) -> str:

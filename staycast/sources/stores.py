@@ -6,8 +6,10 @@ written after them, so a table whose writer was stopped is never taken for a fin
 
 import hashlib
 import json
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +17,11 @@ from pyspark.sql import functions as F
 from staycast.columns import STAY
 from staycast.errors import MissingStageError, StaleCountsError
 from staycast.functions.hashing import fingerprint, set_hash
+from staycast.operators.counts import MAX_TIMELINE_ROWS, ShortStays
+from staycast.operators.joins import broadcast_if_small, join_skewed
 from staycast.session import run_together
 from staycast.sources import files
+from staycast.sources.bucketed import read_bucketed, write_bucketed
 from staycast.sources.layout import Workspace
 from staycast.sources.schemas import (
     COHORT,
@@ -28,11 +33,14 @@ from staycast.sources.schemas import (
     PREDICTIONS,
     Table,
 )
-from staycast.sources.scratch import collect_bounded, small_table
+from staycast.sources.scratch import checkpointed, collect_bounded, small_table
 from staycast.sources.tables import TableFolder
 from staycast.tasks import KNOWN_TASKS, Task
 
 MAX_TASKS = 1_000
+EVENTS_PER_BUCKET = 2_000_000
+# The most that Spark allows by default.
+MAX_EVENT_BUCKETS = 100_000
 
 _UNFINISHED = {"finished": False}
 
@@ -49,13 +57,15 @@ class SealedTable:
     spark: SparkSession
     path: str
     table: Table
+    data_files: ClassVar[str] = "part-*"
 
     @property
     def manifest_path(self) -> str:
         return f"{self.path}/_manifest.json"
 
     def _sealed(self, made_from: Mapping) -> dict:
-        return {**made_from, "n_files": files.count_matching(self.spark, f"{self.path}/part-*"), "finished": True}
+        n_files = files.count_matching(self.spark, f"{self.path}/{self.data_files}")
+        return {**made_from, "n_files": n_files, "finished": True}
 
     def is_finished(self) -> bool:
         """Whether a writer got as far as the manifest, and its files are all still there."""
@@ -79,6 +89,45 @@ class SealedTable:
         return self.spark.read.schema(self.table.schema).parquet(self.path)
 
 
+@dataclass(frozen=True)
+class EventStore(SealedTable):
+    """Events sorted by stay and time, in buckets by stay, so that counting them takes no shuffle.
+
+    A stay with more than ``max_bucketed_events`` coded events would swell its bucket. Such stays lie in a partition of
+    their own, where each is divided among as many files as its size calls for.
+    """
+
+    max_bucketed_events: int = MAX_TIMELINE_ROWS
+    data_files: ClassVar[str] = "stays=*/part-*"
+
+    def replace_rows(self, rows: DataFrame) -> None:
+        files.write_json(self.spark, self.manifest_path, _UNFINISHED)
+        rows, is_long = rows.select(*self.table.columns), F.col("n") > self.max_bucketed_events
+        sizes = checkpointed(rows.groupBy(STAY).agg(F.count("code").alias("n")))
+        n_events, n_long_stays = sizes.agg(F.zeroifnull(F.sum("n")), F.count_if(is_long)).first()
+        n_buckets = max(math.ceil(n_events / EVENTS_PER_BUCKET), self.spark.sparkContext.defaultParallelism)
+        layout = {"n_buckets": min(n_buckets, MAX_EVENT_BUCKETS), "max_events": self.max_bucketed_events}
+
+        short, long = rows, small_table(self.spark, [], self.table.schema)
+        if n_long_stays:
+            long_stays = broadcast_if_small(sizes.where(is_long).select(STAY))
+            short, long = (join_skewed(rows, long_stays, STAY, how) for how in ("left_anti", "left_semi"))
+        write_bucketed(short, f"{self.path}/stays=short", STAY, layout["n_buckets"], ["event_time"])
+        # Unlike a plain repartition, a rebalance lets Spark divide one stay among several files.
+        divided = long.hint("rebalance", STAY).sortWithinPartitions(STAY, "event_time")
+        divided.write.mode("overwrite").parquet(f"{self.path}/stays=long")
+        files.write_json(self.spark, f"{self.path}/_layout.json", layout)
+
+    def short_stays(self) -> ShortStays:
+        """The bucketed part of the store."""
+        layout = files.read_json(self.spark, f"{self.path}/_layout.json")
+        rows = read_bucketed(self.spark, f"{self.path}/stays=short", self.table.schema, STAY, layout["n_buckets"])
+        return ShortStays(rows, **layout)
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self.table.schema).parquet(f"{self.path}/stays=short", f"{self.path}/stays=long")
+
+
 @dataclass(frozen=True)
 class TaskTables:
     """One table per task, as the partitions of one folder: written in a single pass, yet replaced task by task."""
@@ -220,9 +269,9 @@ def index_store(spark: SparkSession, workspace: Workspace) -> SealedTable:
     return SealedTable(spark, f"{workspace.private}/encounter_index", ENCOUNTER_INDEX)
 
 
-def event_store(spark: SparkSession, workspace: Workspace) -> SealedTable:
+def event_store(spark: SparkSession, workspace: Workspace) -> EventStore:
     """The site's one event store, which all tasks share."""
-    return SealedTable(spark, f"{workspace.private}/events", EVENTS)
+    return EventStore(spark, f"{workspace.private}/events", EVENTS)
 
 
 def coverage_store(spark: SparkSession, workspace: Workspace) -> SealedTable:
