@@ -16,7 +16,7 @@ from staycast.plans import cohorts, events, features, models, pooling, reports,
 from staycast.session import build_session
 from staycast.site import Site
 from staycast.sources import files
-from staycast.sources.schemas import COHORT, RISK_SCORES
+from staycast.sources.schemas import COHORT, CONCEPT_CATALOG, RISK_SCORES
 from staycast.sources.tables import TableFolder
 from staycast.tasks import KNOWN_TASKS, task_names
 from staycast.trees.settings import TreeParams
@@ -48,6 +48,7 @@ _OPTIONS = {
     "--models": {"required": True, "metavar": "FOLDER", "help": "the shipped models folder"},
     "--data": {"required": True, "metavar": "FOLDER", "help": "holds risk_scores.parquet and task_cohort.parquet"},
     "--uploads": {"required": True, "metavar": "FOLDER", "help": "holds the sites' upload folders"},
+    "--catalog": {"metavar": "TABLE", "help": "the concept catalog; with it, the code registries are compared too"},
     "--out": {"required": True, "metavar": "FOLDER", "help": "where to write"},
 }
 
@@ -115,7 +116,8 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def pool(spark: SparkSession, args: argparse.Namespace) -> None:
     """For the coordinator: pool the uploaded reports into one Parquet table per kind of result."""
-    pooling.write_pools(spark, args.uploads, args.out)
+    catalog = TableFolder(spark, args.uploads).read_at(args.catalog, CONCEPT_CATALOG) if args.catalog else None
+    pooling.write_pools(spark, args.uploads, args.out, catalog)
 
 
 _SPLIT = ("--train-end", "--test-start")
@@ -130,7 +132,7 @@ _COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], None], tuple[str, .
     train: ("--site", "--task", "--vocabulary", "--trials", "--resume", *_TREES, "--whole-stays", "--no-report"),
     infer: ("--site", "--task", "--models", "--no-report"),
     publish: ("--data", "--out"),
-    pool: ("--uploads", "--out"),
+    pool: ("--uploads", "--catalog", "--out"),
 }
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 MIN_CELL_SIZE = 10
 MASK = f"<{MIN_CELL_SIZE}"
+# Stands for a count that may be small, or may only protect a small one.
+WITHHELD = "withheld"
 
 
 def is_shareable(count: str = "n") -> Column:

@@ -34,12 +34,16 @@ def by_subgroup(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 
 def subgroup_metrics(
-    scores: DataFrame, by: Sequence[str], threshold: Column | float, direction: Column | str = ABOVE
+    scores: DataFrame,
+    by: Sequence[str],
+    threshold: Column | float,
+    direction: Column | str = ABOVE,
+    measures: Sequence[str] = FAIRNESS_MEASURES,
 ) -> DataFrame:
     """AUROC and alarm rates per group and subgroup of scores with demographics. Small subgroups are dropped."""
     groups = [*by, "attribute", "subgroup"]
     curve = score_curve(by_subgroup(scores, [*by, "y_prob", "label"]), groups)
-    return measure(at_threshold(curve, threshold, direction), groups, ["n", *FAIRNESS_MEASURES]).where(is_shareable())
+    return measure(at_threshold(curve, threshold, direction), groups, ["n", *measures]).where(is_shareable())
 
 
 def parity_gaps(subgroups: DataFrame, by: Sequence[str]) -> DataFrame:

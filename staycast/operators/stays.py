@@ -84,14 +84,14 @@ def risk_trajectory_intervals(risk_sets: DataFrame, by: Sequence[str], threshold
 def peak_risk(scores: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per stay: its highest risk as ``y_prob``, label 1 if any row has it, and ``n_predictions``.
 
-    Columns to ``carry`` come from the stay's riskiest row that is ``in_cohort``.
+    Columns to ``carry`` come from the stay's first row that is ``in_cohort``, by ``window_number``.
     """
     aggregates = [
         F.max("y_prob").alias("y_prob"), F.max(binary_label()).alias("label"), F.count("*").alias("n_predictions")
     ]
     if carry:
-        riskiest = F.max(F.struct("in_cohort", "y_prob", "prediction_id", *carry))
-        aggregates += [riskiest[name].alias(name) for name in carry]
+        first = F.min(F.when(F.col("in_cohort"), F.struct("window_number", "prediction_id", *carry)))
+        aggregates += [first[name].alias(name) for name in carry]
     return scores.groupBy(*SCORED_STAY).agg(*aggregates)
 
 

@@ -105,6 +105,14 @@ def table_one(cohort: DataFrame, by: Sequence[str] = ("task",)) -> DataFrame:
     return mask_small_cells(_size_and_age(cohort, by).unionByName(_category_shares(cohort, by)), ["value"])
 
 
+def table_one_counts(cohort: DataFrame, by: Sequence[str] = ("task",)) -> DataFrame:
+    """The counts ``n`` of :func:`table_one` for the variable ``rows`` and for the categories, with nothing masked."""
+    categories = _category_shares(cohort, by).drop("value")
+    # Every row is in exactly one category of a variable, so any one of the variables gives the size of its group.
+    sizes = categories.where("variable = 'sex'").groupBy(*by, "split", "label_group").agg(F.sum("n").alias("n"))
+    return categories.unionByName(sizes.withColumns({"variable": F.lit("rows"), "statistic": F.lit("prevalence")}))
+
+
 def feature_summary(counts: DataFrame, width: Column | int) -> DataFrame:
     """Shape and sparsity of each task's matrix of predictions by ``width`` features, from one pass over the counts."""
     columns = (

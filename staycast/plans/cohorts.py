@@ -9,19 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.columns import PREDICTION, STAY
-from staycast.functions.disclosure import MASK
+from staycast.functions.disclosure import MASK, WITHHELD
 from staycast.operators import cohorts
 from staycast.operators.encounters import stitch_encounters
 from staycast.operators.joins import broadcast_if_small, join_skewed, union_all
 from staycast.operators.splits import DateCutoffs, split_stays
-from staycast.operators.summaries import table_one
+from staycast.operators.summaries import table_one, table_one_counts
+from staycast.operators.suppression import protect_counts
 from staycast.plans import surveillance
 from staycast.session import run_together
 from staycast.site import Site
 from staycast.sources import files
-from staycast.sources.layout import Workspace
 from staycast.sources.schemas import ADT, HOSPITALIZATION, MEDICATION_ADMIN, PATIENT, RESPIRATORY_SUPPORT
-from staycast.sources.scratch import collect_bounded, small_table, staged
+from staycast.sources.scratch import checkpointed, collect_bounded, small_table, staged
 from staycast.sources.stores import cohort_store, index_store
 from staycast.sources.tables import TableFolder
 from staycast.tasks import Task, select_tasks, task_names
@@ -68,12 +68,10 @@ def encounter_index(spark: SparkSession, site: Site) -> DataFrame:
     return store.read()
 
 
-def write_site_descriptions(cohort: DataFrame, paths: Mapping[tuple[str, str], str]) -> None:
-    """Write the descriptive table of each ``site`` and ``task`` of a cohort to its path, as JSON."""
-    spark, lines_of = cohort.sparkSession, {key: [] for key in paths}
-    described = table_one(cohort, ["site", "task"])
-    for row in sorted(collect_bounded(described, MAX_DESCRIPTIVE_LINES, "lines of descriptive tables")):
-        line = {**row.asDict(), "n": row.n or MASK}
+def _write_lines(cells: DataFrame, paths: Mapping[tuple[str, str], str], mask: str) -> None:
+    spark, lines_of = cells.sparkSession, {key: [] for key in paths}
+    for row in sorted(collect_bounded(cells, MAX_DESCRIPTIVE_LINES, "lines of descriptive tables")):
+        line = {**row.asDict(), "n": row.n or mask}
         lines_of[line.pop("site"), line.pop("task")].append(line)
 
     def write(site: str, task: str) -> None:
@@ -82,10 +80,26 @@ def write_site_descriptions(cohort: DataFrame, paths: Mapping[tuple[str, str], s
     run_together(spark, [partial(write, *key) for key in paths])
 
 
-def write_descriptive_tables(workspace: Workspace, cohort: DataFrame, tasks: Sequence[str]) -> None:
-    """Write each task's descriptive table to the upload folder."""
-    paths = {(workspace.site, task): workspace.table_one(task) for task in tasks}
-    write_site_descriptions(cohort.withColumn("site", F.lit(workspace.site)), paths)
+def write_site_descriptions(cohort: DataFrame, paths: Mapping[tuple[str, str], str]) -> None:
+    """Write the descriptive table of each ``site`` and ``task`` of a cohort to its path, as JSON."""
+    _write_lines(table_one(cohort, ["site", "task"]), paths, MASK)
+
+
+def write_protected_descriptions(cohort: DataFrame, paths: Mapping[tuple[str, str], str]) -> DataFrame:
+    """As :func:`write_site_descriptions`, but so that no small count can be found by subtraction; return the cells.
+
+    The files hold counts only, since shares and ages would give masked ones away, and do not say which cells are small.
+    """
+    cells = checkpointed(protect_counts(table_one_counts(cohort, ["site", "task"]), ["site", "task"]))
+    _write_lines(cells.drop("small", "masked"), paths, WITHHELD)
+    return cells
+
+
+def write_descriptive_tables(site: Site, cohort: DataFrame, tasks: Sequence[str]) -> None:
+    """Write each task's descriptive table to the upload folder, in the form that the site has chosen."""
+    write = write_protected_descriptions if site.protect_table_one else write_site_descriptions
+    name, path_of = site.workspace.site, site.workspace.table_one
+    write(cohort.withColumn("site", F.lit(name)), {(name, task): path_of(task) for task in tasks})
 
 
 def write_cohorts(
@@ -117,7 +131,7 @@ def build_cohorts(
     """
     names = task_names(select_tasks(tasks))
     written = write_cohorts(spark, site, names, cutoffs)
-    write_descriptive_tables(site.workspace, written, names)
+    write_descriptive_tables(site, written, names)
     return written
 
 

@@ -1,14 +1,14 @@
 """Stage 3: count every prediction's earlier events, and derive the vocabulary that fixes a model's columns."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.columns import PREDICTION, STAY
-from staycast.operators.codes import code_registry, tally_events, type_codes
+from staycast.operators.codes import code_registry, tally_events, type_codes, type_codes_by
 from staycast.operators.cohorts import scoped
 from staycast.operators.counts import count_cells, point_in_time_counts, summed_counts
 from staycast.operators.events import scope_events
@@ -19,20 +19,29 @@ from staycast.sources.bundles import read_vocabulary, write_vocabulary
 from staycast.sources.layout import Workspace
 from staycast.sources.schemas import COUNTS
 from staycast.sources.scratch import checkpointed
-from staycast.sources.stores import check_events_cover, count_store, read_cohorts, read_events
+from staycast.sources.stores import check_events_cover, count_store, event_store, read_cohorts, read_events
 from staycast.sources.upserts import UpsertTable
 
 log = logging.getLogger(__name__)
 
 
-def _write_registries(workspace: Workspace, codes: DataFrame, catalog: DataFrame, tasks: Sequence[str]) -> None:
-    registry = checkpointed(code_registry(codes, catalog))
+def _write_registries(codes: DataFrame, catalog: DataFrame, by: Sequence[str], paths: Mapping[tuple, str]) -> None:
+    """Write the registry of each group of typed codes to its path, even an empty one."""
+    registry = checkpointed(code_registry(codes, catalog, by))
 
-    def write(task: str) -> None:
-        rows = registry.where(F.col("task") == task).drop("task")
-        rows.write.mode("overwrite").parquet(workspace.code_registry(task))
+    def write(group: tuple) -> None:
+        rows = registry.where(F.array(*by) == F.lit(list(group))).drop(*by)
+        rows.write.mode("overwrite").parquet(paths[group])
 
-    run_together(codes.sparkSession, [partial(write, task) for task in tasks])
+    run_together(codes.sparkSession, [partial(write, group) for group in paths])
+
+
+def write_site_registries(
+    events: DataFrame, cohort: DataFrame, catalog: DataFrame, paths: Mapping[tuple[str, str], str]
+) -> None:
+    """Write the registry of each ``site`` and ``task`` of a cohort to its path, from one pass over the events."""
+    codes = type_codes_by(events, cohort.withColumn("owner", F.struct("site", "task")), "owner")
+    _write_registries(codes.select("*", "owner.*"), catalog, ["site", "task"], paths)
 
 
 def featurize(
@@ -56,9 +65,12 @@ def featurize(
 
     codes, sizes = tally_events(events if catalog is not None else events.drop("text_value"), cohort)
     store = count_store(spark, workspace)
-    writes = [lambda: store.save(point_in_time_counts(events, cohort, codes, stay_sizes=sizes), codes, cohort, names)]
+    bucketed = None if workspace.events_from else event_store(spark, workspace).short_stays()
+    count = partial(point_in_time_counts, events, cohort, codes, stay_sizes=sizes, short_stays=bucketed)
+    writes = [lambda: store.save(count(), codes, cohort, names)]
     if catalog is not None:
-        writes.append(partial(_write_registries, workspace, codes, catalog, names))
+        paths = {(task,): workspace.code_registry(task) for task in names}
+        writes.append(partial(_write_registries, codes, catalog, ["task"], paths))
     run_together(spark, writes)
     log.info("wrote the counts of %s to %s", names, store.path)
     return store.counts.read(names)

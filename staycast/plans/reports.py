@@ -127,12 +127,14 @@ class _Evaluation:
         return fit_logistic_lines(sizeable, _ENTRY).drop("n")
 
     def fairness(self) -> DataFrame:
-        subgroups = checkpointed(subgroup_metrics(self.units, _ENTRY, self.threshold, self.direction))
+        # With the prevalence, a coordinator can weigh each rate by its own denominator.
+        measures = ["prevalence", *FAIRNESS_MEASURES]
+        subgroups = checkpointed(subgroup_metrics(self.units, _ENTRY, self.threshold, self.direction, measures))
         gaps = parity_gaps(subgroups, _ENTRY).groupBy(*_ENTRY).agg(
             _listed("attribute", "metric", "lowest", "highest", "gap").alias("parity_gaps")
         )
         listed = subgroups.groupBy(*_ENTRY).agg(
-            _listed("attribute", "subgroup", "n", *FAIRNESS_MEASURES).alias("subgroups")
+            _listed("attribute", "subgroup", "n", *measures).alias("subgroups")
         )
         return listed.join(gaps, _ENTRY)
 

@@ -99,20 +99,27 @@ SELECT task, prediction_id, site, split, label, y_prob, window_number IS NOT NUL
 FROM risk_scores LEFT JOIN {COHORT_DETAILS} USING (task, prediction_id)
 """
 
-_SUBGROUP_ROWS = f"""(
-    FROM (
-        SELECT task, y, y_prob, alarm, unnest(['sex', 'race', 'ethnicity', 'age']) AS attribute, unnest([
-            {folded('sex_category')}, {folded('race_category')}, {folded('ethnicity_category')},
-            CASE WHEN age_at_admission < 45 THEN 'under_45' WHEN age_at_admission < 65 THEN '45_to_64'
-                 WHEN age_at_admission < 80 THEN '65_to_79' WHEN age_at_admission >= 80 THEN '80_plus' END
-        ]) AS subgroup
-        FROM {TEST_SCORES} JOIN {COHORT_DETAILS} USING (task, prediction_id) WHERE t IS NOT NULL
-    ) WHERE CASE attribute
-        WHEN 'sex' THEN subgroup IN ('female', 'male')
-        WHEN 'race' THEN subgroup IN ('white', 'black', 'asian', 'indigenous', 'pacific islander', 'other')
-        WHEN 'ethnicity' THEN subgroup IN ('hispanic', 'non-hispanic')
-        ELSE subgroup IS NOT NULL END
-)"""
+
+def in_subgroups(rows: str) -> str:
+    """Rows with demographics, each listed under its subgroup of every attribute for which it has one."""
+    return f"""(
+        FROM (
+            SELECT *, unnest(['sex', 'race', 'ethnicity', 'age']) AS attribute, unnest([
+                {folded('sex_category')}, {folded('race_category')}, {folded('ethnicity_category')},
+                CASE WHEN age_at_admission < 45 THEN 'under_45' WHEN age_at_admission < 65 THEN '45_to_64'
+                     WHEN age_at_admission < 80 THEN '65_to_79' WHEN age_at_admission >= 80 THEN '80_plus' END
+            ]) AS subgroup
+            FROM {rows}
+        ) WHERE CASE attribute
+            WHEN 'sex' THEN subgroup IN ('female', 'male')
+            WHEN 'race' THEN subgroup IN ('white', 'black', 'asian', 'indigenous', 'pacific islander', 'other')
+            WHEN 'ethnicity' THEN subgroup IN ('hispanic', 'non-hispanic')
+            ELSE subgroup IS NOT NULL END
+    )"""
+
+
+DESCRIBED_SCORES = f"(FROM {TEST_SCORES} JOIN {COHORT_DETAILS} USING (task, prediction_id) WHERE t IS NOT NULL)"
+_SUBGROUP_ROWS = in_subgroups(DESCRIBED_SCORES)
 
 SUBGROUP_METRICS = f"""
 SELECT task, attribute, subgroup, count(*) AS n, {RANK_AUROC} AS auroc, avg(alarm) AS alarm_rate,

@@ -1,6 +1,6 @@
 """What leaves a site and what the coordinator makes of it: masked aggregates, reports and pools."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from staycast.operators import calibration, metrics, pooling, stays
 from staycast.plans import pooling as coordinator
 from staycast.plans import reports
-from staycast.plans.cohorts import write_site_descriptions
+from staycast.plans.cohorts import write_protected_descriptions, write_site_descriptions
+from staycast.plans.features import write_site_registries
 from staycast.queries.evaluation import landmark_risk_sets
 from staycast.queries.inputs import out_folder, read, read_test_scores
-from staycast.sources.layout import site_workspaces
-from staycast.sources.schemas import COHORT, RISK_SCORES, SITE_COHORTS
+from staycast.sources.layout import Workspace, site_workspaces
+from staycast.sources.schemas import COHORT, CONCEPT_CATALOG, EVENTS, RISK_SCORES, SITE_COHORTS
 from staycast.tasks import EPISODIC, LANDMARK, PEAK, in_mode, of_tasks, task_setting
 
 
@@ -112,11 +113,39 @@ def pool_uploaded_landmarks(spark: SparkSession, data_dir: str, out_dir: str | N
     return _by_task(coordinator.pool_landmarks(spark, _published(spark, data_dir, out_dir)))
 
 
+def pool_uploaded_uncertainty(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish every site's reports, then pool their AUROCs by their intervals, from the files alone."""
+    return _by_task(coordinator.pool_uncertainty(spark, _published(spark, data_dir, out_dir)))
+
+
+def pool_uploaded_fairness(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish every site's reports, then pool their subgroup figures and find the gaps, from the files alone."""
+    return _by_task(coordinator.pool_fairness(spark, _published(spark, data_dir, out_dir)))
+
+
+def _upload_paths(cohort: DataFrame, root: str, path_of: Callable[[Workspace, str], str]) -> dict[tuple[str, str], str]:
+    """Where each site of a cohort puts one kind of file, for each of its tasks."""
+    site_tasks = reports.tasks_by_site(cohort)
+    folders = site_workspaces(root, site_tasks)
+    return {(site, task): path_of(folders[site], task) for site, tasks in site_tasks.items() for task in tasks}
+
+
 def pool_uploaded_cohorts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every site's descriptive tables, then describe the whole network's cohorts from the files alone."""
     cohort, root = read(spark, data_dir, SITE_COHORTS), out_folder(spark, out_dir)
-    site_tasks = reports.tasks_by_site(cohort)
-    folders = site_workspaces(root, site_tasks)
-    paths = {(site, task): folders[site].table_one(task) for site, tasks in site_tasks.items() for task in tasks}
-    write_site_descriptions(cohort, paths)
+    write_site_descriptions(cohort, _upload_paths(cohort, root, Workspace.table_one))
     return coordinator.pool_cohorts(spark, root)
+
+
+def pool_uploaded_codes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every site's code registries, then find from the files which codes sites lack, type apart or lose."""
+    events, cohort, catalog = (read(spark, data_dir, table) for table in (EVENTS, SITE_COHORTS, CONCEPT_CATALOG))
+    root = out_folder(spark, out_dir)
+    write_site_registries(events, cohort, catalog, _upload_paths(cohort, root, Workspace.code_registry))
+    return coordinator.pool_codes(spark, root, catalog)
+
+
+def protect_table_one(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each site's cohort counts so that none under ten can be found by subtraction, and return the cells."""
+    cohort = read(spark, data_dir, SITE_COHORTS)
+    return write_protected_descriptions(cohort, _upload_paths(cohort, out_folder(spark, out_dir), Workspace.table_one))

@@ -3,10 +3,13 @@
 from staycast.queries.cohorts_sql import TABLE_ONE
 from staycast.queries.evaluation_sql import (
     AVERAGE_PRECISION,
+    COHORT_DETAILS,
+    DESCRIBED_SCORES,
     LANDMARK_RISK_SETS,
     RANK_AUROC,
     STAY_PEAKS,
     TEST_SCORES,
+    in_subgroups,
     ranked,
 )
 
@@ -176,3 +179,48 @@ SELECT name AS task, split, label_group, variable, statistic, {_TALLIES}, CASE
     ELSE sum(size) / max(sum(size)) FILTER (variable = 'rows') OVER (PARTITION BY name, split, label_group) END AS value
 FROM cells GROUP BY name, split, label_group, variable, statistic
 """
+
+_JUDGED = "y, y_prob, alarm"
+_DEMOGRAPHICS = "age_at_admission, sex_category, race_category, ethnicity_category"
+_DESCRIBED_UNITS = f"""(
+    SELECT site, task, lead, {_JUDGED}, {_DEMOGRAPHICS}
+    FROM {_LANDMARK_ROWS} JOIN {COHORT_DETAILS} USING (task, prediction_id)
+    UNION ALL SELECT site, task, 0, {_JUDGED}, {_DEMOGRAPHICS}
+    FROM {DESCRIBED_SCORES} WHERE task IN ('extubation', 'readmission')
+    UNION ALL SELECT site, task, 0, {_JUDGED}, {_DEMOGRAPHICS} FROM {STAY_PEAKS} JOIN (
+        SELECT site, task, hospitalization_join_id, {_DEMOGRAPHICS} FROM {DESCRIBED_SCORES} WHERE task = 'sepsis'
+        QUALIFY row_number() OVER (PARTITION BY site, hospitalization_join_id ORDER BY window_number, prediction_id) = 1
+    ) USING (site, task, hospitalization_join_id)
+)"""
+
+POOLED_SUBGROUPS = f"""
+SELECT *, IF(count(tpr) OVER own > 1, round(max(tpr) OVER own - min(tpr) OVER own, 10), NULL) AS tpr_gap,
+       IF(count(fpr) OVER own > 1, round(max(fpr) OVER own - min(fpr) OVER own, 10), NULL) AS fpr_gap
+FROM (
+    SELECT task, lead, attribute, subgroup, count(*) AS sites, sum(size)::BIGINT AS n,
+           {_weighted('site_auroc')} AS auroc, sum(tp + fp) / sum(size) AS alarm_rate,
+           sum(tp) / nullif(sum(positives), 0) AS tpr, sum(fp) / nullif(sum(size - positives), 0) AS fpr,
+           sum(tp) / nullif(sum(tp + fp), 0) AS ppv
+    FROM (
+        SELECT site, task, lead, attribute, subgroup, count(*) AS size, {RANK_AUROC} AS site_auroc, sum(y) AS positives,
+               sum(alarm * y) AS tp, sum(alarm * (1 - y)) AS fp
+        FROM {ranked(in_subgroups(_DESCRIBED_UNITS), 'site, task, lead, attribute, subgroup')} GROUP BY ALL
+    ) WHERE size >= 10 GROUP BY task, lead, attribute, subgroup
+) WINDOW own AS (PARTITION BY task, lead, attribute)
+"""
+
+POOLED_CODES = """
+WITH listed AS (
+    SELECT task, code, count(*) AS n_events, count(numeric_value) > 0 AS is_numeric,
+           array_to_string(string_split(code, '//')[:IF(count(numeric_value) > 0, 2, 3)], '//') AS feature
+    FROM coded_events JOIN (SELECT DISTINCT site, task, hospitalization_join_id FROM task_cohort)
+        USING (hospitalization_join_id)
+    WHERE code IS NOT NULL GROUP BY site, task, code
+)
+SELECT task, code, count(*) AS sites, any_value(registries) - count(*) AS sites_lacking,
+       count(*) FILTER (n_events <= 10) AS sites_floored, sum(IF(n_events <= 10, 1, n_events))::BIGINT AS min_events,
+       sum(greatest(n_events, 10))::BIGINT AS max_events, count(*) FILTER (is_numeric) AS sites_numeric,
+       count(*) FILTER (feature NOT IN (SELECT feature FROM concept_catalog)) AS sites_dropping
+FROM listed JOIN (SELECT task, count(DISTINCT site) AS registries FROM task_cohort GROUP BY task) USING (task)
+GROUP BY task, code
+"""

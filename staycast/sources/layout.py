@@ -83,6 +83,11 @@ def uploaded_descriptions(root: str) -> str:
     return f"{str(root).rstrip('/')}/*_upload/*/table_one.json"
 
 
+def uploaded_registries(root: str) -> str:
+    """A pattern for the code registries of all sites and tasks under ``root``."""
+    return f"{str(root).rstrip('/')}/*_upload/*/code_registry.parquet"
+
+
 def site_workspaces(root: str, sites: Iterable[str]) -> dict[str, Workspace]:
     """A workspace per site. Two sites with one slug would overwrite each other's files, so that is an error."""
     owners: dict[str, str] = {}

@@ -108,6 +108,8 @@ SQL_OF = {
     sharing.pool_uploaded_calibration: sharing_sql.POOLED_CALIBRATION_BY_LEAD,
     sharing.pool_uploaded_landmarks: sharing_sql.POOLED_LANDMARK_FIGURES,
     sharing.pool_uploaded_cohorts: sharing_sql.POOLED_TABLE_ONE,
+    sharing.pool_uploaded_fairness: sharing_sql.POOLED_SUBGROUPS,
+    sharing.pool_uploaded_codes: sharing_sql.POOLED_CODES,
     streams.stream_event_ingest: streams_sql.INGESTED_EVENTS,
     streams.stream_code_registry: streams_sql.CODES_SO_FAR,
     streams.stream_point_in_time_counts: streams_sql.COUNTS_SO_FAR,
@@ -116,7 +118,12 @@ SQL_OF = {
 }
 
 # The smallest sample has hardly a cell that may leave its site, so the report tests compare these on a larger one.
-POOLS_OF_REPORTS = {sharing.pool_uploaded_curves, sharing.pool_uploaded_calibration, sharing.pool_uploaded_landmarks}
+POOLS_OF_REPORTS = {
+    sharing.pool_uploaded_curves,
+    sharing.pool_uploaded_calibration,
+    sharing.pool_uploaded_landmarks,
+    sharing.pool_uploaded_fairness,
+}
 CASES = [
     (query, tables) for query in SQL_OF for tables in (["odd"] if query in POOLS_OF_REPORTS else ["sample", "odd"])
 ]

@@ -15,6 +15,7 @@ from staycast.sources.schemas import COHORT, RISK_SCORES
 from staycast.sources.tables import TableFolder
 from staycast.tasks import BELOW, TASKS, select_tasks
 from tests.support import assert_same_table, run_sql, table
+from tests.test_random_effects import by_the_book
 
 EPISODIC = "task IN ('extubation', 'readmission')"
 
@@ -138,3 +139,24 @@ def test_an_identifier_in_a_shared_folder_is_found(spark, tmp_path, leak):
         table(spark, "code string", [(leak,)]).write.parquet(str(tmp_path / "task" / "code_registry.parquet"))
     with pytest.raises(DisclosureError):
         check_no_identifiers([str(tmp_path)], private)
+
+
+def test_pooled_subgroups_are_those_of_all_shared_units_together(spark, published, medium_dir):
+    expected = run_sql(sharing_sql.POOLED_SUBGROUPS, medium_dir)
+    assert max(expected["sites"].to_pylist()) > 1
+    assert_same_table(pooling.pool_fairness(spark, published).select(*expected.column_names).toArrow(), expected)
+
+
+def test_the_pooled_auroc_follows_from_the_uploaded_intervals(spark, published, documents):
+    uploaded = {}
+    for document in (own for path, own in documents.items() if path.stem == "discrimination"):
+        for entry in document.get("landmarks", [document]):
+            if "estimate" in entry.get("auroc", {}):
+                stamp, interval = document["metadata"], entry["auroc"]
+                sites = uploaded.setdefault((stamp["task"], entry.get("lead", 0)), {})
+                sites[stamp["site"]] = interval["estimate"], interval["ci_low"], interval["ci_high"]
+    found = {(row.task, row.lead, row.site): row for row in pooling.pool_uncertainty(spark, published).collect()}
+    assert len(found) == sum(map(len, uploaded.values())) and any(row.tau2 for row in found.values())
+    for pool, sites in uploaded.items():
+        for site, expected in zip(sites, by_the_book(list(sites.values()))):
+            assert found[*pool, site][-len(expected) :] == pytest.approx(expected)
