@@ -1,9 +1,11 @@
 """Turning mail-style discussions into chats: quotations say who answered whom, and are then left out.
 
-Quoted passages are hashed and joined to the messages that first wrote them. That gives a tree of replies, which is laid
+Quoted passages are hashed and joined to the messages that last wrote them. That gives a tree of replies, which is laid
 out depth first. No step gathers a whole conversation, so one of any length is spread over the cluster.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +14,6 @@ from staycast.operators.joins import join_skewed
 from staycast.operators.ordering import earlier_max, sorted_ranks
 from staycast.sources.scratch import staged, staged_result
 
-MIN_PASSAGE_CHARACTERS = 8
 MAX_MESSAGES_PER_CHAT = 256
 CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 
@@ -24,7 +25,8 @@ _NUMBERS_PER_TASK = 4096
 def _lines(text: Column) -> Column:
     """Each line as ``raw`` text, with its quote ``depth`` and its ``body`` in lower case with single spaces.
 
-    Lines of fenced code are never quotes. A line such as "Ann wrote:" is left out if a deeper quote follows it.
+    Lines of fenced code are never quotes. A line such as "Ann wrote:" belongs to the deeper quote that follows it, as a
+    line without a body, and so does a blank line between the two.
     """
 
     def parse(line: Column, in_code: Column) -> Column:
@@ -32,57 +34,81 @@ def _lines(text: Column) -> Column:
         body = F.trim(F.regexp_replace(F.lower(F.regexp_replace(line, _QUOTE_MARKS, "")), r"\s+", " "))
         return F.struct(line.alias("raw"), F.regexp_count(marks, F.lit(">")).alias("depth"), body.alias("body"))
 
-    def without_attributions(lines: Column) -> Column:
-        def introduces_quote(line: Column, at: Column) -> Column:
-            following = F.get(lines, at + F.when(F.get(lines, at + 1)["body"] == "", 2).otherwise(1))
-            return F.coalesce(following["depth"] > line["depth"], F.lit(False)) & line["body"].rlike(_ATTRIBUTION)
+    def with_attributions(lines: Column) -> Column:
+        def introduces_quote(at: Column) -> Column:
+            line, following = F.get(lines, at), F.get(lines, at + F.when(is_blank(at + 1), 2).otherwise(1))
+            return (following["depth"] > line["depth"]) & line["body"].rlike(_ATTRIBUTION)
+
+        def is_blank(at: Column) -> Column:
+            return F.get(lines, at)["body"] == ""
 
-        return F.filter(lines, lambda line, at: ~introduces_quote(line, at))
+        def placed(line: Column, at: Column) -> Column:
+            as_quoted = line.withField("depth", line["depth"] + 1).withField("body", F.lit(""))
+            return F.when(introduces_quote(at - is_blank(at).cast("int")), as_quoted).otherwise(line)
+
+        return F.transform(lines, placed)
 
     between_fences = F.split(F.concat(F.lit("\n"), F.coalesce(text, F.lit(""))), r"\r?\n(?=```)")
     parsed = F.transform(
         between_fences, lambda part, at: F.transform(F.split(part, r"\r?\n"), lambda line: parse(line, at % 2 == 1))
     )
-    return let(F.flatten(parsed), without_attributions)
-
+    return let(F.flatten(parsed), with_attributions)
 
-def _passages(lines: Column) -> Column:
-    """The ``depth``, ``digest`` and ``size`` of each line, and of each paragraph, however it is wrapped."""
 
-    def level(at: Column) -> Column:
-        return F.when(F.get(lines, at)["body"] != "", F.get(lines, at)["depth"]).otherwise(-1)
+def _runs(lines: Column, kind: Callable[[Column], Column]) -> Column:
+    """The lines in runs of one ``kind``."""
 
     def edges(step: int) -> Column:
-        return F.filter(positions(F.size(lines)), lambda at: (level(at) >= 0) & (level(at) != level(at + step)))
+        def is_edge(at: Column) -> Column:
+            neighbour = F.get(lines, at + step)
+            return neighbour.isNull() | (kind(neighbour) != kind(F.get(lines, at)))
+
+        return F.filter(positions(F.size(lines)), is_edge)
+
+    return F.zip_with(edges(-1), edges(1), lambda first, last: F.slice(lines, first + 1, last - first + 1))
+
+
+def _passages(lines: Column, block: Column) -> Column:
+    """The ``block``, ``depth``, ``digest`` and ``size`` of each line, and of each paragraph, however it is wrapped."""
 
     def passage(depth: Column, body: Column) -> Column:
-        return F.struct(depth.alias("depth"), F.xxhash64(body).alias("digest"), F.length(body).alias("size"))
+        fields = {"block": block, "depth": depth, "digest": F.xxhash64(body), "size": F.length(body)}
+        return F.struct(*[value.alias(name) for name, value in fields.items()])
 
-    def paragraph(first: Column, last: Column) -> Column:
-        return passage(level(first), F.array_join(F.slice(lines, first + 1, last - first + 1)["body"], " "))
+    def paragraph(run: Column) -> Column:
+        return passage(run[0]["depth"], F.trim(F.array_join(run["body"], " ")))
 
     singly = F.transform(lines, lambda line: passage(line["depth"], line["body"]))
-    found = F.array_union(singly, F.zip_with(edges(-1), edges(1), paragraph))
-    return F.filter(found, lambda own: own["size"] >= MIN_PASSAGE_CHARACTERS)
+    runs = _runs(lines, lambda line: F.when(line["body"] != "", line["depth"]).otherwise(-1))
+    return F.filter(F.array_union(singly, F.transform(runs, paragraph)), lambda own: own["size"] > 0)
 
 
-def _parts(lines: Column) -> Column:
-    own = F.array_join(F.filter(lines, lambda line: line["depth"] == 0)["raw"], "\n")
+def _parts(blocks: Column) -> Column:
+    """For a message's blocks of lines, which are quoted and its own in turn: their texts and their passages."""
     return F.struct(
-        F.btrim(own, F.lit("\n")).alias("content"),
-        F.array_max(lines["depth"]).alias("quote_depth"),
-        _passages(lines).alias("passages"),
+        F.transform(blocks, lambda lines: F.array_join(lines["raw"], "\n")).alias("blocks"),
+        F.array_max(F.flatten(blocks)["depth"]).alias("quote_depth"),
+        F.flatten(F.transform(blocks, _passages)).alias("passages"),
     )
 
 
-def _quoted_parents(passages: DataFrame) -> DataFrame:
+def _traced_quotes(passages: DataFrame) -> DataFrame:
+    """The quoted passages that an earlier message of their conversation wrote, with the latest such ``source``."""
+    same = ["conversation", "digest"]
+    quotes = passages.where("depth > 0")
+    uses = join_skewed(passages, quotes.select(*same).distinct(), same, "left_semi")
+    uses = staged(uses.groupBy(*same, "number").agg(F.expr("max(IF(depth = 0, number, NULL)) AS writer")))
+    traced = earlier_max(uses, same, "number", F.expr(f"number div {_NUMBERS_PER_TASK}"), "writer")
+    sources = traced.select(*same, "number", F.col("earlier_writer").alias("source")).dropna(subset="source")
+    return staged(quotes.join(sources, [*same, "number"]))
+
+
+def _quoted_parents(quotes: DataFrame) -> DataFrame:
     """The ``parent`` of each message that quotations place.
 
     A message answers the one that it quotes most at its outermost level. That one in turn answered the next level's,
     which places it if its own text does not.
     """
-    originals = passages.where("depth = 0").groupBy("conversation", "digest").agg(F.min("number").alias("source"))
-    quotes = join_skewed(passages.where("depth > 0"), originals, ["conversation", "digest"]).where("source < number")
     sources = quotes.groupBy("conversation", "number", "depth", "source").agg(F.sum("size").alias("size"))
     levels = sources.groupBy("conversation", "number", "depth").agg(F.max(F.struct("size", "source")).alias("best"))
     quoter = F.lag("best.source").over(Window.partitionBy("conversation", "number").orderBy("depth"))
@@ -93,6 +119,12 @@ def _quoted_parents(passages: DataFrame) -> DataFrame:
     return claims.where("source < number").groupBy("conversation", "number").agg(strongest.alias("parent"))
 
 
+def _content() -> Column:
+    """A message's ``blocks`` but for the ``traced`` ones."""
+    kept = F.array_except(positions(F.size("blocks")), F.coalesce("traced", F.array()))
+    return F.btrim(F.array_join(F.transform(kept, lambda at: F.get("blocks", at)), "\n"), F.lit("\n")).alias("content")
+
+
 def _totals_along(steps: DataFrame) -> DataFrame:
     """For linked lists, each ``step`` with the ``total`` of the weights up to it, by pointer doubling."""
     steps = staged(steps)
@@ -152,7 +184,10 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     Returns per message those first three, and: ``content``, the text without quotes; ``quote_depth``; ``position``,
     from 0, in an order in which all answers to a message follow it before its next sibling does; ``reply_to``, the
     position of the message that it answers; and ``linked_by_quote``, which is false if that is merely the one before.
-    A quote of nothing earlier in its conversation is left out too, and links nothing.
+
+    A quoted line or paragraph of any length is traced to the latest earlier message that wrote it, and the message with
+    the most quoted characters is the one answered. A block of ``>`` lines in which nothing can be traced, such as a
+    poem or a console session, is the message's own text: it stays, and links nothing.
 
     A null text is empty, and the messages with a null ``conv_id`` are one conversation. Null turns come last, tied ones
     are ordered by role and text, and repeated rows each get a position. Other columns are left out. An empty table
@@ -161,6 +196,7 @@ def link_quotations(messages: DataFrame) -> DataFrame:
 
     def compute() -> DataFrame:
         order = F.struct(F.isnull("turn").alias("last"), "turn", "role", F.xxhash64("text").alias("text"))
+        blocks = let(_lines(F.col("text")), lambda lines: _runs(lines, lambda line: line["depth"] > 0))
         # Once written, the row numbers survive a lost executor. The texts stay behind until the end.
         parsed = staged(
             messages.select(
@@ -168,37 +204,40 @@ def link_quotations(messages: DataFrame) -> DataFrame:
                 F.to_json(F.struct("conv_id")).alias("conversation"),
                 order.alias("order"),
                 "conv_id",
-                F.inline(F.transform(F.array(_lines(F.col("text"))), _parts)),
+                F.inline(F.transform(F.array(blocks), _parts)),
             )
         )
-        ranked = sorted_ranks(parsed.drop("content"), ["conversation"], ["order", "row"])
+        ranked = sorted_ranks(parsed.drop("blocks"), ["conversation"], ["order", "row"])
         numbered, own = staged(ranked.withColumnRenamed("rank", "number").drop("order")), ["conversation", "number"]
 
-        quoted = _quoted_parents(numbered.select(*own, F.inline("passages")))
+        quotes = _traced_quotes(numbered.select(*own, "row", F.inline("passages")))
         parent = F.coalesce("parent", F.nullif(F.col("number") - 1, F.lit(0)))
-        replies = numbered.select(*own, "row").join(quoted, own, "left")
+        replies = numbered.select(*own, "row").join(_quoted_parents(quotes), own, "left")
         replies = replies.withColumns({"linked_by_quote": F.isnotnull("parent"), "parent": parent})
         placed = _in_reply_order(staged(replies))
         answered = placed.select("conversation", F.col("number").alias("parent"), F.col("position").alias("reply_to"))
-        return parsed.join(join_skewed(placed, answered, ["conversation", "parent"], "left"), "row").select(
-            "conv_id", "order.turn", "order.role", "position", "reply_to", "linked_by_quote", "quote_depth", "content"
+        traced = quotes.groupBy("row").agg(F.collect_set("block").alias("traced"))
+        findings = join_skewed(placed, answered, ["conversation", "parent"], "left").join(traced, "row", "left")
+        return parsed.join(findings, "row").select(
+            "conv_id", "order.turn", "order.role", "position", "reply_to", "linked_by_quote", "quote_depth", _content()
         )
 
     return staged_result(messages.sparkSession, compute)
 
 
 def format_chats(
-    threaded: DataFrame, template: str = CHAT_TEMPLATE, max_messages: int = MAX_MESSAGES_PER_CHAT
+    threaded: DataFrame, template: str = CHAT_TEMPLATE, max_messages: int | None = MAX_MESSAGES_PER_CHAT
 ) -> DataFrame:
     """Gather the result of :func:`link_quotations` into chats: ``conv_id``, ``part``, ``messages`` and their ``text``.
 
-    A conversation of more than ``max_messages`` continues in further parts. ``template`` takes a message's role, which
-    is "unknown" if null, and its content. Messages without content are listed, but add nothing to the text.
+    A conversation of more than ``max_messages`` continues in further parts, which bounds the size of a row; None keeps
+    it in one. Positions count through all parts, so ``reply_to`` may lead to an earlier part. ``template`` takes a
+    message's role, which is "unknown" if null, and its content. Messages without content are listed, but add nothing to
+    the text. Repeated rows are each listed, and an empty table has no chats.
     """
     message = F.struct("position", "turn", "role", "reply_to", "linked_by_quote", "content")
-    chats = threaded.groupBy("conv_id", F.expr(f"position div {max_messages}").alias("part")).agg(
-        F.sort_array(F.collect_list(message)).alias("messages")
-    )
+    part = F.expr(f"position div {max_messages}" if max_messages else "0L").alias("part")
+    chats = threaded.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(message)).alias("messages"))
     spoken = F.filter("messages", lambda own: own["content"] != "")
     unknown = F.lit("unknown")
     turns = F.transform(spoken, lambda own: F.format_string(template, F.nvl(own["role"], unknown), own["content"]))

@@ -1,6 +1,8 @@
 """All messages here are made up for the tests."""
 
 import random
+from collections import Counter
+from itertools import groupby
 
 from staycast.llm import queries, threads
 from tests.llm.corpus import prose, with_clashes
@@ -28,11 +30,63 @@ def test_quotes_decide_the_order_and_are_left_out(spark):
         (1, 1, 0, True, 1, "Use baking soda instead."),
         (2, 3, 1, True, 0, texts[3]),
         (3, 4, 2, True, 2, "No.\n```\n>>> bake()\n```"),
-        (4, 5, 3, False, 1, "Thanks, all!"),
+        (4, 5, 3, False, 1, texts[5]),
         (5, 2, 0, True, 1, "Try a sourdough starter."),
     ]
 
 
+def threaded_plainly(texts: list[str]) -> list[tuple[int, int | None, str]]:
+    """Each message's turn, the turn that it answers and its content, in reply order."""
+    last_writer, claims, contents = {}, [[] for _ in texts], []
+    for turn, text in enumerate(texts):
+        lines = [(raw.removesuffix(raw.lstrip("> ")).count(">"), raw.lstrip("> "), raw) for raw in text.split("\n")]
+        sizes, written, kept = Counter(), [], []
+        for is_quoted, block in groupby(lines, lambda line: line[0] > 0):
+            block = list(block)
+            paragraphs = groupby(block, lambda line: line[1] and line[0])
+            passages = {(depth, " ".join(body for _, body, _ in run)) for depth, run in paragraphs if depth != ""}
+            passages |= {(depth, body) for depth, body, _ in block if body}
+            traced = [(depth, body) for depth, body in passages if is_quoted and body in last_writer]
+            for depth, body in traced:
+                sizes[depth, last_writer[body]] += len(body)
+            written += [body for _, body in passages if not is_quoted]
+            kept += [raw for _, _, raw in block if not traced]
+        quoter = turn
+        for level in sorted({depth for depth, _ in sizes}):
+            size, source = max((size, source) for (depth, source), size in sizes.items() if depth == level)
+            claims[quoter] += [(quoter == turn, size, source)] * (source < quoter)
+            quoter = source
+        last_writer |= dict.fromkeys(written, turn)
+        contents.append("\n".join(kept).strip("\n"))
+
+    parents = [None, *(max(own)[2] if own else turn - 1 for turn, own in enumerate(claims) if turn)]
+
+    def below(turn: int) -> list[tuple]:
+        answers = [row for answer, parent in enumerate(parents) if parent == turn for row in below(answer)]
+        return [(turn, parents[turn], contents[turn]), *answers]
+
+    return below(0)
+
+
+def test_the_analysis_agrees_with_a_plain_threader(spark, tmp_path):
+    chance, marks = random.Random(0), ["", "", "", "> ", "> ", "> > ", ">>> "]
+    bodies = ["", "ok", "why so?", "ok why so?", *[prose(n, 1 + n % 4) for n in range(25)]]
+
+    def message() -> str:
+        return "\n".join(chance.choice(marks) + chance.choice(bodies) for _ in range(chance.randint(1, 6)))
+
+    by_hand = ["the same", "why so?", "the same", "> the same\nlatest", "> why so?\nshort", "mine:\n> a poem\n>= 5"]
+    assert [(turn, parent) for turn, parent, _ in sorted(threaded_plainly(by_hand))[3:]] == [(3, 2), (4, 1), (5, 4)]
+    assert threaded_plainly(by_hand)[-1][2] == by_hand[-1]
+    conversations = [by_hand, *[[message() for _ in range(chance.randint(1, 25))] for _ in range(40)]]
+    rows = [(n, turn, "user", text) for n, texts in enumerate(conversations) for turn, text in enumerate(texts)]
+    table(spark, SCHEMA, rows).write.parquet(str(tmp_path / "conversations.parquet"))
+    chats = queries.threaded_chats(spark, tmp_path).orderBy("conv_id").collect()
+    for chat, texts in zip(chats, conversations, strict=True):
+        turn_at = {own.position: own.turn for own in chat.messages}
+        assert [(own.turn, turn_at.get(own.reply_to), own.content) for own in chat.messages] == threaded_plainly(texts)
+
+
 def test_random_trees_come_out_depth_first(spark, monkeypatch):
     monkeypatch.setattr(threads, "_NUMBERS_PER_TASK", 7)
     chance, rows, expected = random.Random(0), [], []
@@ -63,9 +117,10 @@ def test_odd_rows_each_get_a_place_in_a_chat(spark):
     assert tuples(threads.format_chats(threaded, "%s: %s;", max_messages=3), "conv_id", "part", "text") == [
         (None, 0, "unknown: first;user: last;"),
         (1, 0, "assistant: tied;user: twice;user: twice;"),
-        (1, 1, ""),
+        (1, 1, f"user: {'>' * 5000};"),
         (2, 0, f"user: {long};user: long;"),
     ]
+    assert tuples(threads.format_chats(threaded, max_messages=None), "conv_id", "part") == [(None, 0), (1, 0), (2, 0)]
 
 
 def test_an_empty_table_has_no_chats(spark):
