@@ -1,8 +1,8 @@
 """Finding toxic spans with a conditional random field, and scoring documents by them.
 
 The field is fitted on labelled tokens of a bounded sample, and then tags every token of every document without a
-shuffle. Its marginals add up to the expected toxic tokens of a document and of its worst passage, which a logistic map
-turns into a score.
+shuffle. Its marginals add up to the expected toxic tokens of a document's worst passages, which a logistic map turns
+into a score.
 """
 
 from itertools import pairwise
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from staycast.functions.hashing import draw
 from staycast.llm import crf
-from staycast.llm.batches import PerWorker, Texts, owners, row_sums, struct_lists, with_computed
+from staycast.llm.batches import PerWorker, Texts, owners, struct_lists, with_computed
 from staycast.llm.documents import boxed
 from staycast.llm.shingles import shingle_sets
 from staycast.llm.training import labelled_sample, sigmoid
@@ -37,8 +37,8 @@ _IN_TOKEN = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)
 _TOXIC_SHARE = 0.95
 _MIN_EVIDENCE = 9.0
 
-# A text's toxic share is taken as if it had one more clean passage, so that a stray word weighs less in a short one.
-_PASSAGE_TOKENS = 100
+# A text is judged by its worst few sentences and by its worst few paragraphs.
+_PASSAGE_TOKENS = (50, 200)
 
 _FINDINGS = "toxicity double, toxic_spans array<struct<start: long, end: long, probability: double>>"
 
@@ -106,16 +106,16 @@ def _independent(texts: Texts) -> np.ndarray:
 
 
 def _evidence(tagged: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Per document: a constant, the expected toxic tokens of its worst passage, and their share of the whole text.
+    """Per document: a constant, and for each length of passage the log of the expected toxic tokens of the worst one.
 
-    Neither grows with the length of a clean text, as the plain sum of its tiny marginals would.
+    Clean text elsewhere neither dilutes them, as it would a share, nor adds to them, as it would to a plain sum.
     """
     so_far, filled = np.append(0, np.cumsum(tagged)), np.flatnonzero(np.diff(bounds))
-    passage_ends = np.minimum(np.arange(len(tagged)) + _PASSAGE_TOKENS, bounds[owners(bounds) + 1])
-    worst = np.zeros(len(bounds) - 1)
-    worst[filled] = np.maximum.reduceat(so_far[passage_ends] - so_far[:-1], bounds[filled])
-    share = row_sums(tagged, bounds) / (np.diff(bounds) + _PASSAGE_TOKENS)
-    return np.column_stack([np.ones(len(share)), np.log1p(worst), 40 * np.sqrt(share)])
+    text_ends, worst = bounds[owners(bounds) + 1], np.zeros((len(_PASSAGE_TOKENS), len(bounds) - 1))
+    for own, length in zip(worst, _PASSAGE_TOKENS):
+        passages = so_far[np.minimum(np.arange(len(tagged)) + length, text_ends)] - so_far[:-1]
+        own[filled] = np.maximum.reduceat(passages, bounds[filled])
+    return np.column_stack([np.ones(len(bounds) - 1), *np.log1p(worst)])
 
 
 def _fit_logistic(inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray, penalty: float = 0.5) -> np.ndarray:
@@ -192,9 +192,10 @@ def _findings(texts: Texts, model: ToxicityModel) -> list:
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``toxicity``, from 0 to 1, and ``toxic_spans``: ``start`` and ``end`` in code points, and ``probability``.
 
-    Only the text is read, and all of it. A null or empty one has no spans and the lowest score. Every row is scored by
-    itself, whatever its id, and keeps its other columns; those named like an added one are replaced. An empty table
-    stays empty.
+    Only the text is read, and all of it. Its worst passages decide, so no amount of clean text hides a toxic passage,
+    and a very long clean text scores as a short one does. A null or empty text has no spans and the lowest score. Every
+    row is scored by itself, whatever its id, and keeps its other columns; those named like an added one are replaced.
+    An empty table stays empty.
     """
     shared = PerWorker(docs.sparkSession, ToxicityModel, *model)
     text = F.make_valid_utf8("text")

@@ -58,18 +58,37 @@ def test_the_field_learns_that_tags_come_in_runs():
 def test_document_labels_are_enough_to_find_the_offending_words(spark, examples, tmp_path):
     training.save_model(spark, toxicity.fit_toxicity(*examples), str(tmp_path / "model.json"))
     model = training.load_model(spark, toxicity.ToxicityModel, str(tmp_path / "model.json"))
-    rude, buried = "漢字 😀 “SNÖRTLE” bade blatherx grumpkin", f"{prose(7, 50_000)} grumpkin"
+    rude, buried = "漢字 😀 “SNÖRTLE” bade blatherx grumpkin", f"{prose(7, 50_000)} grumpkin, you blatherx"
     docs = with_clashes(documents(spark, [*ODD_ROWS, (50, rude), (51, buried)]), "toxicity")
     scored = toxicity.score_toxicity(docs, model).collect()
     spans = {row.doc_id: [row.text[span.start : span.end] for span in row.toxic_spans] for row in scored}
-    assert {n: found for n, found in spans.items() if found} == {50: ["SNÖRTLE", "blatherx grumpkin"], 51: ["grumpkin"]}
-    assert [row.doc_id for row in scored if not 0 <= row.toxicity < 0.5] == [50]
+    assert {n: found for n, found in spans.items() if found} == {
+        50: ["SNÖRTLE", "blatherx grumpkin"], 51: ["grumpkin", "blatherx"]
+    }
+    assert [row.doc_id for row in scored if not 0 <= row.toxicity < 0.5] == [50, 51]
 
     kept = toxicity.drop_toxic(docs, model)
-    assert (kept.count(), kept.columns) == (len(ODD_ROWS) + 1, docs.columns)
+    assert (kept.count(), kept.columns) == (len(ODD_ROWS), docs.columns)
     assert_clashes_kept(kept)
 
 
+def test_the_evidence_is_that_of_trying_every_passage():
+    tagged, bounds = np.random.default_rng(0).random(700) ** 9, np.array([0, 0, 3, 120, 120, 700])
+    for found, (first, end) in zip(toxicity._evidence(tagged, bounds), pairwise(bounds), strict=True):
+        own = list(tagged[first:end])
+        worst = [max(sum(own[at : at + length]) for at in range(len(own) + 1)) for length in (50, 200)]
+        assert found == pytest.approx([1, *np.log1p(worst)])
+
+
+def test_clean_padding_changes_no_verdict(spark, medium_dir):
+    docs = queries.read_table(spark, medium_dir, "documents")
+    model = toxicity.fit_toxicity(docs, queries.training_labels(spark, medium_dir))
+    held_out = docs.where(training.is_held_out()).select("doc_id", "text")
+    padded = held_out.withColumn("text", F.concat_ws(" ", "text", F.lit(prose(3, 5000))))
+    plain, with_padding = (tuples(toxicity.drop_toxic(own, model), "doc_id") for own in (held_out, padded))
+    assert plain == with_padding and 0.7 * held_out.count() < len(plain) < held_out.count() - 5
+
+
 def test_annotated_spans_label_the_tokens(spark):
     rows = [(n, f"zé {INSULTS[n % 2]} {prose(n, 20)}") for n in range(100)]
     labels = [(n, 1 - n % 2, None if n % 2 else [{"start": 3, "end": 11}]) for n in range(100)]
