@@ -2,7 +2,8 @@
 
 Every unit is normalised and digested, and the digests of the whole corpus are grouped. The occurrence in the lowest
 ranked document, and there the earliest, stays; the others are cut out, and their original offsets are reported. A few
-words can recur by chance, so a very short unit is a repeat only if the whole corpus has it several times.
+words can recur by chance, so a very short unit is a repeat only if the whole corpus has it several times. A unit
+without a letter or digit, such as a closing brace or a table's rule, is structure and never a repeat.
 
 A passage that was pasted into the middle of a line is in no repeated line. To catch those as well, every window of
 some dozens of words is a further unit, which goes the same way.
@@ -28,19 +29,24 @@ from staycast.sources.scratch import staged
 
 # A run of words in a document, and one with its digest. The bucket of the latter stems from a second, independent hash.
 # Its quorum is the number of equal units that have to meet for the later ones to be repeats.
-_RUN = (("key", "<i8"), ("first", "<i4"), ("n_words", "<i4"))
+_RUN = (("key", "<i8"), ("first", "<i4"), ("n_words", "<i4"), ("kind", "u1"))
 _UNIT = (("digest", "<u8"), *_RUN, ("quorum", "u1"))
-_RUNS = "array<struct<first: long, end: long>>"
+_RUNS = "array<struct<first: long, end: long, kind: byte>>"
 _BYTES_PER_WORD = 6
 
+# What a cut was for. One that joins units of several kinds has the last of them in this order.
+KINDS = ("short_line", "line", "passage")
+_SHORT_LINE, _LINE, _PASSAGE = range(len(KINDS))
+
 
 @dataclass(frozen=True)
 class Units:
     """What is compared. Units are equal if their words are, whatever the white space and the case of A to Z.
 
-    A unit is a line of any length, or with ``paragraphs`` a block between blank lines. With ``min_words`` or more it is
-    cut whenever it recurs. A shorter one is cut, from its second occurrence on, if the corpus has ``min_occurrences``
-    of it. Every ``passage_words`` consecutive words are a unit too, cut whenever they recur, unless that is None.
+    A unit is a line, or with ``paragraphs`` a block between blank lines, that has a letter or digit. With ``min_words``
+    or more it is cut whenever it recurs. A shorter one is cut, from its second occurrence on, if the corpus has
+    ``min_occurrences`` of it. Every ``passage_words`` consecutive words are a unit too, cut whenever they recur, unless
+    that is None.
     """
 
     paragraphs: bool = False
@@ -63,13 +69,17 @@ def _units(keys: np.ndarray, texts: Texts, units: Units, route: Route) -> Iterat
 
     first = line_openers(texts, words, 2 if units.paragraphs else 1)
     n_words = np.diff(first, append=len(hashes))
-    quorum = np.where(n_words >= units.min_words, 2, units.min_occurrences)
+    is_short = n_words < units.min_words
+    rules = {"quorum": np.where(is_short, units.min_occurrences, 2), "kind": np.where(is_short, _SHORT_LINE, _LINE)}
     digests = b"".join(xxhash.xxh3_128_digest(hashes[at : at + n]) for at, n in zip(first, n_words, strict=True))
-    yield records(first, *np.frombuffer(digests, "<u8").reshape(-1, 2).T, n_words=n_words, quorum=quorum)
+    lines = Texts(texts.data, np.append(words.starts[first], len(texts.data))).to_arrow().view(pa.large_string())
+    says_something = pc.match_substring_regex(lines, r"[\pL\pN]").to_numpy(zero_copy_only=False)
+    yield records(first, *np.frombuffer(digests, "<u8").reshape(-1, 2).T, n_words=n_words, **rules)[says_something]
 
     if width := units.passage_words:
         first = np.flatnonzero(np.arange(len(hashes)) + width <= words.bounds[text + 1])
-        yield records(first, *(hash_windows(own, width)[first] for own in (hashes, ~hashes)), n_words=width, quorum=2)
+        halves = (hash_windows(own, width)[first] for own in (hashes, ~hashes))
+        yield records(first, *halves, n_words=width, quorum=2, kind=_PASSAGE)
 
 
 def _settle_repeats(found: np.ndarray) -> np.ndarray:
@@ -102,6 +112,7 @@ def _merged(runs: np.ndarray) -> np.ndarray:
     opens = start > np.append(-1, reach[:-1])[: len(start)]
     merged = runs[opens]
     merged["n_words"] = reach[np.roll(opens, -1)] - start[opens]
+    merged["kind"] = np.maximum.reduceat(runs["kind"], np.flatnonzero(opens))
     return merged
 
 
@@ -134,8 +145,8 @@ def _repeated_runs(texts: DataFrame, units: Units) -> DataFrame:
     def gather_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs = _merged(np.concatenate(list(to_document.unpack(batches))))
         firsts = np.flatnonzero(opens_run(runs["key"]))
-        first = runs["first"].astype(np.int64)
-        lists = struct_lists(np.append(firsts, len(runs)), first=first, end=first + runs["n_words"])
+        first, kind = runs["first"].astype(np.int64), runs["kind"].astype(np.int8)
+        lists = struct_lists(np.append(firsts, len(runs)), first=first, end=first + runs["n_words"], kind=kind)
         yield pa.record_batch({"key": runs["key"][firsts], "runs": lists})
 
     # What a load knows depends on its rows, so a task that is run again has to meet them in the same order.
@@ -168,7 +179,8 @@ def _cut(column: pa.Array, runs: pa.Array) -> list[pa.Array]:
     kept = np.concatenate([texts.data[first:end] for first, end in list(pairwise(edges))[::2]])
     shortened = Texts(kept, texts.bounds - np.append(0, np.cumsum(row_sums(ends - starts, bounds))))
     start, end = texts.character_spans(starts, ends)
-    return [shortened.to_arrow(), struct_lists(bounds, start=start, end=end)]
+    kind = pa.array(KINDS).take(runs.flatten().field("kind"))
+    return [shortened.to_arrow(), struct_lists(bounds, start=start, end=end, kind=kind)]
 
 
 def _trimmed(docs: DataFrame, units: Units) -> DataFrame:
@@ -177,7 +189,7 @@ def _trimmed(docs: DataFrame, units: Units) -> DataFrame:
     with shuffles_released(docs.sparkSession):
         runs = staged(_repeated_runs(texts_of(corpus), units))
     affected, text = F.col("runs").isNotNull(), F.col("row.text")
-    schema = "rest binary, removed array<struct<start: long, end: long>>"
+    schema = "rest binary, removed array<struct<start: long, end: long, kind: string>>"
     cut = with_computed(look_up(corpus, runs, "key"), _cut, schema, F.when(affected, text), "runs")
     new_text = F.when(affected, F.col("rest").cast("string")).otherwise(text)
     return cut.select(F.col("row").withField("text", new_text).alias("row"), "removed")
@@ -186,8 +198,9 @@ def _trimmed(docs: DataFrame, units: Units) -> DataFrame:
 def cut_repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
     """Every row, with all units cut from its ``text`` that a lower ``doc_id``, or the same text, has had before.
 
-    ``removed`` lists the ``start`` and ``end`` of each cut, in code points of the original text. A cut takes the white
-    space on one of its sides along. Units that are both very short and rare stay; see :class:`Units`.
+    ``removed`` lists the ``start`` and ``end`` of each cut, in code points of the original text, and its ``kind``, one
+    of :data:`KINDS`. A cut takes the white space on one of its sides along. Units that are both very short and rare
+    stay; see :class:`Units`.
 
     Texts are searched whole, and those without repeats, null and empty ones included, are unchanged. Null ids rank
     last, and of repeated rows one keeps its text. Other columns pass through, but for one named ``removed``. An empty

@@ -24,7 +24,8 @@ def surviving_words(texts: list[str], units: Units) -> list[list[bytes]]:
         words, spans, first = text.encode().split(), [], 0
         for block in blocks(text):
             n = len(block)
-            if n >= units.min_words or occurrences[block] >= units.min_occurrences:
+            is_common = n >= units.min_words or occurrences[block] >= units.min_occurrences
+            if is_common and any(map(str.isalnum, b"".join(block).decode())):
                 spans.append(("block", first, first + n))
             first += n
         if width := units.passage_words:
@@ -56,7 +57,7 @@ def test_random_texts_over_a_tiny_vocabulary(spark, monkeypatch, units):
     monkeypatch.setattr(parcels, "MAX_FAN_OUT", 3)
     chance, gaps = random.Random(0), [" "] * 8 + ["\n", "\n\n", " \r\n", "\t"]
     texts = [
-        "".join(chance.choice(gaps) + chance.choice(["a", "A", "é", "漢"]) for _ in range(chance.randrange(40)))
+        "".join(chance.choice(gaps) + chance.choice("aAé漢—") for _ in range(chance.randrange(40)))
         + chance.choice(["", "\n"])
         for _ in range(150)
     ]
@@ -96,6 +97,15 @@ def test_short_lines_are_counted_over_the_whole_corpus(spark):
     assert tuples(cut, "doc_id", "text") == list(enumerate([texts[0], "Yes.", "Yes.", "Yes.", "", ""]))
 
 
+def test_code_keeps_its_braces_and_every_cut_says_what_it_was_for(spark):
+    functions = [(n, f"int f{n}(void)\n{{\n    return {n};\n}}\n/* - - - - - */") for n in range(6)]
+    line, passage = prose(1, 9), prose(2, 60)
+    pages = [(10 + n, f"Menu\nown{n}\n{line}\nfrom{n} {passage} to{n}") for n in range(5)]
+    cut = repeats.cut_repeats(documents(spark, functions + pages))
+    assert tuples(cut.where("doc_id < 10"), "doc_id", "text") == functions
+    assert tuples(cut.where("doc_id > 10"), "removed.kind") == [(["short_line", "line", "passage"],)] * 4
+
+
 def test_odd_rows_keep_their_text_once(spark):
     long, twice = prose(1, 200_000), prose(2, 30)
     rows = [(1, None), (2, ""), (3, " "), (4, long), (5, f"{long} more"), (6, twice), (6, twice), (None, twice)]
