@@ -171,8 +171,8 @@ class _Alignment:
 def align_tokens(docs: DataFrame, a: Tokenizer, b_model: bytes, outputs: Sequence[str] = tuple(OUTPUTS)) -> DataFrame:
     """Each row's ``doc_id`` and the chosen ``outputs`` for its whole text, without a shuffle.
 
-    ``a_ids`` and ``b_ids`` are the tokens. Each of the ``groups`` says how many of them, and how many bytes of the space
-    and the text, lie up to its end. ``links`` are the ids that end each group. ``notation`` writes the groups as
+    ``a_ids`` and ``b_ids`` are the tokens. Each of the ``groups`` says how many of them, and how many bytes of the
+    space and the text, lie up to its end. ``links`` are the ids that end each group. ``notation`` writes the groups as
     ``a1,a2|b1;a3|b2,b3``.
 
     A text has no tokens if it is null or empty, or if either side's tokens do not spell it, as B's do not for U+2581.

@@ -76,7 +76,9 @@ class PieceTokens(_Vocabulary):
 
     def _decoded(self, number: int) -> bytes:
         piece = self._model.id_to_piece(number)
-        return bytes([int(piece[1:-1], 16)]) if self._model.is_byte(number) else piece.replace(_SPACE_MARK, " ").encode()
+        if self._model.is_byte(number):
+            return bytes([int(piece[1:-1], 16)])
+        return piece.replace(_SPACE_MARK, " ").encode()
 
     def spans(self, spaced: bytes) -> Spans:
         """The tokens of a text that has been given a leading space. The last byte of a character holds its span."""

@@ -72,7 +72,8 @@ def ratings(groups_of: list[list[tuple]]) -> list[tuple[int, int, int]]:
     return [(len(own), sum(counts[a, b] == highest[b] for a, b in own), sum(map(counts.get, own))) for own in links]
 
 
-PARTS = [*" \n\t\r\x00\xa0 　▁aé.'語🙂🜚́�", " ", "   ", "the", "'s", "12", "<s>", "<0x41>", "<|endoftext|>"]
+CHARACTERS = " \n\t\r\x00\xa0 　▁aé.'語🙂🜚́�"
+PARTS = [*CHARACTERS, " ", "   ", "the", "'s", "12", "<s>", "<0x41>", "<|endoftext|>"]
 
 
 @settings(deadline=None, max_examples=400)

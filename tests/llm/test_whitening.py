@@ -36,7 +36,8 @@ def test_eigenvectors_are_refined_to_double_precision(name):
 def test_equal_and_nearly_equal_eigenvalues_converge(seed):
     chance = np.random.default_rng(seed)
     width = int(chance.integers(1, 70))
-    spectrum = chance.choice([0, 1, 2.5], width) + chance.random(width) * chance.choice([0, 10.0 ** -(seed % 16)], width)
+    jitter = chance.random(width) * chance.choice([0, 10.0 ** -(seed % 16)], width)
+    spectrum = chance.choice([0, 1, 2.5], width) + jitter
     matrix = rotation(width) * spectrum @ rotation(width).T
     values, vectors = whitening.refined_eigenpairs(matrix)
     np.testing.assert_allclose(vectors * values @ vectors.T, matrix, atol=1e-12)
