@@ -7,7 +7,7 @@ results are written as Parquet, so a lost executor costs part of one stage at mo
 cluster's shared folder. :func:`build_corpus`, behind the command line, keeps every stage and the sequences' tokens.
 
 In every stage a null text counts as empty, rows with null or repeated ids are documents like any other, texts are
-read whole, other columns play no part whatever their names, and an empty table gives an empty result.
+read whole, other columns decide nothing whatever their names, and an empty table gives an empty result.
 """
 
 import argparse
@@ -26,7 +26,7 @@ from staycast.sources.scratch import staged_result
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that score as toxic. The model learns from the folder's own documents and labels."""
+    """Drop the documents with a toxic passage, however long they are. The model learns from the folder's own labels."""
     model = toxicity.fit_toxicity(read_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir))
     return toxicity.drop_toxic(docs, model)
 
@@ -42,7 +42,10 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines and passages that came before, and drop the documents that had nothing else."""
+    """Cut the lines and passages that came before, and drop the documents that had nothing else.
+
+    A column ``n_chars`` is taken to be the length of the text, and is brought up to date.
+    """
     kept = repeats.drop_repeats(docs)
     if "n_chars" not in docs.columns:
         return kept
