@@ -163,7 +163,7 @@ def _mean_curve(curves: np.ndarray) -> np.ndarray:
 
 
 def _stamp(digest: int, search: Search, params: TreeParams) -> str:
-    """A hash of all that a trial's score depends on. How many trials are run, and how many at once, is not part of it."""
+    """A hash of all that a trial's score depends on. The numbers of trials are not part of it."""
     rules = asdict(replace(search, n_trials=1, trials_at_once=1))
     return hashlib.sha256(json.dumps([digest, rules, asdict(params)]).encode()).hexdigest()
 

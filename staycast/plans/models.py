@@ -81,7 +81,8 @@ def fit_and_score(
             log.warning("%s lacks a class or columns to learn from, so it gets its base rate and no model", task)
             bundles.withdraw(task)
             return score(rows, None, balances[task].base_rate)
-        bundles.save(task, Bundle(models[task], vocabulary), describe_fit(chosen[task], balances[task], tuned.get(task)))
+        parameters = describe_fit(chosen[task], balances[task], tuned.get(task))
+        bundles.save(task, Bundle(models[task], vocabulary), parameters)
         return score(rows, bundles.load(task).model)
 
     return _stacked(spark, run_together(spark, [partial(ship, task) for task in balances]))

@@ -34,6 +34,8 @@ MAX_BLOCK_BYTES = 128 * 2**20
 # Models share a batch until they have about this many pairs of a model and a row, or of a node and a bin.
 _ROWS_PER_BATCH = 2**15
 _BINS_PER_BATCH = 2**23
+# To keep all cores busy, blocks may be as small as this share of their bound.
+_LEAST_FILL = 1 / 16
 _BLOCKS_PER_SHARD = 8
 _TREES_PER_CHECKPOINT = 20
 
@@ -197,7 +199,9 @@ def _blocks(rows: DataFrame, shape: TaskShape, models: Mapping[int, int], max_by
 
     Rows move in short runs, which keeps the equal vectors of a stay together, and spares Python a call for each row.
     """
-    bins, n_blocks = shape.bins, math.ceil(shape.n_rows * bytes_per_row(shape, sum(models.values())) / max_bytes)
+    bins, full_blocks = shape.bins, shape.n_rows * bytes_per_row(shape, sum(models.values())) / max_bytes
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_blocks = math.ceil(max(full_blocks, min(cores, full_blocks / _LEAST_FILL)))
     run_length = math.ceil(shape.n_rows / n_blocks / 256)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,7 +223,7 @@ class _OneBlock:
     """The only block of a task, and one batch, inside the Spark task that holds both."""
 
     def __init__(self, block: Block, batch: Batch):
-        self._block, self._batch, self._every_bin = block, batch, np.arange(len(batch.bins))
+        self._block, self._batch, self._every_bin = block.with_ranks(batch.bins), batch, np.arange(len(batch.bins))
         self._margins = np.zeros((len(batch.ids), len(block.size)))
         self._descent = self._histograms = None
 
@@ -304,7 +308,7 @@ class BinnedRows:
         """What ``report`` says about each of the fits, in order of their trees."""
         if missing := {fit.task for fit in fits} - set(self.shapes):
             raise ValueError(f"no rows to fit for {sorted(missing)}")
-        sizes = {task: shape.n_rows * bytes_per_row(shape, 1) for task, shape in self.shapes.items()}
+        sizes = {task: shape.n_rows * bytes_per_row(shape, 1, with_ranks=True) for task, shape in self.shapes.items()}
         batches, results = _batches(fits, self.shapes, self.width), [schema.empty_table()]
         if small := [batch for batch in batches if sizes[batch.task] <= self.max_block_bytes]:
             results.append(_batch_per_task(self.rows, small, report, schema))
