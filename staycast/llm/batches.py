@@ -15,8 +15,8 @@ from pyspark.sql.types import StructType
 Built = TypeVar("Built")
 
 # Working arrays are many times the size of the text, so a task takes about this much text at once.
-CHUNK_BYTES = 2**20
-_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+CHUNK_BYTES = 2**19
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
 
 
 class Texts(NamedTuple):
@@ -75,8 +75,15 @@ def chunks(column: pa.Array) -> Iterator[slice]:
     return (slice(*ends) for ends in pairwise([*np.flatnonzero(np.diff(chunk, prepend=-1)).tolist(), len(column)]))
 
 
+def release_unused_memory() -> None:
+    """Hand back what the allocators have kept from earlier tasks. A worker serves one kind of stage after another."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def keyed_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Texts]]:
     """The columns ``key`` and ``text`` of a task's batches, chunk by chunk."""
+    release_unused_memory()
     for batch in batches:
         for rows in chunks(batch["text"]):
             yield batch["key"][rows].to_numpy(), Texts.of(batch["text"][rows])
@@ -124,4 +131,5 @@ class PerWorker(Generic[Built]):
         slot = self._shared.value
         if "built" not in slot:
             slot["built"] = self._build(*slot["arguments"])
+            release_unused_memory()
         return slot["built"]

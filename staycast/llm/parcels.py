@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 
-from staycast.llm.batches import limit_batch_size
+from staycast.llm.batches import limit_batch_size, release_unused_memory
 from staycast.llm.words import mix, opens_run
 
 PARCELS = "bucket long, parcel binary"
@@ -69,6 +69,7 @@ class Route:
 
     def unpack(self, batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         """Turn each batch of parcels back into records."""
+        release_unused_memory()
         size = self.record.itemsize
         for batch in batches:
             planes = [np.frombuffer(parcel, np.uint8).reshape(size, -1) for parcel in batch["parcel"].to_pylist()]
