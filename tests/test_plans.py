@@ -70,9 +70,9 @@ def test_predictions_of_one_instant_are_shared_out_too(spark, nothing_is_small):
 def test_a_burst_of_distinct_events_on_one_day_is_swept_by_many_tasks(spark, nothing_is_small, monkeypatch):
     swept, sweep = [], counting._swept
 
-    def noting(marks, *arguments):
+    def noting(marks, questions, keep, n_buckets=None):
         swept.append(marks)
-        return sweep(marks, *arguments)
+        return sweep(marks, questions, keep, n_buckets)
 
     monkeypatch.setattr(counting, "_swept", noting)
     time, stay = "timestampadd({}, id, TIMESTAMP_NTZ '{}')", f"'s' AS {STAY}"
