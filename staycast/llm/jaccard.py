@@ -7,8 +7,9 @@ and positional filters are conditions of that join. The suffix filter and the ex
 To find groups, most pairs need not be looked at: each prefix shingle first pairs its sets with one pivot, which
 connects a large group of near copies in linear work. The full join then covers only sets that are still apart.
 
-Counting each document's links does take every pair within a group. The group is dealt into blocks, and each two blocks
-are compared by a matrix product, so that the work is spread over tasks and no pair becomes a row.
+Counting each document's links makes no pair a row. The sets closest to their group's consensus are provably all linked,
+and are counted in bulk. For the other pairs, the group is dealt into blocks, the same join and filters lead each set to
+the blocks that may hold a partner, and a matrix product compares a block with its visitors.
 """
 
 from collections.abc import Sequence
@@ -36,6 +37,8 @@ from staycast.sources.scratch import staged, staged_result
 MAX_PAIRS_PER_ENTRY = 128
 _SUFFIX_PARTS = 16
 
+# Below this many sets, comparing a group costs less than finding its consensus. The counts are the same.
+MIN_SETS_FOR_CORE = 64
 # A group has as many blocks as it takes to keep them to about this size.
 SETS_PER_BLOCK = 512
 SHINGLES_PER_BLOCK = 2**19
@@ -236,46 +239,85 @@ def _overlaps(lefts: pa.Array, rights: pa.Array) -> np.ndarray:
     return overlaps
 
 
-def _block_pairs(sets: DataFrame, components: DataFrame, n_copies: DataFrame) -> DataFrame:
-    """Each linked set, with its ``block`` and ``n_members``, once per pair of blocks, ``low`` and ``high``, it is in."""
+def _linked_sets(sets: DataFrame, components: DataFrame, n_copies: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each linked set's ``key``, ``size``, ``component`` and ``n_members``, and whether it is ``in_core``.
+
+    A group's consensus is the shingles that most of its sets hold, so it is at most twice as long as their mean. Sets
+    that hold ``a`` and ``b`` of its ``c`` shingles share at least ``a + b - c``. A set is in the core if that bound
+    would link it with another like itself. The condition is linear, so any two sets of a core are linked.
+    """
     followers = components.toDF("key", "component")
-    linked = staged(followers.union(followers.select(F.col("component").alias("key"), "component").distinct()))
-    sizes = look_up(sets.select("key", "size"), linked, "key", "inner").groupBy("component")
-    n_blocks = F.ceil(F.greatest(F.count("*") / SETS_PER_BLOCK, F.sum("size") / SHINGLES_PER_BLOCK))
-    grouped = look_up(linked, staged(sizes.agg(n_blocks.alias("n_blocks"))), "component")
-    dealt = look_up(sets, staged(look_up(grouped, n_copies, "key")), "key", "inner").select(
-        *sets.columns,
-        "component",
-        F.expr("1 + zeroifnull(n_copies)").alias("n_members"),
-        F.pmod(F.xxhash64("key"), "n_blocks").alias("block"),
-        F.explode(F.expr("sequence(0, n_blocks - 1)")).alias("other"),
+    groups = staged(followers.groupBy("component").agg((F.count("*") + 1).alias("n_sets")))
+    linked = look_up(followers.union(groups.select("component", "component")), groups, "component")
+    members = look_up(sets, staged(look_up(linked, n_copies, "key")), "key", "inner")
+
+    votes = members.where(F.col("n_sets") >= MIN_SETS_FOR_CORE).withColumn("shingle", F.explode("shared"))
+    majority = votes.groupBy("component", "n_sets", "shingle").count().where("2 * count > n_sets")
+    consensus = staged(majority.groupBy("component").agg(F.collect_list("shingle").alias("consensus")))
+    sure_overlap = F.expr("2L * array_size(array_intersect(shared, consensus)) - array_size(consensus)")
+    in_core = F.coalesce(similarity.suffices(sure_overlap, 2 * F.col("size")), F.lit(False))
+    judged = look_up(members, consensus, "component").withColumn("in_core", in_core)
+    return staged(judged.selectExpr("key", "size", "component", "1 + zeroifnull(n_copies) AS n_members", "in_core"))
+
+
+def _n_blocks() -> Column:
+    return F.ceil(F.greatest(F.count("*") / SETS_PER_BLOCK, F.sum("size") / SHINGLES_PER_BLOCK)).alias("n_blocks")
+
+
+def _in_blocks(linked: DataFrame) -> DataFrame:
+    """Give each set a ``block`` of its component. The blocks of the core have odd numbers, and the others even ones."""
+    side = ["component", "in_core"]
+    block = F.expr("2 * pmod(xxhash64(key), n_blocks) + int(in_core)").alias("block")
+    return staged(join_skewed(linked, linked.groupBy(*side).agg(_n_blocks()), side).select(*linked.columns, block))
+
+
+def _visits(sets: DataFrame, placed: DataFrame, similarity: Similarity) -> DataFrame:
+    """One row per set and ``block`` in which the filters leave it a smaller partner. The core never visits itself."""
+    places = placed.select("key", "component", "in_core", "block")
+    entries = look_up(_prefixes(sets, None, similarity).drop("component"), places, "key", "inner")
+    best_cases = entries.where("indexed").groupBy("shingle", "component", "in_core", "block").agg(
+        F.min(F.struct("size", "key")).alias("smallest"), F.max("rest").alias("most_rest")
+    )
+    open_to = best_cases.withColumn("in_core", F.expr("explode(IF(in_core, array(false), array(false, true)))"))
+    promising = (
+        join_skewed(entries.drop("block"), open_to, ["shingle", "component", "in_core"])
+        .where(F.col("smallest") < F.struct("size", "key"))
+        .where(similarity.suffices(F.least("rest", "most_rest"), F.expr("size + smallest.size")))
     )
-    return dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
+    return staged(promising.select("key", "size", "component", "block").distinct())
 
 
-def _link_counts(copies: DataFrame, sets: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``key`` and ``n_links`` of every linked document: the rest of its class, and all of each linked class."""
+def _meetings(placed: DataFrame, visits: DataFrame) -> DataFrame:
+    """Deal each block's visitors into parties of a block's size, and add the block's own sets to every ``party``."""
+    block = ["component", "block"]
+    parties = staged(visits.groupBy(*block).agg(_n_blocks()))
+    visitors = join_skewed(visits, parties, block).selectExpr("key", *block, "pmod(xxhash64(key), n_blocks) AS party")
+    hosts = join_skewed(placed, parties, block).selectExpr("key", *block, "explode(sequence(0, n_blocks - 1)) AS party")
+    return staged(visitors.withColumn("is_host", F.lit(False)).union(hosts.withColumn("is_host", F.lit(True))))
 
-    def counted(left: pa.Table, right: pa.Table) -> list[np.ndarray]:
-        def values(name: str) -> list[np.ndarray]:
-            return [left[name].to_numpy(), right[name].to_numpy()]
 
-        overlaps = _overlaps(left["shared"].combine_chunks(), right["shared"].combine_chunks())
-        linked = similarity.suffices(overlaps, np.add.outer(*values("size"))) & np.not_equal.outer(*values("key"))
-        left_members, right_members = values("n_members")
-        return [linked @ right_members, left_members @ linked]
+def _link_counts(copies: DataFrame, sets: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``key`` and ``n_links`` of every linked document: the rest of its class, and all of each linked class."""
 
-    def count_pair(blocks: pa.Table) -> pa.Table:
-        low, high = blocks["low"][0], blocks["high"][0]
-        if low == high:
-            return pa.table({"key": blocks["key"], "n": counted(blocks, blocks)[0]})
-        sides = [blocks.filter(pc.equal(blocks["block"], block)) for block in (low, high)]
-        return pa.table({"key": pa.concat_tables(sides)["key"], "n": np.concatenate(counted(*sides))})
+    def count_meeting(met: pa.Table) -> pa.Table:
+        sides = met.filter(pc.invert(met["is_host"])), met.filter(met["is_host"])
+        keys, sizes, members = ([side[name].to_numpy() for side in sides] for name in ("key", "size", "n_members"))
+        overlaps = _overlaps(*(side["shared"].combine_chunks() for side in sides))
+        # A pair counts where its greater set is the visitor.
+        visitor_is_greater = np.where(np.equal.outer(*sizes), np.greater.outer(*keys), np.greater.outer(*sizes))
+        linked = similarity.suffices(overlaps, np.add.outer(*sizes)) & visitor_is_greater
+        return pa.table({"key": np.concatenate(keys), "n": np.concatenate([linked @ members[1], members[0] @ linked])})
 
     n_copies = staged(copies.groupBy("first").count().toDF("key", "n_copies"))
-    pairs = _block_pairs(sets, components, n_copies).groupBy("component", "low", "high")
-    parts = pairs.applyInArrow(count_pair, "key long, n long").union(n_copies)
-    of_classes = staged(parts.groupBy("key").agg(F.sum("n").alias("n_links")))
+    placed = _in_blocks(_linked_sets(sets, components, n_copies, similarity))
+    core = placed.where("in_core")
+    core_sizes = core.groupBy("component").agg(F.sum("n_members").alias("core_size"))
+    in_bulk = join_skewed(core, core_sizes, "component").selectExpr("key", "core_size - n_members")
+
+    weighted = look_up(sets, placed.select("key", "n_members"), "key", "inner")
+    meetings = look_up(weighted, _meetings(placed, _visits(sets, placed, similarity)), "key", "inner")
+    compared = meetings.groupBy("component", "block", "party").applyInArrow(count_meeting, "key long, n long")
+    of_classes = staged(compared.union(in_bulk).union(n_copies).groupBy("key").agg(F.sum("n").alias("n_links")))
     of_copies = look_up(copies, of_classes.toDF("first", "n_links"), "first")
     return staged(of_classes.union(of_copies.select("key", "n_links")))
 
@@ -298,7 +340,8 @@ def similarity_groups(docs: DataFrame, similarity: Similarity = Similarity(), co
     """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``, the least id that its links lead to.
 
     ``count_links`` adds ``n_links``, the exact number of other documents that reach the threshold with this one. That
-    takes work quadratic in the number of different sets in a group.
+    takes linear work for a chain of texts or a group of close copies. Only where very many different sets all lie near
+    the threshold of each other do the matrix products grow with the square of their number.
 
     Texts are compared whole. One without words, null included, has no shingles and no links. Rows with null or
     repeated ids take part like any other; a group's id is null only if all its ids are. Other columns are left out,

@@ -67,6 +67,9 @@ def test_groups_and_links_are_those_of_all_pairs(spark, monkeypatch, similarity)
 
 def test_links_are_counted_across_blocks_and_copies(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "SETS_PER_BLOCK", 2)
+    monkeypatch.setattr(jaccard, "MIN_SETS_FOR_CORE", 5)
+    # Nothing is small enough to be broadcast, as in a huge corpus.
+    monkeypatch.setattr("staycast.llm.documents.fits_broadcast", lambda _: False)
     rows = [*families().items(), (600, None), (601, ""), *[(None, prose(50, 60))] * 2, *[(602, "twice")] * 2]
     sets = {at: shingles_of(text) for at, (_, text) in enumerate(rows)}
     n_links = Counter(end for link in all_links(sets, Similarity().ratio) for end in link)
@@ -74,6 +77,29 @@ def test_links_are_counted_across_blocks_and_copies(spark, monkeypatch):
     assert Counter(tuples(found, "doc_id", "n_links")) == Counter((n, n_links[at]) for at, (n, _) in enumerate(rows))
 
 
+def test_counting_takes_linear_work_on_a_long_chain_and_on_a_dense_group(spark, monkeypatch):
+    sent, meetings = Counter(), jaccard._meetings
+
+    def noting(*arguments):
+        found = meetings(*arguments)
+        sent.update(dict(tuples(found.groupBy("component").count())))
+        return found
+
+    monkeypatch.setattr(jaccard, "_meetings", noting)
+    monkeypatch.setattr(jaccard, "SETS_PER_BLOCK", 8)
+    words = prose(2, 2440).split()
+    chain = {at: " ".join(words[3 * at : 3 * at + 40]) for at in range(800)}
+    dense = {1000 + at: f"{edited(prose(4, 100), at, 1 if at > 4 else 2)} own{at}" for at in range(480)}
+    texts = chain | dense
+    links = all_links({n: frozenset(map(hash, shingles_of(text))) for n, text in texts.items()}, Similarity().ratio)
+    n_links = Counter(end for link in links for end in link)
+    found = jaccard.similarity_groups(documents(spark, texts.items()), count_links=True)
+    assert tuples(found, "doc_id", "n_links") == [(n, n_links[n]) for n in texts]
+    # However long the chain, a text overlaps 11 before it: so many visits, and as many hosts plus one, at the most.
+    # Comparing all blocks would send each set of the chain 100 times, and each of the dense group 60 times.
+    assert 0 < sent[0] <= 23 * len(chain) and 0 < sent[1000] < 3 * len(dense)
+
+
 def test_overlaps_add_up_over_several_products(monkeypatch):
     monkeypatch.setattr(jaccard, "MATRIX_CELLS", 20)
     sets = [random.Random(n).sample(range(40), 3 * n) for n in range(9)]
