@@ -2,6 +2,7 @@
 
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import Any
 from urllib.parse import unquote
@@ -51,6 +52,15 @@ def count_matching(spark: SparkSession, pattern: str) -> int:
     return len(system.globStatus(location) or ())
 
 
+def partition_sizes(spark: SparkSession, path: str, column: str) -> Counter[str]:
+    """The bytes of a Parquet table for each value of the column that it is partitioned by."""
+    system, location = _locate(spark, f"{path}/{column}=*/*.parquet")
+    sizes = Counter()
+    for status in system.globStatus(location) or ():
+        sizes[folder_value(status.getPath().getParent().getName().partition("=")[2])] += status.getLen()
+    return sizes
+
+
 def signature(spark: SparkSession, path: str) -> str:
     """A hash of the name, size and modification time of each of a table's files, which no file is opened for."""
     system, location = _locate(spark, path)

@@ -3,12 +3,16 @@
 A batch writes only the keys that it touches, into a folder of its own, and readers merge the folders. The folder counts
 once its marker exists, so a batch that is delivered again after a stop is recognised and changes nothing.
 
-Keys are hashed into buckets. A lookup opens only the buckets of its keys, and a bucket is compacted only when it has
-itself been changed often, so the work of a batch follows the batch and not the table.
+Keys are hashed into buckets of bounded size, and a lookup opens only the buckets of its keys. Small changes are merged
+with each other, and into the bulk of their bucket only once they amount to a fair share of it. So the work of a batch
+follows the batch and not the table.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,28 +21,52 @@ from pyspark.sql.types import StructType
 
 from staycast.operators.joins import union_all
 from staycast.sources import files
-from staycast.sources.buckets import BUCKET, bucket_of, buckets_of
+from staycast.sources.buckets import BUCKET, MAX_BUCKETS, bucket_of, buckets_of
 from staycast.sources.scratch import small_table
 
+BUCKET_BYTES = 32 * 2**20
+# A part is rewritten only once the parts after it have this share of its size.
+MIN_CHANGED_SHARE = 0.25
+
 _CHANGES, _SNAPSHOTS = "changes", "snapshots"
 _MARKER = "_COMMITTED"
 
 
+class _Part(NamedTuple):
+    """One bucket of one folder: what the batches from ``since`` to ``batch`` brought to it."""
+
+    batch: int
+    folder: str
+    bucket: int
+    since: int
+    n_bytes: int
+
+
 class _Commit(NamedTuple):
     """One written folder. They sort in the order of writing: a batch's snapshot follows its changes."""
 
     batch: int
-    kind: str
-    buckets: frozenset[int]
+    folder: str
+    n_buckets: int
+    parts: list[_Part]
+
+
+def _worth_merging(parts: Sequence[_Part]) -> Sequence[_Part]:
+    """A bucket's parts, oldest first, without the old ones that dwarf all after them. At least two remain."""
+    while len(parts) > 2 and sum(part.n_bytes for part in parts[1:]) < MIN_CHANGED_SHARE * parts[0].n_bytes:
+        parts = parts[1:]
+    return parts
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A table that numbered batches update. A batch's rows replace all earlier rows of their ``keys``.
+    """A table that batches, numbered from 0, update. A batch's rows replace all earlier rows of their ``keys``.
 
     With ``merge``, an aggregate for each column besides the keys, they are combined with the earlier rows instead.
-    A bucket that is spread over more than ``snapshot_every`` folders is merged into a snapshot. ``n_buckets`` must not
-    change during the table's life.
+    Of a bucket that is spread over more than ``snapshot_every`` folders, the newer ones are merged into a snapshot.
+
+    A new table has ``n_buckets``. When they hold twice ``bucket_bytes`` on average, it is dealt into more. The number
+    is stored with the table, so readers need not know it.
 
     Without ``keep_history``, the folders that this run wrote are removed one snapshot after they were superseded, which
     leaves readers time to finish. Folders of earlier runs are never removed; :meth:`superseded` lists them.
@@ -52,71 +80,90 @@ class UpsertTable:
     snapshot_every: int = 16
     n_buckets: int = 16
     keep_history: bool = True
+    bucket_bytes: int = BUCKET_BYTES
     _written: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def _folder(self, kind: str, batch: int) -> str:
         return f"{self.path}/{kind}/{batch}"
 
-    def _commits(self, up_to: float = float("inf")) -> list[_Commit]:
-        found = []
-        for marker in files.matching(self.spark, f"{self.path}/*/*/{_MARKER}"):
-            kind, batch = marker.split("/")[-3:-1]
-            if int(batch) <= up_to and (buckets := files.read_json(self.spark, marker)) is not None:
-                found.append(_Commit(int(batch), kind, frozenset(buckets)))
-        return sorted(found)
-
-    def _live(self, up_to: float = float("inf")) -> list[_Commit]:
-        """The commits that make up the table as of a batch, each with the buckets that no later snapshot holds."""
-        live, settled = [], set()
-        for commit in reversed(self._commits(up_to)):
-            if commit.buckets - settled:
-                live.append(commit._replace(buckets=commit.buckets - settled))
-            if commit.kind == _SNAPSHOTS:
-                settled |= commit.buckets
-        return live
-
-    def _commit(self, kind: str, batch: int, rows: DataFrame) -> None:
+    def _read_commit(self, kind: str, batch: int) -> _Commit | None:
         folder = self._folder(kind, batch)
-        bucketed = rows.select(*self.schema.names, bucket_of(self.keys, self.n_buckets)).hint("rebalance", BUCKET)
+        match files.read_json(self.spark, f"{folder}/{_MARKER}"):
+            case {"n_buckets": n_buckets, "parts": parts}:
+                return _Commit(batch, folder, n_buckets, [_Part(batch, folder, **part) for part in parts])
+            case list(buckets):
+                # Markers of older tables list only the buckets, and their snapshots hold whole ones.
+                since = batch if kind == _CHANGES else 0
+                return _Commit(batch, folder, self.n_buckets, [_Part(batch, folder, at, since, 0) for at in buckets])
+        return None
+
+    def _commits(self, up_to: float = math.inf) -> list[_Commit]:
+        names = (marker.split("/")[-3:-1] for marker in files.matching(self.spark, f"{self.path}/*/*/{_MARKER}"))
+        found = (self._read_commit(kind, int(batch)) for kind, batch in names if int(batch) <= up_to)
+        return sorted(filter(None, found))
+
+    def _live(self, up_to: float = math.inf) -> tuple[int, list[_Part]]:
+        """The number of buckets as of a batch, and the parts that no later snapshot holds, oldest first."""
+        commits, live, held_since = self._commits(up_to), [], {}
+        n_buckets = commits[-1].n_buckets if commits else self.n_buckets
+        for part in (part for commit in reversed(commits) if commit.n_buckets == n_buckets for part in commit.parts):
+            if part.batch < held_since.get(part.bucket, math.inf):
+                live.append(part)
+                held_since[part.bucket] = part.since
+        return n_buckets, sorted(live)
+
+    def _commit(self, kind: str, batch: int, rows: DataFrame, since: Sequence[int]) -> None:
+        """Write a folder with as many buckets as ``since`` has entries: the first batch that each of them holds."""
+        folder = self._folder(kind, batch)
+        bucketed = rows.select(*self.schema.names, bucket_of(self.keys, len(since))).hint("rebalance", BUCKET)
         bucketed.write.mode("overwrite").partitionBy(BUCKET).parquet(folder)
-        filled = [int(path.rpartition("=")[2]) for path in files.matching(self.spark, f"{folder}/{BUCKET}=*")]
-        files.write_json(self.spark, f"{folder}/{_MARKER}", filled)
+        sizes = files.partition_sizes(self.spark, folder, BUCKET)
+        parts = [{"bucket": int(at), "since": since[int(at)], "n_bytes": size} for at, size in sizes.items()]
+        files.write_json(self.spark, f"{folder}/{_MARKER}", {"n_buckets": len(since), "parts": parts})
         self._written.add(folder)
 
-    def _rows(self, commit: _Commit) -> DataFrame:
-        folders = [f"{self._folder(commit.kind, commit.batch)}/{BUCKET}={bucket}" for bucket in commit.buckets]
-        return self.spark.read.schema(self.schema).parquet(*folders)
+    def _rows(self, parts: Sequence[_Part]) -> DataFrame:
+        paths = [f"{part.folder}/{BUCKET}={part.bucket}" for part in parts]
+        return self.spark.read.schema(self.schema).parquet(*paths).withColumn("_batch", F.lit(parts[0].batch))
 
-    def _merged(self, commits: Iterable[_Commit], buckets: Iterable[int], only: DataFrame | None = None) -> DataFrame:
-        wanted = frozenset(buckets)
-        commits = [commit._replace(buckets=commit.buckets & wanted) for commit in commits if commit.buckets & wanted]
-        if not commits:
+    def _merged(self, parts: Iterable[_Part], only: DataFrame | None = None) -> DataFrame:
+        by_folder = [list(own) for _, own in groupby(sorted(parts), lambda part: part.folder)]
+        if not by_folder:
             return small_table(self.spark, [], self.schema)
-        versions = union_all(self._rows(commit).withColumn("_batch", F.lit(commit.batch)) for commit in commits)
+        versions = union_all(map(self._rows, by_folder))
         if only is not None:
             versions = versions.join(only.select(*self.keys).distinct(), list(self.keys), "left_semi")
-        if len(commits) > 1 and self.merge:
+        if len(by_folder) > 1 and self.merge:
             versions = versions.groupBy(*self.keys).agg(*self.merge)
-        elif len(commits) > 1:
+        elif len(by_folder) > 1:
             age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_batch")))
             versions = versions.withColumn("_age", age).where("_age = 1")
         return versions.select(*self.schema.names)
 
-    def _compact(self, batch: int) -> None:
-        live = self._live()
-        crowded = [at for at in range(self.n_buckets) if sum(at in own.buckets for own in live) > self.snapshot_every]
-        if not crowded:
-            return
+    def _snapshot(self, batch: int, parts: Iterable[_Part], since: Sequence[int]) -> None:
         if not self.keep_history:
             for folder in self._written.intersection(self.superseded()):
                 files.remove_own_folder(self.spark, folder)
                 self._written.remove(folder)
-        self._commit(_SNAPSHOTS, batch, self._merged(live, crowded))
+        self._commit(_SNAPSHOTS, batch, self._merged(parts), since)
+
+    def _compact(self, batch: int) -> None:
+        n_buckets, live = self._live()
+        wanted = min(sum(part.n_bytes for part in live) // self.bucket_bytes, MAX_BUCKETS)
+        if wanted >= 2 * n_buckets:
+            self._snapshot(batch, live, [0] * wanted)
+            return
+        by_bucket = defaultdict(list)
+        for part in live:
+            by_bucket[part.bucket].append(part)
+        if due := {at: _worth_merging(own) for at, own in by_bucket.items() if len(own) > self.snapshot_every}:
+            since = [due[at][0].since if at in due else batch for at in range(n_buckets)]
+            self._snapshot(batch, [part for own in due.values() for part in own], since)
 
     def superseded(self) -> list[str]:
         """The folders that a reader of the latest state does not open. The last one is never among them."""
-        needed = {(commit.batch, commit.kind) for commit in self._live()}
-        return [self._folder(kind, batch) for batch, kind, _ in self._commits()[:-1] if (batch, kind) not in needed]
+        needed = {part.folder for part in self._live()[1]}
+        return [commit.folder for commit in self._commits()[:-1] if commit.folder not in needed]
 
     def has(self, batch: int) -> bool:
         """Whether a batch has been applied. Batches are applied in rising order."""
@@ -126,15 +173,20 @@ class UpsertTable:
         """Apply a batch unless it has been applied before, and say whether it was applied now."""
         if self.has(batch):
             return False
-        self._commit(_CHANGES, batch, rows)
+        n_buckets, _ = self._live()
+        self._commit(_CHANGES, batch, rows, [batch] * n_buckets)
         self._compact(batch)
         return True
 
     def batch_rows(self, batch: int) -> DataFrame:
         """The rows that one batch brought."""
-        return self._merged([own for own in self._commits() if own[:2] == (batch, _CHANGES)], range(self.n_buckets))
+        commit = self._read_commit(_CHANGES, batch)
+        return self._merged(commit.parts if commit else [])
 
-    def read(self, up_to: float = float("inf"), only: DataFrame | None = None) -> DataFrame:
+    def read(self, up_to: float = math.inf, only: DataFrame | None = None) -> DataFrame:
         """The table as of a batch, by default the latest. ``only`` holds the keys wanted; no others are merged."""
-        buckets = range(self.n_buckets) if only is None else buckets_of(only, self.keys, self.n_buckets)
-        return self._merged(self._live(up_to), buckets, only)
+        n_buckets, live = self._live(up_to)
+        if only is not None:
+            wanted = set(buckets_of(only, self.keys, n_buckets))
+            live = [part for part in live if part.bucket in wanted]
+        return self._merged(live, only)

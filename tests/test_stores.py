@@ -2,6 +2,7 @@ import json
 import os
 import shutil
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -116,6 +117,56 @@ def test_a_batch_opens_and_compacts_only_the_buckets_that_it_touches(spark, tmp_
     assert tuples(target.read()) == sorted([("key 0", 2), *everything[1:]])
 
 
+def numbered(spark, n_rows: int):
+    return spark.range(n_rows).selectExpr("md5(string(id)) AS task", "1L AS n")
+
+
+def stored_bytes(folder: Path) -> int:
+    return sum(path.stat().st_size for path in folder.rglob("*.parquet"))
+
+
+def adding_table(spark, folder: Path, **settings) -> UpsertTable:
+    return UpsertTable(spark, str(folder), PAIRS.schema, ["task"], [F.sum("n").alias("n")], **settings)
+
+
+def test_a_table_that_outgrows_its_buckets_gets_more_and_a_lookup_stays_small(spark, tmp_path):
+    target = adding_table(spark, tmp_path, n_buckets=2, bucket_bytes=20_000)
+    for batch, n_rows in enumerate([10, 30_000, 3]):
+        target.upsert(batch, numbered(spark, n_rows))
+
+    reader = adding_table(spark, tmp_path)
+    found = reader.read(only=numbered(spark, 2))
+    assert [n for (n,) in tuples(found, "n")] == [3, 3]
+    assert sum(Path(urlparse(name).path).stat().st_size for name in found.inputFiles()) < 3 * 20_000
+    assert stored_bytes(tmp_path / "snapshots") > 40 * 20_000
+    assert tuples(reader.read().groupBy("n").count()) == [(1, 29_990), (2, 7), (3, 3)]
+    assert [n for (n,) in tuples(reader.read(up_to=0, only=numbered(spark, 2)), "n")] == [1, 1]
+
+
+def test_changes_to_every_bucket_rewrite_the_bulk_only_once_they_are_a_fair_share_of_it(spark, tmp_path):
+    target = adding_table(spark, tmp_path, n_buckets=2, snapshot_every=2)
+    for batch, n_rows in enumerate([20_000, 20, 20, 20]):
+        target.upsert(batch, numbered(spark, n_rows))
+    assert stored_bytes(tmp_path / "snapshots") < stored_bytes(tmp_path / "changes" / "0") / 20
+    assert len(target.read().inputFiles()) == 4
+    assert tuples(target.read().groupBy("n").count()) == [(1, 19_980), (4, 20)]
+
+    target.upsert(4, numbered(spark, 10_000))
+    assert len(target.read().inputFiles()) == 2
+    assert tuples(target.read().groupBy("n").count()) == [(1, 10_000), (2, 9_980), (5, 20)]
+    assert tuples(target.read(up_to=2).groupBy("n").count()) == [(1, 19_980), (3, 20)]
+
+
+def test_a_table_whose_markers_list_only_buckets_goes_on(spark, tmp_path):
+    target = adding_table(spark, tmp_path, n_buckets=2, snapshot_every=1)
+    for batch in range(2):
+        target.upsert(batch, numbered(spark, 9))
+    for marker in tmp_path.glob("*/*/_COMMITTED"):
+        marker.write_text("[0, 1]")
+    target.upsert(2, numbered(spark, 1))
+    assert tuples(target.read().groupBy("n").count()) == [(2, 8), (3, 1)]
+
+
 def test_a_signature_notices_a_nested_file_that_changed_but_kept_its_size(spark, tmp_path):
     nested = tmp_path / "a table" / "day=1" / "part-0.csv"
     nested.parent.mkdir(parents=True)
