@@ -1,8 +1,12 @@
+import random
+from collections import defaultdict
+from hashlib import sha256
+
 import pytest
 from pyspark.sql import functions as F
 
 from staycast.llm import exact_dedup, queries, queries_sql
-from tests.llm.corpus import assert_clashes_kept, documents, prose, with_clashes
+from tests.llm.corpus import ODD_TEXTS, assert_clashes_kept, documents, prose, with_clashes
 from tests.support import assert_same_table, physical_plan, run_sql, tuples
 
 LONG = prose(1, 100_000)
@@ -21,6 +25,19 @@ def test_the_groups_match_their_sql(spark, request, tables):
     assert_same_table(queries.exact_copies(spark, folder).toArrow(), run_sql(queries_sql.EXACT_COPIES, folder))
 
 
+def test_the_groups_and_digests_are_those_of_a_dictionary(spark, tmp_path):
+    chance = random.Random(0)
+    texts = [*ODD_TEXTS, *ODD_TEXTS, *("".join(chance.choices("aAäÄİ ", k=chance.randrange(6))) for _ in range(2000))]
+    rows, groups = list(zip(chance.sample(range(-5000, 5000), len(texts)), texts)), defaultdict(list)
+    for doc_id, text in rows:
+        groups[sha256((text or "").encode().lower()).hexdigest()].append(doc_id)
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(n, max(ids), len(ids), n == max(ids), digest) for digest, ids in groups.items() for n in ids]
+    assert tuples(queries.exact_copies(spark, str(tmp_path))) == sorted(expected)
+    kept = exact_dedup.drop_exact_copies(documents(spark, rows))
+    assert tuples(kept, "doc_id") == sorted((max(ids),) for ids in groups.values())
+
+
 def test_odd_rows_each_get_a_verdict(spark):
     found = exact_dedup.find_exact_copies(with_clashes(documents(spark, ROWS), "kept"))
     assert tuples(found, "doc_id", "keep_id", "group_size", "kept") == [
