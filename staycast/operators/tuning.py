@@ -95,7 +95,7 @@ class TuningRows:
         drawn = mark_sample(keys, [search.max_rows], seed=search.seed).where("sampled").select(*keys.columns)
         deal = grouped_folds if search.keep_stays_whole else stratified_folds
         dealt = deal(checkpointed(drawn), max_folds=search.max_folds, seed=search.seed).select(*PREDICTION, "fold")
-        rows = vectors.join(staged(dealt), PREDICTION).select(*PREDICTION, "fold", "label", "features")
+        rows = vectors.join(staged(dealt), PREDICTION).select(*PREDICTION, STAY, "fold", "label", "features")
         rows = staged(rows, partition_by=["task"])
 
         sizes = rows.groupBy("task", "fold").agg(

@@ -1,8 +1,10 @@
 """Second-order gradient boosting on histograms (Chen and Guestrin, 2016), for many models at once.
 
 ``binning`` has Spark find the bins and bin the rows, once for all models. ``training`` runs the fits as Spark jobs.
-``blocks`` is what a task does with its rows, ``splits`` what becomes of the summed histograms, and ``forest`` is the
-fitted model. All sums are exact, so a model depends on its rows and settings alone, and not on how they were divided.
+``blocks`` is what a task does with its rows, which it holds as plain ``cells`` or as ``chains`` of changes. ``splits``
+is what becomes of the summed histograms, and ``forest`` is the fitted model.
+
+All sums are exact, so a model depends on its rows and settings alone, and not on how they were divided.
 """
 
 import sys

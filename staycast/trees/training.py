@@ -8,6 +8,7 @@ a job per level would only add waiting. There Spark divides the models in place
 task per batch of models, and each runs through its levels by itself. Both plans give the same trees, bit for bit.
 """
 
+import gc
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -23,8 +24,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from staycast.sources import files
 from staycast.sources.scratch import shared_folder, small_table, staged, temporary_results
-from staycast.trees.binning import TaskShape, binned, find_bins
+from staycast.trees.binning import ORDER_OF_GROWTH, TaskShape, binned, find_bins
 from staycast.trees.blocks import Block, Descent, bytes_per_row
+from staycast.trees.cells import PlainVectors
+from staycast.trees.chains import Chains
 from staycast.trees.forest import NODES, Forest
 from staycast.trees.settings import Fit
 from staycast.trees.splits import Batch, Saplings, Splits
@@ -38,6 +41,9 @@ _BINS_PER_BATCH = 2**23
 _LEAST_FILL = 1 / 16
 _BLOCKS_PER_SHARD = 8
 _TREES_PER_CHECKPOINT = 20
+# Blocks reach the executor as bytes already. The default level would compress them, and inflate them for every job.
+_STORAGE = StorageLevel.MEMORY_AND_DISK_DESER
+_MANY_OBJECTS = 50_000
 
 _FITTED_NODES = NODES.insert(0, pa.field("fit", pa.int64()))
 _CURVES = pa.schema({"fit": pa.int64(), "tree": pa.int32(), "auroc": pa.float64()})
@@ -93,6 +99,13 @@ def _held_out_margins(block: Block, margins: np.ndarray, batch: Batch) -> Iterat
         yield fit, block.of_fold(own, fold)
 
 
+def _exempt_imports_from_collection() -> None:
+    """A worker collects garbage after each task. Walking all that it has imported can take longer than a tree level."""
+    if len(gc.get_objects()) > _MANY_OBJECTS:
+        gc.collect()
+        gc.freeze()
+
+
 class _PartitionedRows:
     """Blocks all over the cluster, each as a pair of the block and the margins of its task's batches.
 
@@ -108,7 +121,7 @@ class _PartitionedRows:
             models = {number: len(batch.ids) for number, batch in batches.items() if batch.task == task}
             parts.append(_blocks(rows.where(F.col("task") == task).drop("task"), shapes[task], models, limit))
             self._shards[task] = shapes[task].bins.shards(math.ceil(parts[-1].getNumPartitions() / _BLOCKS_PER_SHARD))
-        self._blocks = self._spark.sparkContext.union(parts).persist(StorageLevel.MEMORY_AND_DISK)
+        self._blocks = self._spark.sparkContext.union(parts).persist(_STORAGE)
         self._blocks.checkpoint()
         self._outdated: RDD | None = None
         self._checkpoint: str | None = None
@@ -119,6 +132,7 @@ class _PartitionedRows:
         stride = max(map(len, self._shards.values()))
 
         def partial_sums(held: tuple[Block, dict]) -> Iterator[tuple[int, dict]]:
+            _exempt_imports_from_collection()
             block, margins = held
             for number in margins.keys() & growing.keys():
                 histograms = Descent(block, margins[number], growing[number]).histograms()
@@ -143,13 +157,14 @@ class _PartitionedRows:
 
     def add_trees(self, grown: Growing) -> None:
         def advance(held: tuple[Block, dict]) -> Iterator[tuple[Block, dict]]:
+            _exempt_imports_from_collection()
             block, margins = held
             if numbers := margins.keys() & grown.keys():
                 yield block, {number: Descent(block, margins[number], grown[number]).margins() for number in numbers}
 
         self._levels.cleanShuffleDependencies()
         self._levels, self._outdated = None, self._blocks
-        self._blocks = self._blocks.flatMap(advance).persist(StorageLevel.MEMORY_AND_DISK)
+        self._blocks = self._blocks.flatMap(advance).persist(_STORAGE)
         if next(iter(grown.values())).tree % _TREES_PER_CHECKPOINT == 0:
             self._blocks.checkpoint()
 
@@ -197,34 +212,32 @@ def _add_levels(sums: dict[int, np.ndarray], more: dict[int, np.ndarray]) -> dic
 def _blocks(rows: DataFrame, shape: TaskShape, models: Mapping[int, int], max_bytes: int) -> RDD:
     """A task's rows in about equal blocks, one for each partition, with margins of 0 for each batch of ``models``.
 
-    Rows move in short runs, which keeps the equal vectors of a stay together, and spares Python a call for each row.
+    Blocks are ranges of rows, so a stay's rows lie together and form chains, and a very long stay spans several blocks.
     """
-    bins, full_blocks = shape.bins, shape.n_rows * bytes_per_row(shape, sum(models.values())) / max_bytes
+    bins, full_blocks = shape.bins, shape.n_rows * bytes_per_row(shape, sum(models.values()), Chains) / max_bytes
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_blocks = math.ceil(max(full_blocks, min(cores, full_blocks / _LEAST_FILL)))
-    run_length = math.ceil(shape.n_rows / n_blocks / 256)
+    n_blocks = min(cores * math.ceil(full_blocks / cores), math.ceil(full_blocks / _LEAST_FILL))
 
+    # Whole batches cross over to the RDD, which spares Python a call for each row.
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            runs = [batch[at : at + run_length] for at in range(0, len(batch), run_length)]
-            streams = [batch.schema.serialize().to_pybytes() + run.serialize().to_pybytes() for run in runs]
-            yield pa.record_batch({"key": batch["key"][::run_length], "run": pa.array(streams, pa.binary())})
+            yield pa.record_batch({"stream": [batch.schema.serialize().to_pybytes() + batch.serialize().to_pybytes()]})
 
-    def unpack(runs: Iterable[tuple]) -> Iterator[tuple[Block, dict]]:
-        if tables := [pa.ipc.open_stream(run).read_all() for _, run in runs]:
-            block = Block.of(pa.concat_tables(tables), bins)
-            yield block, {number: np.zeros((n_models, len(block.size))) for number, n_models in models.items()}
+    def unpack(streams: Iterable[tuple]) -> Iterator[tuple[Block, dict]]:
+        if tables := [pa.ipc.open_stream(stream).read_all() for (stream,) in streams]:
+            block = Block.of(pa.concat_tables(tables), bins, Chains)
+            yield block, {number: np.zeros((n_models, block.n_vectors)) for number, n_models in models.items()}
 
-    runs = rows.mapInArrow(pack, "key long, run binary")
-    return runs.repartition(n_blocks, "key").rdd.mapPartitions(unpack)
+    ranges = rows.repartitionByRange(n_blocks, *ORDER_OF_GROWTH, "key")
+    return ranges.mapInArrow(pack, "stream binary").rdd.mapPartitions(unpack)
 
 
 class _OneBlock:
     """The only block of a task, and one batch, inside the Spark task that holds both."""
 
     def __init__(self, block: Block, batch: Batch):
-        self._block, self._batch, self._every_bin = block.with_ranks(batch.bins), batch, np.arange(len(batch.bins))
-        self._margins = np.zeros((len(batch.ids), len(block.size)))
+        self._block, self._batch, self._every_bin = block, batch, np.arange(len(batch.bins))
+        self._margins = np.zeros((len(batch.ids), block.n_vectors))
         self._descent = self._histograms = None
 
     def best_splits(self, growing: Growing) -> dict[int, Splits]:
@@ -246,7 +259,7 @@ def _batch_per_task(rows: DataFrame, batches: Sequence[Batch], report: Report, s
 
     def run(key: tuple[pa.Scalar], own: pa.Table) -> pa.Table:
         batch = batches[key[0].as_py()]
-        results = _boost(_OneBlock(Block.of(own, batch.bins), batch), {0: batch}, report)
+        results = _boost(_OneBlock(Block.of(own, batch.bins, PlainVectors), batch), {0: batch}, report)
         return pa.Table.from_batches(results, schema).combine_chunks()
 
     numbers = [{"task": batch.task, "batch": number} for number, batch in enumerate(batches)]
@@ -308,7 +321,7 @@ class BinnedRows:
         """What ``report`` says about each of the fits, in order of their trees."""
         if missing := {fit.task for fit in fits} - set(self.shapes):
             raise ValueError(f"no rows to fit for {sorted(missing)}")
-        sizes = {task: shape.n_rows * bytes_per_row(shape, 1, with_ranks=True) for task, shape in self.shapes.items()}
+        sizes = {task: shape.n_rows * bytes_per_row(shape, 1, PlainVectors) for task, shape in self.shapes.items()}
         batches, results = _batches(fits, self.shapes, self.width), [schema.empty_table()]
         if small := [batch for batch in batches if sizes[batch.task] <= self.max_block_bytes]:
             results.append(_batch_per_task(self.rows, small, report, schema))
