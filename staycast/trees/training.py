@@ -10,6 +10,7 @@ task per batch of models, and each runs through its levels by itself. Both plans
 
 import gc
 import math
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby, pairwise
@@ -17,7 +18,7 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -48,7 +49,11 @@ _MANY_OBJECTS = 50_000
 _FITTED_NODES = NODES.insert(0, pa.field("fit", pa.int64()))
 _CURVES = pa.schema({"fit": pa.int64(), "tree": pa.int32(), "auroc": pa.float64()})
 
+# By the number of a batch: its newest trees; or just their number and levels of splits, from which they can be regrown.
 Growing = Mapping[int, Saplings]
+Histories = Mapping[int, tuple[int, list[tuple]]]
+# A block, and the margins of each batch of its task.
+Held = tuple[Block, dict[int, np.ndarray]]
 
 
 class _Rows(Protocol):
@@ -106,6 +111,59 @@ def _exempt_imports_from_collection() -> None:
         gc.freeze()
 
 
+class _BlockWork:
+    """What tasks do with blocks and their sums. It is broadcast once, so that a job carries only the splits so far.
+
+    Histograms are keyed by their batch and shard, as one number, and hold one array for each level.
+    """
+
+    def __init__(self, batches: Mapping[int, Batch], shards: Mapping[str, list[np.ndarray]]):
+        self._batches, self._stride = batches, max(map(len, shards.values()))
+        self._shards = {number: shards[batch.task] for number, batch in batches.items()}
+
+    def _descents(self, histories: Histories, held: Held) -> Iterator[tuple[int, Descent]]:
+        _exempt_imports_from_collection()
+        block, margins = held
+        for number in margins.keys() & histories.keys():
+            yield number, Descent(block, margins[number], Saplings(self._batches[number], *histories[number]))
+
+    def partial_sums(self, histories: Histories, held: Held) -> Iterator[tuple[int, dict]]:
+        for number, descent in self._descents(histories, held):
+            (_, levels), histograms = histories[number], descent.histograms()
+            for shard, bins in enumerate(self._shards[number]):
+                yield number * self._stride + shard, {len(levels): histograms.take(bins, axis=1)}
+
+    def search(self, histories: Histories, key: int, levels: Mapping[int, np.ndarray]) -> Iterator[tuple]:
+        (number, shard), histograms = divmod(key, self._stride), None
+        if number in histories:
+            saplings = Saplings(self._batches[number], *histories[number])
+            for level, sums in sorted(levels.items()):
+                histograms = saplings.completed(level, sums, histograms)
+            yield number, shard, tuple(saplings.best_splits(histograms, self._shards[number][shard]))
+
+    def advance(self, histories: Histories, held: Held) -> Iterator[Held]:
+        if margins := {number: descent.margins() for number, descent in self._descents(histories, held)}:
+            yield held[0], margins
+
+    def margins_by_fit(self, block: Block, margins: Mapping[int, np.ndarray]) -> Iterator[tuple[int, tuple]]:
+        for number, own in margins.items():
+            yield from _held_out_margins(block, own, self._batches[number])
+
+
+class _WithItsCode:
+    """Unpickles as the value that it wraps. A broadcast would otherwise only name classes that executors may lack."""
+
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
+def _histories(growing: Growing) -> Histories:
+    return {number: (saplings.tree, list(saplings.levels)) for number, saplings in growing.items()}
+
+
 class _PartitionedRows:
     """Blocks all over the cluster, each as a pair of the block and the margins of its task's batches.
 
@@ -121,6 +179,7 @@ class _PartitionedRows:
             models = {number: len(batch.ids) for number, batch in batches.items() if batch.task == task}
             parts.append(_blocks(rows.where(F.col("task") == task).drop("task"), shapes[task], models, limit))
             self._shards[task] = shapes[task].bins.shards(math.ceil(parts[-1].getNumPartitions() / _BLOCKS_PER_SHARD))
+        self._work = self._spark.sparkContext.broadcast(_WithItsCode(_BlockWork(batches, self._shards)))
         self._blocks = self._spark.sparkContext.union(parts).persist(_STORAGE)
         self._blocks.checkpoint()
         self._outdated: RDD | None = None
@@ -128,55 +187,30 @@ class _PartitionedRows:
         self._levels: RDD | None = None
 
     def best_splits(self, growing: Growing) -> dict[int, Splits]:
-        shards = {number: self._shards[saplings.batch.task] for number, saplings in growing.items()}
-        stride = max(map(len, self._shards.values()))
-
-        def partial_sums(held: tuple[Block, dict]) -> Iterator[tuple[int, dict]]:
-            _exempt_imports_from_collection()
-            block, margins = held
-            for number in margins.keys() & growing.keys():
-                histograms = Descent(block, margins[number], growing[number]).histograms()
-                for shard, bins in enumerate(shards[number]):
-                    yield number * stride + shard, {growing[number].depth: histograms.take(bins, axis=1)}
-
-        def search(summed: tuple[int, dict]) -> Iterator[tuple]:
-            (number, shard), histograms = divmod(summed[0], stride), None
-            if number in growing:
-                for level, sums in sorted(summed[1].items()):
-                    histograms = growing[number].completed(level, sums, histograms)
-                yield number, shard, tuple(growing[number].best_splits(histograms, shards[number][shard]))
-
-        parts = self._blocks.flatMap(partial_sums)
+        work, histories = self._work, _histories(growing)
+        parts = self._blocks.flatMap(lambda held: work.value.partial_sums(histories, held))
         if self._levels is None:
-            self._levels = parts.partitionBy(min(sum(map(len, shards.values())), parts.getNumPartitions()))
+            n_keys = sum(len(self._shards[saplings.batch.task]) for saplings in growing.values())
+            self._levels = parts.partitionBy(min(n_keys, parts.getNumPartitions()))
         else:
             self._levels = self._levels.union(parts.partitionBy(self._levels.getNumPartitions()))
-        found = self._run(self._levels.reduceByKey(_add_levels, self._levels.getNumPartitions()).flatMap(search))
+        sums = self._levels.reduceByKey(_add_levels, self._levels.getNumPartitions())
+        found = self._run(sums.flatMap(lambda summed: work.value.search(histories, *summed)))
         by_batch = groupby(sorted(found, key=lambda best: best[:2]), key=lambda best: best[0])
         return {number: Splits.best_of([splits for _, _, splits in own]) for number, own in by_batch}
 
     def add_trees(self, grown: Growing) -> None:
-        def advance(held: tuple[Block, dict]) -> Iterator[tuple[Block, dict]]:
-            _exempt_imports_from_collection()
-            block, margins = held
-            if numbers := margins.keys() & grown.keys():
-                yield block, {number: Descent(block, margins[number], grown[number]).margins() for number in numbers}
-
+        work, histories = self._work, _histories(grown)
         self._levels.cleanShuffleDependencies()
         self._levels, self._outdated = None, self._blocks
-        self._blocks = self._blocks.flatMap(advance).persist(_STORAGE)
+        self._blocks = self._blocks.flatMap(lambda held: work.value.advance(histories, held)).persist(_STORAGE)
         if next(iter(grown.values())).tree % _TREES_PER_CHECKPOINT == 0:
             self._blocks.checkpoint()
 
     def held_out_aurocs(self, grown: Growing) -> dict[int, float]:
-        batches = {number: saplings.batch for number, saplings in grown.items()}
-
-        def margins_by_fit(held: tuple[Block, dict]) -> Iterator[tuple[int, tuple]]:
-            for number, margins in held[1].items():
-                yield from _held_out_margins(held[0], margins, batches[number])
-
-        n_fits = sum(saplings.n_models for saplings in grown.values())
-        folds = self._blocks.flatMap(margins_by_fit).groupByKey(min(n_fits, self._blocks.getNumPartitions()))
+        work, n_fits = self._work, sum(saplings.n_models for saplings in grown.values())
+        margins = self._blocks.flatMap(lambda held: work.value.margins_by_fit(*held))
+        folds = margins.groupByKey(min(n_fits, self._blocks.getNumPartitions()))
         aurocs = dict(self._run(folds.mapValues(lambda parts: _auroc(*map(np.concatenate, zip(*parts))))))
         folds.cleanShuffleDependencies()
         return aurocs
@@ -202,6 +236,7 @@ class _PartitionedRows:
     def __exit__(self, *_) -> None:
         for blocks in filter(None, [self._blocks, self._outdated]):
             blocks.unpersist()
+        self._work.unpersist()
         self._remove_checkpoint()
 
 
@@ -223,7 +258,7 @@ def _blocks(rows: DataFrame, shape: TaskShape, models: Mapping[int, int], max_by
         for batch in batches:
             yield pa.record_batch({"stream": [batch.schema.serialize().to_pybytes() + batch.serialize().to_pybytes()]})
 
-    def unpack(streams: Iterable[tuple]) -> Iterator[tuple[Block, dict]]:
+    def unpack(streams: Iterable[tuple]) -> Iterator[Held]:
         if tables := [pa.ipc.open_stream(stream).read_all() for (stream,) in streams]:
             block = Block.of(pa.concat_tables(tables), bins, Chains)
             yield block, {number: np.zeros((n_models, block.n_vectors)) for number, n_models in models.items()}
