@@ -52,7 +52,7 @@ def labelled_sample(
 
 
 def save_model(spark: SparkSession, model: Model, path: str) -> None:
-    """Write a fitted classifier as one JSON file."""
+    """Write a fitted classifier or whitening as one JSON file."""
     files.write_json(spark, path, {name: np.asarray(values).tolist() for name, values in model._asdict().items()})
 
 

@@ -5,7 +5,7 @@ taken in single precision, and refined to double precision by matrix products (O
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -110,9 +110,11 @@ def refined_eigenpairs(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     raise StaycastError(f"the eigenvectors have not converged after {MAX_REFINEMENTS} refinements")
 
 
-@dataclass(frozen=True)
-class Whitening:
-    """What ``n`` vectors gave: their ``mean``, their ``components`` as columns, and the ``variances`` along those."""
+class Whitening(NamedTuple):
+    """What ``n`` vectors gave: their ``mean``, their ``components`` as columns, and the ``variances`` along those.
+
+    :func:`staycast.llm.training.save_model` keeps it, so that later vectors, such as queries, get the same coordinates.
+    """
 
     n: int
     mean: np.ndarray
@@ -131,13 +133,15 @@ def fit_whitening(rows: DataFrame, column: str = "embedding", n_components: int
 
     A vector is usable if its entries are all finite and it has the commonest length; of equally common lengths the
     greatest counts. Repeated rows each count. Directions without variance cannot be scaled, and are left out, so
-    an empty table, or one of equal vectors, has no components.
+    an empty table, or one of equal vectors, has no components. Entries whose squares overflow a double are refused.
     """
     lengths = rows.where(is_finite_vector(column)).groupBy(F.size(column).alias("width")).count()
     width = lengths.agg(F.max(F.struct("count", "width"))["width"]).first()[0] or 0
     if width > MAX_DIMENSIONS:
         raise TooLargeError(f"more than {MAX_DIMENSIONS:,} dimensions")
     n, mean, matrix = covariance(rows, column, width)
+    if not np.isfinite(matrix).all():
+        raise TooLargeError("the vectors' covariance is beyond the range of double precision")
     variances, components = refined_eigenpairs(matrix)
     rounding = width * _EPSILON * (variances.max(initial=0) + _EPSILON * np.square(mean).sum())
     kept = np.flatnonzero(variances > rounding)[:n_components]

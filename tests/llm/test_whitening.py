@@ -5,7 +5,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from staycast.errors import TooLargeError
 from staycast.llm import queries, whitening
+from staycast.llm.training import load_model, save_model
 from tests.llm.corpus import assert_clashes_kept, with_clashes
 from tests.support import table, tuples
 
@@ -58,6 +60,19 @@ def test_vectors_far_from_the_origin_get_the_identity_as_covariance(spark):
     assert whitening.identity_error(rows, fitted) < 1e-9 < whitening.identity_error(rows.where("vec_id < 99"), fitted)
 
 
+def test_a_saved_whitening_gives_later_vectors_the_same_coordinates(spark, tmp_path):
+    corpus, later = (embeddings(spark, own.tolist()) for own in np.random.default_rng(0).normal(size=(2, 30, 5)))
+    fitted, path = whitening.fit_whitening(corpus, n_components=3), f"{tmp_path}/whitening.json"
+    save_model(spark, fitted, path)
+    loaded = load_model(spark, whitening.Whitening, path)
+    assert whitening.whiten(later, loaded).collect() == whitening.whiten(later, fitted).collect()
+
+
+def test_a_covariance_that_overflows_is_refused(spark):
+    with pytest.raises(TooLargeError, match="covariance"):
+        whitening.fit_whitening(embeddings(spark, [[1e200, 1.0], [-1e200, 2.0]]))
+
+
 def test_odd_rows(spark):
     on_a_line = [[1.0, 2.0], [1.0, 2.0], [3.0, 6.0], [3.0, 6.0]]
     unusable = [None, [], [1.0], [1.0, None], [np.nan, 1.0], [-np.inf, 1.0], [1.0] * 100_000]
