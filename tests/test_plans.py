@@ -42,6 +42,13 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, nothing_i
     assert "skew=true" in physical_plan(scoped) and "skew=true" in physical_plan(stamped)
 
 
+def test_events_are_not_shuffled_to_be_scoped_to_few_stays(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", 1)
+    scoped = scope_events(skewed(spark, 3000, "id"), skewed(spark, 1))
+    assert "hashpartitioning" not in physical_plan(scoped)
+    assert sorted(row.id for row in scoped.collect()) == [n for n in range(3000) if n % 3 == 0 or n % 1000 == 0]
+
+
 def test_a_long_stays_counts_are_made_by_many_tasks(spark, nothing_is_small):
     time = "timestampadd(MINUTE, {}, TIMESTAMP_NTZ '2020-01-01')"
     rows = skewed(spark, 30_000, f"{time.format('id')} AS event_time", "'A//b' AS code", "1D AS numeric_value")
