@@ -1,13 +1,16 @@
 """Building small tables, and comparing results with SQL."""
 
-from collections.abc import Iterable
+import tempfile
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from staycast.sources.scratch import small_table
@@ -71,3 +74,26 @@ def final_plan(frame: DataFrame) -> str:
 def physical_plan(frame: DataFrame) -> str:
     frame.collect()
     return final_plan(frame)
+
+
+@contextmanager
+def plans_of_writes(spark: SparkSession) -> Iterator[list[str]]:
+    """For each partitioned write in the block, how Spark plans it under the settings of that moment."""
+    plans, partition_by = [], DataFrameWriter.partitionBy
+
+    def explaining(writer: DataFrameWriter, *columns: str) -> DataFrameWriter:
+        if columns:
+            with tempfile.TemporaryDirectory() as folder:
+                layout = f"USING parquet PARTITIONED BY ({', '.join(columns)}) LOCATION '{folder}'"
+                spark.sql(f"CREATE TABLE explained ({writer._df.schema.toNullable().toDDL()}) {layout}")
+                try:
+                    writer._df.createOrReplaceTempView("written")
+                    plans.append(spark.sql("EXPLAIN INSERT INTO explained BY NAME TABLE written").first()[0])
+                finally:
+                    spark.sql("DROP TABLE explained")
+            assert "WriteFiles" in plans[-1]
+        return partition_by(writer, *columns)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "partitionBy", explaining)
+        yield plans
