@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staycast.operators.joins import union_all
+from staycast.session import MAX_OPEN_FILES, unsorted_writes
 from staycast.sources import files
 from staycast.sources.buckets import BUCKET, MAX_BUCKETS, bucket_of, buckets_of
 from staycast.sources.scratch import small_table
@@ -68,6 +69,9 @@ class UpsertTable:
     A new table has ``n_buckets``. When they hold twice ``bucket_bytes`` on average, it is dealt into more. The number
     is stored with the table, so readers need not know it.
 
+    ``wide_rows``, such as maps of counts, take many times their stored size in a shuffle. Each task writes them to
+    their buckets from where they are, and they are dealt into more buckets only when a snapshot is due anyway.
+
     Without ``keep_history``, the folders that this run wrote are removed one snapshot after they were superseded, which
     leaves readers time to finish. Folders of earlier runs are never removed; :meth:`superseded` lists them.
     """
@@ -81,6 +85,7 @@ class UpsertTable:
     n_buckets: int = 16
     keep_history: bool = True
     bucket_bytes: int = BUCKET_BYTES
+    wide_rows: bool = False
     _written: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def _folder(self, kind: str, batch: int) -> str:
@@ -115,8 +120,11 @@ class UpsertTable:
     def _commit(self, kind: str, batch: int, rows: DataFrame, since: Sequence[int]) -> None:
         """Write a folder with as many buckets as ``since`` has entries: the first batch that each of them holds."""
         folder = self._folder(kind, batch)
-        bucketed = rows.select(*self.schema.names, bucket_of(self.keys, len(since))).hint("rebalance", BUCKET)
-        bucketed.write.mode("overwrite").partitionBy(BUCKET).parquet(folder)
+        bucketed = rows.select(*self.schema.names, bucket_of(self.keys, len(since)))
+        if not self.wide_rows or len(since) > MAX_OPEN_FILES:
+            bucketed = bucketed.hint("rebalance", BUCKET)
+        with unsorted_writes(rows.sparkSession):
+            bucketed.write.mode("overwrite").partitionBy(BUCKET).parquet(folder)
         sizes = files.partition_sizes(self.spark, folder, BUCKET)
         parts = [{"bucket": int(at), "since": since[int(at)], "n_bytes": size} for at, size in sizes.items()]
         files.write_json(self.spark, f"{folder}/{_MARKER}", {"n_buckets": len(since), "parts": parts})
@@ -149,14 +157,14 @@ class UpsertTable:
 
     def _compact(self, batch: int) -> None:
         n_buckets, live = self._live()
-        wanted = min(sum(part.n_bytes for part in live) // self.bucket_bytes, MAX_BUCKETS)
-        if wanted >= 2 * n_buckets:
-            self._snapshot(batch, live, [0] * wanted)
-            return
         by_bucket = defaultdict(list)
         for part in live:
             by_bucket[part.bucket].append(part)
-        if due := {at: _worth_merging(own) for at, own in by_bucket.items() if len(own) > self.snapshot_every}:
+        due = {at: _worth_merging(own) for at, own in by_bucket.items() if len(own) > self.snapshot_every}
+        wanted = min(sum(part.n_bytes for part in live) // self.bucket_bytes, MAX_BUCKETS)
+        if wanted >= 2 * n_buckets and (due or not self.wide_rows):
+            self._snapshot(batch, live, [0] * wanted)
+        elif due:
             since = [due[at][0].since if at in due else batch for at in range(n_buckets)]
             self._snapshot(batch, [part for own in due.values() for part in own], since)
 

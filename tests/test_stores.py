@@ -15,7 +15,7 @@ from staycast.sources.schemas import COUNTS, Table
 from staycast.sources.scratch import checkpointed, shared_folder, staged, staged_result
 from staycast.sources.stores import CountStore, SealedTable, TaskTables
 from staycast.sources.upserts import UpsertTable
-from tests.support import at, table, tuples
+from tests.support import at, plans_of_writes, table, tuples
 
 PAIRS = Table("pairs", "task string, n bigint")
 
@@ -157,6 +157,18 @@ def test_changes_to_every_bucket_rewrite_the_bulk_only_once_they_are_a_fair_shar
     assert tuples(target.read(up_to=2).groupBy("n").count()) == [(1, 19_980), (3, 20)]
 
 
+def test_wide_rows_are_not_shuffled_until_a_snapshot_is_due(spark, tmp_path):
+    target = adding_table(spark, tmp_path, n_buckets=2, bucket_bytes=20_000, snapshot_every=1, wide_rows=True)
+    with plans_of_writes(spark) as plans:
+        target.upsert(0, numbered(spark, 5000))
+    [plan] = plans
+    assert "Exchange" not in plan and "Sort" not in plan
+
+    target.upsert(1, numbered(spark, 3))
+    assert len(list(tmp_path.glob("snapshots/1/*=*"))) >= 4
+    assert tuples(target.read().groupBy("n").count()) == [(1, 4997), (2, 3)]
+
+
 def test_a_table_whose_markers_list_only_buckets_goes_on(spark, tmp_path):
     target = adding_table(spark, tmp_path, n_buckets=2, snapshot_every=1)
     for batch in range(2):
