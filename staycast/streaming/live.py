@@ -47,10 +47,16 @@ def table_path(folder: str) -> str:
 
 
 def stream_table(
-    stream: DataFrame, path: str, schema: StructType, keys: Sequence[str], merge: Sequence[Column] = ()
+    stream: DataFrame,
+    path: str,
+    schema: StructType,
+    keys: Sequence[str],
+    merge: Sequence[Column] = (),
+    wide_rows: bool = False,
 ) -> UpsertTable:
     """A table for a stream to write, which does not keep its history."""
-    return UpsertTable(stream.sparkSession, path, schema, keys, merge, SNAPSHOT_EVERY, keep_history=False)
+    spark = stream.sparkSession
+    return UpsertTable(spark, path, schema, keys, merge, SNAPSHOT_EVERY, keep_history=False, wide_rows=wide_rows)
 
 
 def live_upserts(

@@ -7,9 +7,8 @@ from staycast.columns import PREDICTION, STAY
 from staycast.functions.codes import feature_of
 from staycast.functions.disclosure import raised_count
 from staycast.operators.codes import type_codes
-from staycast.operators.counts import count_cells, summed_counts
+from staycast.operators.counts import feature_cells, summed_counts
 from staycast.operators.encounters import DEFAULT_GAP_HOURS, as_stays, attach_encounter, merge_stays
-from staycast.operators.joins import join_skewed
 from staycast.plans.features import merge_events
 from staycast.sources.buckets import BucketedLookup
 from staycast.sources.schemas import CODE_TYPES, COUNTS, EVENTS
@@ -61,7 +60,7 @@ def live_counts(events: DataFrame, cohort: DataFrame, folder: str) -> LiveTable:
     A new code may arrive at any time, and a late number changes a code's feature. So the stream counts raw codes and
     notes which of them are numeric, and the two are put together only when the table is read.
     """
-    counts = stream_table(events, table_path(folder), COUNTS.schema, PREDICTION, [summed_counts()])
+    counts = stream_table(events, table_path(folder), COUNTS.schema, PREDICTION, [summed_counts()], wide_rows=True)
     is_numeric = F.bool_or("is_numeric").alias("is_numeric")
     code_types = stream_table(events, f"{folder}/code_types", CODE_TYPES.schema, ["code"], [is_numeric])
     predictions = BucketedLookup(cohort.select(*PREDICTION, STAY, "prediction_dttm"), [STAY])
@@ -73,9 +72,8 @@ def live_counts(events: DataFrame, cohort: DataFrame, folder: str) -> LiveTable:
             merge_events(counts, batch, new, predictions.around(new), codes.withColumn("feature", F.col("code")))
 
     def read() -> DataFrame:
-        cells = count_cells(counts.read()).withColumnRenamed("feature", "code")
         features = code_types.read().select("code", feature_of("code", F.col("is_numeric")).alias("feature"))
-        return join_skewed(cells, features, "code").groupBy(*PREDICTION, "feature").agg(F.sum("n").alias("n"))
+        return feature_cells(counts.read(), features)
 
     arriving = events.select(STAY, "event_time", "code", "numeric_value")
     return LiveTable(arriving.writeStream.foreachBatch(count), folder, read)
