@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staycast.columns import STAY
-from staycast.operators.counts import point_in_time_counts
+from staycast.operators.counts import ROWS_PER_SWEEP, point_in_time_counts
 from staycast.queries.inputs import read
 from staycast.sources.schemas import COHORT, EVENTS
 from staycast.sources.stores import EventStore
@@ -68,3 +68,13 @@ def test_the_events_of_short_stays_pass_no_exchange_and_long_stays_are_still_spl
 def test_the_counts_stay_right_where_spark_does_not_use_the_buckets(store, tables, shuffled_counts, setting):
     setting("spark.sql.unionOutputPartitioning", "false")
     assert as_dict(point_in_time_counts(store.read(), tables[1], short_stays=store.short_stays())) == shuffled_counts
+
+
+def test_a_bucket_leaves_its_task_room_for_as_many_predictions(spark, tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    event = tables[0].where("code IS NOT NULL").drop(STAY).limit(1)
+    rows = spark.range(ROWS_PER_SWEEP + 1).selectExpr(f"string(id % 5000) AS {STAY}").crossJoin(F.broadcast(event))
+    store = EventStore(spark, str(tmp_path / "events"), EVENTS)
+    store.replace_rows(rows)
+    sizes = [size for _, size in store.read().groupBy("_metadata.file_name").count().collect()]
+    assert sum(sizes) == ROWS_PER_SWEEP + 1 and max(sizes) <= ROWS_PER_SWEEP / 2
