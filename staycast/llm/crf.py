@@ -4,12 +4,16 @@ A tagging's probability is proportional to ``exp(sum of the scores of its 1s + c
 A token's score is the sum of the weights of its features. With two tags, the coupling is the whole transition table.
 """
 
+from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 _TOLERANCE = 1e-7
 _MAX_SCORE = 30.0
+# Working arrays take over a hundred bytes a token, so they are made for about so many at once.
+_TOKENS_AT_ONCE = 2**15
 
 
 class Sequences(NamedTuple):
@@ -19,6 +23,13 @@ class Sequences(NamedTuple):
     kinds: np.ndarray
     bounds: np.ndarray
 
+    def pieces(self) -> Iterator[tuple[slice, slice, np.ndarray]]:
+        """A few whole sequences at a time: which ones, which tokens, and the bounds within those tokens."""
+        firsts = np.flatnonzero(np.diff(self.bounds[1:] // _TOKENS_AT_ONCE, prepend=-1))
+        for first, end in pairwise([*firsts.tolist(), len(self.bounds) - 1]):
+            bounds = self.bounds[first : end + 1]
+            yield slice(first, end), slice(bounds[0], bounds[-1]), bounds - bounds[0]
+
 
 def _forward(odds: np.ndarray, bounds: np.ndarray, coupling: float) -> np.ndarray:
     """The factor by which the tokens before each token change its odds of the tag 1: the forward message, normalised.
@@ -44,20 +55,27 @@ def _forward(odds: np.ndarray, bounds: np.ndarray, coupling: float) -> np.ndarra
     return message
 
 
-def marginals(sequences: Sequences, weights: np.ndarray, coupling: float) -> tuple[np.ndarray, float]:
-    """By forward-backward: each token's probability of the tag 1, and the expected number of adjacent pairs of 1s."""
-    scores = weights[sequences.features].sum(axis=0)
-    odds = np.exp(np.clip(scores, -_MAX_SCORE, _MAX_SCORE))[sequences.kinds]
-    from_left = _forward(odds, sequences.bounds, coupling)
-    from_right = _forward(odds[::-1], len(odds) - sequences.bounds, coupling)[::-1]
+def _forward_backward(odds: np.ndarray, bounds: np.ndarray, coupling: float) -> tuple[np.ndarray, float]:
+    from_left = _forward(odds, bounds, coupling)
+    from_right = _forward(odds[::-1], len(odds) - bounds, coupling)[::-1]
     forward = odds * from_left
     tagged = 1 - 1 / (1 + forward * from_right)
     # Given a 1 here, the chance that the token before has one too.
     after_tagged = np.append(0, 1 - 1 / (1 + forward * np.exp(coupling)))
-    after_tagged[sequences.bounds] = 0
+    after_tagged[bounds] = 0
     return tagged, float((tagged * after_tagged[:-1]).sum())
 
 
+def marginals(sequences: Sequences, weights: np.ndarray, coupling: float) -> tuple[np.ndarray, float]:
+    """By forward-backward: each token's probability of the tag 1, and the expected number of adjacent pairs of 1s."""
+    odds = np.exp(np.clip(weights[sequences.features].sum(axis=0), -_MAX_SCORE, _MAX_SCORE))
+    tagged, pairs = np.empty(len(sequences.kinds)), 0.0
+    for _, tokens, bounds in sequences.pieces():
+        tagged[tokens], own_pairs = _forward_backward(odds[sequences.kinds[tokens]], bounds, coupling)
+        pairs += own_pairs
+    return tagged, pairs
+
+
 def fit(
     sequences: Sequences, tags: np.ndarray, n_features: int, penalty: float = 0.3, steps: int = 40
 ) -> tuple[np.ndarray, float]:
@@ -75,7 +93,7 @@ def fit(
     values, step, direction = np.zeros(len(used) + 1), np.full(len(used) + 1, 0.2), np.zeros(len(used) + 1)
     for _ in range(steps):
         tagged, pairs = marginals(compact, values[:-1], values[-1])
-        missed = np.bincount(compact.kinds, tags - tagged, n_kinds)
+        missed = np.bincount(compact.kinds, np.subtract(tags, tagged, out=tagged), n_kinds)
         by_feature = np.bincount(compact.features.ravel(), np.tile(missed, n_templates), len(used))
         uphill = np.sign(np.append(by_feature, seen_pairs - pairs) - penalty * values)
         agreement = uphill * direction

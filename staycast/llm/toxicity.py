@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from staycast.functions.hashing import draw
 from staycast.llm import crf
-from staycast.llm.batches import PerWorker, Texts, owners, struct_lists, with_computed
+from staycast.llm.batches import PerWorker, Texts, chunks, owners, release_unused_memory, struct_lists, with_computed
 from staycast.llm.documents import boxed
 from staycast.llm.shingles import shingle_sets
 from staycast.llm.training import labelled_sample, sigmoid
@@ -51,8 +51,8 @@ class ToxicityModel(NamedTuple):
     coefficients: np.ndarray
 
 
-def _tokens(texts: Texts) -> tuple[Words, crf.Sequences]:
-    """Runs of letters and digits, and their features in lower case: the word, its stems, its ending, and a constant."""
+def _tokens(texts: Texts) -> tuple[Words, pa.DictionaryArray]:
+    """Runs of letters and digits, and their words in lower case."""
     inside = _IN_TOKEN[texts.data]
     # The characters that start with these bytes are punctuation and symbols.
     for lead, size in ((0xC2, 2), (0xE2, 3), (0xF0, 4)):
@@ -61,31 +61,48 @@ def _tokens(texts: Texts) -> tuple[Words, crf.Sequences]:
     with_gaps = Texts(texts.data, np.append(np.column_stack([tokens.starts, tokens.ends]), len(texts.data))).to_arrow()
     spelled = with_gaps.take(np.arange(0, len(with_gaps), 2)).dictionary_encode()
     lowered = pc.utf8_lower(spelled.dictionary.cast(pa.large_string())).dictionary_encode()
+    return tokens, lowered.take(spelled.indices)
 
-    data, bounds = Texts.of(lowered.dictionary)
-    starts, ends = bounds[:-1], bounds[1:]
+
+def _sequences(words: pa.DictionaryArray, bounds: np.ndarray) -> crf.Sequences:
+    """The features of tokens: the word, its stems, its ending, and a constant."""
+    data, edges = Texts.of(words.dictionary)
+    starts, ends = edges[:-1], edges[1:]
     stems = [(starts, np.minimum(starts + n, ends)) for n in _STEM_BYTES]
     parts = [(starts, ends), *stems, (np.maximum(ends - _ENDING_BYTES, starts), ends), (starts, starts)]
-    hashes = np.stack([mix(hash_ranges(data, *part) + np.uint64(template)) for template, part in enumerate(parts)])
-    kinds = lowered.indices.take(spelled.indices).to_numpy()
-    return tokens, crf.Sequences((hashes % _N_FEATURES).astype(np.int32), kinds, tokens.bounds)
+    hashes = (mix(hash_ranges(data, *part) + np.uint64(template)) for template, part in enumerate(parts))
+    features = np.stack([(own % _N_FEATURES).astype(np.int32) for own in hashes])
+    return crf.Sequences(features, words.indices.to_numpy(), bounds)
+
+
+def _sample_sequences(texts: pa.Array) -> crf.Sequences:
+    """The tokens of many texts, found chunk by chunk. Of a token, only the number of its word is kept."""
+    words, sizes = [], [[0]]
+    for rows in chunks(texts):
+        tokens, own = _tokens(Texts.of(texts[rows]))
+        words.append(own)
+        sizes.append(np.diff(tokens.bounds))
+    return _sequences(pa.chunked_array(words).unify_dictionaries().combine_chunks(), np.concatenate(sizes).cumsum())
 
 
 def _tags_from_documents(sequences: crf.Sequences, is_toxic: np.ndarray) -> np.ndarray:
     """Label the tokens of toxic documents whose word, or one of whose stems, hardly occurs in clean ones."""
-    n_kinds, document = sequences.features.shape[1], owners(sequences.bounds)
-    holder, kind = np.divmod(sorted_distinct(document * n_kinds + sequences.kinds), max(n_kinds, 1))
-    by_chance = min((is_toxic[holder].sum() + 1) / (len(holder) + 2), 0.9)
-    per_use = np.log(np.where(is_toxic[holder], _TOXIC_SHARE / by_chance, (1 - _TOXIC_SHARE) / (1 - by_chance)))
-    of_word = np.bincount(kind, per_use, n_kinds)
+    n_kinds = sequences.features.shape[1]
+    in_clean, in_toxic = uses = np.zeros((2, n_kinds), int)
+    for documents, tokens, bounds in sequences.pieces():
+        holder, kind = np.divmod(sorted_distinct(owners(bounds) * n_kinds + sequences.kinds[tokens]), max(n_kinds, 1))
+        np.add.at(uses.ravel(), is_toxic[documents][holder] * n_kinds + kind, 1)
+    by_chance = min((in_toxic.sum() + 1) / (uses.sum() + 2), 0.9)
+    of_word = in_toxic * np.log(_TOXIC_SHARE / by_chance) + in_clean * np.log((1 - _TOXIC_SHARE) / (1 - by_chance))
     stems = sequences.features[1 : 1 + len(_STEM_BYTES)]
     of_stem = np.max([np.bincount(stem, of_word)[stem] for stem in stems], axis=0)
     offends = (of_word >= _MIN_EVIDENCE) | ((of_stem >= _MIN_EVIDENCE) & (of_word > 0))
-    return offends[sequences.kinds] & is_toxic[document]
+    return offends[sequences.kinds] & is_toxic.repeat(np.diff(sequences.bounds))
 
 
-def _tags_from_spans(texts: Texts, tokens: Words, spans: list[list[dict] | None]) -> np.ndarray:
+def _tags_from_spans(texts: Texts, spans: list[list[dict] | None]) -> np.ndarray:
     """Label the tokens that overlap an annotated span."""
+    tokens, _ = _tokens(texts)
     starts, ends = texts.character_spans(tokens.starts, tokens.ends)
     tags = np.zeros(len(starts), bool)
     for (first, end), own in zip(pairwise(tokens.bounds), spans, strict=True):
@@ -94,14 +111,15 @@ def _tags_from_spans(texts: Texts, tokens: Words, spans: list[list[dict] | None]
     return tags
 
 
-def _independent(texts: Texts) -> np.ndarray:
+def _independent(texts: pa.Array) -> np.ndarray:
     """Which texts are no near copy of an earlier one. Copies would pass for repeated evidence against their words."""
     seen: set[int] = set()
     independent = []
-    for shingles in shingle_sets(texts, 5):
-        sketch = set(shingles[:16].tolist())
-        independent.append(2 * len(sketch & seen) <= len(sketch))
-        seen |= sketch
+    for rows in chunks(texts):
+        for shingles in shingle_sets(Texts.of(texts[rows]), 5):
+            sketch = set(shingles[:16].tolist())
+            independent.append(2 * len(sketch & seen) <= len(sketch))
+            seen |= sketch
     return np.array(independent, bool)
 
 
@@ -142,12 +160,32 @@ def _training_rows(docs: DataFrame, labels: DataFrame, max_documents: int, max_b
         rows = sample.where(f"doc_id IN ({', '.join(chosen) or 'NULL'})").toArrow()
     rows = rows.sort_by([("label", "descending"), ("doc_id", "ascending")])
     of_classes = (rows.filter(pc.equal(rows["label"], label))["text"].combine_chunks() for label in (1, 0))
-    rows = rows.filter(np.concatenate([_independent(Texts.of(texts)) for texts in of_classes]))
+    rows = rows.filter(np.concatenate([_independent(texts) for texts in of_classes]))
     label = rows["label"].to_numpy()
     weight = population[label] / np.bincount(label)[label] * len(label) / max(population.sum(), 1)
     return rows.drop_columns("weight").append_column("weight", pa.array(weight))
 
 
+def _fit_sample(rows: pa.Table) -> ToxicityModel:
+    """Fit on rows of ``text``, ``label``, ``weight`` and perhaps ``spans``, with working arrays for a few at a time."""
+    is_toxic = rows["label"].to_numpy() == 1
+    if not is_toxic.any():
+        return ToxicityModel(np.full(_N_FEATURES, -10.0), 0.0, np.array([-100.0, 0.0, 0.0]))
+
+    texts = rows["text"].combine_chunks()
+    sequences = _sample_sequences(texts)
+    if "spans" in rows.column_names:
+        spans = rows["spans"].to_pylist()
+        tags = np.concatenate([_tags_from_spans(Texts.of(texts[some]), spans[some]) for some in chunks(texts)])
+    else:
+        tags = _tags_from_documents(sequences, is_toxic)
+    release_unused_memory()
+    weights, coupling = crf.fit(sequences, tags, _N_FEATURES)
+    tagged, _ = crf.marginals(sequences, weights, coupling)
+    evidence = np.concatenate([_evidence(tagged[tokens], bounds) for _, tokens, bounds in sequences.pieces()])
+    return ToxicityModel(weights, coupling, _fit_logistic(evidence, is_toxic, rows["weight"].to_numpy()))
+
+
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -163,25 +201,14 @@ def fit_toxicity(
     """
     annotations = [F.col(spans).alias("spans")] if spans else []
     labels = labels.select("doc_id", F.col("toxic").cast("int").alias("label"), *annotations)
-    rows = _training_rows(docs, labels, max_documents, max_bytes)
-    is_toxic = rows["label"].to_numpy() == 1
-    if not is_toxic.any():
-        return ToxicityModel(np.full(_N_FEATURES, -10.0), 0.0, np.array([-100.0, 0.0, 0.0]))
-
-    texts = Texts.of(rows["text"].combine_chunks())
-    tokens, sequences = _tokens(texts)
-    if spans:
-        tags = _tags_from_spans(texts, tokens, rows["spans"].to_pylist())
-    else:
-        tags = _tags_from_documents(sequences, is_toxic)
-    weights, coupling = crf.fit(sequences, tags, _N_FEATURES)
-    evidence = _evidence(crf.marginals(sequences, weights, coupling)[0], tokens.bounds)
-    return ToxicityModel(weights, coupling, _fit_logistic(evidence, is_toxic, rows["weight"].to_numpy()))
+    model = _fit_sample(_training_rows(docs, labels, max_documents, max_bytes))
+    release_unused_memory()
+    return model
 
 
 def _findings(texts: Texts, model: ToxicityModel) -> list:
-    tokens, sequences = _tokens(texts)
-    tagged, _ = crf.marginals(sequences, model.weights, model.coupling)
+    tokens, words = _tokens(texts)
+    tagged, _ = crf.marginals(_sequences(words, tokens.bounds), model.weights, model.coupling)
     runs = runs_of(tagged >= THRESHOLD, tokens.bounds)
     start, end = texts.character_spans(tokens.starts[runs.starts], tokens.ends[runs.ends - 1])
     peaks = np.maximum.reduceat(tagged, runs.starts)

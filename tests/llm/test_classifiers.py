@@ -1,6 +1,7 @@
 """The field and the trees against brute force, and both classifiers on held-out labels."""
 
 import random
+import tracemalloc
 from itertools import pairwise, product
 
 import numpy as np
@@ -153,3 +154,17 @@ def test_held_out_labels_are_predicted_and_never_learned(spark, medium_dir, tmp_
     texts.repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
     again = tuples(query(spark, str(tmp_path)), "doc_id", "score")
     assert np.array(again) == pytest.approx(np.array(tuples(scored, "doc_id", "score")))
+
+
+def test_the_fit_takes_memory_of_a_few_times_its_sample(spark):
+    texts = [f"{insulting(n) if n % 2 else ''} {prose(n, 2000)}" for n in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "doc_id % 2 AS toxic")
+    tracemalloc.start()
+    try:
+        model = toxicity.fit_toxicity(docs, labels)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < model.weights.nbytes + 10 * sum(map(len, texts))
+    assert {row.doc_id for row in toxicity.drop_toxic(docs, model).select("doc_id").collect()} == set(range(0, 400, 2))
