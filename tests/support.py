@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from staycast.sources.schemas import Table
 from staycast.sources.scratch import small_table
 
 START = datetime(2020, 1, 1)
@@ -28,6 +29,11 @@ def table(spark: SparkSession, ddl: str, rows: Iterable[tuple]) -> DataFrame:
     return small_table(spark, [dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 
 
+def write_table(spark: SparkSession, folder: Path, declared: Table, rows: Iterable[dict] = ()) -> None:
+    """Write a table to a data folder. The columns that a row does not name are null."""
+    small_table(spark, list(rows), declared.schema).write.parquet(str(folder / f"{declared.name}.parquet"))
+
+
 def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, in a fixed order."""
     rows = [tuple(row) for row in (frame.select(*columns) if columns else frame).collect()]
