@@ -13,6 +13,7 @@ from staycast.operators.joins import join_skewed, spread, union_all
 PREDICTION_COLUMNS = ["prediction_id", STAY, "hospitalization_id", "prediction_dttm", "window_number"]
 
 _TICKS_PER_RUN = 4096
+_RUN_COLUMNS = [STAY, "hospitalization_id", "patient_id", "first_tick", "run", "to_tick"]
 
 
 @dataclass(frozen=True)
@@ -62,15 +63,8 @@ def _identified(rows: DataFrame, carry: Sequence[str]) -> DataFrame:
     return rows.withColumn("prediction_id", prediction_id).select(*PREDICTION_COLUMNS, *carry)
 
 
-def prediction_grid(index: DataFrame, grid: Grid, before: str | None = None) -> DataFrame:
-    """One prediction per stay and tick with ``stay_start < tick <= stay_end``.
-
-    A tick belongs to the member admitted latest by then. ``before`` names a nullable time, equal on all members of a
-    stay, from which on the stay is no longer asked about; that column is kept.
-
-    Each member's turn is worked out as a range of ticks and only then expanded, so the predictions, which far
-    outnumber the hospitalizations, are never shuffled or sorted.
-    """
+def grid_runs(index: DataFrame, grid: Grid, before: str | None = None) -> DataFrame:
+    """A :func:`prediction_grid` as one row per run of a member's ticks, with the run's first ``prediction_dttm``."""
     carry = [before] if before else []
     first_tick, last_tick = grid.at_or_before("stay_start") + 1, grid.at_or_before("stay_end")
     turns = index.groupBy(
@@ -82,10 +76,28 @@ def prediction_grid(index: DataFrame, grid: Grid, before: str | None = None) ->
         F.greatest(grid.at_or_after("admission_dttm"), first_tick).alias("from_tick"),
     ).agg(_latest_member()["hospitalization_id"].alias("hospitalization_id"))
     next_turn = F.lead("from_tick").over(Window.partitionBy(STAY).orderBy("from_tick"))
-    ticks = _each_tick(spread(_in_runs(turns.withColumn("to_tick", F.least(next_turn - 1, "last_tick"))))).withColumns(
+    runs = _in_runs(turns.withColumn("to_tick", F.least(next_turn - 1, "last_tick")))
+    return runs.select(*_RUN_COLUMNS, *carry).withColumn("prediction_dttm", grid.time_of(F.col("run")))
+
+
+def expand_runs(runs: DataFrame, grid: Grid) -> DataFrame:
+    """The predictions of :func:`grid_runs`, each with the further columns that its run has been given."""
+    ticks = _each_tick(spread(runs.drop("prediction_dttm"))).withColumns(
         {"prediction_dttm": grid.time_of(F.col("tick")), "window_number": F.expr("int(tick - first_tick + 1)")}
     )
-    return _identified(ticks, carry)
+    return _identified(ticks, runs.drop(*_RUN_COLUMNS, "prediction_dttm").columns)
+
+
+def prediction_grid(index: DataFrame, grid: Grid, before: str | None = None) -> DataFrame:
+    """One prediction per stay and tick with ``stay_start < tick <= stay_end``.
+
+    A tick belongs to the member admitted latest by then. ``before`` names a nullable time, equal on all members of a
+    stay, from which on the stay is no longer asked about; that column is kept.
+
+    Each member's turn is worked out as a range of ticks and only then expanded, so the predictions, which far
+    outnumber the hospitalizations, are never shuffled or sorted.
+    """
+    return expand_runs(grid_runs(index, grid, before), grid)
 
 
 def predictions_during(periods: DataFrame, index: DataFrame, grid: Grid) -> DataFrame:
