@@ -5,6 +5,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from staycast.operators import joins
+from tests.support import final_plan
 
 
 def test_more_rows_are_joined_by_more_tasks(spark, setting, monkeypatch):
@@ -15,3 +16,16 @@ def test_more_rows_are_joined_by_more_tasks(spark, setting, monkeypatch):
     rows = joins.join_in_parts(old, new, ["key"], "full").withColumn("part", F.spark_partition_id()).collect()
     assert Counter(row[:3] for row in rows) == Counter(map(tuple, old.join(new, "key", "full").collect()))
     assert max(Counter(row.part for row in rows).values()) < 150
+
+
+def test_wide_rows_stream_past_bounded_parts_of_the_narrow_ones(spark, setting, monkeypatch):
+    setting("spark.sql.shuffle.partitions", 2)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(joins, "ROWS_PER_HASH", 100)
+    narrow = spark.range(2000).selectExpr("nullif(id % 1990, 7) AS key", "id AS label")
+    wide = spark.range(5, 2005).selectExpr("nullif(id % 1995, 7) AS key", "repeat(string(id), 50) AS counts")
+    joined = joins.join_wide(narrow, wide, ["key"]).withColumn("part", F.spark_partition_id())
+    rows = joined.collect()
+    assert Counter(row[:3] for row in rows) == Counter(map(tuple, narrow.join(wide, "key").collect()))
+    assert max(Counter(row.part for row in rows).values()) < 150
+    assert "BuildLeft" in final_plan(joined) and "Sort" not in final_plan(joined)
